@@ -1,0 +1,66 @@
+"""Joining assignments, changes and events to the people and applications they concern."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantlens.distributed.joins import lookup
+from grantlens.sources.snapshot import Snapshot
+
+DETAIL_COLUMNS = [
+    "employee_id",
+    "employee_name",
+    "department",
+    "employee_status",
+    "leave_date",
+    "app_id",
+    "app_name",
+    "owner_department",
+    "app_status",
+    "entitlement_id",
+    "entitlement_name",
+    "granted_date",
+    "last_used_date",
+]
+
+
+def staff(snapshot: Snapshot, *statuses: str) -> DataFrame:
+    """The employees who have one of the statuses."""
+    return snapshot.employees.where(F.col("status").isin(*statuses))
+
+
+def holders(snapshot: Snapshot) -> DataFrame:
+    """The employees, with column names that stay clear next to an application's."""
+    return snapshot.employees.withColumnsRenamed(
+        {"name": "employee_name", "status": "employee_status"}
+    )
+
+
+def with_catalogue(rows: DataFrame, snapshot: Snapshot, how: str = "inner") -> DataFrame:
+    """Add the entitlement and application of each row's `entitlement_id`."""
+    return with_application(lookup(rows, snapshot.entitlements, "entitlement_id", how), snapshot, how)
+
+
+def with_application(rows: DataFrame, snapshot: Snapshot, how: str = "inner") -> DataFrame:
+    """Add the application of each row's `app_id`."""
+    applications = snapshot.applications.withColumnRenamed("status", "app_status")
+    return lookup(rows, applications, "app_id", how)
+
+
+def described_assignments(snapshot: Snapshot, how: str = "inner") -> DataFrame:
+    """Assignments with every column of the other three tables. A left join keeps unknown ids.
+
+    Employees are joined first, so that the one large shuffle moves no catalogue text.
+    """
+    held = snapshot.assignments.join(holders(snapshot), "employee_id", how)
+    return with_catalogue(held, snapshot, how)
+
+
+def access_detail(snapshot: Snapshot) -> DataFrame:
+    """Who has access to what: each assignment whose employee, entitlement and application exist."""
+    return described_assignments(snapshot).select(*DETAIL_COLUMNS)
+
+
+def with_assignment_count(employees: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add how many `assignments` each employee has, unknown entitlements included."""
+    counts = snapshot.assignments.groupBy("employee_id").agg(F.count("*").alias("assignments"))
+    return employees.join(counts, "employee_id", "left").fillna({"assignments": 0})

@@ -1,0 +1,48 @@
+"""Folder operations on whichever file system Spark resolves a path to."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through Hadoop so that any path Spark can read works here too."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is stored here."""
+        return self._system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        """Whether this is a single file rather than a folder."""
+        return self._system.getFileStatus(self._hadoop_path).isFile()
+
+    def modified_at(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def size(self) -> int:
+        """The bytes stored here, subfolders included."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
+    def children(self) -> list[str]:
+        """The names inside the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path)]
+
+    def move_to(self, target: "Location") -> None:
+        """Rename the folder in one step. The target must not exist."""
+        if target.exists():
+            raise FileExistsError(f"{target.path} was written by another run in the meantime")
+        if not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def create_temporary(self) -> None:
+        """Create a folder that does not exist yet and lasts until the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._hadoop_path)
+        self._system.deleteOnExit(self._hadoop_path)
