@@ -3,19 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.distributed.skew import hot_key_hashes, shuffle_partitions
 from grantlens.distributed.staging import size_in_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.grantlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
-# Hot keys are spotted in a sample. It only decides where rows go, never which rows are returned.
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 50
-_MAX_HOT_KEYS = 200
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -29,17 +25,14 @@ def lookup(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if size_in_bytes(table) <= limit:
         return rows.join(F.broadcast(table), keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = _most_frequent(rows, key_hash)
-    if not hot_hashes:
+    hot = hot_key_hashes(rows, keys)
+    if not hot:
         return rows.join(table, keys, how)
-    ways = F.when(key_hash.isin(hot_hashes), int(settings.get("spark.sql.shuffle.partitions")))
-    ways = ways.otherwise(1).cast("bigint")
+    ways = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows)).otherwise(1).cast("bigint")
     # The salt depends on the row alone, so a retried task deals its rows out the same way again.
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -49,9 +42,3 @@ def lookup(
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts. Columns match by name and are null in a part that lacks them."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
-def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
-    sampled = rows.select(value.alias("value")).sample(_SAMPLE_FRACTION, seed=0)
-    frequent = sampled.groupBy("value").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]

@@ -1,8 +1,8 @@
 """Running aggregates over each key's rows in order, without a task that holds a whole key.
 
-A window partitioned by the key would give a hot key to a single task. Here the rows are cut into
-*runs* of about equal size, by key and then by order, so a hot key spans many runs. Each run is
-scanned by itself, and what earlier runs add up to is handed on to it in one row.
+A window partitioned by the key gives a hot key to a single task. So if there is one, the rows are cut
+into *runs* of about equal size, by key and then by order, and the hot key spans many runs. Each run
+is scanned by itself, and what earlier runs add up to is handed on to it in one row.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.distributed.skew import hot_key_hashes
 from grantlens.distributed.staging import stage
 
 _RUN = "_run"
@@ -19,14 +20,16 @@ _BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
 
 @dataclass(frozen=True)
 class OrderedScan:
-    """The order in which the rows of each key are visited. Rows should not tie in it."""
+    """The order in which the rows of each key are visited. Only equal rows may tie in it."""
 
     keys: Sequence[str]
     order: Sequence[Column | str]
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Assign the rows to runs. The result may be filtered and scanned any number of times."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        """Lay out the distinct rows, which may then be filtered and scanned any number of times."""
+        if not hot_key_hashes(rows, self.keys):
+            return rows.repartition(*self.keys).distinct()
+        ranged = rows.distinct().repartitionByRange(F.xxhash64(*self.keys), *self.keys, *self.order)
         return stage(ranged.withColumn(_RUN, F.spark_partition_id()))
 
     def max_before(self, runs: DataFrame, value: Column, name: str) -> DataFrame:
@@ -49,16 +52,19 @@ class OrderedScan:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        piece = [_RUN, *self.keys]
+        piece = [_RUN, *self.keys] if _RUN in runs.columns else self.keys
         earlier_rows = Window.partitionBy(*piece).orderBy(*self.order).rowsBetween(*_BEFORE_THIS_ROW)
+        scanned = runs.withColumn(name, aggregate(value).over(earlier_rows))
+        if _RUN not in runs.columns:
+            return scanned.withColumn(name, combine(F.col(name), F.lit(None)))
+
+        # Only a run's first key can have begun in an earlier run, so both of the broadcasts below
+        # have at most one row per partition.
+        key_hash = F.xxhash64(*self.keys)
+        firsts = runs.groupBy(_RUN).agg(F.min(key_hash).alias("_first")).select("_first")
+        spanning = runs.join(F.broadcast(firsts), key_hash == F.col("_first"), "semi")
+        totals = spanning.groupBy(*piece).agg(aggregate(value).alias("_total"))
         earlier_runs = Window.partitionBy(*self.keys).orderBy(_RUN).rowsBetween(*_BEFORE_THIS_ROW)
-        totals = runs.groupBy(*piece).agg(aggregate(value).alias("_total"))
         carries = totals.select(*piece, aggregate("_total").over(earlier_runs).alias("_carry"))
-        # Only a run's first key can have begun in an earlier run: at most one row per partition.
-        carries = F.broadcast(carries.where(F.col("_carry").isNotNull()))
-        return (
-            runs.withColumn(name, aggregate(value).over(earlier_rows))
-            .join(carries, piece, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carry")))
-            .drop("_carry")
-        )
+        carried = scanned.join(F.broadcast(carries.where(F.col("_carry").isNotNull())), piece, "left")
+        return stage(carried.withColumn(name, combine(F.col(name), F.col("_carry"))).drop("_carry"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.distributed.skew import shuffle_partitions
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by the `order` columns, with nulls sorting first.
@@ -25,8 +27,7 @@ def top_per_group(
     Each group is dealt into as many heats as there are shuffle partitions, and only the winners of
     the heats meet in the final ranking.
     """
-    heats = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heat = F.pmod(F.xxhash64(*rows.columns), heats)
+    heat = F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(rows))
     for partition in ([*group, heat], group):
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         rows = rows.withColumn("position", position).where(F.col("position") <= count)

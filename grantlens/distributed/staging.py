@@ -3,11 +3,13 @@
 import tempfile
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.sources.files import Location
 
 _COMPACT_PARTITION_BYTES = 1024 * 1024
+_ABSURD_ESTIMATE = 10**300
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -32,8 +34,17 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, so that later steps share one result."""
-    checkpoint_folder(rows.sparkSession)
+    """Compute the rows now and cut their lineage, so that later steps share one result.
+
+    A checkpoint keeps Spark's size estimate, and every join multiplies estimates. In a loop that
+    number would gain digits until planning stalls, so once it is absurd a written table resets it.
+    """
+    spark = rows.sparkSession
+    if _optimized_plan(rows).stats().sizeInBytes() > _ABSURD_ESTIMATE:
+        path = f"{scratch_folder(spark)}/rows"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    checkpoint_folder(spark)
     return rows.checkpoint()
 
 
@@ -53,9 +64,13 @@ def size_in_bytes(rows: DataFrame) -> int:
     estimate from the sizes of the input files, which errs high: it ignores filters, and takes a
     join to be the product of its sides.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
+    plan = _optimized_plan(rows)
     leaves = plan.collectLeaves()
     source = leaves.head()
     if leaves.size() == 1 and source.nodeName() == "LogicalRDD" and source.rdd().isCheckpointed():
         return Location(rows.sparkSession, source.rdd().getCheckpointFile().get()).size()
-    return int(plan.stats().sizeInBytes())
+    return plan.stats().sizeInBytes()
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()

@@ -28,9 +28,9 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(end, start).cast("bigint")
 
 
-def month_label(day: Column | str) -> Column:
+def month_label(day: str) -> Column:
     """The day's month as ``yyyy-MM``."""
-    return F.date_format(day, "yyyy-MM")
+    return F.col(day).cast("string").substr(1, 7)
 
 
 def utc_day(instant: Column | str) -> Column:

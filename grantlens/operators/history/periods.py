@@ -1,11 +1,14 @@
 """Timelines turned into periods of validity, for audits of past dates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.ordered import OrderedScan
+from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import is_true
-from grantlens.operators.history.timeline import CHANGE_ORDER
+from grantlens.operators.history.timeline import CHANGE_ORDER, before_day, held_pairs
 from grantlens.sources.schemas import PAIR
 
 _VERSIONED = ["department", "job_title", "status"]
@@ -21,7 +24,7 @@ def employee_history(timeline: DataFrame) -> DataFrame:
     records = timeline.groupBy("employee_id", "changed_at").agg(
         F.max_by(F.struct(*_VERSIONED), F.struct("change_id")).alias("state")
     )
-    records = scan.max_before(scan.cut(records), F.struct("changed_at", "state"), "previous")
+    records = scan.max_before(scan.cut(stage(records)), F.struct("changed_at", "state"), "previous")
     starts = records.where(~F.col("state").eqNullSafe(F.col("previous.state")))
     starts = scan.sum_before(starts, F.lit(1), "earlier")
     # Each start opens its own version and closes the one before it.
@@ -48,8 +51,7 @@ def access_history(timeline: DataFrame) -> DataFrame:
     """
     scan = OrderedScan(PAIR, CHANGE_ORDER)
     is_grant, changed_at = F.col("is_grant"), F.col("changed_at")
-    changes = scan.cut(timeline.distinct())
-    changes = scan.max_before(changes, F.struct(*CHANGE_ORDER, "is_grant"), "previous")
+    changes = scan.max_before(scan.cut(timeline), F.struct(*CHANGE_ORDER, "is_grant"), "previous")
     turns = changes.where(is_grant != is_true(F.col("previous.is_grant")))
     # Turns alternate and begin with a grant, so every two of them make one period.
     turns = scan.sum_before(turns, F.lit(1), "earlier")
@@ -58,3 +60,8 @@ def access_history(timeline: DataFrame) -> DataFrame:
         F.max(F.when(is_grant, changed_at)).alias("held_from"),
         F.max(F.when(~is_grant, changed_at)).alias("held_until"),
     )
+
+
+def access_as_of(timeline: DataFrame, day: date) -> DataFrame:
+    """The pairs held when a UTC day began, with their latest grant, which is null in the snapshot."""
+    return held_pairs(before_day(timeline, day)).withColumnRenamed("changed_at", "granted_at")

@@ -10,15 +10,14 @@ from grantlens.distributed.ordered import OrderedScan
 from grantlens.distributed.ranking import last_per_key
 from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import is_true
-from grantlens.functions.dates import utc_midnight
-from grantlens.operators.history.timeline import CHANGE_ORDER
+from grantlens.operators.history.timeline import CHANGE_ORDER, before_day
 from grantlens.policy import KEEP, REVOKE, SUCCESS
 from grantlens.sources.schemas import PAIR
 
 
 def access_reconciliation(timeline: DataFrame, extracted: DataFrame, taken_on: date) -> DataFrame:
     """The pairs on which the orders and an extract taken at the start of a day disagree."""
-    in_time = timeline.where(~is_true(F.col("changed_at") >= utc_midnight(taken_on)))
+    in_time = before_day(timeline, taken_on)
     orders = in_time.select(*PAIR, F.struct(*CHANGE_ORDER, "is_grant").alias("last_order"))
     pairs = (
         stack([orders, _found_pairs(extracted)])
@@ -36,12 +35,12 @@ def final_decisions(decisions: DataFrame) -> DataFrame:
     """The latest clear decision, to keep or to revoke, on each pair."""
     clear = decisions.dropna(subset=[*PAIR, "decided_at"]).where(F.col("decision").isin(KEEP, REVOKE))
     order = ["decided_at", "review_id"]
-    return last_per_key(clear.select(*PAIR, *order, "decision"), PAIR, order)
+    return last_per_key(clear.select(*PAIR, *order, "decision", "reviewer_id"), PAIR, order)
 
 
 def review_follow_up(decisions: DataFrame, changes: DataFrame, extracted: DataFrame) -> DataFrame:
     """For access rejected in a review: when it was ordered away, and whether it is still there."""
-    rejected = stage(final_decisions(decisions).where(F.col("decision") == REVOKE).drop("decision"))
+    rejected = stage(final_decisions(decisions).where(F.col("decision") == REVOKE))
     revokes = changes.where(~F.col("is_grant")).select(*PAIR, "changed_at")
     evidence = stack([revokes, _found_pairs(extracted).distinct()])
     followed_up = F.when(F.col("changed_at") >= F.col("decided_at"), F.col("changed_at"))
@@ -68,12 +67,12 @@ def usage_without_access(timeline: DataFrame, events: DataFrame) -> DataFrame:
     )
     uses = events.where(F.col("outcome") == SUCCESS).select("event_id", *PAIR, "event_time").dropna()
     doubtful = stage(lookup(uses, always_held, PAIR, "anti").distinct())
-    changes = lookup(timeline, doubtful.select(*PAIR).distinct(), PAIR, "semi").distinct()
+    changes = lookup(timeline, doubtful.select(*PAIR).distinct(), PAIR, "semi")
     change = F.struct(*CHANGE_ORDER, "is_grant").alias("change")
     merged = stack([doubtful, changes.select(*PAIR, F.col("changed_at").alias("event_time"), change)])
     # A change has no event id, so it comes before the uses at its own instant.
     scan = OrderedScan(PAIR, ["event_time", "event_id", "change"])
-    decided = scan.max_before(scan.cut(merged), F.col("change"), "deciding")
+    decided = scan.max_before(scan.cut(stage(merged)), F.col("change"), "deciding")
     return decided.where(F.col("event_id").isNotNull() & ~is_true(F.col("deciding.is_grant"))).select(
         "event_id", *PAIR, "event_time", F.col("deciding.changed_at").alias("revoked_at")
     )

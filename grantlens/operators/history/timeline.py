@@ -4,12 +4,15 @@ Rows take effect in `CHANGE_ORDER`. Snapshot rows have nulls there, so they come
 change. Feeds repeat rows, which no step on a timeline may count twice.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import stack
 from grantlens.distributed.ranking import last_per_key
 from grantlens.functions.conditions import missing_value_reason
+from grantlens.functions.dates import utc_midnight
 from grantlens.policy import GRANT, REVOKE
 from grantlens.sources.schemas import EMPLOYEE_CHANGES, EMPLOYEES, PAIR
 
@@ -48,9 +51,14 @@ def employee_timeline(employees: DataFrame, changes: DataFrame) -> DataFrame:
     return stack([employees, changes])
 
 
+def before_day(timeline: DataFrame, day: date) -> DataFrame:
+    """The part of a timeline that had taken effect when a UTC day began."""
+    return timeline.where(F.col("changed_at").isNull() | (F.col("changed_at") < utc_midnight(day)))
+
+
 def held_pairs(timeline: DataFrame) -> DataFrame:
-    """The pairs whose access timeline ends in a grant."""
-    return last_per_key(timeline, PAIR, CHANGE_ORDER).where("is_grant").select(*PAIR)
+    """The pairs whose access timeline ends in a grant, with the time and id of that grant."""
+    return last_per_key(timeline, PAIR, CHANGE_ORDER).where("is_grant").drop("is_grant")
 
 
 def current_employees(timeline: DataFrame) -> DataFrame:

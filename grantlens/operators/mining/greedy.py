@@ -4,7 +4,8 @@ Both searches first reduce the employees to weighted patterns, which stop growin
 staff does. Each step then scans the patterns only.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
@@ -74,22 +75,25 @@ def greedy_role_cover(snapshot: Snapshot, policy: Policy, max_roles: int) -> Dat
     patterns = stage_compact(_grants_by_explanation(profiles, candidates))
     offers = patterns.withColumn("candidate", F.explode("explained_by"))
 
-    chosen: list[int] = []
-    choices = []
-    while len(chosen) < max_roles:
-        is_open = ~F.arrays_overlap("explained_by", F.lit(chosen).cast("array<bigint>"))
+    choices: list[Row] = []
+
+    def chosen(field: str) -> Column:
+        return F.lit(np.array([choice[field] for choice in choices], dtype=np.int64))
+
+    while len(choices) < max_roles:
+        is_open = ~F.arrays_overlap("explained_by", chosen("candidate"))
         gain = F.sum(F.when(is_open, F.col("grants")).otherwise(0)).alias("gain")
         totals = offers.groupBy("candidate").agg(F.sum("members").alias("members"), gain)
         best = totals.orderBy(F.desc("gain"), "candidate").first()
         if best is None or best.gain == 0:
             break
-        chosen.append(best.candidate)
-        choices.append((len(chosen), *best))
+        choices.append(best)
 
-    schema = "step int, candidate bigint, members bigint, gain bigint"
-    steps = F.broadcast(profiles.sparkSession.createDataFrame(choices, schema))
-    return candidates.join(steps, "candidate").select(
-        "step", F.col("role").alias("entitlement_names"), "members", "gain"
+    step = F.array_position(chosen("candidate"), F.col("candidate")).cast("int")
+    return candidates.where(step > 0).select(
+        step.alias("step"),
+        F.col("role").alias("entitlement_names"),
+        *(F.element_at(chosen(field), step).alias(field) for field in ("members", "gain")),
     )
 
 

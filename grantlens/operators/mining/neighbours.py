@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
+from grantlens.distributed.skew import shuffle_partitions
 from grantlens.distributed.staging import stage
 from grantlens.functions.sets import jaccard
 from grantlens.operators.mining.coding import coded_profiles
@@ -79,7 +80,6 @@ def _buckets(distinct: DataFrame, orderings: int) -> DataFrame:
     """
     held = distinct.select("profile", F.explode("names").alias("name"))
     shared = held.groupBy("name").count().where(F.col("count") > 1)
-    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordering = F.explode(F.sequence(F.lit(1), F.lit(orderings)))
     rank = F.when(F.col("ordering") == 1, -F.col("count")).otherwise(F.xxhash64("ordering", "name"))
     leading = (
@@ -89,7 +89,7 @@ def _buckets(distinct: DataFrame, orderings: int) -> DataFrame:
     )
     return (
         lookup(held, shared, "name")
-        .repartition(tasks, "profile")
+        .repartition(shuffle_partitions(distinct), "profile")
         .withColumn("ordering", ordering)
         .select("profile", F.bit_xor(F.xxhash64("name")).over(leading).alias("bucket"))
         .distinct()

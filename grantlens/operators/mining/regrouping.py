@@ -52,7 +52,7 @@ def _move_to_nearest(groups: DataFrame, roles: DataFrame) -> DataFrame:
     )
     option = F.struct(_distance().alias("distance"), moved.alias("moved"), "role_group")
     return (
-        lookup(probes.withColumn("entry", F.struct("name")), _index_by_name(roles), "entry")
+        lookup(probes.withColumn("entry", F.struct("name")), stage(_index_by_name(roles)), "entry")
         .where(may_win & (~moved | (_distance() < F.col("current_distance"))))
         .groupBy(*_PROFILE)
         .agg(F.min(option).alias("nearest"))

@@ -1,38 +1,29 @@
 """A small set of overlapping roles that reproduces everybody's access and grants nothing more."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
-from grantlens.distributed.staging import stage
+from grantlens.distributed.staging import stage, stage_compact
 from grantlens.functions.sets import contains_all, sorted_set
 from grantlens.operators.mining.coding import coded_profiles, decode_name
 from grantlens.sources.snapshot import Snapshot
 
+# The share of the staff who must need a name for each tier to use it. Settling the company-wide
+# names first keeps them from splitting every team's role into one variant per combination.
+_TIERS = (0.3, 0.0, 0.0)
+# A name is passed over if too few people need it for even a role of this length to pay off.
+_LONG_ROLE = 10
 
-class Tier(NamedTuple):
-    """One layer of roles, by the shares of the staff who must still need a name and a whole role."""
-
-    name_share: float
-    role_share: float
-
-
-# Roles of company-wide names first, then those of large groups, then those of small teams.
-DEFAULT_TIERS = (Tier(0.3, 0.02), Tier(0.004, 0.004), Tier(0.002, 0.002))
 
-
-def minimal_role_set(
-    snapshot: Snapshot, min_members: int, tiers: Sequence[Tier] = DEFAULT_TIERS
-) -> DataFrame:
+def minimal_role_set(snapshot: Snapshot, min_members: int, min_share: float) -> DataFrame:
     """One row per active employee and role, plus one with a null `role_id` for their exceptions.
 
     The `entitlement_names` of an employee's rows add up to exactly what they hold. The smallest such
     role set is NP-hard to find, so this is a heuristic: in each tier, everybody takes the largest
-    widely needed combination of their unexplained names. A role's id is a digest of its names, so
-    it stays the same from one review to the next.
+    widely needed combination of their unexplained names. A role must have `min_members` and replace
+    `min_share` of all grants, so there are at most ``1 / min_share`` roles; a lower share trades more
+    roles for fewer exceptions. A role's id is a digest of its names, and so survives a rerun.
     """
     people = stage(
         coded_profiles(snapshot).select(
@@ -42,14 +33,16 @@ def minimal_role_set(
             F.array().cast("array<array<bigint>>").alias("roles"),
         )
     )
-    headcount = people.count()
-    for tier in tiers:
-        per_name, per_role = (max(min_members, share * headcount) for share in tier)
-        people = stage(_take_one_role(people, per_name, per_role))
+    headcount, grants = people.agg(F.count("*"), F.zeroifnull(F.sum(F.size("names")))).first()
+    min_grants = max(2 * min_members, min_share * grants)
+    members = F.col("members")
+    pays_off = (members >= min_members) & (members * F.size("role") >= min_grants)
+    for share in _TIERS:
+        min_needers = max(min_members, share * headcount, min_grants / _LONG_ROLE)
+        people = _take_one_role(people, min_needers, pays_off)
 
     taken = people.select("employee_id", F.explode("roles").alias("role"))
-    per_name = max(min_members, tiers[-1].name_share * headcount)
-    leftovers = _place_leftovers(people, taken.select("role").distinct(), per_name)
+    leftovers = _place_leftovers(people, taken.select("role").distinct(), pays_off)
     granted = stack([taken, leftovers]).select(
         "employee_id", "role", F.explode(F.coalesce("role", F.array("name"))).alias("name")
     )
@@ -66,28 +59,27 @@ def minimal_role_set(
     )
 
 
-def _widely_needed(people: DataFrame, per_name: float) -> DataFrame:
-    needs = people.select(F.explode("unexplained").alias("name"))
-    return needs.groupBy("name").count().where(F.col("count") >= per_name)
-
-
-def _take_one_role(people: DataFrame, per_name: float, per_role: float) -> DataFrame:
-    """Sort unexplained names by demand, and take the longest leading part that enough people share."""
+def _take_one_role(people: DataFrame, min_needers: float, pays_off: Column) -> DataFrame:
+    """Sort unexplained names by demand into a path, and take its longest start that pays off."""
+    needs = people.select(F.explode("unexplained").alias("name")).groupBy("name").count()
     by_demand = F.sort_array(F.collect_list(F.struct("count", "name")), asc=False)["name"]
-    ranking = stage(_widely_needed(people, per_name).agg(by_demand.alias("names"))).scalar()
-    paths = people.select("employee_id", F.array_intersect(ranking, "unexplained").alias("path"))
+    ranking = needs.where(F.col("count") >= min_needers).agg(by_demand).scalar()
+    people = stage(people.withColumn("path", F.array_intersect(ranking, "unexplained")))
     wishes = (
-        paths.select("*", F.posexplode("path").alias("index", "name"))
+        stage_compact(people.groupBy("path").agg(F.count("*").alias("members")))
+        .select("*", F.posexplode("path").alias("index", "name"))
         .where(F.col("index") > 0)
-        .select("employee_id", F.sort_array(F.slice("path", 1, F.col("index") + 1)).alias("role"))
+        .select("path", "members", F.sort_array(F.slice("path", 1, F.col("index") + 1)).alias("role"))
     )
-    roles = stage(wishes.groupBy("role").count().where(F.col("count") >= per_role))
-    choices = (
-        lookup(wishes, roles, "role", "semi")
-        .groupBy("employee_id")
-        .agg(F.max_by("role", F.size("role")).alias("role"))
-    )
-    return people.join(choices, "employee_id", "left").select(
+
+    def choose(votes: DataFrame) -> DataFrame:
+        roles = votes.groupBy("role").agg(F.sum("members").alias("members")).where(pays_off)
+        granted = lookup(wishes, roles, "role", "semi").groupBy("path", "members")
+        return stage(granted.agg(F.max_by("role", F.size("role")).alias("role")))
+
+    # A short role loses members to longer ones, so it must pay off again among the first choices.
+    choices = choose(choose(wishes))
+    return lookup(people, choices, "path", "left").select(
         "employee_id",
         "names",
         F.array_except("unexplained", F.coalesce("role", F.array())).alias("unexplained"),
@@ -95,18 +87,26 @@ def _take_one_role(people: DataFrame, per_name: float, per_role: float) -> DataF
     )
 
 
-def _place_leftovers(people: DataFrame, roles: DataFrame, per_name: float) -> DataFrame:
+def _place_leftovers(people: DataFrame, roles: DataFrame, pays_off: Column) -> DataFrame:
     """Give each unexplained name the largest role that has it and that the person holds in full.
 
-    A name that many people still need is also offered as a role by itself. Where nothing fits, the
-    role is null and the name remains an exception.
+    Failing that, a name becomes a role by itself if that pays off, and otherwise keeps a null role.
     """
-    single = _widely_needed(people, per_name).select(F.array("name").alias("role"))
-    offers = stage(stack([roles, single]).withColumn("name", F.explode("role")))
+    offers = stage(roles.withColumn("name", F.explode("role")))
     needs = people.select("employee_id", "names", F.explode("unexplained").alias("name"))
     fitting = F.when(contains_all("names", "role"), F.struct(F.size("role"), "role"))
-    return (
+    placed = stage(
         lookup(needs, offers, "name", "left")
         .groupBy("employee_id", "name")
         .agg(F.max(fitting)["role"].alias("role"))
     )
+    singles = (
+        placed.where(F.col("role").isNull())
+        .groupBy("name", F.array("name").alias("role"))
+        .agg(F.count("*").alias("members"))
+        .where(pays_off)
+        .select("name", F.col("role").alias("single"))
+    )
+    return lookup(placed, stage(singles), "name", "left").select(
+        "employee_id", "name", F.coalesce("role", "single").alias("role")
+    )

@@ -14,42 +14,42 @@ _IDENTITY = ["employee_id", "department", "status"]
 _HOURS_PER_WEEK = 168
 # Rates are diluted by this many ordinary rows, so that two odd rows out of two do not look extreme.
 _PRIOR_ROWS = 10
+# Distributions are histograms on a logarithmic scale, with a few thousand levels at most.
+_LEVELS_PER_LOG_UNIT = 200
 
 
 def anomaly_scores(snapshot: Snapshot, events: DataFrame, policy: Policy) -> DataFrame:
-    """Every employee's `anomaly_score`, the `main_signal` behind it, and each signal's deviation.
+    """Every employee's `anomaly_score`, the `main_signal` behind it, and each signal's surprise.
 
-    A deviation is how many standard deviations a signal lies above its mean over all employees, and
-    0 if it lies below. The score is the Euclidean length of the deviations.
+    What is normal is learned as each signal's distribution over all employees. A surprise is minus
+    the logarithm of the share of employees who are at least as high, as in ECOD (Li and others,
+    2022). That makes counts and rates comparable. The score is the Euclidean length of the surprises.
     """
-    people = stage(
+    people = (
         snapshot.employees.select(*_IDENTITY)
         .join(_access_signals(snapshot, policy), "employee_id", "left")
         .join(_usage_signals(snapshot, events), "employee_id", "left")
         .withColumn("use_after_leaving", F.when(F.col("status") == LEAVER, F.col("heavy_use")))
-        .fillna(0.0)
+        .fillna(0)
     )
     signals = [column for column in people.columns if column not in _IDENTITY]
-    norms = (
-        F.struct(F.avg(signal).alias("mean"), F.stddev_pop(signal).alias("spread")).alias(signal)
-        for signal in signals
+    readings = (
+        stage(people)
+        .unpivot(_IDENTITY, signals, "signal", "value")
+        .withColumn("level", F.floor(F.log1p("value") * _LEVELS_PER_LOG_UNIT))
     )
-    people = people.withColumn("norm", people.agg(F.struct(*norms)).scalar())
-    deviations = {
-        signal: F.greatest(
-            F.try_divide(F.col(signal) - F.col(f"norm.{signal}.mean"), f"norm.{signal}.spread"),
-            F.lit(0.0),
+    by_signal = Window.partitionBy("signal")
+    surprise = F.log(F.sum("count").over(by_signal) / F.sum("count").over(by_signal.orderBy(F.desc("level"))))
+    histogram = readings.groupBy("signal", "level").count().withColumn("surprise", surprise)
+    strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "signal")))
+    return (
+        lookup(readings, stage(histogram), ["signal", "level"])
+        .groupBy(*_IDENTITY)
+        .agg(
+            F.sqrt(F.sum(F.col("surprise") ** 2)).alias("anomaly_score"),
+            strongest["signal"].alias("main_signal"),
+            *(F.max(F.when(F.col("signal") == name, F.col("surprise"))).alias(name) for name in signals),
         )
-        for signal in signals
-    }
-    strongest = F.greatest(
-        *(F.struct(F.col(signal).alias("size"), F.lit(signal).alias("name")) for signal in signals)
-    )
-    return people.withColumns(deviations).select(
-        *_IDENTITY,
-        F.sqrt(sum(F.col(signal) ** 2 for signal in signals)).alias("anomaly_score"),
-        F.when(strongest["size"] > 0, strongest["name"]).alias("main_signal"),
-        *signals,
     )
 
 
@@ -59,9 +59,9 @@ def _access_signals(snapshot: Snapshot, policy: Policy) -> DataFrame:
         assignment_features(snapshot, policy)
         .groupBy("employee_id")
         .agg(
-            F.sqrt(F.count("*")).alias("broad_access"),
+            F.count("*").alias("broad_access"),
             (F.sum("rarity") / diluted).alias("rare_access"),
-            F.sqrt(F.sum(F.col("administrator") * F.col("rarity"))).alias("rare_administration"),
+            F.sum(F.col("administrator") * F.col("rarity")).alias("rare_administration"),
             (F.sum(F.greatest("dormant_finding", "retired_application")) / diluted).alias("stale_access"),
         )
     )
@@ -72,25 +72,41 @@ def _usage_signals(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     attempts = stage(
         events.where(F.col("employee_id").isNotNull()).select("event_id", *PAIR, "outcome", hour).distinct()
     )
-    # How quiet each hour of the week is, next to the busiest. The window sees 168 rows.
-    quietness = F.log(F.max("count").over(Window.partitionBy()) / F.col("count"))
-    hours = attempts.groupBy("hour").count().dropna().select("hour", quietness.alias("quietness"))
+    outcomes, rhythm = _outcome_signals(attempts, snapshot), _rhythm_signals(attempts)
+    return outcomes.join(rhythm, "employee_id", "left")
+
+
+def _outcome_signals(attempts: DataFrame, snapshot: Snapshot) -> DataFrame:
     by_pair = (
-        attempts.join(F.broadcast(hours), "hour", "left")
-        .groupBy(*PAIR)
+        attempts.groupBy(*PAIR)
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(F.col("outcome") == SUCCESS).alias("successes"),
             F.count_if(F.col("outcome") == DENIED).alias("denials"),
-            F.sum("quietness").alias("quietness"),
         )
         .join(snapshot.assignments.select(*PAIR, F.lit(True).alias("assigned")), PAIR, "left")
     )
     diluted = F.sum("attempts") + _PRIOR_ROWS
     unassigned = F.when(F.col("assigned").isNull(), F.col("successes"))
     return by_pair.groupBy("employee_id").agg(
-        F.cbrt(F.sum("successes")).alias("heavy_use"),
-        (F.sum("quietness") / diluted).alias("odd_hours"),
+        F.sum("successes").alias("heavy_use"),
         (F.sum("denials") / diluted).alias("frequent_denials"),
         (F.sum(unassigned) / diluted).alias("unassigned_use"),
     )
+
+
+def _rhythm_signals(attempts: DataFrame) -> DataFrame:
+    """A night shift keeps odd hours too, but only automation is active in most hours of the week."""
+    by_hour = attempts.dropna(subset="hour").groupBy("employee_id", "hour").count()
+    hours = by_hour.groupBy("hour").agg(F.sum("count").alias("total"))
+    # How quiet each hour is next to the busiest. The window and the broadcast see one week's hours.
+    quietness = F.log(F.max("total").over(Window.partitionBy()) / F.col("total")).alias("quietness")
+    diluted = F.sum("count") + _PRIOR_ROWS
+    return (
+        by_hour.join(F.broadcast(hours.select("hour", quietness)), "hour")
+        .groupBy("employee_id")
+        .agg(
+            (F.sum(F.col("count") * F.col("quietness")) / diluted).alias("odd_hours"),
+            F.count("*").alias("never_pausing"),
+        )
+    )

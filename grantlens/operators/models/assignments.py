@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +53,20 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     blank = F.array_repeat(F.lit(0.0), width[0]).alias("features")
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), blank)
     training = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    learner = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-5)
-    return learner.fit(_with_vectors(stack([training.select("label", "features"), prior])))
+    vectors = stack([training, prior]).select("label", array_to_vector("features").alias("features"))
+    return LogisticRegression(regParam=0.002, tol=1e-4).fit(vectors)
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame, probability: str) -> DataFrame:
-    """Replace each example's features with the model's probability of label 1."""
-    kept = [column for column in examples.columns if column != "features"]
-    predicted = model.transform(_with_vectors(examples))
-    return predicted.select(*kept, vector_to_array("probability")[1].alias(probability))
+    """Replace each example's features with the model's probability of label 1.
+
+    Written out as an expression, scoring stays in generated code and builds no vector per row.
+    """
+    features = F.col("features")
+    terms = (features[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return examples.withColumn(probability, 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
 def _split(labelled: DataFrame) -> DataFrame:
     return stage(labelled.withColumn("held_out", is_held_out()))
-
-
-def _with_vectors(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector("features"))

@@ -1,5 +1,6 @@
-"""Numbers that describe an assignment, taken from the snapshot alone."""
+"""The numbers that the models learn from, all taken from the snapshot alone."""
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,14 @@ from grantlens.policy import MOVER, RETIRED, Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
 
+# A model has weights for every element, so this bounds its size. It is far above any real catalogue.
+_MAX_VOCABULARY = 2**18
+
+
+def set_vectorizer(column: str) -> CountVectorizer:
+    """An estimator that turns a column of string sets into sparse `features` of zeros and ones."""
+    return CountVectorizer(inputCol=column, outputCol="features", vocabSize=_MAX_VOCABULARY)
+
 
 def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
     """One row per assignment: its two ids, then doubles that are 0 where they do not apply.
@@ -18,31 +27,34 @@ def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
     No feature names a particular department or entitlement, so a model carries over to a later
     snapshot in which those have changed.
     """
-    own = {name: value.cast("double").alias(name) for name, value in _own_features(policy).items()}
-    rows = stage(described_assignments(snapshot, "left").select(*PAIR, "department", *own.values()))
-
+    idleness = _log_days_since("last_used_date", policy)
     headcounts = snapshot.employees.groupBy("department").agg(F.count("*").alias("headcount"))
     share = F.col("holders") / F.col("headcount")
     colleagues = stage(
-        rows.groupBy("department", "entitlement_id")
-        .agg(F.count("*").alias("holders"), F.avg("idleness").alias("colleagues_idleness"))
+        snapshot.assignments.join(snapshot.employees, "employee_id")
+        .groupBy("department", "entitlement_id")
+        .agg(F.count("*").alias("holders"), F.avg(idleness).alias("colleagues_idleness"))
         .join(headcounts, "department")
         .withColumns({"department_share": share, "rarity": -F.log(share)})
         .drop("holders", "headcount")
     )
-    people = rows.groupBy("employee_id").agg(
-        F.log(F.count("*")).alias("holder_breadth"), F.avg("idleness").alias("holder_idleness")
+    people = snapshot.assignments.groupBy("employee_id").agg(
+        F.log(F.count("*")).alias("holder_breadth"), F.avg(idleness).alias("holder_idleness")
     )
-    described = lookup(rows, colleagues, ["department", "entitlement_id"], "left").drop("department")
-    return lookup(described, people, "employee_id").fillna(0.0)
+    own = (value.cast("double").alias(name) for name, value in _own_features(policy).items())
+    rows = described_assignments(snapshot, "left").select(*PAIR, "department", *own)
+    described = lookup(rows.join(people, "employee_id"), colleagues, ["department", "entitlement_id"], "left")
+    return described.drop("department").fillna(0.0)
 
 
-def _own_features(policy: Policy) -> dict[str, Column]:
-    def log_days_since(day: str) -> Column:
-        days = F.datediff(F.lit(policy.as_of), day)
-        return F.when(days.isNotNull(), F.log1p(F.greatest(days, F.lit(0))))
+def _log_days_since(day: str, policy: Policy) -> Column:
+    """Null without a date, and 0 for a date in the future."""
+    days = F.datediff(F.lit(policy.as_of), day)
+    return F.log1p((days + F.abs(days)) / 2)
+
 
-    idleness = log_days_since("last_used_date")
+def _own_features(policy: Policy) -> dict[str, Column]:
+    idleness = _log_days_since("last_used_date", policy)
     return {
         **{f"{name}_finding": rule for name, rule in finding_rules(policy).items()},
         "holder_moved": F.col("employee_status") == MOVER,
@@ -56,5 +68,5 @@ def _own_features(policy: Policy) -> dict[str, Column]:
         "idleness": idleness,
         # Bends the effect of idleness around a month, whose logarithm is about 3.5.
         "idleness_curve": (idleness - 3.5) ** 2,
-        "grant_age": log_days_since("granted_date"),
+        "grant_age": _log_days_since("granted_date", policy),
     }

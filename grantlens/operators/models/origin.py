@@ -1,8 +1,7 @@
 """Telling a department from its access, and thereby where a mover probably came from."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from grantlens.distributed.staging import stage
 from grantlens.functions.sets import sorted_set
 from grantlens.operators.audit.detail import staff
 from grantlens.operators.models.evaluation import is_held_out
+from grantlens.operators.models.features import set_vectorizer
 from grantlens.policy import ACTIVE, MOVER
 from grantlens.sources.snapshot import Snapshot
 
@@ -55,13 +55,8 @@ def _with_department_odds(people: DataFrame) -> DataFrame:
     training = people.where(~F.col("held_out"))
     if training.isEmpty():
         return people.withColumn("odds", F.array().cast(odds_type))
-    stages = [
-        StringIndexer(
-            inputCol="department", outputCol="label", stringOrderType="alphabetAsc"
-        ),
-        CountVectorizer(inputCol="entitlements", outputCol="features", vocabSize=2**31 - 1),
-        NaiveBayes(smoothing=_SMOOTHING),
-    ]
-    indexer, vectorizer, model = Pipeline(stages=stages).fit(training).stages
+    vectorizer = set_vectorizer("entitlements").fit(training)
+    indexer = StringIndexer(inputCol="department", outputCol="label").fit(training)
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(vectorizer.transform(training)))
     odds = F.arrays_zip(vector_to_array("rawPrediction"), F.lit(list(indexer.labelsArray[0])))
     return model.transform(vectorizer.transform(people)).withColumn("odds", odds.cast(odds_type))

@@ -17,12 +17,12 @@ _PRIOR_PEOPLE = 10
 
 def profiles_with_hidden(snapshot: Snapshot) -> DataFrame:
     """Active profiles whose `names` are entitlement ids, with one id `hidden` for held-out people."""
-    ids = F.when(F.col("entitlement_name").isNotNull(), F.col("entitlement_id"))
     size = F.size("names")
     position = F.pmod(F.expr(f"employee_id div {HOLD_OUT_ONE_IN}"), size).cast("int")
     hidden = F.when(is_held_out() & (size > 1), F.get("names", position))
-    profiles = to_profiles(holdings(snapshot), names=ids).where(size > 0).withColumn("hidden", hidden)
-    return stage(profiles.withColumn("names", F.array_except("names", F.array("hidden"))))
+    profiles = to_profiles(holdings(snapshot), names=F.col("entitlement_id")).where(size > 0)
+    visible = F.array_except("names", F.array("hidden"))
+    return stage(profiles.withColumn("hidden", hidden).withColumn("names", visible))
 
 
 def recommend(profiles: DataFrame, count: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
@@ -31,24 +31,25 @@ def screen(raw: DataFrame, table: Table) -> Screened:
     Incomplete rows go first, then extra copies of a row. Rows that still share a key contradict
     each other, and since nothing says which is right, all of them go. Unknown foreign keys stay.
     """
-    copies = F.col("row_count")
     distinct = stage(
         raw.groupBy(*table.columns)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("reason", missing_value_reason(*table.required))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("gap", missing_value_reason(*table.required))
+    )
+    copies, is_complete = F.col("copies"), F.col("gap").isNull()
+    variants = distinct.where(is_complete).groupBy(*table.key).agg(F.count("*").alias("variants"))
+    judged = lookup(distinct, stage(variants.where(F.col("variants") > 1)), table.key, "left")
+    is_contested = F.col("variants").isNotNull()
+    rejections = F.array(
+        _rejection(F.col("gap"), F.when(~is_complete, copies)),
+        _rejection(F.lit(EXTRA_COPY), F.when(is_complete, copies - 1)),
+        _rejection(F.lit(KEY_CONFLICT), (is_complete & is_contested).cast("bigint")),
+    )
+    flawed = judged.where(~is_complete | is_contested | (copies > 1))
+    return Screened(
+        accepted=judged.where(is_complete & ~is_contested).select(*table.columns),
+        rejected=flawed.select(*table.columns, F.inline(rejections)).where(F.col("row_count") > 0),
     )
-    complete = distinct.where(F.col("reason").isNull())
-    contested = stage(complete.groupBy(*table.key).count().where(F.col("count") > 1))
-    uncontested = lookup(complete, contested, table.key, "anti")
-    conflicting = lookup(complete, contested, table.key, "semi")
-    rejected = [
-        distinct.where(F.col("reason").isNotNull()),
-        complete.where(copies > 1).withColumns(
-            {"row_count": copies - 1, "reason": F.lit(EXTRA_COPY)}
-        ),
-        conflicting.withColumns({"row_count": F.lit(1), "reason": F.lit(KEY_CONFLICT)}),
-    ]
-    return Screened(uncontested.select(*table.columns), stack(rejected))
 
 
 class LoadedTable(NamedTuple):
@@ -69,6 +70,10 @@ def load_statistics(loads: Mapping[Table, LoadedTable]) -> DataFrame:
     )
 
 
+def _rejection(reason: Column, row_count: Column) -> Column:
+    return F.struct(reason.alias("reason"), row_count.alias("row_count"))
+
+
 def _tally(table: Table, load: LoadedTable) -> DataFrame:
     reason, rows = F.col("reason"), F.col("row_count")
     has_bad_date = F.lit(False)

@@ -22,13 +22,15 @@ PEER_GROUP = ["department", "job_title"]
 
 
 def holdings(snapshot: Snapshot, status: str = ACTIVE) -> DataFrame:
-    """The assignments of employees with the status, each with its entitlement if that exists.
+    """The assignments of existing entitlements to employees with the status, with the names.
 
-    Somebody without access keeps one row of nulls, since they still count towards a headcount.
+    Somebody without any keeps one row of nulls, since they still count towards a headcount.
     """
     people = staff(snapshot, status).select("employee_id", *PEER_GROUP)
+    # With unknown ids gone, no employee brings more rows to the shuffle than the catalogue has.
+    known = lookup(snapshot.assignments, snapshot.entitlements, "entitlement_id", "semi")
     # A merge join leaves the rows grouped by employee; names are added after its shuffle.
-    held = people.hint("merge").join(snapshot.assignments, "employee_id", "left")
+    held = people.hint("merge").join(known, "employee_id", "left")
     return lookup(held, snapshot.entitlements, "entitlement_id", "left")
 
 

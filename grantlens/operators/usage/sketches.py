@@ -67,21 +67,20 @@ def application_overlap(events: DataFrame, snapshot: Snapshot) -> DataFrame:
     Min-hashes propose the pairs, so applications with unrelated users are never compared. Theta
     sketches measure them: exactly up to 4,096 users, and to about 0.01 beyond.
     """
-    hashes = (F.min(F.xxhash64(F.lit(seed), "employee_id")) for seed in range(_MIN_HASHES))
-    summaries = stage(
-        _successful_uses(events, snapshot)
-        .groupBy("app_id")
-        .agg(F.theta_sketch_agg("employee_id").alias("users"), F.array(*hashes).alias("hashes"))
-    )
-    slots = summaries.select("app_id", F.posexplode("hashes").alias("seed", "hash"))
-    proposed = (
+    uses = _successful_uses(events, snapshot).select("app_id", "employee_id")
+    hashes = ", ".join(f"min(xxhash64({seed}, employee_id))" for seed in range(_MIN_HASHES))
+    signatures = uses.groupBy("app_id").agg(F.expr(f"array({hashes})").alias("hashes"))
+    slots = stage(signatures.select("app_id", F.posexplode("hashes").alias("seed", "hash")))
+    proposed = stage(
         slots.join(slots.withColumnRenamed("app_id", "other_app_id"), ["seed", "hash"])
         .where(F.col("app_id") < F.col("other_app_id"))
         .groupBy("app_id", "other_app_id")
         .count()
         .where(F.col("count") >= _MIN_AGREEMENTS)
     )
-    users = summaries.select("app_id", "users")
+    involved = proposed.select(F.explode(F.array("app_id", "other_app_id")).alias("app_id")).distinct()
+    sketch = F.theta_sketch_agg("employee_id").alias("users")
+    users = stage(lookup(uses, involved, "app_id").groupBy("app_id").agg(sketch))
     compared = lookup(
         lookup(proposed, users, "app_id"), users.toDF("other_app_id", "others"), "other_app_id"
     )

@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.operators.audit import detail, findings, outliers, scorecards, standard, statistics
+from grantlens.operators.audit import (
+    controls,
+    detail,
+    findings,
+    outliers,
+    scorecards,
+    standard,
+    statistics,
+)
 from grantlens.policy import THIS_REVIEW, Policy
 from grantlens.sources.releases import publish, publish_one
+from grantlens.sources.schemas import REVIEW_DECISIONS
 from grantlens.sources.snapshot import read_snapshot
+from grantlens.sources.tables import read_table
 
 
 def leaver_access(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,6 +87,23 @@ def audit_blind_spots(
     return findings.audit_blind_spots(read_snapshot(spark, input_dir), policy)
 
 
+def separation_of_duties(
+    spark: SparkSession,
+    input_dir: str,
+    acting_levels: tuple[str, ...] = ("Administrator", "Editor", "Operator"),
+    checking_levels: tuple[str, ...] = ("Approver", "auditor"),
+) -> DataFrame:
+    """Find people who can both act in an application and approve or audit what was done there."""
+    snapshot = read_snapshot(spark, input_dir)
+    return controls.separation_of_duties(snapshot, acting_levels, checking_levels)
+
+
+def decision_scorecard(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
+    """Show for each person who decided on access how often they kept what the audits had flagged."""
+    decisions = read_table(spark, input_dir, REVIEW_DECISIONS)
+    return controls.decision_scorecard(read_snapshot(spark, input_dir), decisions, policy)
+
+
 def department_risk_scorecard(
     spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
 ) -> DataFrame:

@@ -80,6 +80,11 @@ def access_history(spark: SparkSession, input_dir: str, output_dir: str | None =
     return publish_one("access_history", held, output_dir)
 
 
+def access_as_of(spark: SparkSession, input_dir: str, day: date = NEXT_REVIEW.as_of) -> DataFrame:
+    """List who held what at the start of a UTC day after the snapshot, and by which order."""
+    return periods.access_as_of(_access(spark, input_dir), day)
+
+
 def access_reconciliation(
     spark: SparkSession, input_dir: str, extract_day: date = NEXT_REVIEW.as_of
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.distributed.concurrency import for_each
-from grantlens.operators.quality import violations
+from grantlens.operators.quality import spellings, violations
 from grantlens.operators.quality.screening import LoadedTable, load_statistics, screen
 from grantlens.sources.releases import publish
 from grantlens.sources.schemas import SNAPSHOT_TABLES, Table
-from grantlens.sources.snapshot import Snapshot, read_extract, read_raw_snapshot
+from grantlens.sources.snapshot import Snapshot, read_extract, read_raw_snapshot, read_snapshot
 
 
 def null_violations(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def value_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     return violations.value_violations(read_raw_snapshot(spark, input_dir))
 
 
+def department_misspellings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report stray spellings of a department, which the audits would take for another department."""
+    return spellings.department_misspellings(read_snapshot(spark, input_dir))
+
+
 def load_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load an extract as the current snapshot in `output_dir`, and account for every row read."""
     return load_statistics(load_extract(read_extract(spark, input_dir), output_dir))

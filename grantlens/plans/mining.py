@@ -75,9 +75,11 @@ def refined_role_groups(
     return regrouping.refined_role_groups(read_snapshot(spark, input_dir), policy, max_passes)
 
 
-def minimal_role_set(spark: SparkSession, input_dir: str, min_members: int = 5) -> DataFrame:
+def minimal_role_set(
+    spark: SparkSession, input_dir: str, min_members: int = 5, min_share: float = 0.0005
+) -> DataFrame:
     """Design a few overlapping roles, with memberships, that leave few direct exceptions."""
-    return role_design.minimal_role_set(read_snapshot(spark, input_dir), min_members)
+    return role_design.minimal_role_set(read_snapshot(spark, input_dir), min_members, min_share)
 
 
 def approx_nearest_peer(spark: SparkSession, input_dir: str, orderings: int = 10) -> DataFrame:

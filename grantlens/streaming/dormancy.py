@@ -1,7 +1,6 @@
 """Keeping the dormancy audit true as access is used.
 
-Both jobs keep one state row per pair of employee and entitlement, however many events arrive.
-Repeated events cannot move a least or a greatest value, so nothing is remembered per event.
+Repeated events cannot move a least or a greatest value, so neither job remembers single events.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,22 +32,24 @@ def stream_last_used_upsert(
     policy: Policy = NEXT_REVIEW,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep each assignment's last use current, with whether it will be dormant at the next review."""
+    """Keep each assignment's last use current, with whether it will be dormant at the next review.
+
+    The latest date wins rather than the latest batch, so a late event never moves a date backwards.
+    """
     run = StreamRun(spark, input_dir, output_dir, pace)
     assignments = read_table(spark, input_dir, ASSIGNMENTS).select(*PAIR, "last_used_date")
-    stored = KeyedTable(run, "assignments", _LAST_USE_SCHEMA, PAIR)
+    stored = KeyedTable(run, "assignments", _LAST_USE_SCHEMA, PAIR, version="last_used_date")
 
     def store(rows: DataFrame, batch: int) -> None:
         stored.upsert(rows.withColumn("is_dormant", is_true(is_dormant(policy))), batch)
 
-    def move_forward(latest_uses: DataFrame, batch: int) -> None:
-        used = assignments.join(stage(latest_uses), PAIR)
-        newer = used.where(~is_true(F.col("day") <= F.col("last_used_date")))
+    def move_forward(uses: DataFrame, batch: int) -> None:
+        latest = uses.groupBy(*PAIR).agg(F.max(utc_day("event_time")).alias("day"))
+        newer = assignments.join(latest, PAIR).where(~is_true(F.col("day") <= F.col("last_used_date")))
         store(newer.withColumn("last_used_date", F.col("day")), batch)
 
     store(assignments, SEED)
-    latest = _uses(run).groupBy(*PAIR).agg(F.max(utc_day("event_time")).alias("day"))
-    run.consume(latest, move_forward, mode="update")
+    run.consume(_uses(run), move_forward)
     return stored.current()
 
 
@@ -61,7 +62,8 @@ def stream_dormant_reactivation(
 ) -> DataFrame:
     """Flag assignments whose first use in the feed comes after they had turned dormant.
 
-    A late event that turns out to be the first use corrects the flag or withdraws it.
+    The state store has one row per pair, so a late event that turns out to be the first use corrects
+    the flag or withdraws it.
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
     assignments = read_table(spark, input_dir, ASSIGNMENTS)

@@ -73,11 +73,11 @@ def _with_first_use(grants: DataFrame, uses: DataFrame, limit: timedelta) -> Dat
 
     Grants and uses are walked together backwards in time, so no grant meets more than one use.
     """
-    relevant = lookup(uses, grants.select(*PAIR).distinct(), PAIR, "semi").distinct()
+    relevant = lookup(uses, grants.select(*PAIR).distinct(), PAIR, "semi")
     merged = stack([grants, relevant]).withColumn("at", F.coalesce("granted_at", "event_time"))
     # A use has no change id, so it is seen before a grant at the same instant.
     scan = OrderedScan(PAIR, [F.desc("at"), "change_id"])
-    walked = scan.min_before(scan.cut(merged), F.col("event_time"), "next_use")
+    walked = scan.min_before(scan.cut(stage(merged)), F.col("event_time"), "next_use")
     in_time = F.when(F.col("next_use") < shifted("granted_at", limit), F.col("next_use"))
     return walked.dropna(subset="change_id").select(
         *_GRANT, F.least("first_used_at", in_time).alias("first_used_at")

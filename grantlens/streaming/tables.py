@@ -72,8 +72,9 @@ class AppendTable:
         if self._time is not None:
             folders = [self._period]
             rows = rows.withColumn(self._period, self._period_of(self._time))
-            # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
-            rows = rows.hint("rebalance", self._period)
+        if self._period == "day":
+            # Otherwise every task would leave a tiny file in each day for which it has a late row.
+            rows = rows.hint("rebalance", "day")
         with appearing_at_once(self._spark, f"{self._path}/batch={batch}") as draft:
             write_files(rows, draft, "parquet", folders)
 
@@ -113,13 +114,23 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one current row per key. A micro-batch stores only the rows that it changes."""
+    """A table with one current row per key. A micro-batch stores only the rows that it changes.
+
+    The current row is the one with the greatest `version`, which by default is the latest stored.
+    """
 
     def __init__(
-        self, run: StreamRun, name: str, schema: str, key: Sequence[str], time: str | None = None
+        self,
+        run: StreamRun,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        time: str | None = None,
+        version: str = "batch",
     ):
         super().__init__(run, name, f"{schema}, removed boolean", time)
         self._key = list(key)
+        self._version = version
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows' keys. A row whose `removed` is true deletes its key."""
@@ -140,7 +151,7 @@ class KeyedTable(AppendTable):
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The current rows among stored rows that include each of their keys' latest version."""
         if len(self.batches()) > 1:
-            versions = last_per_key(versions, self._key, ["batch"])
+            versions = last_per_key(versions, self._key, [self._version])
         return versions.where(~F.col("removed")).select(*self.columns).drop("removed")
 
     def current(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,6 +52,13 @@ def assert_matches_definition(job: str, result: DataFrame, folder: str) -> None:
     assert_same_rows(actual, as_tuples(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
