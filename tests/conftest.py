@@ -1,11 +1,15 @@
 """Fixtures that all tests share."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
 from grantlens import build_session
 from tests import organisations
+from tests.support import sample_tables
+
+_OUTCOME = pytest.StashKey[Future]()
 
 # The quick compiler alone and the throughput collector are the fastest choice for many short jobs.
 JVM_OPTIONS = (
@@ -24,6 +28,8 @@ def spark():
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -60,27 +66,30 @@ def empty(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def case_pool():
-    """Threads for `side_by_side`, and the cases that they have been given."""
-    with ThreadPoolExecutor(6) as pool:
-        yield pool, {}
-        pool.shutdown(cancel_futures=True)
+def folders(awkward, empty):
+    """The folders of tables on which most jobs are tried, by name."""
+    return {"odd rows": awkward, "sample": sample_tables("sf0.01"), "empty": empty}
 
 
-@pytest.fixture
-def side_by_side(request, case_pool):
-    """Run a check on this case's parameters, having started it for the test's other cases too.
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all of a module's ``side_by_side`` tests when the first is reached, and report each in turn.
 
-    Jobs on tiny tables mostly wait, so running the cases at once is several times faster. Each case
-    still passes or fails by itself.
+    Jobs on tiny tables mostly wait, so this is several times faster. Such a test may use its
+    parameters, ``tmp_path``, and fixtures of module or session scope.
     """
-    pool, started = case_pool
-    test = (request.node.parent, request.node.originalname)
-
-    def run(check):
-        for case in request.session.items:
-            if (case.parent, case.originalname) == test and case not in started:
-                started[case] = pool.submit(check, **case.callspec.params)
-        started[request.node].result()
-
-    return run
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(8) as pool:
+            for test in pyfuncitem.session.items:
+                if test.parent is pyfuncitem.parent and test.get_closest_marker("side_by_side"):
+                    arguments = _arguments(test, pyfuncitem._request.getfixturevalue)
+                    test.stash[_OUTCOME] = pool.submit(test.obj, **arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _arguments(test, fixture):
+    own = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+    own["tmp_path"] = fixture("tmp_path_factory").mktemp("case")
+    return {name: own[name] if name in own else fixture(name) for name in signature(test.obj).parameters}

@@ -155,6 +155,20 @@ def awkward(seed: int = 0) -> Tables:
     return {**snapshot, **extract, **draw.feeds(snapshot["access_assignments"])}
 
 
+def lopsided(rows: int = 9000) -> Tables:
+    """The awkward organisation, with so many more rows for one account that it counts as hot."""
+    tables, draw = awkward(), random.Random(0)
+    person, entitlement = tables["access_assignments"][0][:2]
+    for number in range(10_000, 10_000 + rows):
+        used, ordered = (QUARTER_START + timedelta(minutes=draw.randrange(rows)) for _ in range(2))
+        record = ("Busy", "Claims", "Clerk", draw.choice(["active", "leaver"]), "2024-01-01", None)
+        change_type = draw.choice(["grant", "revoke"])
+        tables["usage_events"].append((number, person, entitlement, "success", used, used, None))
+        tables["access_changes"].append((number, person, entitlement, change_type, ordered, ordered, None))
+        tables["employee_changes"].append((number, person, *record, ordered, ordered))
+    return tables
+
+
 class _Awkward(random.Random):
     PEOPLE = [-10, -7, 0, *range(1, 86), 2**32 + 4, 2**53 + 3, 2**63 - 3]
     ENTITLEMENTS = [-3, *range(1, 26), 2**40, 2**63 - 1]

@@ -2,9 +2,7 @@
 
 import os
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,9 +52,7 @@ def assert_matches_definition(job: str, result: DataFrame, folder: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

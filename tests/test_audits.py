@@ -9,6 +9,8 @@ from grantlens.plans import audits, reports, snapshots
 from tests import organisations
 from tests.support import as_tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def pick(rows, *columns):
     return as_tuples(rows.select(*columns))

@@ -3,9 +3,12 @@
 import pytest
 
 from grantlens.jobs import JOBS
-from tests.support import DEFINITIONS, assert_matches_definition, sample_tables
+from tests import organisations
+from tests.support import DEFINITIONS, assert_matches_definition
 
-# The jobs that take another route once a table is too large to broadcast or a key spans partitions.
+pytestmark = pytest.mark.side_by_side
+
+# The jobs that take another route once a table is too large to broadcast.
 SIZE_DEPENDENT = [
     "access_history",
     "business_roles",
@@ -25,27 +28,36 @@ SIZE_DEPENDENT = [
     "stream_grant_screening",
     "usage_without_access",
 ]
-
-
-def matches_on(spark, folder):
-    return lambda job: assert_matches_definition(job, JOBS[job](spark, folder), folder)
+# The jobs that take another route once a key of a feed is hot.
+SKEW_DEPENDENT = [
+    "access_history",
+    "employee_history",
+    "merge_access_changes",
+    "offboarding_lag",
+    "stream_grant_first_use",
+    "stream_leaver_use_alerts",
+    "usage_without_access",
+]
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_odd_rows(spark, awkward, side_by_side, job):
-    side_by_side(matches_on(spark, awkward))
+@pytest.mark.parametrize("tables", ["odd rows", "sample", "empty"])
+def test_job_matches_its_definition(spark, folders, tables, job):
+    # Views belong to a session, so runs on different tables must not share one.
+    session = spark.newSession() if job == "sql_over_views" else spark
+    assert_matches_definition(job, JOBS[job](session, folders[tables]), folders[tables])
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_the_sample_tables(spark, side_by_side, job):
-    side_by_side(matches_on(spark, sample_tables("sf0.01")))
+@pytest.mark.parametrize("job", SIZE_DEPENDENT)
+def test_when_nothing_is_small_enough_to_broadcast(shuffling_spark, awkward, job):
+    assert_matches_definition(job, JOBS[job](shuffling_spark, awkward), awkward)
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_empty_tables(spark, empty, side_by_side, job):
-    side_by_side(matches_on(spark, empty))
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory):
+    return organisations.write(tmp_path_factory.mktemp("lopsided"), organisations.lopsided())
 
 
-@pytest.mark.parametrize("job", SIZE_DEPENDENT)
-def test_when_nothing_is_small_enough_to_broadcast(shuffling_spark, awkward, side_by_side, job):
-    side_by_side(matches_on(shuffling_spark, awkward))
+@pytest.mark.parametrize("job", SKEW_DEPENDENT)
+def test_when_one_account_dominates_the_feeds(shuffling_spark, lopsided, job):
+    assert_matches_definition(job, JOBS[job](shuffling_spark, lopsided), lopsided)

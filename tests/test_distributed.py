@@ -14,6 +14,8 @@ from grantlens.distributed.ranking import top_per_group
 from grantlens.distributed.staging import checkpoint_folder, size_in_bytes, stage
 from tests.support import as_tuples, assert_same_rows, physical_plan
 
+pytestmark = pytest.mark.side_by_side
+
 ROWS = 60_000
 
 
@@ -66,19 +68,15 @@ def test_heats_keep_the_true_leaders(spark):
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 100, 1_000_000])
-def test_components_of_long_chains_and_a_star(spark, side_by_side, edges_per_task):
+def test_components_of_long_chains_and_a_star(spark, edges_per_task):
     nodes = random.Random(0).sample(range(-(2**61), 2**61), 900)
     chains, star = [nodes[:400], nodes[400:598], nodes[598:600]], nodes[600:]
     links = [link for chain in chains for link in zip(chain, chain[1:])]
     links += [(leaf, star[0]) for leaf in star]
     edges = spark.createDataFrame(links + links[:50], "node bigint, neighbour bigint")
-
-    def check(edges_per_task):
-        labels = connected_components(edges, edges_per_task=edges_per_task)
-        found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
-        assert_same_rows(found, [(tuple(sorted(part)),) for part in (*chains, star)])
-
-    side_by_side(check)
+    labels = connected_components(edges, edges_per_task=edges_per_task)
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert_same_rows(found, [(tuple(sorted(part)),) for part in (*chains, star)])
 
 
 def test_a_long_loop_of_self_joins_keeps_planning(spark):

@@ -11,7 +11,9 @@ from grantlens.plans import audits, usage
 from grantlens.sources.tables import read_published
 from tests import organisations
 from tests.organisations import QUARTER_START
-from tests.support import as_tuples, assert_matches_definition, run_sql, sample_tables
+from tests.support import as_tuples, assert_matches_definition, run_sql
+
+pytestmark = pytest.mark.side_by_side
 
 USES = """
     SELECT app_id, employee_id, make_timestamp(epoch_us(event_time))::DATE
@@ -40,13 +42,14 @@ def crowded(tmp_path_factory):
     return organisations.write(tmp_path_factory.mktemp("crowded"), tables)
 
 
-@pytest.fixture
-def folder(request):
-    return sample_tables("sf0.01") if request.param == "sample" else request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def logs(folders, crowded):
+    return {**folders, "crowded": crowded}
 
 
-@pytest.mark.parametrize("folder", ["awkward", "sample", "crowded", "empty"], indirect=True)
-def test_users_are_estimated_for_months_and_for_any_range(spark, tmp_path, folder):
+@pytest.mark.parametrize("tables", ["odd rows", "sample", "crowded", "empty"])
+def test_users_are_estimated_for_months_and_for_any_range(spark, tmp_path, logs, tables):
+    folder = logs[tables]
     first, last = date(2026, 9, 1), date(2026, 9, 15)
     exact = defaultdict(set)
     for app, user, day in as_tuples(run_sql(folder, f"{USES} AND event_time IS NOT NULL")):
@@ -61,8 +64,9 @@ def test_users_are_estimated_for_months_and_for_any_range(spark, tmp_path, folde
         assert users == pytest.approx(len(exact[app, period]), rel=0.05, abs=1)
 
 
-@pytest.mark.parametrize("folder", ["awkward", "sample", "crowded", "empty"], indirect=True)
-def test_every_large_overlap_is_found_and_no_small_one(spark, folder):
+@pytest.mark.parametrize("tables", ["odd rows", "sample", "crowded", "empty"])
+def test_every_large_overlap_is_found_and_no_small_one(spark, logs, tables):
+    folder = logs[tables]
     users = defaultdict(set)
     for app, user, _ in as_tuples(run_sql(folder, USES)):
         users[app].add(user)
@@ -85,8 +89,9 @@ def test_a_barely_heavy_pair_is_found_among_many_light_ones(spark, crowded):
     assert_matches_definition("approx_heavy_access", heavy, crowded)
 
 
-@pytest.mark.parametrize("folder", ["awkward", "sample", "empty"], indirect=True)
-def test_quantiles_are_real_ages_of_nearly_the_right_rank(spark, folder):
+@pytest.mark.parametrize("tables", ["odd rows", "sample", "empty"])
+def test_quantiles_are_real_ages_of_nearly_the_right_rank(spark, folders, tables):
+    folder = folders[tables]
     ages = defaultdict(list)
     for department, _, _, age in as_tuples(run_sql(folder, AGES)):
         if age is not None:
@@ -100,8 +105,9 @@ def test_quantiles_are_real_ages_of_nearly_the_right_rank(spark, folder):
             assert sum(age <= value for age in ages[department]) / count >= share - 0.005
 
 
-@pytest.mark.parametrize("folder", ["awkward", "sample", "empty"], indirect=True)
-def test_a_sample_has_the_right_size_weight_and_mix(spark, folder):
+@pytest.mark.parametrize("tables", ["odd rows", "sample", "empty"])
+def test_a_sample_has_the_right_size_weight_and_mix(spark, folders, tables):
+    folder = folders[tables]
     population = defaultdict(dict)
     for department, employee, entitlement, age in as_tuples(run_sql(folder, AGES)):
         population[department][employee, entitlement] = (age or 0) >= 180

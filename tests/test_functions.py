@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlens.functions.dates import parse_day, shifted, slot_start, utc_day
@@ -10,6 +11,8 @@ from grantlens.functions.shares import coverage_text, reaches_share
 from tests.organisations import JUNK_DATES
 from tests.support import as_tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def evaluate(spark, column, values, expression):
     rows = spark.range(1).select(F.explode(F.lit(values)).alias(column))

@@ -11,6 +11,8 @@ from grantlens.plans import mining
 from tests import brute_force, organisations
 from tests.support import as_tuples, assert_matches_definition, assert_same_rows, sample_tables
 
+pytestmark = pytest.mark.side_by_side
+
 SEARCHES = [
     "frequent_entitlement_sets",
     "jointly_held_roles",
@@ -49,27 +51,23 @@ def assert_matches_brute_force(spark, folder, search):
 
 @pytest.mark.parametrize("setting", ["odd rows", "mingled", "sample", "no broadcast", "empty"])
 @pytest.mark.parametrize("search", SEARCHES)
-def test_search_matches_brute_force(settings, side_by_side, search, setting):
-    side_by_side(lambda search, setting: assert_matches_brute_force(*settings[setting], search))
+def test_search_matches_brute_force(settings, search, setting):
+    assert_matches_brute_force(*settings[setting], search)
 
 
 @pytest.mark.parametrize("search", SEARCHES)
-def test_a_team_that_shares_very_many_names(spark, tmp_path, side_by_side, search):
+def test_a_team_that_shares_very_many_names(spark, tmp_path, search):
     team = [("Operations", [*range(120), 200 + member % 2]) for member in range(12)]
     loner = [("Board", list(range(60, 260)))]
     folder = organisations.write(tmp_path, organisations.from_profiles(team + loner))
-    side_by_side(lambda search: assert_matches_brute_force(spark, folder, search))
+    assert_matches_brute_force(spark, folder, search)
 
 
 @pytest.mark.parametrize("cells_per_task", [0, 60])
-def test_closed_sets_do_not_depend_on_how_far_spark_splits(spark, awkward, side_by_side, cells_per_task):
+def test_closed_sets_do_not_depend_on_how_far_spark_splits(spark, awkward, cells_per_task):
     expected = brute_force.frequent_entitlement_sets(brute_force.active_people(awkward))
-
-    def check(cells_per_task):
-        found = closed_sets.frequent_entitlement_sets(read_snapshot(spark, awkward), 5, 0.01, cells_per_task)
-        assert_same_rows(found, expected)
-
-    side_by_side(check)
+    found = closed_sets.frequent_entitlement_sets(read_snapshot(spark, awkward), 5, 0.01, cells_per_task)
+    assert_same_rows(found, expected)
 
 
 def test_regrouping_stops_at_the_limit_with_the_distances_of_that_pass(spark, mingled):
@@ -89,50 +87,40 @@ def test_a_rule_that_rests_on_the_widest_profiles_is_found(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["odd rows", "sample", "empty"])
-def test_nearest_peers_are_nearly_the_best(spark, awkward, empty, side_by_side, tables):
-    folders = {"odd rows": awkward, "sample": sample_tables("sf0.01"), "empty": empty}
-
-    def check(tables):
-        people = brute_force.active_people(folders[tables])
-        names = {person.employee_id: person.names for person in people if person.names}
-
-        def similarity(one, other):
-            return len(names[one] & names[other]) / len(names[one] | names[other])
-
-        rows = as_tuples(mining.approx_nearest_peer(spark, folders[tables]))
-        assert sorted(row[0] for row in rows) == sorted(names)
-        close_enough = []
-        for employee, peer, found in rows:
-            best = max(similarity(employee, other) for other in names if other != employee)
-            assert peer != employee
-            assert found == (None if peer is None else similarity(employee, peer))
-            assert (peer is None) == (best == 0)
-            if best == 1:
-                assert found == 1
-            elif best >= 0.5:
-                close_enough.append(found >= best - 0.1)
-        assert sum(close_enough) >= 0.95 * len(close_enough)
-
-    side_by_side(check)
+def test_nearest_peers_are_nearly_the_best(spark, folders, tables):
+    people = brute_force.active_people(folders[tables])
+    names = {person.employee_id: person.names for person in people if person.names}
+
+    def similarity(one, other):
+        return len(names[one] & names[other]) / len(names[one] | names[other])
+
+    rows = as_tuples(mining.approx_nearest_peer(spark, folders[tables]))
+    assert sorted(row[0] for row in rows) == sorted(names)
+    close_enough = []
+    for employee, peer, found in rows:
+        best = max(similarity(employee, other) for other in names if other != employee)
+        assert peer != employee
+        assert found == (None if peer is None else similarity(employee, peer))
+        assert (peer is None) == (best == 0)
+        if best == 1:
+            assert found == 1
+        elif best >= 0.5:
+            close_enough.append(found >= best - 0.1)
+    assert sum(close_enough) >= 0.95 * len(close_enough)
 
 
 @pytest.mark.parametrize("tables", ["odd rows", "sample", "empty"])
-def test_designed_roles_reproduce_access_exactly(spark, awkward, empty, side_by_side, tables):
-    folders = {"odd rows": awkward, "sample": sample_tables("sf0.01"), "empty": empty}
-
-    def check(tables):
-        people = brute_force.active_people(folders[tables])
-        rows = as_tuples(mining.minimal_role_set(spark, folders[tables]))
-        granted, roles = defaultdict(set), {}
-        for employee, role_id, names in rows:
-            granted[employee] |= set(names)
-            assert role_id is None or roles.setdefault(role_id, names) == names
-        assert granted == {person.employee_id: person.names for person in people if person.names}
-        assert len({row[:2] for row in rows}) == len(rows)
-        if tables == "sample":
-            grants = sum(len(person.names) for person in people)
-            assert sum(len(names) for _, role_id, names in rows if role_id is None) < 0.2 * grants
-            assert len(roles) < 0.2 * len({person.names for person in people})
-            assert len(rows) < 0.5 * grants
-
-    side_by_side(check)
+def test_designed_roles_reproduce_access_exactly(spark, folders, tables):
+    people = brute_force.active_people(folders[tables])
+    rows = as_tuples(mining.minimal_role_set(spark, folders[tables]))
+    granted, roles = defaultdict(set), {}
+    for employee, role_id, names in rows:
+        granted[employee] |= set(names)
+        assert role_id is None or roles.setdefault(role_id, names) == names
+    assert granted == {person.employee_id: person.names for person in people if person.names}
+    assert len({row[:2] for row in rows}) == len(rows)
+    if tables == "sample":
+        grants = sum(len(person.names) for person in people)
+        assert sum(len(names) for _, role_id, names in rows if role_id is None) < 0.2 * grants
+        assert len(roles) < 0.2 * len({person.names for person in people})
+        assert len(rows) < 0.5 * grants

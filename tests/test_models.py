@@ -13,6 +13,8 @@ from grantlens.sources.tables import read_published
 from tests import brute_force, organisations
 from tests.support import as_tuples, run_sql, sample_tables
 
+pytestmark = pytest.mark.side_by_side
+
 MODELS = [
     "revocation_model",
     "future_use_model",
@@ -54,55 +56,44 @@ def area_under_roc(labels, scores):
 
 
 @pytest.mark.parametrize("job", MODELS)
-def test_empty_tables_give_an_empty_result(spark, empty, side_by_side, job):
-    def check(job):
-        assert JOBS[job](spark, empty).isEmpty()
-
-    side_by_side(check)
+def test_empty_tables_give_an_empty_result(spark, empty, job):
+    assert JOBS[job](spark, empty).isEmpty()
 
 
 @pytest.mark.parametrize("job", LABELS)
-def test_a_classifier_is_good_reports_so_and_can_be_reloaded(spark, tmp_path, side_by_side, job):
+def test_a_classifier_is_good_reports_so_and_can_be_reloaded(spark, tmp_path, job):
     folder = sample_tables("sf0.01")
-
-    def check(job):
-        output = str(tmp_path / job)
-        scored = frame(JOBS[job](spark, folder, output))
-        scored = scored.rename(columns={scored.columns[-1]: "score"})
-        scored = scored.merge(pd.read_parquet(f"{folder}/access_assignments.parquet"))
-        labelled = scored.dropna(subset="label")
-        tested = labelled[labelled.held_out]
-        area = area_under_roc(tested.label, tested.score)
-        error = ((tested.score - tested.label) ** 2).mean()
-        baseline = ((labelled[~labelled.held_out].label.mean() - tested.label) ** 2).mean()
-        recency = pd.to_datetime(tested.last_used_date, format="%Y-%m-%d", errors="coerce")
-        assert area >= max(0.75, area_under_roc(tested.label, recency))
-        assert error <= 0.85 * baseline
-
-        expected = (len(labelled) - len(tested), len(tested), area, error, baseline)
-        assert quality(spark, output) == pytest.approx(expected, abs=1e-3)
-        rescored = scored.merge(frame(models.score_assignments(spark, folder, output, THIS_REVIEW)))
-        assert len(rescored) == len(scored) and np.allclose(rescored.probability, rescored.score)
-
-    side_by_side(check)
+    output = str(tmp_path)
+    scored = frame(JOBS[job](spark, folder, output))
+    scored = scored.rename(columns={scored.columns[-1]: "score"})
+    scored = scored.merge(pd.read_parquet(f"{folder}/access_assignments.parquet"))
+    labelled = scored.dropna(subset="label")
+    tested = labelled[labelled.held_out]
+    area = area_under_roc(tested.label, tested.score)
+    error = ((tested.score - tested.label) ** 2).mean()
+    baseline = ((labelled[~labelled.held_out].label.mean() - tested.label) ** 2).mean()
+    recency = pd.to_datetime(tested.last_used_date, format="%Y-%m-%d", errors="coerce")
+    assert area >= max(0.75, area_under_roc(tested.label, recency))
+    assert error <= 0.85 * baseline
+
+    expected = (len(labelled) - len(tested), len(tested), area, error, baseline)
+    assert quality(spark, output) == pytest.approx(expected, abs=1e-3)
+    rescored = scored.merge(frame(models.score_assignments(spark, folder, output, THIS_REVIEW)))
+    assert len(rescored) == len(scored) and np.allclose(rescored.probability, rescored.score)
 
 
 @pytest.mark.parametrize("job", LABELS)
-def test_labels_are_exact_and_held_out_ones_influence_nothing(spark, awkward, tmp_path, side_by_side, job):
+def test_labels_are_exact_and_held_out_ones_influence_nothing(spark, awkward, tmp_path, job):
     tables = organisations.awkward()
     for feed in ("review_decisions", "usage_events"):
         tables[feed] = [row for row in tables[feed] if row[1] is None or row[1] % 5]
     without_held_out = organisations.write(tmp_path, tables)
-
-    def check(job):
-        rows = sorted(as_tuples(JOBS[job](spark, awkward)))
-        expected = sorted(as_tuples(run_sql(awkward, LABELS[job])))
-        assert [row[:4] for row in rows] == [(*row, row[0] % 5 == 0) for row in expected]
-        assert all(0 <= row[4] <= 1 for row in rows)
-        blind = sorted(as_tuples(JOBS[job](spark, without_held_out)))
-        assert [row[4] for row in blind] == pytest.approx([row[4] for row in rows], abs=1e-9)
-
-    side_by_side(check)
+    rows = sorted(as_tuples(JOBS[job](spark, awkward)))
+    expected = sorted(as_tuples(run_sql(awkward, LABELS[job])))
+    assert [row[:4] for row in rows] == [(*row, row[0] % 5 == 0) for row in expected]
+    assert all(0 <= row[4] <= 1 for row in rows)
+    blind = sorted(as_tuples(JOBS[job](spark, without_held_out)))
+    assert [row[4] for row in blind] == pytest.approx([row[4] for row in rows], abs=1e-9)
 
 
 def test_without_any_decision_every_assignment_is_a_toss_up(spark, tmp_path):
@@ -140,8 +131,8 @@ def test_a_mover_has_no_origin_if_only_their_own_department_was_seen(spark, tmp_
 
 
 @pytest.mark.parametrize("tables", ["odd rows", "sample"])
-def test_suggestions_are_eligible_and_beat_popularity(spark, awkward, tmp_path, tables):
-    folder = awkward if tables == "odd rows" else sample_tables("sf0.01")
+def test_suggestions_are_eligible_and_beat_popularity(spark, folders, tmp_path, tables):
+    folder = folders[tables]
     sql = """
         SELECT employee_id, list_sort(list(entitlement_id))
         FROM access_assignments JOIN employees USING (employee_id) JOIN entitlements USING (entitlement_id)
@@ -172,8 +163,8 @@ def test_suggestions_are_eligible_and_beat_popularity(spark, awkward, tmp_path,
 
 
 @pytest.mark.parametrize("tables", ["odd rows", "sample"])
-def test_clusters_are_tighter_than_departments(spark, awkward, tmp_path, tables):
-    folder = awkward if tables == "odd rows" else sample_tables("sf0.01")
+def test_clusters_are_tighter_than_departments(spark, folders, tmp_path, tables):
+    folder = folders[tables]
     people = [person for person in brute_force.active_people(folder) if person.names]
 
     def distances(groups):

@@ -10,6 +10,8 @@ from grantlens.operators.roles.profiles import active_profiles
 from grantlens.plans import audits, reports, snapshots
 from tests.support import physical_plan
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def large(spark):

@@ -1,9 +1,13 @@
 """The rules of department roles, on an organisation that can be checked by hand."""
 
+import pytest
+
 from grantlens import Policy
 from grantlens.plans import roles
 from tests.support import as_tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_roles_come_in_order_and_may_cover_nobody(spark, tidy):
     assert as_tuples(roles.business_roles(spark, tidy)) == [

@@ -16,19 +16,17 @@ from grantlens.sources.tables import read_published
 from tests import organisations
 from tests.support import as_tuples, assert_same_rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize("file_format", FORMATS)
-def test_all_four_tables_survive_each_format(spark, awkward, tmp_path, side_by_side, file_format):
+def test_all_four_tables_survive_each_format(spark, awkward, tmp_path, file_format):
     source = read_snapshot(spark, awkward)
-
-    def check(file_format):
-        write_snapshot(source, str(tmp_path / file_format), file_format)
-        copy = read_snapshot(spark, str(tmp_path / file_format))
-        for table in SNAPSHOT_TABLES:
-            assert copy[table].dtypes == list(table.columns.items())
-            assert_same_rows(copy[table], as_tuples(source[table]))
-
-    side_by_side(check)
+    write_snapshot(source, str(tmp_path), file_format)
+    copy = read_snapshot(spark, str(tmp_path))
+    for table in SNAPSHOT_TABLES:
+        assert copy[table].dtypes == list(table.columns.items())
+        assert_same_rows(copy[table], as_tuples(source[table]))
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])

@@ -17,6 +17,8 @@ from grantlens.sources.tables import read_published
 from tests import organisations
 from tests.support import DEFINITIONS, as_tuples, assert_matches_definition, assert_same_rows, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 def parts(spark, output, dataset):
     return sorted((Path(current_release(spark, str(output))) / dataset).glob("part-*"))
@@ -89,24 +91,20 @@ def test_a_loaded_snapshot_is_input_for_any_job(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
 @pytest.mark.parametrize("feed", ["access_changes", "employee_changes"])
-def test_merging_in_pieces_equals_merging_at_once(spark, awkward, tmp_path, side_by_side, feed, order):
+def test_merging_in_pieces_equals_merging_at_once(spark, awkward, tmp_path, feed, order):
     tables = organisations.awkward()
-
-    def check(feed, order):
-        job, case = f"merge_{feed}", tmp_path / f"{feed}-{len(order)}"
-        for step, piece in enumerate(order):
-            start = tables if step == 0 else {}
-            folder = organisations.write(case / str(step), {**start, feed: tables[feed][piece::3]})
-            merged = JOBS[job](spark, folder, str(case / "pieces"))
-        assert_matches_definition(job, merged, awkward)
-
-        JOBS[job](spark, awkward, str(case / "whole"))
-        quarantined = as_tuples(read_published(spark, str(case / "whole"), "quarantine"))
-        assert "missing_changed_at" in {row[-1] for row in quarantined}
-        assert len({row[0] for row in quarantined}) == len(quarantined)
-        assert_same_rows(read_published(spark, str(case / "pieces"), "quarantine"), quarantined)
-
-    side_by_side(check)
+    job = f"merge_{feed}"
+    for step, piece in enumerate(order):
+        start = tables if step == 0 else {}
+        folder = organisations.write(tmp_path / str(step), {**start, feed: tables[feed][piece::3]})
+        merged = JOBS[job](spark, folder, str(tmp_path / "pieces"))
+    assert_matches_definition(job, merged, awkward)
+
+    JOBS[job](spark, awkward, str(tmp_path / "whole"))
+    quarantined = as_tuples(read_published(spark, str(tmp_path / "whole"), "quarantine"))
+    assert "missing_changed_at" in {row[-1] for row in quarantined}
+    assert len({row[0] for row in quarantined}) == len(quarantined)
+    assert_same_rows(read_published(spark, str(tmp_path / "pieces"), "quarantine"), quarantined)
 
 
 @pytest.mark.parametrize("subject", ["access", "employee"])

@@ -2,6 +2,7 @@
 
 import threading
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,11 @@ from grantlens.sources.files import Location
 from grantlens.streaming import dormancy, first_use, ingest, sessions
 from grantlens.streaming.runner import Pace
 from tests import organisations
-from tests.organisations import QUARTER_START
+from tests.organisations import QUARTER_START, TABLES
 from tests.support import as_tuples, assert_matches_definition
 
+pytestmark = pytest.mark.side_by_side
+
 STREAMS = [job for job in JOBS if job.startswith("stream_")]
 FEEDS = ["usage_events", "access_changes", "employee_changes"]
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -49,64 +52,55 @@ def plain(after):
     return (QUARTER_START + after).replace(tzinfo=None)
 
 
-@pytest.fixture(scope="class")
-def stops_once_in_second_batch():
-    """Fail each job once, just before its second micro-batch would become visible."""
-    move_to, stopped = Location.move_to, set()
+def without_feeds(tables):
+    return {name: rows for name, rows in tables.items() if name not in FEEDS}
+
+
+@pytest.fixture(scope="module")
+def outputs_to_stop():
+    """Output folders whose job is to fail once, just before its second micro-batch becomes visible."""
+    move_to, outputs = Location.move_to, set()
 
     def unreliable(self, target):
         table = Path(target.path).parent
-        if target.path.endswith("batch=1") and table.name in LAST_TABLES and table not in stopped:
-            stopped.add(table)
+        if target.path.endswith("batch=1") and table.name in LAST_TABLES and table.parent in outputs:
+            outputs.remove(table.parent)
             raise OSError("stopped by the test")
         move_to(self, target)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "move_to", unreliable)
-        yield
-
-
-@pytest.mark.usefixtures("stops_once_in_second_batch")
-class TestInterruptedDelivery:
-    @pytest.mark.parametrize("job", STREAMS)
-    def test_shuffled_pieces_with_a_stop(self, spark, tmp_path, side_by_side, job):
-        tables = organisations.awkward(seed=1)
-        standing = {name: rows for name, rows in tables.items() if name not in FEEDS}
+        yield outputs
 
-        def check(job):
-            folder = organisations.write(tmp_path / job / "in", standing)
 
-            def run():
-                return JOBS[job](spark, folder, str(tmp_path / job / "out"), pace=FILE_BY_FILE)
+@pytest.mark.parametrize("job", STREAMS)
+def test_shuffled_pieces_with_a_stop(spark, tmp_path, outputs_to_stop, job):
+    tables = organisations.awkward(seed=1)
+    folder = organisations.write(tmp_path / "in", without_feeds(tables))
+    outputs_to_stop.add(tmp_path / "out")
 
-            for piece in range(3):
-                for feed in FEEDS:
-                    deliver(folder, feed, tables[feed][piece::3])
-                if piece == 1:
-                    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                        run()
-            assert_matches_definition(job, run(), folder)
+    def run():
+        return JOBS[job](spark, folder, str(tmp_path / "out"), pace=FILE_BY_FILE)
 
-        side_by_side(check)
+    for piece in range(3):
+        for feed in FEEDS:
+            deliver(folder, feed, tables[feed][piece::3])
+        if piece == 1:
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                run()
+    assert_matches_definition(job, run(), folder)
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_pieces_in_time_order_then_copies_then_nothing(spark, tmp_path, side_by_side, job):
+def test_pieces_in_time_order_then_copies_then_nothing(spark, tmp_path, job):
     tables = organisations.awkward(seed=2)
-    standing = {name: rows for name, rows in tables.items() if name not in FEEDS}
-
-    def check(job):
-        folder = organisations.write(tmp_path / job / "in", standing)
-        for feed in FEEDS:
-            received_at = list(organisations.TABLES[feed].columns).index("received_at")
-            rows = sorted(tables[feed], key=lambda row: row[received_at])
-            half = len(rows) // 2
-            for piece in (rows[:half], rows[half:] + rows[:20], []):
-                deliver(folder, feed, piece)
-        result = JOBS[job](spark, folder, str(tmp_path / job / "out"), pace=FILE_BY_FILE)
-        assert_matches_definition(job, result, folder)
-
-    side_by_side(check)
+    folder = organisations.write(tmp_path / "in", without_feeds(tables))
+    for feed in FEEDS:
+        rows = sorted(tables[feed], key=itemgetter(list(TABLES[feed].columns).index("received_at")))
+        half = len(rows) // 2
+        for piece in (rows[:half], rows[half:] + rows[:20], []):
+            deliver(folder, feed, piece)
+    assert_matches_definition(job, JOBS[job](spark, folder, pace=FILE_BY_FILE), folder)
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
