@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.distributed.skew import hot_key_hashes
+from grantlens.distributed.skew import hot_key_hashes, shuffle_partitions
 from grantlens.distributed.staging import stage
 
 _RUN = "_run"
@@ -52,12 +52,15 @@ class OrderedScan:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        piece = [_RUN, *self.keys] if _RUN in runs.columns else self.keys
-        earlier_rows = Window.partitionBy(*piece).orderBy(*self.order).rowsBetween(*_BEFORE_THIS_ROW)
-        scanned = runs.withColumn(name, aggregate(value).over(earlier_rows))
+        def before_within(*partition: str) -> Column:
+            earlier = Window.partitionBy(*partition).orderBy(*self.order).rowsBetween(*_BEFORE_THIS_ROW)
+            return aggregate(value).over(earlier)
+
         if _RUN not in runs.columns:
-            return scanned.withColumn(name, combine(F.col(name), F.lit(None)))
+            return runs.withColumn(name, combine(before_within(*self.keys), F.lit(None)))
 
+        piece = [_RUN, *self.keys]
+        scanned = runs.repartitionById(shuffle_partitions(runs), _RUN).withColumn(name, before_within(*piece))
         # Only a run's first key can have begun in an earlier run, so both of the broadcasts below
         # have at most one row per partition.
         key_hash = F.xxhash64(*self.keys)

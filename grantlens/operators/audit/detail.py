@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
+from grantlens.distributed.staging import stage
+from grantlens.functions.findings import finding_rules
+from grantlens.policy import ACTIVE, Policy
 from grantlens.sources.snapshot import Snapshot
 
 DETAIL_COLUMNS = [
@@ -60,6 +63,32 @@ def access_detail(snapshot: Snapshot) -> DataFrame:
     return described_assignments(snapshot).select(*DETAIL_COLUMNS)
 
 
+def audit_evidence(snapshot: Snapshot, policy: Policy) -> DataFrame:
+    """The little that the standard audits and the summary need, so that they can share one pass.
+
+    These are the detail rows that have a finding, unknown ids included, and for each application
+    with an active holder one row that says only that.
+    """
+    has_finding = F.greatest(*finding_rules(policy).values())
+    always_kept = ("employee_status", "app_id", "app_status")
+    columns = (
+        name if name in always_kept else F.when(F.col("has_finding"), F.col(name)).alias(name)
+        for name in DETAIL_COLUMNS
+    )
+    return stage(
+        described_assignments(snapshot, "left")
+        .withColumn("has_finding", has_finding)
+        .where((F.col("employee_status") == ACTIVE) | F.col("has_finding"))
+        .select(*columns)
+        .distinct()
+    )
+
+
+def fully_known(described: DataFrame) -> DataFrame:
+    """The rows of a left join whose employee, entitlement and application all exist."""
+    return described.dropna(subset=["employee_status", "app_status"])
+
+
 def with_assignment_count(employees: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add how many `assignments` each employee has, unknown entitlements included."""
     counts = snapshot.assignments.groupBy("employee_id").agg(F.count("*").alias("assignments"))

@@ -3,38 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.distributed.concurrency import for_each
 from grantlens.operators.audit import standard
-from grantlens.operators.audit.summary import HIGH, risk_summary
+from grantlens.operators.audit.detail import audit_evidence, fully_known
+from grantlens.operators.audit.summary import HIGH, summarise
 from grantlens.operators.roles.department import business_roles
 from grantlens.policy import Policy
 from grantlens.sources.snapshot import Snapshot
 
 
-def leaver_section(snapshot: Snapshot) -> DataFrame:
+def leaver_section(detail: DataFrame) -> DataFrame:
     """Leavers' access, with every row marked as a high risk."""
-    rows = standard.leaver_access(snapshot).drop("granted_date")
+    rows = standard.leaver_access(detail).drop("granted_date")
     return _with_plain_name(rows).withColumn("risk_level", F.lit(HIGH))
 
 
-def dormant_section(snapshot: Snapshot, policy: Policy) -> DataFrame:
+def dormant_section(detail: DataFrame, policy: Policy) -> DataFrame:
     """Dormant access as the report shows it."""
-    return _with_plain_name(standard.dormant_access(snapshot, policy))
+    return _with_plain_name(standard.dormant_access(detail, policy))
 
 
-def mover_section(snapshot: Snapshot, policy: Policy) -> DataFrame:
+def mover_section(detail: DataFrame, policy: Policy) -> DataFrame:
     """Privilege creep as the report shows it."""
-    return _with_plain_name(standard.mover_access(snapshot, policy))
+    return _with_plain_name(standard.mover_access(detail, policy))
 
 
 def report_sections(snapshot: Snapshot, policy: Policy) -> dict[str, DataFrame]:
-    """The six sections by title, in reading order."""
+    """The six sections by title, in reading order.
+
+    The assignments are read twice, side by side: once for all the audits and once for the roles.
+    """
+    passes = (audit_evidence, business_roles)
+    spark = snapshot.assignments.sparkSession
+    evidence, roles = for_each(spark, passes, lambda run: run(snapshot, policy)).values()
+    detail = fully_known(evidence)
     return {
-        "Summary": risk_summary(snapshot, policy),
-        "Leavers with Access": leaver_section(snapshot),
-        "Unused Access": dormant_section(snapshot, policy),
-        "Cleanup Candidates": standard.unused_applications(snapshot),
-        "Mover Issues": mover_section(snapshot, policy),
-        "Proposed Business Roles": business_roles(snapshot, policy),
+        "Summary": summarise(evidence, snapshot, policy),
+        "Leavers with Access": leaver_section(detail),
+        "Unused Access": dormant_section(detail, policy),
+        "Cleanup Candidates": standard.unused_applications(detail, snapshot.applications),
+        "Mover Issues": mover_section(detail, policy),
+        "Proposed Business Roles": roles,
     }
 
 

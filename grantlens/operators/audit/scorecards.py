@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup, stack
 from grantlens.functions.dates import month_label
 from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
-from grantlens.operators.audit.detail import holders, staff, with_assignment_count, with_catalogue
+from grantlens.operators.audit.detail import audit_evidence, staff, with_assignment_count
 from grantlens.operators.audit.standard import unused_applications
 from grantlens.policy import ACTIVE, LEAVER, MOVER, Policy
 from grantlens.sources.snapshot import Snapshot
@@ -21,9 +21,9 @@ def department_risk_scorecard(snapshot: Snapshot, policy: Policy) -> DataFrame:
         F.count("*").alias("total_employees"),
         F.count_if(F.col("status") == ACTIVE).alias("active_employees"),
     )
-    held = snapshot.assignments.join(holders(snapshot), "employee_id")
+    evidence = audit_evidence(snapshot, policy)
     findings = (
-        with_catalogue(held, snapshot, "left")
+        evidence.dropna(subset="department")
         .groupBy("department")
         .agg(
             F.count_distinct(F.when(is_leaver(), F.col("employee_id"))).alias("leavers_with_access"),
@@ -32,8 +32,9 @@ def department_risk_scorecard(snapshot: Snapshot, policy: Policy) -> DataFrame:
         )
     )
     owner = F.col("owner_department").alias("department")
-    unused = unused_applications(snapshot).select(owner, F.lit(1).alias("unused_applications"))
-    parts = stack([headcounts, findings, unused, snapshot.applications.select(owner)])
+    applications = snapshot.applications
+    unused = unused_applications(evidence, applications).select(owner, F.lit(1).alias("unused_applications"))
+    parts = stack([headcounts, findings, unused, applications.select(owner)])
     metrics = [column for column in parts.columns if column != "department"]
     return parts.groupBy("department").agg(
         *(F.zeroifnull(F.sum(metric)).alias(metric) for metric in metrics)

@@ -1,21 +1,23 @@
-"""The five standard audits. Each returns its rows in the order in which they are reported."""
+"""The five standard audits. Each returns its rows in the order in which they are reported.
+
+A `detail` argument is the result of `access_detail`, freshly joined or read from its stored table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.functions.dates import days_between
 from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
-from grantlens.operators.audit.detail import described_assignments, staff
+from grantlens.operators.audit.detail import audit_evidence, fully_known
 from grantlens.policy import ACTIVE, Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
 
 
-def leaver_access(snapshot: Snapshot) -> DataFrame:
+def leaver_access(detail: DataFrame) -> DataFrame:
     """The access that former employees still hold, latest leavers first."""
     return (
-        described_assignments(snapshot)
-        .where(is_leaver())
+        detail.where(is_leaver())
         .orderBy(F.desc_nulls_last("leave_date"), *PAIR)
         .select(
             "employee_id",
@@ -30,11 +32,10 @@ def leaver_access(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def dormant_access(snapshot: Snapshot, policy: Policy) -> DataFrame:
+def dormant_access(detail: DataFrame, policy: Policy) -> DataFrame:
     """Access that has lain unused for too long, oldest first, whoever holds it."""
     return (
-        described_assignments(snapshot)
-        .where(is_dormant(policy))
+        detail.where(is_dormant(policy))
         .orderBy("last_used_date", *PAIR)
         .select(
             "employee_id",
@@ -48,14 +49,13 @@ def dormant_access(snapshot: Snapshot, policy: Policy) -> DataFrame:
     )
 
 
-def mover_access(snapshot: Snapshot, policy: Policy) -> DataFrame:
+def mover_access(detail: DataFrame, policy: Policy) -> DataFrame:
     """Privilege creep: what movers hold on other departments' applications.
 
     A snapshot does not say where a mover came from, so every owner that is not exempt counts.
     """
     return (
-        described_assignments(snapshot)
-        .where(is_privilege_creep(policy))
+        detail.where(is_privilege_creep(policy))
         .orderBy(*PAIR)
         .select(
             "employee_id",
@@ -69,14 +69,11 @@ def mover_access(snapshot: Snapshot, policy: Policy) -> DataFrame:
     )
 
 
-def unused_applications(snapshot: Snapshot) -> DataFrame:
+def unused_applications(detail: DataFrame, applications: DataFrame) -> DataFrame:
     """Applications to which no active employee has access. Dormant access still counts as access."""
-    in_use = snapshot.assignments.join(staff(snapshot, ACTIVE), "employee_id", "semi")
-    entitlements_in_use = snapshot.entitlements.join(
-        in_use.select("entitlement_id").distinct(), "entitlement_id", "semi"
-    )
+    in_use = detail.where(F.col("employee_status") == ACTIVE).select("app_id").distinct()
     return (
-        snapshot.applications.join(entitlements_in_use, "app_id", "anti")
+        applications.join(in_use, "app_id", "anti")
         .select("app_id", "app_name", "owner_department", F.col("status").alias("app_status"))
         .orderBy("app_id")
     )
@@ -98,11 +95,12 @@ def entitlements_per_application(snapshot: Snapshot) -> DataFrame:
 
 
 def standard_audits(snapshot: Snapshot, policy: Policy) -> dict[str, DataFrame]:
-    """All five audits by name."""
+    """All five audits by name, from one pass over the assignments."""
+    detail = fully_known(audit_evidence(snapshot, policy))
     return {
-        "leaver_access": leaver_access(snapshot),
-        "dormant_access": dormant_access(snapshot, policy),
-        "unused_applications": unused_applications(snapshot),
-        "mover_access": mover_access(snapshot, policy),
+        "leaver_access": leaver_access(detail),
+        "dormant_access": dormant_access(detail, policy),
+        "unused_applications": unused_applications(detail, snapshot.applications),
+        "mover_access": mover_access(detail, policy),
         "entitlements_per_application": entitlements_per_application(snapshot),
     }

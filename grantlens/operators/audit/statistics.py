@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.ranking import top_per_group
 from grantlens.functions.dates import days_between
+from grantlens.operators.audit.detail import with_assignment_count
 from grantlens.policy import Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
@@ -39,10 +40,9 @@ def audit_sample(snapshot: Snapshot, per_department: int, seed: int) -> DataFram
     population = _by_department(snapshot).select(*PAIR, "department")
     lot = F.xxhash64(F.lit(seed), *PAIR)
     drawn = top_per_group(population, ["department"], [lot, *PAIR], per_department)
-    size = F.count("*")
-    weights = population.groupBy("department").agg(
-        (size / F.least(size, F.lit(per_department))).alias("weight")
-    )
+    size = F.sum("assignments")
+    weight = F.greatest(size / per_department, F.lit(1.0)).alias("weight")
+    weights = with_assignment_count(snapshot.employees, snapshot).groupBy("department").agg(weight)
     return drawn.join(weights, "department").select(*PAIR, "department", "weight")
 
 

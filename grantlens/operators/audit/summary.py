@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import stack
 from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
-from grantlens.operators.audit.detail import described_assignments, staff
+from grantlens.operators.audit.detail import access_detail, described_assignments, staff
 from grantlens.operators.audit.standard import mover_access, unused_applications
 from grantlens.policy import ACTIVE, LEAVER, Policy
 from grantlens.sources.snapshot import Snapshot
@@ -46,19 +46,20 @@ def dormancy_metric(policy: Policy) -> Metric:
 
 def risk_summary(snapshot: Snapshot, policy: Policy) -> DataFrame:
     """All six metrics in report order, from a single pass over the assignments."""
+    return summarise(described_assignments(snapshot, "left"), snapshot, policy)
+
+
+def summarise(described: DataFrame, snapshot: Snapshot, policy: Policy) -> DataFrame:
+    """The six metrics from described assignments that keep unknown ids, or from the audit evidence."""
     is_active = F.col("employee_status") == ACTIVE
-    known_app = F.col("owner_department").isNotNull()
+    known_app = F.col("app_status").isNotNull()
     # One group per leaver, one per application that an active employee holds, one for the rest.
-    exposure = (
-        described_assignments(snapshot, "left")
-        .groupBy(
-            F.when(is_leaver(), F.col("employee_id")).alias("leaver_id"),
-            F.when(is_active & known_app, F.col("app_id")).alias("used_app_id"),
-        )
-        .agg(
-            F.count_if(is_dormant(policy)).alias("dormant"),
-            F.count_if(is_privilege_creep(policy)).alias("creep"),
-        )
+    exposure = described.groupBy(
+        F.when(is_leaver(), F.col("employee_id")).alias("leaver_id"),
+        F.when(is_active & known_app, F.col("app_id")).alias("used_app_id"),
+    ).agg(
+        F.count_if(is_dormant(policy)).alias("dormant"),
+        F.count_if(is_privilege_creep(policy)).alias("creep"),
     )
     facts = stack(
         [exposure, snapshot.employees.select("status"), snapshot.applications.select("app_id")]
@@ -97,12 +98,13 @@ def dormant_assignments(snapshot: Snapshot, policy: Policy) -> DataFrame:
 
 def unused_application_count(snapshot: Snapshot) -> DataFrame:
     """The number of applications to which no active employee has access."""
-    return _counted(unused_applications(snapshot), UNUSED_APPLICATIONS)
+    unused = unused_applications(access_detail(snapshot), snapshot.applications)
+    return _counted(unused, UNUSED_APPLICATIONS)
 
 
 def mover_issues(snapshot: Snapshot, policy: Policy) -> DataFrame:
     """The number of assignments, not of people, that show privilege creep."""
-    return _counted(mover_access(snapshot, policy), MOVER_ISSUES)
+    return _counted(mover_access(access_detail(snapshot), policy), MOVER_ISSUES)
 
 
 def _counted(rows: DataFrame, metric: Metric) -> DataFrame:

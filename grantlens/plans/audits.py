@@ -19,24 +19,30 @@ from grantlens.sources.snapshot import read_snapshot
 from grantlens.sources.tables import read_table
 
 
+def read_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The access detail of the snapshot in a folder."""
+    return detail.access_detail(read_snapshot(spark, folder))
+
+
 def leaver_access(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the access that former employees still hold."""
-    return standard.leaver_access(read_snapshot(spark, input_dir))
+    return standard.leaver_access(read_detail(spark, input_dir))
 
 
 def dormant_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List the assignments that have lain unused for too long, with their age."""
-    return standard.dormant_access(read_snapshot(spark, input_dir), policy)
+    return standard.dormant_access(read_detail(spark, input_dir), policy)
 
 
 def unused_applications(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the applications to which no active employee has access, as candidates for removal."""
-    return standard.unused_applications(read_snapshot(spark, input_dir))
+    snapshot = read_snapshot(spark, input_dir)
+    return standard.unused_applications(detail.access_detail(snapshot), snapshot.applications)
 
 
 def mover_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List what people who changed departments hold on other departments' applications."""
-    return standard.mover_access(read_snapshot(spark, input_dir), policy)
+    return standard.mover_access(read_detail(spark, input_dir), policy)
 
 
 def entitlements_per_application(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,8 +52,7 @@ def entitlements_per_application(spark: SparkSession, input_dir: str) -> DataFra
 
 def access_detail(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every assignment with its employee, entitlement and application, for later audits."""
-    rows = detail.access_detail(read_snapshot(spark, input_dir))
-    return publish_one("access_detail", rows, output_dir)
+    return publish_one("access_detail", read_detail(spark, input_dir), output_dir)
 
 
 def revocation_worklist(

@@ -10,6 +10,7 @@ import pytest
 
 from grantlens import Policy, read_extract
 from grantlens.jobs import JOBS
+from grantlens.operators.audit import standard
 from grantlens.plans import audits, history, loading, reports
 from grantlens.policy import NEXT_REVIEW
 from grantlens.sources.releases import current_release
@@ -39,6 +40,12 @@ def test_stored_audits_keep_their_order_across_files(shuffling_spark, awkward, t
         assert in_files == as_tuples(JOBS[audit](shuffling_spark, awkward))
 
 
+def test_the_stored_detail_serves_later_audits(spark, awkward, tmp_path):
+    audits.access_detail(spark, awkward, str(tmp_path))
+    stored = read_published(spark, str(tmp_path), "access_detail")
+    assert_matches_definition("mover_access", standard.mover_access(stored, Policy()), awkward)
+
+
 def test_a_csv_report_has_headers_even_where_a_rerun_empties_a_section(spark, tidy, tmp_path):
     reports.access_review_report(spark, tidy, str(tmp_path), "csv")
     assert csv_lines(spark, tmp_path, "leavers_with_access")[:2] == [
