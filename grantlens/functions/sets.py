@@ -9,6 +9,11 @@ def sorted_set(value: Column | str) -> Column:
     return F.sort_array(F.collect_set(value))
 
 
+def each_and_null(elements: str) -> Column:
+    """Generate one row per element, and one more with a null that stands for the set as a whole."""
+    return F.explode(F.array_append(elements, F.lit(None)))
+
+
 def shared_count(left: Column | str, right: Column | str) -> Column:
     """How many elements two sets have in common."""
     return F.size(F.array_intersect(left, right))
@@ -16,7 +21,7 @@ def shared_count(left: Column | str, right: Column | str) -> Column:
 
 def contains_all(whole: Column | str, part: Column | str) -> Column:
     """Whether every element of `part` is in `whole`."""
-    return F.size(F.array_except(part, whole)) == 0
+    return (F.size(part) <= F.size(whole)) & (shared_count(whole, part) == F.size(part))
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:

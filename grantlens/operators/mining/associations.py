@@ -54,7 +54,7 @@ def _profiles_and_names(
     """The distinct profiles, and for each common name its holders and the extent of its witnesses.
 
     A name's *witnesses* are its holders with the fewest names, up to `witness_width`. They are so
-    many that the `others` alone could give a rule only half of the confidence it needs.
+    many that the `others` alone are too few for a rule, or give it half its confidence at most.
     """
     profiles = stage(distinct_profiles(coded_profiles(snapshot)).select("names", "employees"))
     by_name = Window.partitionBy("if_name")
@@ -69,7 +69,7 @@ def _profiles_and_names(
                 "others": F.zeroifnull(F.sum("employees").over(wider)),
             }
         )
-        .where(F.col("others") <= F.col("holders") * (confidence / 2))
+        .where((F.col("others") < min_holders) | (F.col("others") <= F.col("holders") * (confidence / 2)))
         .groupBy("if_name", "holders")
         .agg(F.min("width").alias("witness_width"), F.max("others").alias("others"))
     )

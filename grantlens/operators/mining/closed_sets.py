@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import is_true
-from grantlens.functions.sets import sorted_set
+from grantlens.functions.sets import each_and_null, sorted_set
 from grantlens.operators.mining.coding import coded_profiles, decode_names
 from grantlens.sources.snapshot import Snapshot
 
@@ -64,7 +64,7 @@ def _close_branches(rows: DataFrame, needed: int) -> DataFrame:
     """
     name, count = F.col("name"), F.col("count")
     counts = (
-        rows.withColumn("name", F.explode(F.array_append("names", F.lit(None))))
+        rows.withColumn("name", each_and_null("names"))
         .groupBy("branch", "name")
         .agg(F.sum("employees").alias("count"), F.count("*").alias("rows"))
         .where(count >= needed)

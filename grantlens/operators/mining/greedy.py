@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage, stage_compact
-from grantlens.functions.sets import contains_all, sorted_set
+from grantlens.functions.sets import contains_all, each_and_null, sorted_set
 from grantlens.operators.mining.containment import anchored_roles, full_holders
 from grantlens.operators.roles.department import department_roles
 from grantlens.operators.roles.profiles import PEER_GROUP, active_profiles, qualifies, tally_names
@@ -117,7 +117,7 @@ def _next_additions(patterns: DataFrame, growing: DataFrame, policy: Policy) ->
 
 def _grants_by_explanation(profiles: DataFrame, candidates: DataFrame) -> DataFrame:
     """Count the `grants` by the set of candidates that would explain them, and `members` likewise."""
-    name = F.explode(F.array_append("role", F.lit(None)))
+    name = each_and_null("role")
     return (
         full_holders(profiles.select("employee_id", "names"), candidates)
         .select("employee_id", "candidate", name.alias("name"))

@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.distributed.joins import lookup
+from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage, stage_compact
-from grantlens.functions.sets import shared_count
+from grantlens.functions.sets import each_and_null, shared_count
 from grantlens.operators.mining.coding import coded_profiles
 from grantlens.operators.roles.profiles import DEPARTMENT, distinct_profiles, group_roles
 from grantlens.policy import Policy
 from grantlens.sources.snapshot import Snapshot
 
-_PROFILE = ["department", "names", "employees"]
-
 
 def refined_role_groups(snapshot: Snapshot, policy: Policy, max_passes: int) -> DataFrame:
     """Each active employee's final `role_group` and their `distance` to its role.
@@ -27,7 +25,7 @@ def refined_role_groups(snapshot: Snapshot, policy: Policy, max_passes: int) ->
     groups = distinct_profiles(profiles, DEPARTMENT).withColumn("role_group", F.col("department"))
     for _ in range(max_passes):
         roles = stage_compact(group_roles(groups, ["role_group"], policy.role_threshold))
-        groups = stage(_move_to_nearest(groups.select(*_PROFILE, "role_group"), roles))
+        groups = stage(_move_to_nearest(groups, roles))
         if groups.where("moved").isEmpty():
             break
     return lookup(profiles, groups, ["department", "names"]).select(
@@ -36,44 +34,53 @@ def refined_role_groups(snapshot: Snapshot, policy: Policy, max_passes: int) ->
 
 
 def _move_to_nearest(groups: DataFrame, roles: DataFrame) -> DataFrame:
-    """Measure a profile only against the roles that a bound does not already rule out.
-
-    If the first name that a profile shares with a role comes after `skipped` others, the profile
-    lacks all of those, and each of them adds two to the least possible distance.
-    """
-    probes = lookup(groups, roles, "role_group").select(
-        *_PROFILE, F.col("role_group").alias("current"), _distance().alias("current_distance")
+    """Measure each profile once against its own role and once against each rival."""
+    profile = F.struct("department", "names", "employees", F.col("role_group").alias("current"))
+    own = groups.select("profile_id", "role_group", profile.alias("profile"))
+    options = (
+        stack([own, _rivals(groups, roles)])
+        .groupBy("profile_id")
+        .agg(F.first("profile", ignorenulls=True).alias("profile"), F.collect_set("role_group").alias("all"))
+        .select("profile_id", "profile.*", F.explode("all").alias("role_group"))
     )
-    probes = probes.withColumn("name", F.explode(F.array_append("names", F.lit(None))))
-    least_distance = F.size("names") - F.size("role") + 2 * F.col("skipped")
     moved = F.col("role_group") != F.col("current")
-    may_win = F.when(moved, least_distance < F.col("current_distance")).otherwise(
-        F.col("name").isNull()
-    )
     option = F.struct(_distance().alias("distance"), moved.alias("moved"), "role_group")
     return (
-        lookup(probes.withColumn("entry", F.struct("name")), stage(_index_by_name(roles)), "entry")
-        .where(may_win & (~moved | (_distance() < F.col("current_distance"))))
-        .groupBy(*_PROFILE)
-        .agg(F.min(option).alias("nearest"))
-        .select(*_PROFILE, "nearest.*")
+        lookup(options, roles, "role_group")
+        # The profile's names stay on one of its rows only, so that they are not copied per rival.
+        .select("profile_id", option.alias("option"), F.when(~moved, profile).alias("profile"))
+        .groupBy("profile_id")
+        .agg(F.min("option").alias("nearest"), F.first("profile", ignorenulls=True).alias("profile"))
+        .select("profile_id", "profile.*", "nearest.*")
     )
 
 
+def _rivals(groups: DataFrame, roles: DataFrame) -> DataFrame:
+    """For each profile, the groups whose role a bound does not rule out as nearer than its own.
+
+    If the first name that a profile shares with a role comes after `skipped` others, the profile
+    lacks all of those. That limits how many names the two can share, and so how near they can be.
+    """
+    sizes = {"to_beat": _distance(), "size": F.size("names")}
+    own = lookup(groups, roles, "role_group").withColumns(sizes)
+    probes = own.select("profile_id", *sizes, each_and_null("names").alias("name"))
+    listed = lookup(probes.withColumn("entry", F.struct("name")), stage(_index_by_name(roles)), "entry")
+    most_shared = F.least("size", F.col("role_size") - F.col("skipped"))
+    least_distance = F.col("size") + F.col("role_size") - 2 * most_shared
+    return listed.where(least_distance < F.col("to_beat")).select("profile_id", "role_group")
+
+
 def _index_by_name(roles: DataFrame) -> DataFrame:
-    """List each role under its names, most telling first, and last under a null that all share."""
-    listed = roles.select("role_group", "role", F.explode(F.array_append("role", F.lit(None))))
+    """List each role under its names, most telling first, and last under a null that all share.
+
+    An entry wraps the name in a struct, in which null equals null.
+    """
+    listed = roles.withColumn("role_size", F.size("role")).withColumn("name", each_and_null("role"))
     roles_with_name = F.count("*").over(Window.partitionBy("name"))
     order = Window.partitionBy("role_group").orderBy(F.col("name").isNull(), "roles", "name")
-    return (
-        listed.toDF("role_group", "role", "name")
-        .withColumn("roles", roles_with_name)
-        .select(
-            "role_group",
-            "role",
-            F.struct("name").alias("entry"),
-            (F.row_number().over(order) - 1).alias("skipped"),
-        )
+    skipped = F.row_number().over(order) - 1
+    return listed.withColumn("roles", roles_with_name).select(
+        "role_group", "role_size", F.struct("name").alias("entry"), skipped.alias("skipped")
     )
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage, stage_compact
-from grantlens.functions.sets import contains_all, sorted_set
-from grantlens.operators.mining.coding import coded_profiles, decode_name
+from grantlens.functions.sets import sorted_set
+from grantlens.operators.mining.coding import coded_profiles, decode_name, decode_names
+from grantlens.operators.mining.containment import full_holders
 from grantlens.sources.snapshot import Snapshot
 
 # The share of the staff who must need a name for each tier to use it. Settling the company-wide
@@ -42,21 +43,23 @@ def minimal_role_set(snapshot: Snapshot, min_members: int, min_share: float) ->
         people = _take_one_role(people, min_needers, pays_off)
 
     taken = people.select("employee_id", F.explode("roles").alias("role"))
-    leftovers = _place_leftovers(people, taken.select("role").distinct(), pays_off)
-    granted = stack([taken, leftovers]).select(
-        "employee_id", "role", F.explode(F.coalesce("role", F.array("name"))).alias("name")
-    )
-    digest = F.substring(F.sha2(F.to_json("entitlement_names"), 256), 1, 16)
-    return (
-        decode_name(granted, snapshot, "name")
-        .groupBy("employee_id", "role")
+    roles = taken.select("role", F.array_max("role").alias("anchor")).distinct()
+    roles = stage(roles.withColumn("key", F.xxhash64("role")))
+    placed = stage(_place_leftovers(people, roles))
+    overlapping = lookup(placed.select("employee_id", "key").distinct(), roles, "key")
+
+    # A name that no role could take becomes a role by itself if that pays off.
+    unplaced = placed.where(F.col("key").isNull()).withColumn("role", F.array("name"))
+    singles = unplaced.groupBy("role").agg(F.count("*").alias("members")).where(pays_off)
+    memberships = stack([taken, overlapping, lookup(unplaced, singles, "role", "semi")])
+    named_roles = stage(_named(stack([roles, singles]).select("role"), snapshot))
+    exceptions = (
+        decode_name(lookup(unplaced, singles, "role", "anti"), snapshot, "name")
+        .groupBy("employee_id")
         .agg(sorted_set("name").alias("entitlement_names"))
-        .select(
-            "employee_id",
-            F.when(F.col("role").isNotNull(), digest).alias("role_id"),
-            "entitlement_names",
-        )
     )
+    granted = lookup(memberships.select("employee_id", "role"), named_roles, "role")
+    return stack([granted.select("employee_id", "role_id", "entitlement_names"), exceptions])
 
 
 def _take_one_role(people: DataFrame, min_needers: float, pays_off: Column) -> DataFrame:
@@ -87,26 +90,19 @@ def _take_one_role(people: DataFrame, min_needers: float, pays_off: Column) -> D
     )
 
 
-def _place_leftovers(people: DataFrame, roles: DataFrame, pays_off: Column) -> DataFrame:
-    """Give each unexplained name the largest role that has it and that the person holds in full.
-
-    Failing that, a name becomes a role by itself if that pays off, and otherwise keeps a null role.
-    """
-    offers = stage(roles.withColumn("name", F.explode("role")))
-    needs = people.select("employee_id", "names", F.explode("unexplained").alias("name"))
-    fitting = F.when(contains_all("names", "role"), F.struct(F.size("role"), "role"))
-    placed = stage(
-        lookup(needs, offers, "name", "left")
-        .groupBy("employee_id", "name")
-        .agg(F.max(fitting)["role"].alias("role"))
-    )
-    singles = (
-        placed.where(F.col("role").isNull())
-        .groupBy("name", F.array("name").alias("role"))
-        .agg(F.count("*").alias("members"))
-        .where(pays_off)
-        .select("name", F.col("role").alias("single"))
+def _place_leftovers(people: DataFrame, roles: DataFrame) -> DataFrame:
+    """For each unexplained name, the `key` of the largest role with it that the person holds in full."""
+    needs = people.select("employee_id", F.explode("unexplained").alias("name"))
+    offers = full_holders(people.drop("roles"), roles).select(
+        "employee_id",
+        F.explode(F.array_intersect("unexplained", "role")).alias("name"),
+        F.struct(F.size("role"), "key").alias("offer"),
     )
-    return lookup(placed, stage(singles), "name", "left").select(
-        "employee_id", "name", F.coalesce("role", "single").alias("role")
+    return stack([needs, offers]).groupBy("employee_id", "name").agg(F.max("offer")["key"].alias("key"))
+
+
+def _named(roles: DataFrame, snapshot: Snapshot) -> DataFrame:
+    digest = F.substring(F.sha2(F.to_json("entitlement_names"), 256), 1, 16)
+    return decode_names(roles.withColumn("codes", F.col("role")), snapshot, "codes").withColumn(
+        "role_id", digest
     )

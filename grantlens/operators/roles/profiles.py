@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
-from grantlens.functions.sets import sorted_set
+from grantlens.functions.sets import each_and_null, sorted_set
 from grantlens.functions.shares import reaches_share
 from grantlens.operators.audit.detail import staff
 from grantlens.policy import ACTIVE
@@ -60,7 +60,7 @@ def tally_names(profiles: DataFrame, group: Sequence[str]) -> DataFrame:
     A profile that has an `employees` column counts that many times.
     """
     weight = F.col("employees") if "employees" in profiles.columns else F.lit(1)
-    name = F.explode(F.array_append("names", F.lit(None)))
+    name = each_and_null("names")
     return (
         profiles.select(*group, weight.alias("holders"), name.alias("entitlement_name"))
         .groupBy(*group, "entitlement_name")

@@ -63,6 +63,13 @@ def test_a_team_that_shares_very_many_names(spark, tmp_path, search):
     assert_matches_brute_force(spark, folder, search)
 
 
+@pytest.mark.parametrize("search", ["greedy_role_cover", "refined_role_groups", "access_profile_families"])
+def test_an_account_that_holds_a_whole_large_catalogue(spark, tmp_path, search):
+    people = [("Sales", [1, 2, 3 + member % 9]) for member in range(60)] + [("Robots", list(range(40_000)))]
+    folder = organisations.write(tmp_path, organisations.from_profiles(people))
+    assert_matches_brute_force(spark, folder, search)
+
+
 @pytest.mark.parametrize("cells_per_task", [0, 60])
 def test_closed_sets_do_not_depend_on_how_far_spark_splits(spark, awkward, cells_per_task):
     expected = brute_force.frequent_entitlement_sets(brute_force.active_people(awkward))
