@@ -13,14 +13,13 @@ BROADCAST_LIMIT_SETTING = "spark.grantlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows for each key.
 
     The table is broadcast if its size is within the limit. Otherwise both sides are shuffled, with
     the rows of the hottest keys dealt out over all partitions and their table rows copied to each.
-    `how` is ``inner``, ``left``, ``semi`` or ``anti``.
+    Finding those keys reads the key columns of `rows` once more. `how` is ``inner``, ``left``,
+    ``semi`` or ``anti``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")

@@ -6,7 +6,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.sources.files import Location
+from grantlens.distributed.files import Location
 
 _COMPACT_PARTITION_BYTES = 1024 * 1024
 _ABSURD_ESTIMATE = 10**300

@@ -11,8 +11,8 @@ from grantlens.functions.findings import (
     is_privilege_creep,
     privilege_level,
 )
-from grantlens.operators.audit.detail import described_assignments
 from grantlens.operators.audit.summary import HIGH, MEDIUM
+from grantlens.operators.detail import described_assignments
 from grantlens.policy import RETIRED, Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot

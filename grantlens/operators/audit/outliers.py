@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
-from grantlens.operators.audit.detail import staff, with_assignment_count
+from grantlens.operators.detail import staff, with_assignment_count
 from grantlens.operators.roles.profiles import PEER_GROUP, active_profiles, holder_counts
 from grantlens.policy import ACTIVE, MOVER
 from grantlens.sources.snapshot import Snapshot

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.concurrency import for_each
 from grantlens.operators.audit import standard
-from grantlens.operators.audit.detail import audit_evidence, fully_known
 from grantlens.operators.audit.summary import HIGH, summarise
+from grantlens.operators.detail import audit_evidence, fully_known
 from grantlens.operators.roles.department import business_roles
 from grantlens.policy import Policy
 from grantlens.sources.snapshot import Snapshot

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup, stack
 from grantlens.functions.dates import month_label
 from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
-from grantlens.operators.audit.detail import audit_evidence, staff, with_assignment_count
 from grantlens.operators.audit.standard import unused_applications
+from grantlens.operators.detail import audit_evidence, staff, with_assignment_count
 from grantlens.policy import ACTIVE, LEAVER, MOVER, Policy
 from grantlens.sources.snapshot import Snapshot
 
@@ -36,9 +36,7 @@ def department_risk_scorecard(snapshot: Snapshot, policy: Policy) -> DataFrame:
     unused = unused_applications(evidence, applications).select(owner, F.lit(1).alias("unused_applications"))
     parts = stack([headcounts, findings, unused, applications.select(owner)])
     metrics = [column for column in parts.columns if column != "department"]
-    return parts.groupBy("department").agg(
-        *(F.zeroifnull(F.sum(metric)).alias(metric) for metric in metrics)
-    )
+    return parts.groupBy("department").agg(*(F.zeroifnull(F.sum(metric)).alias(metric) for metric in metrics))
 
 
 def application_scorecard(snapshot: Snapshot, policy: Policy) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.dates import days_between
 from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
-from grantlens.operators.audit.detail import audit_evidence, fully_known
+from grantlens.operators.detail import audit_evidence, fully_known
 from grantlens.policy import ACTIVE, Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot

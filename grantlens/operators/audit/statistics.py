@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.ranking import top_per_group
 from grantlens.functions.dates import days_between
-from grantlens.operators.audit.detail import with_assignment_count
+from grantlens.operators.detail import with_assignment_count
 from grantlens.policy import Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import stack
 from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
-from grantlens.operators.audit.detail import access_detail, described_assignments, staff
 from grantlens.operators.audit.standard import mover_access, unused_applications
+from grantlens.operators.detail import access_detail, described_assignments, staff
 from grantlens.policy import ACTIVE, LEAVER, Policy
 from grantlens.sources.snapshot import Snapshot
 
@@ -29,9 +29,7 @@ ACTIVE_EMPLOYEES = Metric("Active Employees", INFO, "Currently employed staff")
 LEAVERS_WITH_ACCESS = Metric("Leavers with Active Access", HIGH, "Former employees holding access")
 DORMANT_ACCESS = Metric("Dormant Access ({days}+ Days)", MEDIUM, "Access accounts unused in {span}")
 UNUSED_APPLICATIONS = Metric("Unused Applications", LOW, "Applications with zero active users")
-MOVER_ISSUES = Metric(
-    "Mover Privilege Creep Issues", MEDIUM, "Movers retaining old department access"
-)
+MOVER_ISSUES = Metric("Mover Privilege Creep Issues", MEDIUM, "Movers retaining old department access")
 
 
 def dormancy_metric(policy: Policy) -> Metric:
@@ -61,9 +59,7 @@ def summarise(described: DataFrame, snapshot: Snapshot, policy: Policy) -> DataF
         F.count_if(is_dormant(policy)).alias("dormant"),
         F.count_if(is_privilege_creep(policy)).alias("creep"),
     )
-    facts = stack(
-        [exposure, snapshot.employees.select("status"), snapshot.applications.select("app_id")]
-    )
+    facts = stack([exposure, snapshot.employees.select("status"), snapshot.applications.select("app_id")])
     values = {
         TOTAL_EMPLOYEES: F.count("status"),
         ACTIVE_EMPLOYEES: F.count_if(F.col("status") == ACTIVE),

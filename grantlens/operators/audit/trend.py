@@ -7,7 +7,7 @@ from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import each_label
 from grantlens.functions.findings import finding_rules, is_dormant
-from grantlens.operators.audit.detail import described_assignments
+from grantlens.operators.detail import described_assignments
 from grantlens.policy import LEAVER, MOVER, Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot, parse_dates
@@ -21,9 +21,7 @@ def finding_trend(
         each_label(finding_rules(policy)).alias("finding"), *PAIR
     )
     later = unchecked_findings(parse_dates(next_extract), next_policy)
-    both = stack(
-        [earlier.withColumn("is_later", F.lit(False)), later.withColumn("is_later", F.lit(True))]
-    )
+    both = stack([earlier.withColumn("is_later", F.lit(False)), later.withColumn("is_later", F.lit(True))])
     trend = F.when(F.bool_and("is_later"), "new").when(F.bool_or("is_later"), "persisting")
     return both.groupBy("finding", *PAIR).agg(trend.otherwise("resolved").alias("trend"))
 

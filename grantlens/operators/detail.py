@@ -33,9 +33,7 @@ def staff(snapshot: Snapshot, *statuses: str) -> DataFrame:
 
 def holders(snapshot: Snapshot) -> DataFrame:
     """The employees, with column names that stay clear next to an application's."""
-    return snapshot.employees.withColumnsRenamed(
-        {"name": "employee_name", "status": "employee_status"}
-    )
+    return snapshot.employees.withColumnsRenamed({"name": "employee_name", "status": "employee_status"})
 
 
 def with_catalogue(rows: DataFrame, snapshot: Snapshot, how: str = "inner") -> DataFrame:

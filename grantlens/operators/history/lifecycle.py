@@ -11,7 +11,7 @@ from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import is_true
 from grantlens.functions.dates import utc_day
 from grantlens.functions.findings import is_foreign
-from grantlens.operators.audit.detail import with_catalogue
+from grantlens.operators.detail import with_catalogue
 from grantlens.operators.history.timeline import CHANGE_ORDER, current_employees, held_pairs
 from grantlens.policy import LEAVER, Policy
 from grantlens.sources.schemas import PAIR
@@ -73,9 +73,7 @@ def offboarding_lag(people: DataFrame, access: DataFrame) -> DataFrame:
     )
 
 
-def daily_leaver_metrics(
-    people: DataFrame, access: DataFrame, first_day: date, last_day: date
-) -> DataFrame:
+def daily_leaver_metrics(people: DataFrame, access: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Leavers, leavers with access and their assignments at the end of each day in a range.
 
     Only the days on which something changes are worked out for a person. The steps are added up

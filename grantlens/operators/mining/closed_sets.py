@@ -45,9 +45,7 @@ def frequent_entitlement_sets(
     fits = (F.size("branch") > 0) & (F.col("rows") * F.size("open") <= cells_per_task)
     while True:
         branches = stage(_close_branches(rows, needed))
-        narrowed = lookup(rows, branches, "branch").withColumn(
-            "names", F.array_intersect("names", "open")
-        )
+        narrowed = lookup(rows, branches, "branch").withColumn("names", F.array_intersect("names", "open"))
         found += [branches.select("closed", "holders"), _finish(narrowed.where(fits), needed)]
         if branches.where(~fits).isEmpty():
             break
@@ -77,9 +75,7 @@ def _close_branches(rows: DataFrame, needed: int) -> DataFrame:
             sorted_set(F.when(count == F.col("holders"), name)).alias("implied"),
             sorted_set(F.when(count < F.col("holders"), name)).alias("open"),
         )
-        .withColumns(
-            {"last": F.try_element_at("branch", F.lit(-1)), "closed": F.concat("branch", "implied")}
-        )
+        .withColumns({"last": F.try_element_at("branch", F.lit(-1)), "closed": F.concat("branch", "implied")})
         .where(~is_true(F.array_min("implied") < F.col("last")))
     )
 

@@ -42,8 +42,6 @@ def _matrix(roles: DataFrame) -> DataFrame:
     own = F.pmod(F.hash("department"), _TILES_PER_SIDE)
     every = F.explode(F.sequence(F.lit(0), F.lit(_TILES_PER_SIDE - 1)))
     rows = roles.select("*", own.alias("tile_row"), every.alias("tile_column"))
-    columns = roles.select("*", every, own).toDF(
-        "other_department", "other_role", "tile_row", "tile_column"
-    )
+    columns = roles.select("*", every, own).toDF("other_department", "other_role", "tile_row", "tile_column")
     cells = rows.join(columns, ["tile_row", "tile_column"])
     return cells.where(F.col("department") != F.col("other_department"))

@@ -32,9 +32,7 @@ def revocation_examples(snapshot: Snapshot, decisions: DataFrame, policy: Policy
     return _split(unlabelled_examples(snapshot, policy).join(labels, PAIR, "left"))
 
 
-def future_use_examples(
-    snapshot: Snapshot, events: DataFrame, policy: Policy, until: date
-) -> DataFrame:
+def future_use_examples(snapshot: Snapshot, events: DataFrame, policy: Policy, until: date) -> DataFrame:
     """Assignments labelled 1 if used from the day of the review up to the start of `until`."""
     at = F.col("event_time")
     in_period = (at >= utc_midnight(policy.as_of)) & (at < utc_midnight(until))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 from grantlens.functions.findings import finding_rules, is_foreign, privilege_level
-from grantlens.operators.audit.detail import described_assignments
+from grantlens.operators.detail import described_assignments
 from grantlens.policy import MOVER, RETIRED, Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.staging import stage
 from grantlens.functions.sets import sorted_set
-from grantlens.operators.audit.detail import staff
+from grantlens.operators.detail import staff
 from grantlens.operators.models.evaluation import is_held_out
 from grantlens.operators.models.features import set_vectorizer
 from grantlens.policy import ACTIVE, MOVER

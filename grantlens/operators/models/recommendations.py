@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 from grantlens.operators.models.evaluation import HOLD_OUT_ONE_IN, is_held_out
-from grantlens.operators.roles.profiles import PEER_GROUP, holdings, to_profiles
+from grantlens.operators.roles.profiles import DEPARTMENT, PEER_GROUP, holdings, to_profiles
 from grantlens.operators.roles.variants import layer_counts
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
@@ -34,14 +34,16 @@ def recommend(profiles: DataFrame, count: int) -> DataFrame:
     """
     rankings = stage(_rankings(profiles))
     people = profiles.select("employee_id", *PEER_GROUP, "names", F.lit(1.0).alias("scale"))
-    for depth in (2, 1, 0):
-        head = F.slice("ranking", 1, F.size("names") + count)
+    layers = {"by_title": PEER_GROUP, "by_department": DEPARTMENT, "by_company": []}
+    head = F.slice("ranking", 1, F.size("names") + count)
+    for layer, group in layers.items():
         people = (
-            lookup(people.withColumn("scope", F.slice(F.array(*PEER_GROUP), 1, depth)), rankings, "scope")
-            .withColumns({f"offers_{depth}": _scaled(head), "scale": F.col("scale") * F.col("deference")})
+            lookup(people.withColumn("scope", _scope(group)), rankings, "scope")
+            .withColumn(layer, _scaled(head))
+            .withColumn("scale", F.col("scale") * F.col("deference"))
             .drop("ranking", "deference")
         )
-    offers = F.sort_array(F.concat("offers_2", "offers_1", "offers_0"), asc=False)
+    offers = F.sort_array(F.concat(*layers), asc=False)
     best = F.slice(F.array_except("offers.entitlement_id", "names"), 1, count)
     place = F.array_position("offers.entitlement_id", F.col("entitlement_id")).cast("int")
     return (
@@ -69,12 +71,8 @@ def recommendation_quality(profiles: DataFrame, suggestions: DataFrame) -> DataF
 def _rankings(profiles: DataFrame) -> DataFrame:
     """Each group's `ranking` of what it holds, and its `deference`: the weight of the layer above."""
     people = F.col("headcount") + _PRIOR_PEOPLE
-    scores = layer_counts(profiles).withColumns(
-        {
-            "scope": F.array_compact(F.array(*PEER_GROUP)),
-            "score": F.col("holders") / F.col("headcount"),
-        }
-    )
+    share = F.col("holders") / F.col("headcount")
+    scores = layer_counts(profiles).withColumns({"scope": _scope(PEER_GROUP), "score": share})
     for depth in (1, 2):
         same_parent = Window.partitionBy("entitlement_name", *PEER_GROUP[: depth - 1])
         above = F.max(F.when(F.size("scope") == depth - 1, F.col("score"))).over(same_parent)
@@ -88,5 +86,10 @@ def _rankings(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _scope(group: list[str]) -> Column:
+    """A group as the path to it: nothing for the company, then the department, then the title."""
+    return F.array_compact(F.array(*group).cast("array<string>"))
+
+
 def _scaled(entries: Column) -> Column:
     return F.transform(entries, lambda entry: entry.withField("score", entry["score"] * F.col("scale")))

@@ -7,7 +7,7 @@ from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 from grantlens.functions.findings import is_foreign
 from grantlens.functions.sets import shared_count
-from grantlens.operators.audit.detail import with_application
+from grantlens.operators.detail import with_application
 from grantlens.operators.roles.department import department_roles
 from grantlens.operators.roles.profiles import active_profiles, holdings, to_profiles
 from grantlens.policy import GRANT, MOVER, REVOKE, Policy

@@ -10,7 +10,7 @@ from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 from grantlens.functions.sets import contains_all
 from grantlens.functions.shares import coverage_text
-from grantlens.operators.audit.detail import staff
+from grantlens.operators.detail import staff
 from grantlens.operators.roles.profiles import (
     DEPARTMENT,
     active_profiles,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup
 from grantlens.functions.sets import each_and_null, sorted_set
 from grantlens.functions.shares import reaches_share
-from grantlens.operators.audit.detail import staff
+from grantlens.operators.detail import staff
 from grantlens.policy import ACTIVE
 from grantlens.sources.snapshot import Snapshot
 

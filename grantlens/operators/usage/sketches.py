@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 from grantlens.functions.dates import month_label, utc_day
-from grantlens.operators.audit.detail import with_catalogue
+from grantlens.operators.detail import with_catalogue
 from grantlens.policy import SUCCESS
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
@@ -81,15 +81,11 @@ def application_overlap(events: DataFrame, snapshot: Snapshot) -> DataFrame:
     involved = proposed.select(F.explode(F.array("app_id", "other_app_id")).alias("app_id")).distinct()
     sketch = F.theta_sketch_agg("employee_id").alias("users")
     users = stage(lookup(uses, involved, "app_id").groupBy("app_id").agg(sketch))
-    compared = lookup(
-        lookup(proposed, users, "app_id"), users.toDF("other_app_id", "others"), "other_app_id"
-    )
+    compared = lookup(lookup(proposed, users, "app_id"), users.toDF("other_app_id", "others"), "other_app_id")
     both = F.theta_sketch_estimate(F.theta_intersection("users", "others"))
     either = F.theta_sketch_estimate(F.theta_union("users", "others"))
     overlap = F.least(both / either, F.lit(1.0)).alias("overlap")
-    return compared.select("app_id", "other_app_id", overlap).where(
-        F.col("overlap") >= _REPORTED_OVERLAP
-    )
+    return compared.select("app_id", "other_app_id", overlap).where(F.col("overlap") >= _REPORTED_OVERLAP)
 
 
 def _successful_uses(events: DataFrame, snapshot: Snapshot) -> DataFrame:

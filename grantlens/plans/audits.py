@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.operators.audit import (
-    controls,
-    detail,
-    findings,
-    outliers,
-    scorecards,
-    standard,
-    statistics,
-)
+from grantlens.operators import detail
+from grantlens.operators.audit import controls, findings, outliers, scorecards, standard, statistics
 from grantlens.policy import THIS_REVIEW, Policy
 from grantlens.sources.releases import publish, publish_one
 from grantlens.sources.schemas import REVIEW_DECISIONS
@@ -19,19 +12,14 @@ from grantlens.sources.snapshot import read_snapshot
 from grantlens.sources.tables import read_table
 
 
-def read_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """The access detail of the snapshot in a folder."""
-    return detail.access_detail(read_snapshot(spark, folder))
-
-
 def leaver_access(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the access that former employees still hold."""
-    return standard.leaver_access(read_detail(spark, input_dir))
+    return standard.leaver_access(_read_detail(spark, input_dir))
 
 
 def dormant_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List the assignments that have lain unused for too long, with their age."""
-    return standard.dormant_access(read_detail(spark, input_dir), policy)
+    return standard.dormant_access(_read_detail(spark, input_dir), policy)
 
 
 def unused_applications(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,7 +30,7 @@ def unused_applications(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mover_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List what people who changed departments hold on other departments' applications."""
-    return standard.mover_access(read_detail(spark, input_dir), policy)
+    return standard.mover_access(_read_detail(spark, input_dir), policy)
 
 
 def entitlements_per_application(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,7 +40,7 @@ def entitlements_per_application(spark: SparkSession, input_dir: str) -> DataFra
 
 def access_detail(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every assignment with its employee, entitlement and application, for later audits."""
-    return publish_one("access_detail", read_detail(spark, input_dir), output_dir)
+    return publish_one("access_detail", _read_detail(spark, input_dir), output_dir)
 
 
 def revocation_worklist(
@@ -85,9 +73,7 @@ def riskiest_employees(
     return findings.riskiest_employees(read_snapshot(spark, input_dir), policy, per_department)
 
 
-def audit_blind_spots(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def audit_blind_spots(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List risky access that the standard audits pass over, with the reason."""
     return findings.audit_blind_spots(read_snapshot(spark, input_dir), policy)
 
@@ -109,16 +95,12 @@ def decision_scorecard(spark: SparkSession, input_dir: str, policy: Policy = THI
     return controls.decision_scorecard(read_snapshot(spark, input_dir), decisions, policy)
 
 
-def department_risk_scorecard(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def department_risk_scorecard(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Break the six headline metrics down by department."""
     return scorecards.department_risk_scorecard(read_snapshot(spark, input_dir), policy)
 
 
-def application_scorecard(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def application_scorecard(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Show how each application is held and used, and which are assigned but idle."""
     return scorecards.application_scorecard(read_snapshot(spark, input_dir), policy)
 
@@ -160,8 +142,10 @@ def approx_inactivity_quantiles(
     return statistics.inactivity_quantiles(read_snapshot(spark, input_dir), policy)
 
 
-def audit_sample(
-    spark: SparkSession, input_dir: str, per_department: int = 200, seed: int = 0
-) -> DataFrame:
+def audit_sample(spark: SparkSession, input_dir: str, per_department: int = 200, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of each department's assignments, to check by hand."""
     return statistics.audit_sample(read_snapshot(spark, input_dir), per_department, seed)
+
+
+def _read_detail(spark: SparkSession, input_dir: str) -> DataFrame:
+    return detail.access_detail(read_snapshot(spark, input_dir))

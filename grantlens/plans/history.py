@@ -24,9 +24,7 @@ from grantlens.sources.snapshot import read_extract, read_snapshot
 from grantlens.sources.tables import read_published, read_raw, read_table
 
 
-def merge_access_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def merge_access_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge grants and revokes into the assignments stored in `output_dir`, and return those.
 
     The first run starts from the assignments in `input_dir`. Later runs need only more of the feed,
@@ -46,9 +44,7 @@ def merge_access_changes(
     return publish(datasets, output_dir)[ASSIGNMENTS.name].select(*ASSIGNMENTS.columns)
 
 
-def merge_employee_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def merge_employee_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge joiners, movers and leavers into the employees stored in `output_dir`, and return those.
 
     The first run starts from the employees in `input_dir`. Later runs need only more of the feed,
@@ -66,9 +62,7 @@ def merge_employee_changes(
     return publish(datasets, output_dir)[EMPLOYEES.name].drop("changed_at")
 
 
-def employee_history(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def employee_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each person's versions of department, title and status. A rerun takes in late changes."""
     versions = periods.employee_history(_people(spark, input_dir))
     return publish_one("employee_history", versions, output_dir)

@@ -50,8 +50,6 @@ def load_extract(extract: Snapshot, output_dir: str | None) -> dict[Table, Loade
         datasets[f"{table.name}_quarantine"] = rejected
     stored = publish(datasets, output_dir)
     return {
-        table: LoadedTable(
-            extract[table], accepted, stored[table.name], stored[f"{table.name}_quarantine"]
-        )
+        table: LoadedTable(extract[table], accepted, stored[table.name], stored[f"{table.name}_quarantine"])
         for table, (accepted, _) in screened.items()
     }

@@ -54,9 +54,7 @@ def frequent_entitlement_sets(
     return closed_sets.frequent_entitlement_sets(snapshot, min_holders, min_share)
 
 
-def jointly_held_roles(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def jointly_held_roles(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Grow for each department a role that enough of its staff hold in full."""
     return greedy.jointly_held_roles(read_snapshot(spark, input_dir), policy)
 

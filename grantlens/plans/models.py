@@ -48,9 +48,7 @@ def score_assignments(
     return assignments.score(LogisticRegressionModel.load(f"{release}/model"), examples, "probability")
 
 
-def mover_origin_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def mover_origin_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn what each department's access looks like, and infer where the movers came from."""
     origins = stage(origin.mover_origins(read_snapshot(spark, input_dir)))
     datasets = {"origins": origins, "quality": origin.origin_quality(origins)}
@@ -87,9 +85,7 @@ def access_clusters(
     return publish(datasets, output_dir)["members"]
 
 
-def access_anomaly_scores(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def access_anomaly_scores(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Score each employee by how far their access and its use depart from the norm, and say how."""
     events = read_table(spark, input_dir, USAGE_EVENTS)
     return anomalies.anomaly_scores(read_snapshot(spark, input_dir), events, policy)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import stack
 from grantlens.distributed.staging import scratch_folder
 from grantlens.operators.audit import report, standard, summary
-from grantlens.plans.audits import read_detail, unused_applications
+from grantlens.operators.detail import access_detail
+from grantlens.plans.audits import unused_applications
 from grantlens.plans.loading import load_extract
 from grantlens.policy import NEXT_REVIEW, THIS_REVIEW, Policy
 from grantlens.sources.releases import publish
@@ -47,23 +48,19 @@ def metric_unused_applications(spark: SparkSession, input_dir: str) -> DataFrame
     return summary.unused_application_count(read_snapshot(spark, input_dir))
 
 
-def metric_mover_issues(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def metric_mover_issues(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Give one headline metric: movers' assignments on other departments' applications."""
     return summary.mover_issues(read_snapshot(spark, input_dir), policy)
 
 
 def report_leavers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give one section of the report: leavers' access, marked as a high risk."""
-    return report.leaver_section(read_detail(spark, input_dir))
+    return report.leaver_section(access_detail(read_snapshot(spark, input_dir)))
 
 
-def report_unused_access(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def report_unused_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Give one section of the report: dormant access."""
-    return report.dormant_section(read_detail(spark, input_dir), policy)
+    return report.dormant_section(access_detail(read_snapshot(spark, input_dir)), policy)
 
 
 def report_cleanup_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,11 +68,9 @@ def report_cleanup_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     return unused_applications(spark, input_dir)
 
 
-def report_mover_issues(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def report_mover_issues(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Give one section of the report: privilege creep."""
-    return report.mover_section(read_detail(spark, input_dir), policy)
+    return report.mover_section(access_detail(read_snapshot(spark, input_dir)), policy)
 
 
 def access_review(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:

@@ -27,23 +27,17 @@ def entitlement_holders(spark: SparkSession, input_dir: str) -> DataFrame:
     return department.entitlement_holders(read_snapshot(spark, input_dir))
 
 
-def entitlement_coverage(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def entitlement_coverage(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Show the share of each department that holds each name, and which shares are enough."""
     return department.entitlement_coverage(read_snapshot(spark, input_dir), policy)
 
 
-def role_entitlements(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def role_entitlements(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List the names in each department's role, with their coverage."""
     return department.role_entitlements(read_snapshot(spark, input_dir), policy)
 
 
-def role_definitions(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def role_definitions(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Give each proposed role's name, contents and size."""
     return department.role_definitions(read_snapshot(spark, input_dir), policy)
 
@@ -63,9 +57,7 @@ def role_exceptions(spark: SparkSession, input_dir: str, policy: Policy = THIS_R
     return adoption.role_exceptions(read_snapshot(spark, input_dir), policy)
 
 
-def mover_transition_plan(
-    spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW
-) -> DataFrame:
+def mover_transition_plan(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Tell for each mover what to grant and what to revoke."""
     return adoption.mover_transition_plan(read_snapshot(spark, input_dir), policy)
 

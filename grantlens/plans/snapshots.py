@@ -38,9 +38,7 @@ def scan_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_snapshot(spark, input_dir).assignments
 
 
-def sql_over_views(
-    spark: SparkSession, input_dir: str, sql: str = ACCESS_BETWEEN_DEPARTMENTS
-) -> DataFrame:
+def sql_over_views(spark: SparkSession, input_dir: str, sql: str = ACCESS_BETWEEN_DEPARTMENTS) -> DataFrame:
     """Run Spark SQL on the four typed tables; by default, who holds access to whose applications."""
     read_snapshot(spark, input_dir).register_views()
     return spark.sql(sql)

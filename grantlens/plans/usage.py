@@ -9,9 +9,7 @@ from grantlens.sources.snapshot import read_snapshot
 from grantlens.sources.tables import read_table
 
 
-def approx_application_users(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def approx_application_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a daily sketch of each application's users, and estimate them by month and overall.
 
     `sketches.users_between` answers any other range of days from the stored sketches alone.

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
+_CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "timeZone": "UTC"}
 
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -17,7 +17,7 @@ _WRITE_OPTIONS = {
         # A file whose values may hold line breaks is read by one task, so files are kept short.
         "maxRecordsPerFile": "1000000",
     },
-    "json": {"ignoreNullFields": "false"},
+    "json": {"ignoreNullFields": "false", "timeZone": "UTC"},
     "orc": {},
 }
 READ_OPTIONS = {
@@ -31,16 +31,14 @@ READ_OPTIONS = {
         # A bare empty field is always null. A marker that no file holds keeps "" as empty text.
         "nullValue": uuid4().hex,
     },
-    "json": {"mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
     "orc": {},
 }
 FORMATS = tuple(READ_OPTIONS)
 SELF_DESCRIBING = ("parquet", "orc")
 
 
-def write_files(
-    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
-) -> None:
+def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a folder that does not exist yet."""
     if file_format not in FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; choose one of {FORMATS}")
@@ -48,9 +46,7 @@ def write_files(
     writer.partitionBy(*partition_by).save(path)
 
 
-def read_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | str
-) -> DataFrame:
+def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
     """Read files with a declared schema. A malformed line or a wrong header fails the job."""
     reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
     return reader.schema(schema).load(path)

@@ -13,8 +13,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.distributed.concurrency import for_each
+from grantlens.distributed.files import Location
 from grantlens.distributed.staging import scratch_folder
-from grantlens.sources.files import Location
 from grantlens.sources.formats import read_files, write_files
 
 

@@ -114,9 +114,7 @@ def write_snapshot(
             raise ValueError(f"the tables {changed} did not survive being written as {file_format}")
 
     check = compare if verify else None
-    stored = publish(
-        snapshot.by_name(), output_dir, file_format, replace=replace, before_release=check
-    )
+    stored = publish(snapshot.by_name(), output_dir, file_format, replace=replace, before_release=check)
     return Snapshot(lambda table: stored[table.name])
 
 

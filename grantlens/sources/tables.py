@@ -9,8 +9,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.distributed.files import Location
 from grantlens.functions.dates import parse_day
-from grantlens.sources.files import Location
 from grantlens.sources.formats import FORMATS, READ_OPTIONS, SELF_DESCRIBING, read_files
 from grantlens.sources.releases import current_release
 from grantlens.sources.schemas import Table, ddl
@@ -44,9 +44,7 @@ def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame
     return spark.read.load(location.path, file_format, **READ_OPTIONS[file_format])
 
 
-def stream_raw(
-    spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int
-) -> DataFrame:
+def stream_raw(spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int) -> DataFrame:
     """Follow a feed as files are added to its folder."""
     location, file_format = locate(spark, folder, table.name)
     path = location.path
@@ -63,9 +61,7 @@ def stream_raw(
     )
 
 
-def _read(
-    spark: SparkSession, folder: str, table: Table, name: str, wanted: dict[str, str]
-) -> DataFrame:
+def _read(spark: SparkSession, folder: str, table: Table, name: str, wanted: dict[str, str]) -> DataFrame:
     location, file_format = locate(spark, folder, name)
     stored = table.raw_columns
     if file_format in SELF_DESCRIBING:
@@ -86,8 +82,6 @@ def _read(
 
 
 @lru_cache(maxsize=128)
-def _stored_types(
-    spark: SparkSession, path: str, file_format: str, modified_at: int
-) -> dict[str, str]:
+def _stored_types(spark: SparkSession, path: str, file_format: str, modified_at: int) -> dict[str, str]:
     """The column types in a table's files. That takes a Spark job, so it is asked once a version."""
     return dict(spark.read.load(path, file_format).dtypes)

@@ -7,7 +7,7 @@ from grantlens.distributed.joins import lookup
 from grantlens.functions.conditions import first_label
 from grantlens.functions.dates import days_between, utc_day
 from grantlens.functions.findings import is_leaver, is_privilege_creep
-from grantlens.operators.audit.detail import holders, staff, with_catalogue
+from grantlens.operators.detail import holders, staff, with_catalogue
 from grantlens.operators.roles.department import department_roles
 from grantlens.operators.roles.profiles import active_profiles
 from grantlens.policy import GRANT, LEAVER, RETIRED, SUCCESS, THIS_REVIEW, Policy

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantlens.distributed.joins import stack
+from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.ranking import last_per_key
 from grantlens.distributed.staging import stage
 from grantlens.functions.dates import shifted, utc_day
@@ -49,9 +49,7 @@ class AppendTable:
     ``day`` or a ``week``, so that reading a span touches little else.
     """
 
-    def __init__(
-        self, run: StreamRun, name: str, schema: str, time: str | None = None, period: str = "week"
-    ):
+    def __init__(self, run: StreamRun, name: str, schema: str, time: str | None = None, period: str = "week"):
         self._spark = run.spark
         self._path = f"{run.output_dir}/{name}"
         self._schema = schema
@@ -83,8 +81,10 @@ class AppendTable:
         rows = rows.select(*self.columns).distinct()
         if self.batches(before=batch):
             rows = stage(rows)
-            earlier = self.read(before=batch, span=Span.of(rows, self._time))
-            rows = rows.join(earlier, list(key), "anti")
+            earlier = self.read(before=batch, span=Span.of(rows, self._time)).select(*key)
+            # A small batch's keys are broadcast here, so that the history is scanned but not shuffled.
+            repeated = lookup(earlier, rows.select(*key), key, "semi")
+            rows = rows.join(repeated, list(key), "anti")
         self.append(rows, batch)
 
     def read(self, before: int | None = None, span: Span | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.functions.dates import slot_start
-from grantlens.operators.audit.detail import with_catalogue
+from grantlens.operators.detail import with_catalogue
 from grantlens.policy import DENIED, SUCCESS
 from grantlens.sources.schemas import PAIR, USAGE_EVENTS
 from grantlens.sources.snapshot import read_snapshot
@@ -83,9 +83,7 @@ def stream_denied_bursts(
         .where((F.col("outcome") == DENIED) & F.col("employee_id").isNotNull())
         .withColumn("window_start", sliding["start"])
     )
-    denial_marks = _marks(
-        (F.lit(DENIED), F.col("event_id")), (F.lit("entitlement"), F.col("entitlement_id"))
-    )
+    denial_marks = _marks((F.lit(DENIED), F.col("event_id")), (F.lit("entitlement"), F.col("entitlement_id")))
     run.consume(denials.select(*window, denial_marks), update)
     return bursts.current()
 

@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from grantlens import read_snapshot
 from grantlens.jobs import JOBS
+from grantlens.operators.models import recommendations
 from grantlens.plans import models
 from grantlens.policy import THIS_REVIEW
 from grantlens.sources.tables import read_published
@@ -162,6 +164,26 @@ def test_suggestions_are_eligible_and_beat_popularity(spark, folders, tmp_path,
         assert found >= found_by_popularity + 0.2 * len(hidden)
 
 
+def test_suggestions_are_the_exact_best_by_shrunken_share(spark, awkward):
+    profiles = recommendations.profiles_with_hidden(read_snapshot(spark, awkward))
+    people = [brute_force.Person(*row) for row in as_tuples(profiles.drop("hidden"))]
+
+    def score(person, entitlement):
+        share = sum(entitlement in other.names for other in people) / len(people)
+        for depth in (2, 3):
+            group = [other for other in people if other[1:depth] == person[1:depth]]
+            share = (sum(entitlement in other.names for other in group) + 10 * share) / (len(group) + 10)
+        return share
+
+    rows = sorted(as_tuples(recommendations.recommend(profiles, 3)))
+    visible = {entitlement for person in people for entitlement in person.names}
+    for person in people:
+        scores = {entitlement: score(person, entitlement) for entitlement in visible - set(person.names)}
+        best = pytest.approx(sorted(scores.values(), reverse=True)[:3])
+        assert [row[3] for row in rows if row[0] == person.employee_id] == best
+        assert [scores[row[2]] for row in rows if row[0] == person.employee_id] == best
+
+
 @pytest.mark.parametrize("tables", ["odd rows", "sample"])
 def test_clusters_are_tighter_than_departments(spark, folders, tmp_path, tables):
     folder = folders[tables]

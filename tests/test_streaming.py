@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from grantlens.distributed.files import Location
 from grantlens.jobs import JOBS
-from grantlens.sources.files import Location
 from grantlens.streaming import dormancy, first_use, ingest, sessions
-from grantlens.streaming.runner import Pace
+from grantlens.streaming.runner import Pace, StreamRun
+from grantlens.streaming.tables import AppendTable, Span
 from tests import organisations
 from tests.organisations import QUARTER_START, TABLES
 from tests.support import as_tuples, assert_matches_definition
@@ -135,6 +137,17 @@ def test_a_use_may_arrive_long_before_its_grant(spark, tmp_path):
     assert dict(as_tuples(matched)) == {1: plain(just_in_time), 2: None}
 
 
+def test_reading_a_span_opens_only_its_own_weeks(spark, tmp_path):
+    table = AppendTable(StreamRun(spark, "", str(tmp_path), Pace()), "log", "at timestamp", time="at")
+    days = spark.range(70, numPartitions=1).select(F.timestamp_seconds(F.col("id") * 86_400).alias("at"))
+    table.append(days, 0)
+    _, *later = sorted(tmp_path.glob("log/batch=0/week=*/*.parquet"))
+    # The other weeks' files are corrupted on purpose, so that opening one would fail.
+    for path in later:
+        path.write_text("not Parquet")
+    assert later and table.read(span=Span.of(days.limit(3), "at")).count() == 3
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "usage_events.parquet").mkdir()
     assert sessions.stream_usage_sessions(spark, str(tmp_path)).isEmpty()
