@@ -5,6 +5,7 @@ A job's options are the parameters of its function, so the two cannot drift apar
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date
@@ -19,6 +20,8 @@ from grantlens.sources.releases import publish
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, optionally save its result, and show its first rows."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("grantlens").setLevel(logging.INFO)
     name = options["job"]
     result = JOBS[name](build_session(), options["input_dir"], **_job_arguments(JOBS[name], options))
     if options["save_to"]:

@@ -1,5 +1,7 @@
 """Jobs that train a model, store its results and report its `quality` on held-out people."""
 
+import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -14,6 +16,8 @@ from grantlens.sources.schemas import REVIEW_DECISIONS, USAGE_EVENTS
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def revocation_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, policy: Policy = THIS_REVIEW
@@ -51,8 +55,7 @@ def score_assignments(
 def mover_origin_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn what each department's access looks like, and infer where the movers came from."""
     origins = stage(origin.mover_origins(read_snapshot(spark, input_dir)))
-    datasets = {"origins": origins, "quality": origin.origin_quality(origins)}
-    return publish(datasets, output_dir)["origins"]
+    return _publish_with_quality("origins", origins, origin.origin_quality(origins), output_dir)
 
 
 def entitlement_recommendations(
@@ -65,7 +68,7 @@ def entitlement_recommendations(
     profiles = recommendations.profiles_with_hidden(read_snapshot(spark, input_dir))
     suggestions = stage(recommendations.recommend(profiles, count))
     quality = recommendations.recommendation_quality(profiles, suggestions)
-    return publish({"suggestions": suggestions, "quality": quality}, output_dir)["suggestions"]
+    return _publish_with_quality("suggestions", suggestions, quality, output_dir)
 
 
 def access_clusters(
@@ -94,6 +97,20 @@ def access_anomaly_scores(spark: SparkSession, input_dir: str, policy: Policy =
 def _train_and_publish(examples: DataFrame, probability: str, output_dir: str | None) -> DataFrame:
     model = assignments.train(examples)
     scores = assignments.score(model, examples, probability)
-    datasets = {"scores": scores, "quality": classifier_quality(scores, probability)}
-    stored = publish(datasets, output_dir, before_release=lambda draft: model.save(f"{draft}/model"))
-    return stored["scores"]
+    quality = classifier_quality(scores, probability)
+    return _publish_with_quality(
+        "scores", scores, quality, output_dir, before_release=lambda draft: model.save(f"{draft}/model")
+    )
+
+
+def _publish_with_quality(
+    name: str,
+    rows: DataFrame,
+    quality: DataFrame,
+    output_dir: str | None,
+    before_release: Callable[[str], None] | None = None,
+) -> DataFrame:
+    stored = publish({name: rows, "quality": quality}, output_dir, before_release=before_release)
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("held-out quality: %s", stored["quality"].first().asDict())
+    return stored[name]

@@ -6,6 +6,7 @@ replaces what readers see without deleting anything, and a stopped run changes n
 releases remain as the audit trail.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -17,6 +18,8 @@ from grantlens.distributed.files import Location
 from grantlens.distributed.staging import scratch_folder
 from grantlens.sources.formats import read_files, write_files
 
+_log = logging.getLogger(__name__)
+
 
 def folder_numbers(spark: SparkSession, root: str, label: str) -> list[int]:
     """The numbers of the ``<label>=<number>`` folders in `root`, ascending."""
@@ -30,6 +33,7 @@ def appearing_at_once(spark: SparkSession, path: str) -> Iterator[str]:
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     yield draft
     Location(spark, draft).move_to(Location(spark, path))
+    _log.info("stored %s", path)
 
 
 def current_release(spark: SparkSession, output_dir: str) -> str | None:

@@ -14,15 +14,18 @@ from grantlens.policy import GRANT, LEAVER, RETIRED, SUCCESS, THIS_REVIEW, Polic
 from grantlens.sources.schemas import ACCESS_CHANGES, PAIR, USAGE_EVENTS
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import AppendTable
+from grantlens.streaming.tables import StreamTable
 
-_ALERT_SCHEMA = (
+ALERTS = StreamTable(
+    "alerts",
     "event_id bigint, employee_id bigint, entitlement_id bigint, app_name string, "
-    "event_time timestamp, days_since_leaving bigint"
+    "event_time timestamp, days_since_leaving bigint",
+    time="event_time",
 )
-_VERDICT_SCHEMA = (
-    "change_id bigint, employee_id bigint, entitlement_id bigint, verdict string, "
-    "received_at timestamp"
+VERDICTS = StreamTable(
+    "verdicts",
+    "change_id bigint, employee_id bigint, entitlement_id bigint, verdict string, received_at timestamp",
+    time="received_at",
 )
 
 
@@ -32,7 +35,7 @@ def stream_leaver_use_alerts(
     """Raise one alert for every successful use by a former employee, and return all alerts."""
     run = StreamRun(spark, input_dir, output_dir, pace)
     snapshot = read_snapshot(spark, input_dir)
-    alerts = AppendTable(run, "alerts", _ALERT_SCHEMA, time="event_time")
+    alerts = run.open(ALERTS)
 
     def alert(uses: DataFrame, batch: int) -> None:
         alerts.append_unseen(leaver_uses(uses, snapshot), ["event_id"], batch)
@@ -53,7 +56,7 @@ def stream_grant_screening(
     run = StreamRun(spark, input_dir, output_dir, pace)
     snapshot = read_snapshot(spark, input_dir)
     roles = department_roles(active_profiles(snapshot), policy)
-    verdicts = AppendTable(run, "verdicts", _VERDICT_SCHEMA, time="received_at")
+    verdicts = run.open(VERDICTS)
 
     def screen(grants: DataFrame, batch: int) -> None:
         verdicts.append_unseen(with_verdict(grants, snapshot, roles, policy), ["change_id"], batch)

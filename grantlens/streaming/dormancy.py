@@ -14,14 +14,18 @@ from grantlens.policy import NEXT_REVIEW, SUCCESS, THIS_REVIEW, Policy
 from grantlens.sources.schemas import ASSIGNMENTS, PAIR, USAGE_EVENTS
 from grantlens.sources.tables import read_table
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import SEED, KeyedTable
+from grantlens.streaming.tables import SEED, StreamTable
 
-_LAST_USE_SCHEMA = (
-    "employee_id bigint, entitlement_id bigint, last_used_date date, is_dormant boolean"
+LAST_USES = StreamTable(
+    "assignments",
+    "employee_id bigint, entitlement_id bigint, last_used_date date, is_dormant boolean",
+    key=PAIR,
+    version="last_used_date",
 )
-_REACTIVATION_SCHEMA = (
-    "employee_id bigint, entitlement_id bigint, event_id bigint, event_time timestamp, "
-    "days_inactive bigint"
+REACTIVATIONS = StreamTable(
+    "reactivations",
+    "employee_id bigint, entitlement_id bigint, event_id bigint, event_time timestamp, days_inactive bigint",
+    key=PAIR,
 )
 
 
@@ -38,7 +42,7 @@ def stream_last_used_upsert(
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
     assignments = read_table(spark, input_dir, ASSIGNMENTS).select(*PAIR, "last_used_date")
-    stored = KeyedTable(run, "assignments", _LAST_USE_SCHEMA, PAIR, version="last_used_date")
+    stored = run.open(LAST_USES)
 
     def store(rows: DataFrame, batch: int) -> None:
         stored.upsert(rows.withColumn("is_dormant", is_true(is_dormant(policy))), batch)
@@ -67,7 +71,7 @@ def stream_dormant_reactivation(
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
     assignments = read_table(spark, input_dir, ASSIGNMENTS)
-    reactivations = KeyedTable(run, "reactivations", _REACTIVATION_SCHEMA, PAIR)
+    reactivations = run.open(REACTIVATIONS)
 
     def idle_until(instant: str) -> Column:
         return days_between("last_used_date", utc_day(instant))

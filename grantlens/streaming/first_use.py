@@ -13,14 +13,19 @@ from grantlens.operators.history.timeline import usable_access_changes
 from grantlens.policy import SUCCESS
 from grantlens.sources.schemas import ACCESS_CHANGES, PAIR, USAGE_EVENTS
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import AppendTable, KeyedTable, Span
+from grantlens.streaming.tables import Span, StreamTable
 
-_GRANT = ["change_id", *PAIR, "granted_at"]
-_USE_SCHEMA = "employee_id bigint, entitlement_id bigint, event_time timestamp"
-_GRANT_SCHEMA = (
+GRANTS = StreamTable(
+    "grants",
     "change_id bigint, employee_id bigint, entitlement_id bigint, granted_at timestamp, "
-    "first_used_at timestamp"
+    "first_used_at timestamp",
+    key=("change_id",),
+    time="granted_at",
+)
+_USES = StreamTable(
+    "uses", "employee_id bigint, entitlement_id bigint, event_time timestamp", time="event_time"
 )
+_GRANT = ["change_id", *PAIR, "granted_at"]
 
 
 def stream_grant_first_use(
@@ -36,8 +41,8 @@ def stream_grant_first_use(
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
     limit = timedelta(hours=within_hours)
-    uses = AppendTable(run, "uses", _USE_SCHEMA, time="event_time")
-    grants = KeyedTable(run, "grants", _GRANT_SCHEMA, ["change_id"], time="granted_at")
+    uses = run.open(_USES)
+    grants = run.open(GRANTS)
 
     def match(arrivals: DataFrame, batch: int) -> None:
         uses.append(arrivals.where(F.col("change_id").isNull()), batch)

@@ -11,7 +11,10 @@ from grantlens.functions.conditions import missing_value_reason
 from grantlens.functions.dates import shifted, utc_day
 from grantlens.sources.schemas import PAIR, USAGE_EVENTS, ddl
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import AppendTable
+from grantlens.streaming.tables import StreamTable
+
+EVENTS = StreamTable("events", ddl(USAGE_EVENTS.columns), time="event_time", period="day")
+QUARANTINE = StreamTable("quarantine", f"{EVENTS.schema}, rejection string", time="received_at")
 
 _LATE_AFTER = timedelta(hours=1)
 
@@ -24,9 +27,8 @@ def stream_usage_ingest(
     Returns the stored events counted by day of arrival: accepted, rejected, and accepted but late.
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
-    schema = ddl(USAGE_EVENTS.columns)
-    accepted = AppendTable(run, "events", schema, time="event_time", period="day")
-    quarantine = AppendTable(run, "quarantine", f"{schema}, rejection string", time="received_at")
+    accepted = run.open(EVENTS)
+    quarantine = run.open(QUARANTINE)
     is_accepted = F.col("rejection").isNull()
 
     def land(events: DataFrame, batch: int) -> None:

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlens.distributed.files import Location
 from grantlens.distributed.staging import scratch_folder
 from grantlens.sources.schemas import Table
 from grantlens.sources.tables import stream_raw
+from grantlens.streaming.tables import AppendTable, StreamTable
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,20 @@ class StreamRun:
         self.input_dir = input_dir
         self.output_dir = output_dir or scratch_folder(spark)
         self.pace = pace
+        self._checkpoint = f"{self.output_dir}/_checkpoint"
 
     def follow(self, feed: Table) -> DataFrame:
         """The feed as a stream with its declared schema."""
         return stream_raw(self.spark, self.input_dir, feed, self.pace.batch_bytes)
 
+    def open(self, table: StreamTable) -> AppendTable:
+        """The table in this job's output folder."""
+        stored = table.open(self.spark, self.output_dir)
+        # A new checkpoint numbers its batches from 0 again, and they would pass for stored ones.
+        if 0 in stored.batches() and not Location(self.spark, self._checkpoint).exists():
+            raise FileNotFoundError(f"{self._checkpoint} is gone; start again in a new output folder")
+        return stored
+
     def consume(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
@@ -48,7 +59,7 @@ class StreamRun:
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle)
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )

@@ -17,12 +17,19 @@ from grantlens.functions.dates import shifted, slot_start
 from grantlens.policy import SUCCESS
 from grantlens.sources.schemas import USAGE_EVENTS
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import AppendTable, KeyedTable, Span
+from grantlens.streaming.tables import Span, StreamTable
 
-_USE_SCHEMA = "event_id bigint, employee_id bigint, entitlement_id bigint, event_time timestamp"
-_SESSION_SCHEMA = (
+SESSIONS = StreamTable(
+    "sessions",
     "employee_id bigint, session_start timestamp, session_end timestamp, events bigint, "
-    "entitlement_ids array<bigint>"
+    "entitlement_ids array<bigint>",
+    key=("employee_id", "session_start"),
+    time="session_end",
+)
+_USES = StreamTable(
+    "uses",
+    "event_id bigint, employee_id bigint, entitlement_id bigint, event_time timestamp",
+    time="event_time",
 )
 
 
@@ -36,10 +43,8 @@ def stream_usage_sessions(
     """Group each account's successful uses into sessions that pauses of over `gap_minutes` end."""
     run = StreamRun(spark, input_dir, output_dir, pace)
     gap = timedelta(minutes=gap_minutes)
-    uses = AppendTable(run, "uses", _USE_SCHEMA, time="event_time")
-    sessions = KeyedTable(
-        run, "sessions", _SESSION_SCHEMA, ["employee_id", "session_start"], time="session_end"
-    )
+    uses = run.open(_USES)
+    sessions = run.open(SESSIONS)
 
     def update(events: DataFrame, batch: int) -> None:
         uses.append_unseen(events, ["event_id"], batch)

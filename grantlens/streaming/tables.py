@@ -5,11 +5,12 @@ after a stop finds its folder and leaves it alone, and it only ever reads earlie
 computes for the remaining tables exactly what it would have computed the first time.
 """
 
+import dataclasses
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +20,6 @@ from grantlens.distributed.staging import stage
 from grantlens.functions.dates import shifted, utc_day
 from grantlens.sources.formats import write_files
 from grantlens.sources.releases import appearing_at_once, folder_numbers
-from grantlens.streaming.runner import StreamRun
 
 # The batch number of what a table holds before the stream's first micro-batch.
 SEED = -1
@@ -42,20 +42,44 @@ class Span(NamedTuple):
         return Span(shifted(self.start, -back), shifted(self.end, ahead))
 
 
-class AppendTable:
-    """A table to which each micro-batch adds rows.
+@dataclasses.dataclass(frozen=True)
+class StreamTable:
+    """The declaration of a table that a stream keeps.
 
-    With a `time` column, each batch is split into folders by the UTC `period` of that time, a
-    ``day`` or a ``week``, so that reading a span touches little else.
+    Attributes:
+        name: The table's folder inside the stream's output folder.
+        schema: Its columns and their types.
+        key: The columns that identify a row, if rows are updated and not only added.
+        version: The column whose greatest value marks a key's current row.
+        time: A column by whose UTC `period` each batch is split into folders, so that reading a span
+            of time touches little else.
+        period: ``day`` or ``week``.
     """
 
-    def __init__(self, run: StreamRun, name: str, schema: str, time: str | None = None, period: str = "week"):
-        self._spark = run.spark
-        self._path = f"{run.output_dir}/{name}"
-        self._schema = schema
-        self._time = time
-        self._period = period
-        self.columns = StructType.fromDDL(schema).names
+    name: str
+    schema: str
+    key: Sequence[str] = ()
+    version: str = "batch"
+    time: str | None = None
+    period: str = "week"
+
+    def open(self, spark: SparkSession, output_dir: str) -> "AppendTable":
+        """The table in an output folder. Its `current` rows may be read while the stream runs."""
+        return (KeyedTable if self.key else AppendTable)(self, spark, output_dir)
+
+
+class AppendTable:
+    """A table to which each micro-batch adds rows."""
+
+    def __init__(self, declared: StreamTable, spark: SparkSession, output_dir: str):
+        self._declared = declared
+        self._spark = spark
+        self._path = f"{output_dir}/{declared.name}"
+        self.columns = StructType.fromDDL(declared.schema).names
+
+    def current(self) -> DataFrame:
+        """The table as it stands."""
+        return self.read().drop("batch")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -66,11 +90,11 @@ class AppendTable:
         """Store the rows as the batch, unless it is stored already."""
         if batch in self.batches():
             return
+        time, period = self._declared.time, self._declared.period
         rows, folders = rows.select(*self.columns), []
-        if self._time is not None:
-            folders = [self._period]
-            rows = rows.withColumn(self._period, self._period_of(self._time))
-        if self._period == "day":
+        if time is not None:
+            rows, folders = rows.withColumn(period, self._period_of(time)), [period]
+        if period == "day":
             # Otherwise every task would leave a tiny file in each day for which it has a late row.
             rows = rows.hint("rebalance", "day")
         with appearing_at_once(self._spark, f"{self._path}/batch={batch}") as draft:
@@ -81,7 +105,7 @@ class AppendTable:
         rows = rows.select(*self.columns).distinct()
         if self.batches(before=batch):
             rows = stage(rows)
-            earlier = self.read(before=batch, span=Span.of(rows, self._time)).select(*key)
+            earlier = self.read(before=batch, span=Span.of(rows, self._declared.time)).select(*key)
             # A small batch's keys are broadcast here, so that the history is scanned but not shuffled.
             repeated = lookup(earlier, rows.select(*key), key, "semi")
             rows = rows.join(repeated, list(key), "anti")
@@ -91,7 +115,7 @@ class AppendTable:
         """The stored rows with their `batch`, optionally only earlier ones or those in a span."""
         rows = self._read_batches(self.batches(before))
         if span is not None:
-            time, period = F.col(self._time), F.col(self._period)
+            time, period = F.col(self._declared.time), F.col(self._declared.period)
             rows = rows.where((time >= span.start) & (period >= self._period_of(span.start)))
             if span.end is not None:
                 rows = rows.where((time <= span.end) & (period <= self._period_of(span.end)))
@@ -102,7 +126,8 @@ class AppendTable:
         return self._read_batches([batch]).select(*self.columns)
 
     def _read_batches(self, batches: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, batch bigint, {self._period} date")
+        folder_columns = f"batch bigint, {self._declared.period} date"
+        reader = self._spark.read.schema(f"{self._declared.schema}, {folder_columns}")
         if not batches:
             return reader.parquet().limit(0)
         folders = (f"{self._path}/batch={batch}" for batch in batches)
@@ -110,27 +135,16 @@ class AppendTable:
 
     def _period_of(self, instant: Column | str) -> Column:
         day = utc_day(instant)
-        return day if self._period == "day" else F.trunc(day, self._period)
+        return day if self._declared.period == "day" else F.trunc(day, self._declared.period)
 
 
 class KeyedTable(AppendTable):
-    """A table with one current row per key. A micro-batch stores only the rows that it changes.
-
-    The current row is the one with the greatest `version`, which by default is the latest stored.
-    """
+    """A table with one current row per key. A micro-batch stores only the rows that it changes."""
 
-    def __init__(
-        self,
-        run: StreamRun,
-        name: str,
-        schema: str,
-        key: Sequence[str],
-        time: str | None = None,
-        version: str = "batch",
-    ):
-        super().__init__(run, name, f"{schema}, removed boolean", time)
-        self._key = list(key)
-        self._version = version
+    def __init__(self, declared: StreamTable, spark: SparkSession, output_dir: str):
+        stored = dataclasses.replace(declared, schema=f"{declared.schema}, removed boolean")
+        super().__init__(stored, spark, output_dir)
+        self._key = list(declared.key)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows' keys. A row whose `removed` is true deletes its key."""
@@ -151,7 +165,7 @@ class KeyedTable(AppendTable):
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The current rows among stored rows that include each of their keys' latest version."""
         if len(self.batches()) > 1:
-            versions = last_per_key(versions, self._key, [self._version])
+            versions = last_per_key(versions, self._key, [self._declared.version])
         return versions.where(~F.col("removed")).select(*self.columns).drop("removed")
 
     def current(self) -> DataFrame:

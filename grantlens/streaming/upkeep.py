@@ -32,18 +32,25 @@ from grantlens.policy import THIS_REVIEW, Policy
 from grantlens.sources.schemas import ACCESS_CHANGES, ASSIGNMENTS, EMPLOYEE_CHANGES, EMPLOYEES, PAIR
 from grantlens.sources.snapshot import Snapshot, read_snapshot
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import SEED, AppendTable, KeyedTable
+from grantlens.streaming.tables import SEED, StreamTable
 
-_RECORD = ["department", "job_title", "status"]
-_CHANGE_SCHEMA = (
-    "employee_id bigint, changed_at timestamp, change_id bigint, department string, "
-    "job_title string, status string, entitlement_id bigint, is_grant boolean"
+FINDINGS = StreamTable(
+    "findings",
+    "employee_id bigint, entitlement_id bigint, app_id bigint, department string, finding string",
+    key=PAIR,
 )
-_FINDING_SCHEMA = (
-    "employee_id bigint, entitlement_id bigint, app_id bigint, department string, finding string"
+ROLES = StreamTable(
+    "roles",
+    "department string, entitlement_name string, holders bigint, headcount bigint, drift string",
+    key=("department", "entitlement_name"),
 )
-_TALLY_SCHEMA = "department string, entitlement_name string, holders bigint"
-_ROLE_SCHEMA = f"{_TALLY_SCHEMA}, headcount bigint, drift string"
+_TALLIES = StreamTable("tallies", "department string, entitlement_name string, holders bigint")
+_CHANGES = StreamTable(
+    "changes",
+    "employee_id bigint, changed_at timestamp, change_id bigint, department string, "
+    "job_title string, status string, entitlement_id bigint, is_grant boolean",
+)
+_RECORD = ["department", "job_title", "status"]
 
 
 def stream_open_findings(
@@ -57,7 +64,7 @@ def stream_open_findings(
     run = StreamRun(spark, input_dir, output_dir, pace)
     snapshot = read_snapshot(spark, input_dir)
     log = ChangeLog(run, snapshot)
-    findings = KeyedTable(run, "findings", _FINDING_SCHEMA, PAIR)
+    findings = run.open(FINDINGS)
 
     def update(changes: DataFrame, batch: int) -> None:
         before, after = log.advance(changes, batch)
@@ -77,13 +84,13 @@ def stream_role_upkeep(
 ) -> DataFrame:
     """Keep the department roles current, each name marked ``added``, ``dropped`` or ``kept``.
 
-    The tallies and the roles have one row per department and name, so each batch stores them whole.
+    The tallies behind them have one row per department and name, so each batch stores those whole.
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
     snapshot = read_snapshot(spark, input_dir)
     log = ChangeLog(run, snapshot)
-    tallies = AppendTable(run, "tallies", _TALLY_SCHEMA)
-    roles = AppendTable(run, "roles", _ROLE_SCHEMA)
+    tallies = run.open(_TALLIES)
+    roles = run.open(ROLES)
 
     def tally(people: Snapshot) -> DataFrame:
         return tally_names(active_profiles(people), DEPARTMENT)
@@ -97,12 +104,11 @@ def stream_role_upkeep(
         terms = stack([so_far, tally(after), tally(before).withColumn("holders", -F.col("holders"))])
         totals = terms.groupBy("department", "entitlement_name").agg(F.sum("holders").alias("holders"))
         tallies.append(totals.where(F.col("holders") > 0), batch)
-        roles.append(drift_at(batch), batch)
+        roles.replace(roles.resolve(roles.read(before=batch)), drift_at(batch), batch)
 
     tallies.append(tally(snapshot), SEED)
     run.consume(log.stream, update)
-    stored = roles.batches()
-    return roles.read_batch(stored[-1]) if stored else drift_at(SEED)
+    return roles.current() if roles.batches() else drift_at(SEED)
 
 
 class ChangeLog:
@@ -110,7 +116,7 @@ class ChangeLog:
 
     def __init__(self, run: StreamRun, snapshot: Snapshot):
         self._snapshot = snapshot
-        self._table = AppendTable(run, "changes", _CHANGE_SCHEMA)
+        self._table = run.open(_CHANGES)
         people = usable_employee_changes(run.follow(EMPLOYEE_CHANGES))
         access = usable_access_changes(run.follow(ACCESS_CHANGES))
         self.stream = stack([people, access]).select(*self._table.columns)

@@ -17,9 +17,24 @@ from grantlens.policy import DENIED, SUCCESS
 from grantlens.sources.schemas import PAIR, USAGE_EVENTS
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import AppendTable, KeyedTable, Span
-
-_MARK_SCHEMA = "kind string, id bigint"
+from grantlens.streaming.tables import AppendTable, Span, StreamTable
+
+HOURLY_ACTIVITY = StreamTable(
+    "hourly_activity",
+    "app_id bigint, hour_start timestamp, events bigint, successes bigint, denials bigint, users bigint",
+    key=("app_id", "hour_start"),
+)
+BURSTS = StreamTable(
+    "bursts",
+    "employee_id bigint, window_start timestamp, denials bigint, entitlements bigint",
+    key=("employee_id", "window_start"),
+)
+_ACTIVITY_MARKS = StreamTable(
+    "marks", "app_id bigint, hour_start timestamp, kind string, id bigint", time="hour_start"
+)
+_DENIAL_MARKS = StreamTable(
+    "marks", "employee_id bigint, window_start timestamp, kind string, id bigint", time="window_start"
+)
 
 
 def stream_application_activity(
@@ -28,10 +43,9 @@ def stream_application_activity(
     """Keep each application's events, successes, denials and distinct users per UTC hour."""
     run = StreamRun(spark, input_dir, output_dir, pace)
     snapshot = read_snapshot(spark, input_dir)
-    window, window_schema = ["app_id", "hour_start"], "app_id bigint, hour_start timestamp"
-    counts_schema = "events bigint, successes bigint, denials bigint, users bigint"
-    marks = AppendTable(run, "marks", f"{window_schema}, {_MARK_SCHEMA}", time="hour_start")
-    hourly = KeyedTable(run, "hourly_activity", f"{window_schema}, {counts_schema}", window)
+    window = HOURLY_ACTIVITY.key
+    marks = run.open(_ACTIVITY_MARKS)
+    hourly = run.open(HOURLY_ACTIVITY)
 
     outcome = F.col("outcome")
     event_kind = F.when(outcome.isin(SUCCESS, DENIED), outcome).otherwise("other")
@@ -67,10 +81,9 @@ def stream_denied_bursts(
 ) -> DataFrame:
     """Flag each sliding window in which one account is refused at least `min_denials` times."""
     run = StreamRun(spark, input_dir, output_dir, pace)
-    window = ["employee_id", "window_start"]
-    window_schema = "employee_id bigint, window_start timestamp"
-    marks = AppendTable(run, "marks", f"{window_schema}, {_MARK_SCHEMA}", time="window_start")
-    bursts = KeyedTable(run, "bursts", f"{window_schema}, denials bigint, entitlements bigint", window)
+    window = BURSTS.key
+    marks = run.open(_DENIAL_MARKS)
+    bursts = run.open(BURSTS)
     counted = {"denials": F.col("kind") == DENIED, "entitlements": F.col("kind") == "entitlement"}
 
     def update(marked: DataFrame, batch: int) -> None:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from grantlens.distributed.files import Location
 from grantlens.jobs import JOBS
 from grantlens.streaming import dormancy, first_use, ingest, sessions
-from grantlens.streaming.runner import Pace, StreamRun
-from grantlens.streaming.tables import AppendTable, Span
+from grantlens.streaming.runner import Pace
+from grantlens.streaming.tables import Span, StreamTable
 from tests import organisations
 from tests.organisations import QUARTER_START, TABLES
 from tests.support import as_tuples, assert_matches_definition
@@ -138,7 +138,7 @@ def test_a_use_may_arrive_long_before_its_grant(spark, tmp_path):
 
 
 def test_reading_a_span_opens_only_its_own_weeks(spark, tmp_path):
-    table = AppendTable(StreamRun(spark, "", str(tmp_path), Pace()), "log", "at timestamp", time="at")
+    table = StreamTable("log", "at timestamp", time="at").open(spark, str(tmp_path))
     days = spark.range(70, numPartitions=1).select(F.timestamp_seconds(F.col("id") * 86_400).alias("at"))
     table.append(days, 0)
     _, *later = sorted(tmp_path.glob("log/batch=0/week=*/*.parquet"))
@@ -148,6 +148,12 @@ def test_reading_a_span_opens_only_its_own_weeks(spark, tmp_path):
     assert later and table.read(span=Span.of(days.limit(3), "at")).count() == 3
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward, tmp_path):
+    (tmp_path / "sessions" / "batch=0").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        sessions.stream_usage_sessions(spark, awkward, str(tmp_path))
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "usage_events.parquet").mkdir()
     assert sessions.stream_usage_sessions(spark, str(tmp_path)).isEmpty()
@@ -168,6 +174,7 @@ def test_a_paced_stream_keeps_landing_files_until_it_is_stopped(spark, tmp_path)
         organisations.write_rows(tmp_path / "next", "usage_events", [use(2, timedelta(days=1))])
         (tmp_path / "next").rename(f"{folder}/usage_events.parquet/next.parquet")
         query.processAllAvailable()
+        assert ingest.EVENTS.open(spark, str(output)).current().count() == 2
     finally:
         query.stop()
         job.join()
