@@ -16,14 +16,32 @@ from grantlens.session import build_session
 from grantlens.sources.formats import FORMATS
 from grantlens.sources.releases import publish
 
+# Help for the options that many jobs share.
+_SHARED_OPTIONS = {
+    "output_dir": "the folder for the job's datasets; without it they last only for this run",
+    "file_format": f"the format of those datasets, one of {', '.join(FORMATS)}",
+    "replace": "publish even if the output folder is not empty",
+    "as_of": "the day of the review",
+    "dormant_days": "the days without use that make access dormant",
+    "exempt_owners": "the departments whose applications movers may keep",
+    "role_threshold": "the share of a group that must hold a name for it to join the role",
+    "every": "keep running and look for new files this often, such as '10 minutes'",
+    "batch_bytes": "the most input of one feed in one micro-batch",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, optionally save its result, and show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("grantlens").setLevel(logging.INFO)
     name = options["job"]
-    result = JOBS[name](build_session(), options["input_dir"], **_job_arguments(JOBS[name], options))
+    try:
+        job_arguments = _job_arguments(JOBS[name], options)
+        result = JOBS[name](build_session(), options["input_dir"], **job_arguments)
+    except (ValueError, FileNotFoundError, FileExistsError) as mistake:
+        parser.exit(1, f"grantlens {name}: {mistake}\n")
     if options["save_to"]:
         result = publish({name: result}, options["save_to"], options["save_as"])[name]
     result.show(options["show"], truncate=60)
@@ -58,7 +76,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
     if default is inspect.Parameter.empty:
         settings = {"required": True}
     else:
-        settings = {"default": default, "help": "default: %(default)s"}
+        settings = {"default": default, "help": f"{_SHARED_OPTIONS.get(name, '')} (default: %(default)s)"}
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:

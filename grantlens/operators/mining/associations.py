@@ -58,7 +58,7 @@ def _profiles_and_names(
     """
     profiles = stage(distinct_profiles(coded_profiles(snapshot)).select("names", "employees"))
     by_name = Window.partitionBy("if_name")
-    wider = by_name.orderBy("width").rowsBetween(1, Window.unboundedFollowing)
+    wider = by_name.orderBy(F.desc("width")).rowsBetween(Window.unboundedPreceding, -1)
     names = (
         profiles.select(F.explode("names").alias("if_name"), F.size("names").alias("width"), "employees")
         .groupBy("if_name", "width")

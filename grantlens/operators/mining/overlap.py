@@ -38,7 +38,7 @@ def role_overlap(snapshot: Snapshot, policy: Policy) -> DataFrame:
 
 
 def _matrix(roles: DataFrame) -> DataFrame:
-    """Every cell off the diagonal, laid out in tiles so that no task needs all of the roles."""
+    """All pairs of different departments, laid out in tiles so that no task needs all of the roles."""
     own = F.pmod(F.hash("department"), _TILES_PER_SIDE)
     every = F.explode(F.sequence(F.lit(0), F.lit(_TILES_PER_SIDE - 1)))
     rows = roles.select("*", own.alias("tile_row"), every.alias("tile_column"))

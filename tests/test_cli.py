@@ -29,3 +29,14 @@ def test_any_result_can_be_saved(spark, tidy, tmp_path):
     cli.main(["dormancy_threshold_sweep", tidy, "--limits", "1", "400", *saving])
     saved = read_published(spark, str(tmp_path), "dormancy_threshold_sweep").collect()
     assert [(row.min_days, row.assignments) for row in saved] == [("1", "43"), ("400", "1")]
+
+
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [(["--role-threshold", "70"], "between 0 and 1"), ([], "holds no table employees")],
+)
+def test_a_mistake_is_reported_in_one_line(spark, tmp_path, capsys, options, message):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["business_roles", str(tmp_path), *options])
+    (line,) = capsys.readouterr().err.splitlines()
+    assert message in line
