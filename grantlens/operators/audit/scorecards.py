@@ -7,36 +7,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
+from grantlens.distributed.staging import stage
 from grantlens.functions.dates import month_label
-from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
-from grantlens.operators.audit.standard import unused_applications
-from grantlens.operators.detail import audit_evidence, staff, with_assignment_count
+from grantlens.functions.findings import is_dormant
+from grantlens.operators.audit.summary import exposure
+from grantlens.operators.detail import described_assignments, staff, with_assignment_count
 from grantlens.policy import ACTIVE, LEAVER, MOVER, Policy
 from grantlens.sources.snapshot import Snapshot
 
 
 def department_risk_scorecard(snapshot: Snapshot, policy: Policy) -> DataFrame:
     """The six headline metrics for every department that has staff or owns an application."""
-    headcounts = snapshot.employees.groupBy("department").agg(
-        F.count("*").alias("total_employees"),
-        F.count_if(F.col("status") == ACTIVE).alias("active_employees"),
-    )
-    evidence = audit_evidence(snapshot, policy)
-    findings = (
-        evidence.dropna(subset="department")
+    exposed = stage(exposure(described_assignments(snapshot, "left"), policy, by=["department"]))
+    used = exposed.select(F.col("used_app_id").alias("app_id"), F.lit(True).alias("is_used")).distinct()
+    owned = snapshot.applications.select("app_id", F.col("owner_department").alias("department"))
+    facts = [
+        snapshot.employees.select("department", "status"),
+        exposed.dropna(subset="department"),
+        owned.join(used, "app_id", "left"),
+    ]
+    return (
+        stack(facts)
         .groupBy("department")
         .agg(
-            F.count_distinct(F.when(is_leaver(), F.col("employee_id"))).alias("leavers_with_access"),
-            F.count_if(is_dormant(policy)).alias("dormant_assignments"),
-            F.count_if(is_privilege_creep(policy)).alias("mover_issues"),
+            F.count("status").alias("total_employees"),
+            F.count_if(F.col("status") == ACTIVE).alias("active_employees"),
+            F.count("leaver_id").alias("leavers_with_access"),
+            F.zeroifnull(F.sum("dormant")).alias("dormant_assignments"),
+            F.zeroifnull(F.sum("creep")).alias("mover_issues"),
+            (F.count("app_id") - F.count("is_used")).alias("unused_applications"),
         )
     )
-    owner = F.col("owner_department").alias("department")
-    applications = snapshot.applications
-    unused = unused_applications(evidence, applications).select(owner, F.lit(1).alias("unused_applications"))
-    parts = stack([headcounts, findings, unused, applications.select(owner)])
-    metrics = [column for column in parts.columns if column != "department"]
-    return parts.groupBy("department").agg(*(F.zeroifnull(F.sum(metric)).alias(metric) for metric in metrics))
 
 
 def application_scorecard(snapshot: Snapshot, policy: Policy) -> DataFrame:

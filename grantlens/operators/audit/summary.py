@@ -1,5 +1,6 @@
 """The six headline metrics of an access review."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,17 +50,8 @@ def risk_summary(snapshot: Snapshot, policy: Policy) -> DataFrame:
 
 def summarise(described: DataFrame, snapshot: Snapshot, policy: Policy) -> DataFrame:
     """The six metrics from described assignments that keep unknown ids, or from the audit evidence."""
-    is_active = F.col("employee_status") == ACTIVE
-    known_app = F.col("app_status").isNotNull()
-    # One group per leaver, one per application that an active employee holds, one for the rest.
-    exposure = described.groupBy(
-        F.when(is_leaver(), F.col("employee_id")).alias("leaver_id"),
-        F.when(is_active & known_app, F.col("app_id")).alias("used_app_id"),
-    ).agg(
-        F.count_if(is_dormant(policy)).alias("dormant"),
-        F.count_if(is_privilege_creep(policy)).alias("creep"),
-    )
-    facts = stack([exposure, snapshot.employees.select("status"), snapshot.applications.select("app_id")])
+    inventory = [snapshot.employees.select("status"), snapshot.applications.select("app_id")]
+    facts = stack([exposure(described, policy), *inventory])
     values = {
         TOTAL_EMPLOYEES: F.count("status"),
         ACTIVE_EMPLOYEES: F.count_if(F.col("status") == ACTIVE),
@@ -71,6 +63,23 @@ def summarise(described: DataFrame, snapshot: Snapshot, policy: Policy) -> DataF
     return _as_rows(facts, values)
 
 
+def exposure(described: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
+    """Count `dormant` and `creep` findings in groups that also tell who and what is concerned.
+
+    There is a group for each `leaver_id`, one for each `used_app_id` that somebody active holds, and
+    one for all other assignments. Counting those two columns therefore counts distinct values.
+    """
+    is_in_use = (F.col("employee_status") == ACTIVE) & F.col("app_status").isNotNull()
+    return described.groupBy(
+        *by,
+        F.when(is_leaver(), F.col("employee_id")).alias("leaver_id"),
+        F.when(is_in_use, F.col("app_id")).alias("used_app_id"),
+    ).agg(
+        F.count_if(is_dormant(policy)).alias("dormant"),
+        F.count_if(is_privilege_creep(policy)).alias("creep"),
+    )
+
+
 def total_employees(snapshot: Snapshot) -> DataFrame:
     """The headcount, leavers included."""
     return _counted(snapshot.employees, TOTAL_EMPLOYEES)

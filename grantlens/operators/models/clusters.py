@@ -20,7 +20,8 @@ def clustered_profiles(snapshot: Snapshot, clusters: int, seed: int) -> DataFram
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = set_vectorizer("names").fit(profiles).transform(profiles)
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=0.01).fit(vectors)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=0.01, solver="row").fit(vectors)
     return stage(model.transform(vectors).drop("features"))
 
 

@@ -211,6 +211,13 @@ def test_clusters_are_tighter_than_departments(spark, folders, tmp_path, tables)
     )
 
 
+@pytest.mark.parametrize("profiles", [[[1]], [[1, 2], [1, 2], [2, 3], [3]]])
+def test_fewer_profiles_than_clusters_each_get_their_own(spark, tmp_path, profiles):
+    people = [("Sales", held) for held in profiles]
+    folder = organisations.write(tmp_path, organisations.from_profiles(people))
+    assert frame(models.access_clusters(spark, folder)).distance.tolist() == [0] * len(profiles)
+
+
 def test_service_accounts_stand_out_by_their_use(spark):
     folder = sample_tables("sf0.01")
     scores = frame(models.access_anomaly_scores(spark, folder))
