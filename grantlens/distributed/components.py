@@ -57,7 +57,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("node", "neighbour"):
-        edges = lookup(edges, leaders.toDF(end, "leader"), end)
+        edges = lookup(edges, leaders.toDF(end, "leader"), end, costly=end == "neighbour")
         edges = edges.withColumn(end, F.col("leader")).drop("leader")
     ends = {"node": F.least("node", "neighbour"), "neighbour": F.greatest("node", "neighbour")}
     return edges.where(F.col("node") != F.col("neighbour")).withColumns(ends).distinct()

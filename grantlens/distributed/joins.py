@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.skew import hot_key_hashes, shuffle_partitions
-from grantlens.distributed.staging import size_in_bytes
+from grantlens.distributed.staging import size_in_bytes, stage
 
 BROADCAST_LIMIT_SETTING = "spark.grantlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, costly: bool = False
+) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows for each key.
 
     The table is broadcast if its size is within the limit. Otherwise both sides are shuffled, with
     the rows of the hottest keys dealt out over all partitions and their table rows copied to each.
-    Finding those keys reads the key columns of `rows` once more. `how` is ``inner``, ``left``,
-    ``semi`` or ``anti``.
+    Finding those keys reads the rows once more, so rows that are `costly` to compute are then staged.
+    `how` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -28,6 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if size_in_bytes(table) <= limit:
         return rows.join(F.broadcast(table), keys, how)
 
+    rows = stage(rows) if costly else rows
     hot = hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(table, keys, how)

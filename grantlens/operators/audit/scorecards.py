@@ -108,7 +108,7 @@ def dormancy_threshold_sweep(snapshot: Snapshot, policy: Policy, limits: Sequenc
 
 
 def _holders_by_status(snapshot: Snapshot) -> DataFrame:
-    held = snapshot.assignments.join(snapshot.employees, "employee_id")
+    held = lookup(snapshot.assignments, snapshot.employees, "employee_id")
     return (
         lookup(held, snapshot.entitlements, "entitlement_id")
         .select("app_id", "employee_id", "status")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.distributed.joins import lookup
 from grantlens.distributed.ranking import top_per_group
 from grantlens.functions.dates import days_between
 from grantlens.operators.detail import with_assignment_count
@@ -48,4 +49,4 @@ def audit_sample(snapshot: Snapshot, per_department: int, seed: int) -> DataFram
 
 def _by_department(snapshot: Snapshot) -> DataFrame:
     departments = snapshot.employees.select("employee_id", "department")
-    return snapshot.assignments.join(departments, "employee_id")
+    return lookup(snapshot.assignments, departments, "employee_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import stack
 from grantlens.functions.findings import is_dormant, is_leaver, is_privilege_creep
 from grantlens.operators.audit.standard import mover_access, unused_applications
-from grantlens.operators.detail import access_detail, described_assignments, staff
+from grantlens.operators.detail import access_detail, described_assignments, staff, with_assignment_count
 from grantlens.policy import ACTIVE, LEAVER, Policy
 from grantlens.sources.snapshot import Snapshot
 
@@ -92,8 +92,8 @@ def active_employees(snapshot: Snapshot) -> DataFrame:
 
 def leavers_with_access(snapshot: Snapshot) -> DataFrame:
     """The number of leavers who hold anything, even an entitlement that is not catalogued."""
-    exposed = staff(snapshot, LEAVER).join(snapshot.assignments, "employee_id")
-    return _counted(exposed.select("employee_id").distinct(), LEAVERS_WITH_ACCESS)
+    leavers = with_assignment_count(staff(snapshot, LEAVER), snapshot)
+    return _counted(leavers.where(F.col("assignments") > 0), LEAVERS_WITH_ACCESS)
 
 
 def dormant_assignments(snapshot: Snapshot, policy: Policy) -> DataFrame:

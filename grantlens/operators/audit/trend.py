@@ -51,7 +51,7 @@ def unchecked_findings(extract: Snapshot, policy: Policy) -> DataFrame:
         "dormant": is_dormant(policy),
         "mover": F.col("departments") != F.col("owners"),
     }
-    described = lookup(lookup(pairs, stage(catalogue), "entitlement_id"), people, "employee_id")
+    described = lookup(lookup(pairs, people, "employee_id", costly=True), stage(catalogue), "entitlement_id")
     return described.select(each_label(rules).alias("finding"), *PAIR)
 
 

@@ -52,7 +52,7 @@ def described_assignments(snapshot: Snapshot, how: str = "inner") -> DataFrame:
 
     Employees are joined first, so that the one large shuffle moves no catalogue text.
     """
-    held = snapshot.assignments.join(holders(snapshot), "employee_id", how)
+    held = lookup(snapshot.assignments, holders(snapshot), "employee_id", how)
     return with_catalogue(held, snapshot, how)
 
 

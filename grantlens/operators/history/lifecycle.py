@@ -33,8 +33,8 @@ def previous_department_access(
         .select("employee_id", "department", "owner_department")
     )
     movers_access = lookup(access, left_behind, "employee_id", "semi")
-    held = with_catalogue(held_pairs(movers_access), snapshot)
-    return lookup(held, left_behind, ["employee_id", "owner_department"]).select(
+    held = with_catalogue(held_pairs(movers_access), snapshot).select(*PAIR, "app_id", "owner_department")
+    return lookup(held, left_behind, ["employee_id", "owner_department"], costly=True).select(
         *PAIR,
         "app_id",
         F.col("department").alias("current_department"),

@@ -45,7 +45,7 @@ def review_follow_up(decisions: DataFrame, changes: DataFrame, extracted: DataFr
     evidence = stack([revokes, _found_pairs(extracted).distinct()])
     followed_up = F.when(F.col("changed_at") >= F.col("decided_at"), F.col("changed_at"))
     return (
-        stack([rejected, lookup(evidence, rejected, PAIR)])
+        stack([rejected, lookup(evidence, rejected, PAIR, costly=True)])
         .groupBy(*PAIR, "review_id", "decided_at")
         .agg(
             F.min(followed_up).alias("revoked_at"),

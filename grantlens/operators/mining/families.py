@@ -41,7 +41,7 @@ def access_profile_families(snapshot: Snapshot) -> DataFrame:
     )
     members = lookup(profiles, placed, ["department", "names"])
     members = members.select("employee_id", "department", "component")
-    return lookup(members, families, "component").drop("component")
+    return lookup(members, families, "component", costly=True).drop("component")
 
 
 def _one_name_apart(nodes: DataFrame) -> DataFrame:
@@ -63,6 +63,5 @@ def _one_name_apart(nodes: DataFrame) -> DataFrame:
         "department", "fingerprint", F.col("node").alias("neighbour"), F.col("names").alias("fewer")
     )
     matches = lookup(shortened, shorter, ["department", "fingerprint"])
-    return lookup(matches, nodes.select("node", "names"), "node").where(
-        F.array_remove("names", F.col("dropped")) == F.col("fewer")
-    )
+    named = lookup(matches, nodes.select("node", "names"), "node", costly=True)
+    return named.where(F.array_remove("names", F.col("dropped")) == F.col("fewer"))

@@ -26,7 +26,7 @@ def nearest_peers(snapshot: Snapshot, orderings: int) -> DataFrame:
         .withColumn("profile", F.monotonically_increasing_id())
     )
     located = lookup(profiles, distinct, "names").drop("names")
-    matched = lookup(located, stage(_best_matches(distinct, orderings)), "profile", "left")
+    matched = lookup(located, stage(_best_matches(distinct, orderings)), "profile", "left", costly=True)
     first, last = F.col("first_id"), F.col("last_id")
     twin = F.when(F.col("employee_id") == first, last).otherwise(first)
     return matched.select(
@@ -55,9 +55,8 @@ def _best_matches(distinct: DataFrame, orderings: int) -> DataFrame:
         .distinct()
     )
     sides = distinct.select("profile", "names", "first_id")
-    compared = lookup(
-        lookup(pairs, sides, "profile"), sides.toDF("other", "other_names", "other_id"), "other"
-    )
+    compared = lookup(pairs, sides, "profile", costly=True)
+    compared = lookup(compared, sides.toDF("other", "other_names", "other_id"), "other", costly=True)
     both_ways = F.array(
         F.struct("profile", F.col("other_id").alias("peer_id")),
         F.struct(F.col("other").alias("profile"), F.col("first_id").alias("peer_id")),

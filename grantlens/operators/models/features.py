@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 from grantlens.functions.findings import finding_rules, is_foreign, privilege_level
-from grantlens.operators.detail import described_assignments
+from grantlens.operators.detail import holders, with_catalogue
 from grantlens.policy import MOVER, RETIRED, Policy
 from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
@@ -31,7 +31,7 @@ def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
     headcounts = snapshot.employees.groupBy("department").agg(F.count("*").alias("headcount"))
     share = F.col("holders") / F.col("headcount")
     colleagues = stage(
-        snapshot.assignments.join(snapshot.employees, "employee_id")
+        lookup(snapshot.assignments, snapshot.employees, "employee_id")
         .groupBy("department", "entitlement_id")
         .agg(F.count("*").alias("holders"), F.avg(idleness).alias("colleagues_idleness"))
         .join(headcounts, "department")
@@ -42,9 +42,9 @@ def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
         F.log(F.count("*")).alias("holder_breadth"), F.avg(idleness).alias("holder_idleness")
     )
     own = (value.cast("double").alias(name) for name, value in _own_features(policy).items())
-    rows = described_assignments(snapshot, "left").select(*PAIR, "department", *own)
-    described = lookup(rows.join(people, "employee_id"), colleagues, ["department", "entitlement_id"], "left")
-    return described.drop("department").fillna(0.0)
+    held = lookup(snapshot.assignments, people.join(holders(snapshot), "employee_id", "left"), "employee_id")
+    rows = with_catalogue(held, snapshot, "left").select(*PAIR, "department", *own)
+    return lookup(rows, colleagues, ["department", "entitlement_id"], "left").drop("department").fillna(0.0)
 
 
 def _log_days_since(day: str, policy: Policy) -> Column:

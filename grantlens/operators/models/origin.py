@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 from grantlens.functions.sets import sorted_set
 from grantlens.operators.detail import staff
@@ -26,7 +27,7 @@ def mover_origins(snapshot: Snapshot) -> DataFrame:
     """
     is_mover = F.col("status") == MOVER
     people = stage(
-        snapshot.assignments.join(staff(snapshot, ACTIVE, MOVER), "employee_id")
+        lookup(snapshot.assignments, staff(snapshot, ACTIVE, MOVER), "employee_id")
         .groupBy("employee_id", "status", "department")
         .agg(sorted_set("entitlement_id").cast("array<string>").alias("entitlements"))
         .withColumn("held_out", is_mover | is_held_out())

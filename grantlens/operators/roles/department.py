@@ -24,7 +24,7 @@ from grantlens.sources.snapshot import Snapshot
 
 def active_access(snapshot: Snapshot) -> DataFrame:
     """What role mining works from: active employees' assignments of existing entitlements."""
-    held = snapshot.assignments.join(staff(snapshot, ACTIVE), "employee_id")
+    held = lookup(snapshot.assignments, staff(snapshot, ACTIVE), "employee_id")
     return lookup(held, snapshot.entitlements, "entitlement_id").select(
         "employee_id", "department", "entitlement_id", "entitlement_name"
     )

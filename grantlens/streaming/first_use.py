@@ -53,7 +53,7 @@ def stream_grant_first_use(
         if grants.batches(before=batch):
             # Stored grants can only gain from new uses; new grants may match stored uses too.
             versions = grants.read(batch, Span.of(new_uses, "event_time").widened(back=limit))
-            used = versions.join(new_uses.select(*PAIR).distinct(), PAIR, "semi")
+            used = lookup(versions, new_uses.select(*PAIR).distinct(), PAIR, "semi")
             open_grants = stage(
                 stack([open_grants, grants.resolve(used)])
                 .groupBy(*_GRANT)

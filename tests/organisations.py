@@ -166,6 +166,8 @@ def lopsided(rows: int = 9000) -> Tables:
         tables["usage_events"].append((number, person, entitlement, "success", used, used, None))
         tables["access_changes"].append((number, person, entitlement, change_type, ordered, ordered, None))
         tables["employee_changes"].append((number, person, *record, ordered, ordered))
+        tables["access_assignments"].append((person, number, "2024-01-01", "2025-01-01"))
+        tables["staged_assignments"].append((person, entitlement, "2024-01-01", f"day {number % 50}"))
     return tables
 
 

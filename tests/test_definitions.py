@@ -28,12 +28,16 @@ SIZE_DEPENDENT = [
     "stream_grant_screening",
     "usage_without_access",
 ]
-# The jobs that take another route once a key of a feed is hot.
+# The jobs that take another route once a key is hot.
 SKEW_DEPENDENT = [
     "access_history",
+    "audit_blind_spots",
     "employee_history",
+    "load_snapshot",
     "merge_access_changes",
     "offboarding_lag",
+    "orphan_references",
+    "risk_summary",
     "stream_grant_first_use",
     "stream_leaver_use_alerts",
     "usage_without_access",
@@ -59,5 +63,5 @@ def lopsided(tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", SKEW_DEPENDENT)
-def test_when_one_account_dominates_the_feeds(shuffling_spark, lopsided, job):
+def test_when_one_account_dominates_the_tables(shuffling_spark, lopsided, job):
     assert_matches_definition(job, JOBS[job](shuffling_spark, lopsided), lopsided)
