@@ -22,7 +22,7 @@ def set_vectorizer(column: str) -> CountVectorizer:
 
 
 def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
-    """One row per assignment: its two ids, then doubles that are 0 where they do not apply.
+    """One row per assignment: its two ids, and doubles that are 0 where they do not apply.
 
     No feature names a particular department or entitlement, so a model carries over to a later
     snapshot in which those have changed.
@@ -43,7 +43,8 @@ def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
     )
     own = (value.cast("double").alias(name) for name, value in _own_features(policy).items())
     held = lookup(snapshot.assignments, people.join(holders(snapshot), "employee_id", "left"), "employee_id")
-    rows = with_catalogue(held, snapshot, "left").select(*PAIR, "department", *own)
+    columns = [*people.columns, "entitlement_id", "department", *own]
+    rows = with_catalogue(held, snapshot, "left").select(*columns)
     return lookup(rows, colleagues, ["department", "entitlement_id"], "left").drop("department").fillna(0.0)
 
 

@@ -9,6 +9,7 @@ import pytest
 from grantlens import read_snapshot
 from grantlens.jobs import JOBS
 from grantlens.operators.models import recommendations
+from grantlens.operators.models.features import assignment_features
 from grantlens.plans import models
 from grantlens.policy import THIS_REVIEW
 from grantlens.sources.tables import read_published
@@ -98,6 +99,26 @@ def test_labels_are_exact_and_held_out_ones_influence_nothing(spark, awkward, tm
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in rows], abs=1e-9)
 
 
+def test_features_describe_the_assignment_its_holder_and_the_colleagues(spark, tidy):
+    features = assignment_features(read_snapshot(spark, tidy), THIS_REVIEW)
+    row = features.where("employee_id = 11 AND entitlement_id = 1").drop("employee_id", "entitlement_id")
+    assert {name: value for name, value in row.first().asDict().items() if value} == pytest.approx(
+        {
+            "leaver_finding": 1,
+            "dormant_finding": 1,
+            "own_application": 1,
+            "idleness": np.log1p(400),
+            "idleness_curve": (np.log1p(400) - 3.5) ** 2,
+            "grant_age": np.log1p(974),
+            "holder_breadth": np.log(2),
+            "holder_idleness": np.log1p([400, 1]).mean(),
+            "department_share": 9 / 12,
+            "rarity": -np.log(9 / 12),
+            "colleagues_idleness": np.log1p([180, 179, 400, 1, 1, 1, 1, 1]).mean(),
+        }
+    )
+
+
 def test_without_any_decision_every_assignment_is_a_toss_up(spark, tmp_path):
     folder = organisations.write(tmp_path, {**organisations.tidy(), "review_decisions": []})
     assert frame(models.revocation_model(spark, folder)).revoke_probability.tolist() == [0.5] * 44
