@@ -9,7 +9,6 @@ from grantlens.distributed.staging import stage
 from grantlens.functions.findings import finding_rules, is_foreign, privilege_level
 from grantlens.operators.detail import holders, with_catalogue
 from grantlens.policy import MOVER, RETIRED, Policy
-from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
 
 # A model has weights for every element, so this bounds its size. It is far above any real catalogue.
