@@ -11,6 +11,10 @@ class Location:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._hadoop_path)
@@ -40,9 +44,13 @@ class Location:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._system.mkdirs(self._hadoop_path)
+
     def create_temporary(self) -> None:
         """Create a folder that does not exist yet and lasts until the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._system.mkdirs(self._hadoop_path)
+        self.create()
         self._system.deleteOnExit(self._hadoop_path)

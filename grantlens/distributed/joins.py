@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.distributed.skew import hot_key_hashes, shuffle_partitions
+from grantlens.distributed.skew import hot_keys
 from grantlens.distributed.staging import size_in_bytes, stage
+from grantlens.functions.columns import row_hash, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.grantlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
@@ -19,7 +21,7 @@ def lookup(
     """Join `rows`, whose keys may be hot, to a `table` that has few rows for each key.
 
     The table is broadcast if its size is within the limit. Otherwise both sides are shuffled, with
-    the rows of the hottest keys dealt out over all partitions and their table rows copied to each.
+    each hot key's rows dealt into as many parts as it needs and its table rows copied to each part.
     Finding those keys reads the rows once more, so rows that are `costly` to compute are then staged.
     `how` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
@@ -31,14 +33,23 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     rows = stage(rows) if costly else rows
-    hot = hot_key_hashes(rows, keys)
+    hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
-    ways = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows)).otherwise(1).cast("bigint")
+    salt = unused_name("salt", rows, table)
     # The salt depends on the row alone, so a retried task deals its rows out the same way again.
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = _with_parts(rows, keys, hot, salt).withColumn(salt, F.pmod(row_hash(rows), F.col(salt)))
+    copied = _with_parts(table, keys, hot, salt)
+    copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
+
+
+def _with_parts(side: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str) -> DataFrame:
+    """Add the number of parts of each row's key. The broadcast has fewer rows than there are partitions."""
+    hashed = unused_name("key_hash", side)
+    parts = side.sparkSession.createDataFrame(pa.table({hashed: list(hot), name: list(hot.values())}))
+    joined = side.join(F.broadcast(parts), F.xxhash64(*keys) == F.col(hashed), "left")
+    return joined.withColumn(name, F.coalesce(name, F.lit(1))).drop(hashed)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlens.distributed.skew import hot_key_hashes, shuffle_partitions
+from grantlens.distributed.skew import hot_keys, shuffle_partitions
 from grantlens.distributed.staging import stage
 
 _RUN = "_run"
@@ -27,7 +27,7 @@ class OrderedScan:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Lay out the distinct rows, which may then be filtered and scanned any number of times."""
-        if not hot_key_hashes(rows, self.keys):
+        if not hot_keys(rows, self.keys):
             return rows.repartition(*self.keys).distinct()
         ranged = rows.distinct().repartitionByRange(F.xxhash64(*self.keys), *self.keys, *self.order)
         return stage(ranged.withColumn(_RUN, F.spark_partition_id()))

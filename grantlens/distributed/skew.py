@@ -1,22 +1,29 @@
 """Spotting the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot from about 5,000 rows. The sample only decides where rows are sent, never which
-# rows are returned.
+# The sample only decides where rows are sent, never which rows are returned. A key seen less often than
+# this in it cannot be told from noise, and is too small to hold up a task.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 50
-_MAX_HOT_KEYS = 200
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of the hottest keys. Any key left out has under 0.5% of the rows."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the `xxhash64` of each hot key, the number of parts into which its rows should be split.
+
+    A key is hot if it alone has more rows than the average shuffle partition, and its parts are half
+    that size. So there are fewer hot keys than partitions, and at most three parts per partition.
+    """
+    partitions = shuffle_partitions(rows)
     sampled = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    frequent = sampled.groupBy("hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    frequent = sampled.rollup("hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    counts = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
+    average = counts.pop(None, 0) / partitions
+    return {key: ceil(2 * count / average) for key, count in counts.items() if count > average}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they survive the loss of an executor."""
 
+import sys
 import tempfile
 from uuid import uuid4
 
@@ -39,15 +40,20 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's size estimate, and every join multiplies estimates. In a loop that
     number would gain digits until planning stalls, so once it is absurd a written table resets it.
     """
-    spark = rows.sparkSession
     if _optimized_plan(rows).stats().sizeInBytes() > _ABSURD_ESTIMATE:
-        path = f"{scratch_folder(spark)}/rows"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-    checkpoint_folder(spark)
+        return stage_as_table(rows)
+    checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Stage the rows as Parquet, which is compressed and lets later steps read single columns."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stage_compact(rows: DataFrame) -> DataFrame:
     """Stage rows that a loop will scan often, in no more partitions than their size calls for.
 
@@ -62,9 +68,13 @@ def size_in_bytes(rows: DataFrame) -> int:
 
     Rows that derive from one staged result are measured by its files. Otherwise this is Spark's
     estimate from the sizes of the input files, which errs high: it ignores filters, and takes a
-    join to be the product of its sides.
+    join to be the product of its sides. Neither tells how far an explode multiplies rows, so
+    exploded rows count as boundless until they are staged.
     """
     plan = _optimized_plan(rows)
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    if plan.containsPattern(patterns.GENERATE()):
+        return sys.maxsize
     leaves = plan.collectLeaves()
     source = leaves.head()
     if leaves.size() == 1 and source.nodeName() == "LogicalRDD" and source.rdd().isCheckpointed():
