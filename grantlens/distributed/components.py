@@ -1,76 +1,67 @@
 """Connected components of a graph given as a table of edges."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.distributed.joins import lookup, stack
+from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
 
-# The task function below travels with the job, so executors need not have the package installed.
+# The task functions below travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LINKS = "node bigint, parent bigint"
 
-def connected_components(
-    edges: DataFrame, within: Sequence[str] = (), edges_per_task: int = 1_000_000
-) -> DataFrame:
-    """Label each `node` that has an edge with its `component`, the id of one node in it.
 
-    `edges` has the bigint columns `node` and `neighbour`. No edge may link nodes that differ in the
-    `within` columns, which therefore split the graph into independent parts.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` that is linked to another with its `component`, the least node it can reach.
 
-    While a part has more than `edges_per_task` edges, the graph is shrunk with joins by randomised
-    contraction (Boegeholz, Brand and Todor, 2020). That takes a logarithmic number of passes however
-    long the chains are. Each part that remains is then small enough for one task.
+    `edges` has the bigint columns `node` and `neighbour`. The graph is rewired until every component
+    is a star around its least node, by alternating the two steps of Kiveris et al. (2014): a node's
+    lesser neighbours are joined to the least of them, and every link skips to its grandparent. That
+    takes a polylogarithmic number of passes however long the chains are. Links are shuffled by their
+    greater end and merged before the shuffle, so no task gathers the links of a hub.
     """
-    edges = stage(edges.select(*within, "node", "neighbour"))
-    merges = []
-    while not edges.groupBy(*within).count().where(F.col("count") > edges_per_task).isEmpty():
-        merges.append(stage(_choose_leaders(edges, seed=len(merges))))
-        edges = stage(_contract(edges, merges[-1]))
-
-    parts = edges.select(F.xxhash64(F.lit(0), *within).alias("part"), "node", "neighbour")
-    labels = parts.groupBy("part").applyInPandas(_label_part, "node bigint, component bigint")
-    for leaders in reversed(merges):
-        followed = lookup(leaders, stage(labels).toDF("leader", "component"), "leader", "left")
-        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader: itself or a neighbour, whichever draws the lowest lot."""
-    both_ways = stack(
-        edges.select(*ends).toDF("node", "neighbour")
-        for ends in (("node", "neighbour"), ("neighbour", "node"))
-    )
-    lots = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("leader"))
-        for end in ("node", "neighbour")
-    )
-    return both_ways.groupBy("node").agg(F.min(F.least(*lots))["leader"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("node", "neighbour"):
-        edges = lookup(edges, leaders.toDF(end, "leader"), end, costly=end == "neighbour")
-        edges = edges.withColumn(end, F.col("leader")).drop("leader")
-    ends = {"node": F.least("node", "neighbour"), "neighbour": F.greatest("node", "neighbour")}
-    return edges.where(F.col("node") != F.col("neighbour")).withColumns(ends).distinct()
+    links = edges.select("node", F.col("neighbour").alias("parent")).mapInArrow(_to_stars, _LINKS)
+    while True:
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        merged = by_node.mapInArrow(_to_stars, _LINKS).distinct()
+        links = stage(merged)
+        least = stage(links.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("links")))
+        grandparents = least.select(F.col("node").alias("parent"), F.col("least").alias("grandparent"))
+        skipping = lookup(links, grandparents, "parent", "left")
+        forks = least.where(F.col("links") > 1).select("node")
+        chains = skipping.where(F.col("grandparent").isNotNull()).select("node")
+        if forks.union(chains).count() == 0:
+            centres = links.select("parent").distinct().select("parent", "parent")
+            return links.union(centres).toDF("node", "component")
+        links = skipping.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _label_part(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook the greater root of every edge under the lesser and flatten, until no edge spans two."""
-    nodes, ends = np.unique(edges[["node", "neighbour"]].to_numpy().ravel(), return_inverse=True)
+def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace edges by the fewest that connect the same nodes: each node, and the least one it reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     root = np.arange(len(nodes))
-    while True:
-        left, right = root[ends[0::2]], root[ends[1::2]]
-        if (left == right).all():
-            return pd.DataFrame({"node": nodes, "component": nodes[root]})
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+    ends = ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = nodes != nodes[root]
+    return nodes[linked], nodes[root[linked]]
+
+
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the links of each batch. Its last link is repeated in the next, where its node may go on."""
+    last = np.empty((2, 0), np.int64)
+    for batch in batches:
+        links = np.hstack([last, [batch["node"].to_numpy(), batch["parent"].to_numpy()]])
+        last = links[:, -1:]
+        yield pa.record_batch(list(star_links(*links)), names=["node", "parent"])

@@ -32,7 +32,7 @@ def access_profile_families(snapshot: Snapshot) -> DataFrame:
     """
     profiles = stage(coded_profiles(snapshot).where(F.size("names") > 0))
     nodes = stage(distinct_profiles(profiles, DEPARTMENT).withColumnRenamed("profile_id", "node"))
-    components = connected_components(_one_name_apart(nodes), within=DEPARTMENT)
+    components = connected_components(_one_name_apart(nodes))
     placed = stage(
         nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )

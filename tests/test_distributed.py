@@ -11,6 +11,7 @@ from grantlens.distributed.components import connected_components
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.ordered import OrderedScan
 from grantlens.distributed.ranking import top_per_group
+from grantlens.distributed.skew import hot_keys
 from grantlens.distributed.staging import checkpoint_folder, size_in_bytes, stage
 from tests.support import as_tuples, assert_same_rows, physical_plan
 
@@ -38,7 +39,33 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(shuffling_spark):
     joined = lookup(skewed(shuffling_spark), even_keys(shuffling_spark), "key", "left")
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("value"))
     assert max(row.rows for row in loads.collect()) < ROWS / 4
-    assert "Broadcast" not in physical_plan(joined)
+    assert "SortMergeJoin" in physical_plan(joined)
+
+
+def test_even_keys_get_no_salt_however_many_rows_they_have(spark):
+    assert hot_keys(spark.range(8_000_000).withColumn("key", F.col("id") % 1000), ["key"]) == {}
+
+
+def test_any_number_of_hot_keys_get_the_parts_that_they_need(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 251)
+    *lesser, hottest = sorted(hot_keys(session.range(9_000_000).withColumn("key", key), ["key"]).values())
+    assert len(lesser) == 251 and max(lesser) <= 8
+    assert 600 < hottest < 700
+
+
+def test_a_lookup_leaves_columns_of_any_name_and_type_alone(shuffling_spark):
+    extras = {"_salt": F.lit(1), "_key_hash": F.lit(2), "a.b": F.create_map(F.lit(1), F.lit(2))}
+    rows = skewed(shuffling_spark).withColumns(extras)
+    joined = lookup(rows, even_keys(shuffling_spark), "key", "left")
+    assert joined.columns == ["key", "id", *extras, "value"]
+    assert joined.where("_salt = 1 AND _key_hash = 2").count() == ROWS
+
+
+def test_exploded_rows_do_not_pass_for_their_small_source(spark):
+    exploded = stage(spark.range(10)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1_000_000))))
+    assert size_in_bytes(exploded) > 10_000_000
 
 
 def test_a_lookup_broadcasts_a_table_that_measures_small(spark):
@@ -67,16 +94,18 @@ def test_heats_keep_the_true_leaders(spark):
     assert_same_rows(top_per_group(rows, ["key"], order, 3), as_tuples(expected))
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 100, 1_000_000])
-def test_components_of_long_chains_and_a_star(spark, edges_per_task):
+@pytest.mark.parametrize("links_per_batch", [3, 10_000])
+def test_components_of_long_chains_and_a_star(spark, links_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     nodes = random.Random(0).sample(range(-(2**61), 2**61), 900)
     chains, star = [nodes[:400], nodes[400:598], nodes[598:600]], nodes[600:]
     links = [link for chain in chains for link in zip(chain, chain[1:])]
     links += [(leaf, star[0]) for leaf in star]
-    edges = spark.createDataFrame(links + links[:50], "node bigint, neighbour bigint")
-    labels = connected_components(edges, edges_per_task=edges_per_task)
-    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
-    assert_same_rows(found, [(tuple(sorted(part)),) for part in (*chains, star)])
+    edges = session.createDataFrame(links + links[:50], "node bigint, neighbour bigint")
+    expected = [(node, min(part)) for part in (*chains, star) for node in part]
+    assert_same_rows(connected_components(edges), expected)
 
 
 def test_a_long_loop_of_self_joins_keeps_planning(spark):
