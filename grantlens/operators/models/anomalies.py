@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
+from grantlens.functions.dates import utc_day
+from grantlens.operators.detail import staff
 from grantlens.operators.models.features import assignment_features
 from grantlens.policy import DENIED, LEAVER, SUCCESS, Policy
 from grantlens.sources.schemas import PAIR
@@ -29,7 +31,6 @@ def anomaly_scores(snapshot: Snapshot, events: DataFrame, policy: Policy) -> Dat
         snapshot.employees.select(*_IDENTITY)
         .join(_access_signals(snapshot, policy), "employee_id", "left")
         .join(_usage_signals(snapshot, events), "employee_id", "left")
-        .withColumn("use_after_leaving", F.when(F.col("status") == LEAVER, F.col("heavy_use")))
         .fillna(0)
     )
     signals = [column for column in people.columns if column not in _IDENTITY]
@@ -69,11 +70,17 @@ def _access_signals(snapshot: Snapshot, policy: Policy) -> DataFrame:
 
 def _usage_signals(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     hour = F.pmod(F.floor(F.unix_seconds("event_time") / 3600), _HOURS_PER_WEEK).alias("hour")
-    attempts = stage(
-        events.where(F.col("employee_id").isNotNull()).select("event_id", *PAIR, "outcome", hour).distinct()
-    )
+    columns = ["event_id", *PAIR, "outcome", hour, utc_day("event_time").alias("day")]
+    attempts = stage(events.where(F.col("employee_id").isNotNull()).select(*columns).distinct())
     outcomes, rhythm = _outcome_signals(attempts, snapshot), _rhythm_signals(attempts)
-    return outcomes.join(rhythm, "employee_id", "left")
+    return outcomes.join(rhythm, "employee_id", "left").join(_leaver_signal(attempts, snapshot), "employee_id", "left")
+
+
+def _leaver_signal(attempts: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Leavers' successful uses after the UTC day on which they left. Without that day, none is known to be."""
+    leavers = staff(snapshot, LEAVER).select("employee_id", "leave_date")
+    uses = lookup(attempts.where(F.col("outcome") == SUCCESS), leavers, "employee_id")
+    return uses.groupBy("employee_id").agg(F.count_if(F.col("day") > F.col("leave_date")).alias("use_after_leaving"))
 
 
 def _outcome_signals(attempts: DataFrame, snapshot: Snapshot) -> DataFrame:

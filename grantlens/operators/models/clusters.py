@@ -1,12 +1,12 @@
 """Working groups discovered from access alone, as an alternative to departments."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
-from grantlens.operators.models.features import set_vectorizer
 from grantlens.operators.roles.profiles import active_profiles, group_roles, holder_counts
 from grantlens.policy import Policy
 from grantlens.sources.snapshot import Snapshot
@@ -19,7 +19,9 @@ def clustered_profiles(snapshot: Snapshot, clusters: int, seed: int) -> DataFram
     profiles = stage(active_profiles(snapshot).where(F.size("names") > 0).select("employee_id", "names"))
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    vectors = set_vectorizer("names").fit(profiles).transform(profiles)
+    # Profiles hold only catalogued names, and every one of those gets a dimension.
+    vectorizer = CountVectorizer(inputCol="names", outputCol="features", vocabSize=snapshot.entitlements.count())
+    vectors = vectorizer.fit(profiles).transform(profiles)
     # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=0.01, solver="row").fit(vectors)
     return stage(model.transform(vectors).drop("features"))

@@ -1,6 +1,5 @@
 """The numbers that the models learn from, all taken from the snapshot alone."""
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +10,6 @@ from grantlens.operators.detail import holders, with_catalogue
 from grantlens.policy import MOVER, RETIRED, Policy
 from grantlens.sources.snapshot import Snapshot
 
-# A model has weights for every element, so this bounds its size. It is far above any real catalogue.
-_MAX_VOCABULARY = 2**18
-
-
-def set_vectorizer(column: str) -> CountVectorizer:
-    """An estimator that turns a column of string sets into sparse `features` of zeros and ones."""
-    return CountVectorizer(inputCol=column, outputCol="features", vocabSize=_MAX_VOCABULARY)
-
 
 def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
     """One row per assignment: its two ids, and doubles that are 0 where they do not apply.
@@ -29,21 +20,21 @@ def assignment_features(snapshot: Snapshot, policy: Policy) -> DataFrame:
     idleness = _log_days_since("last_used_date", policy)
     headcounts = snapshot.employees.groupBy("department").agg(F.count("*").alias("headcount"))
     share = F.col("holders") / F.col("headcount")
+    employees = holders(snapshot).select("employee_id", "department", "employee_status")
+    held = stage(lookup(snapshot.assignments, employees, "employee_id", "left"))
     colleagues = stage(
-        lookup(snapshot.assignments, snapshot.employees, "employee_id")
-        .groupBy("department", "entitlement_id")
+        held.groupBy("department", "entitlement_id")
         .agg(F.count("*").alias("holders"), F.avg(idleness).alias("colleagues_idleness"))
         .join(headcounts, "department")
         .withColumns({"department_share": share, "rarity": -F.log(share)})
         .drop("holders", "headcount")
     )
-    people = snapshot.assignments.groupBy("employee_id").agg(
+    people = held.groupBy("employee_id").agg(
         F.log(F.count("*")).alias("holder_breadth"), F.avg(idleness).alias("holder_idleness")
     )
     own = (value.cast("double").alias(name) for name, value in _own_features(policy).items())
-    held = lookup(snapshot.assignments, people.join(holders(snapshot), "employee_id", "left"), "employee_id")
     columns = [*people.columns, "entitlement_id", "department", *own]
-    rows = with_catalogue(held, snapshot, "left").select(*columns)
+    rows = with_catalogue(lookup(held, people, "employee_id"), snapshot, "left").select(*columns)
     return lookup(rows, colleagues, ["department", "entitlement_id"], "left").drop("department").fillna(0.0)
 
 

@@ -1,45 +1,42 @@
 """Telling a department from its access, and thereby where a mover probably came from."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage
-from grantlens.functions.sets import sorted_set
 from grantlens.operators.detail import staff
 from grantlens.operators.models.evaluation import is_held_out
-from grantlens.operators.models.features import set_vectorizer
 from grantlens.policy import ACTIVE, MOVER
+from grantlens.sources.schemas import PAIR
 from grantlens.sources.snapshot import Snapshot
 
 # A department holds few of the catalogue's entitlements; the usual 1.0 would drown a small one's.
 _SMOOTHING = 0.05
+_LEAST_ODDS = -(2**62)
 
 
 def mover_origins(snapshot: Snapshot) -> DataFrame:
     """Each current employee's likeliest department, and each mover's likeliest other one.
 
-    A naive Bayes model learns from the entitlement ids of active employees who are not held out.
-    It is trained by counting, in one pass.
+    A naive Bayes model learns from the entitlement ids of active employees who are not held out. The
+    model is a table of counts that is joined to the assignments, so any number of ids can take part.
+    Departments that share an id with the employee compete. Failing those, the largest is the guess.
     """
     is_mover = F.col("status") == MOVER
-    people = stage(
-        lookup(snapshot.assignments, staff(snapshot, ACTIVE, MOVER), "employee_id")
-        .groupBy("employee_id", "status", "department")
-        .agg(sorted_set("entitlement_id").cast("array<string>").alias("entitlements"))
-        .withColumn("held_out", is_mover | is_held_out())
-    )
-    elsewhere = F.filter("odds", lambda entry: entry["department"] != F.col("department"))
-    return _with_department_odds(people).select(
+    current = staff(snapshot, ACTIVE, MOVER).select("employee_id", "status", "department")
+    current = current.withColumn("held_out", is_mover | is_held_out())
+    held = stage(lookup(snapshot.assignments.select(*PAIR), current, "employee_id"))
+    people = stage(held.drop("entitlement_id").distinct())
+    odds = _department_odds(held, people.where(~F.col("held_out")))
+    elsewhere = F.filter("odds", lambda entry: entry["candidate"] != F.col("department"))
+    return people.join(odds, "employee_id").select(
         "employee_id",
         "status",
         "department",
         "held_out",
-        F.array_max("odds")["department"].alias("predicted_department"),
-        F.when(is_mover, F.array_max(elsewhere)["department"]).alias("likely_origin"),
+        F.array_max("odds")["candidate"].alias("predicted_department"),
+        F.when(is_mover, F.array_max(elsewhere)["candidate"]).alias("likely_origin"),
     )
 
 
@@ -51,13 +48,35 @@ def origin_quality(origins: DataFrame) -> DataFrame:
     )
 
 
-def _with_department_odds(people: DataFrame) -> DataFrame:
-    odds_type = "array<struct<log_odds: double, department: string>>"
-    training = people.where(~F.col("held_out"))
-    if training.isEmpty():
-        return people.withColumn("odds", F.array().cast(odds_type))
-    vectorizer = set_vectorizer("entitlements").fit(training)
-    indexer = StringIndexer(inputCol="department", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(vectorizer.transform(training)))
-    odds = F.arrays_zip(vector_to_array("rawPrediction"), F.lit(list(indexer.labelsArray[0])))
-    return model.transform(vectorizer.transform(people)).withColumn("odds", odds.cast(odds_type))
+def _department_odds(held: DataFrame, trainees: DataFrame) -> DataFrame:
+    """For each employee, the `odds` of the candidate departments."""
+    candidate = F.col("department").alias("candidate")
+    counts = stage(held.where(~F.col("held_out")).groupBy("entitlement_id", candidate).count())
+    gain = _log(1 + F.col("count") / _SMOOTHING).alias("gain")
+    evidence = stage(counts.groupBy("entitlement_id").agg(F.collect_list(F.struct("candidate", gain)).alias("gains")))
+    unseen = _log(_SMOOTHING / (F.sum("count") + _SMOOTHING * evidence.count())).alias("unseen")
+    priors = trainees.groupBy(candidate).agg(_log(F.count("*")).alias("prior"))
+    departments = stage(counts.groupBy("candidate").agg(unseen).join(priors, "candidate"))
+    largest = departments.orderBy(F.desc("prior"), "candidate").limit(2)
+    last_resort = largest.agg(F.collect_list(F.struct((F.col("prior") + _LEAST_ODDS).alias("log_odds"), "candidate")))
+
+    # An entry without a candidate counts the employee's ids that the model knows.
+    tally = F.struct(F.lit(None).alias("candidate"), F.col("gains").isNotNull().cast("bigint").alias("gain"))
+    sums = (
+        lookup(held.select(*PAIR), evidence, "entitlement_id", "left")
+        .select("employee_id", F.inline(F.concat(F.coalesce("gains", F.array()), F.array(tally))))
+        .groupBy("employee_id", "candidate")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    known = F.max(F.when(F.col("candidate").isNull(), F.col("gain"))).over(Window.partitionBy("employee_id"))
+    scored = lookup(sums, departments, "candidate", "left", costly=True).withColumn(
+        "log_odds", F.col("prior") + known * F.col("unseen") + F.col("gain")
+    )
+    entries = F.collect_list(F.when(F.col("candidate").isNotNull(), F.struct("log_odds", "candidate")))
+    odds = scored.groupBy("employee_id").agg(entries.alias("odds"))
+    return odds.withColumn("odds", F.concat("odds", last_resort.scalar()))
+
+
+def _log(value: Column) -> Column:
+    """The logarithm in whole millionths, so that equal sets of ids sum to equal odds in any order."""
+    return F.round(F.log(value) * 1e6).cast("bigint")

@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from grantlens import read_snapshot
+from grantlens import Snapshot, read_snapshot
 from grantlens.jobs import JOBS
-from grantlens.operators.models import recommendations
+from grantlens.operators.models import origin, recommendations
 from grantlens.operators.models.features import assignment_features
 from grantlens.plans import models
 from grantlens.policy import THIS_REVIEW
@@ -138,12 +138,31 @@ def test_only_movers_get_an_origin_and_never_their_own_department(spark, awkward
     current = as_tuples(run_sql(awkward, f"{sql} WHERE status IN ('active', 'mover')"))
     assert sorted(row[:1] for row in rows) == sorted(current)
     trained = {department for _, _, department, held_out, _, _ in rows if not held_out}
-    for employee, status, department, held_out, predicted, origin in rows:
+    for employee, status, department, held_out, predicted, former in rows:
         assert held_out == (status == "mover" or employee % 5 == 0) and predicted in trained
         if status == "mover":
-            assert origin in trained - {department} and predicted in (department, origin)
+            assert former in trained - {department} and predicted in (department, former)
         else:
-            assert origin is None
+            assert former is None
+
+
+def test_a_rare_id_tells_its_department_however_many_ids_there_are(spark):
+    people = [(number, "Robots", "active") for number in (1, 2, 3)] + [(4, "Lab", "active"), (5, "Lab", "active")]
+    employees = spark.createDataFrame(people, "employee_id bigint, department string, status string")
+    robots = spark.range(3 * 2**18).selectExpr("1 + id % 3 AS employee_id", "id div 3 AS entitlement_id")
+    snapshot = Snapshot.of(employees, None, None, robots.union(spark.range(4, 6).selectExpr("id", "-1")))
+    assert origin.mover_origins(snapshot).where("employee_id = 5").first().predicted_department == "Lab"
+
+
+def test_only_uses_after_the_day_of_leaving_count_as_such(spark, tmp_path):
+    tables = organisations.from_profiles([("Sales", [1])] * 20)
+    for number, left in {1: "2026-12-31", 2: "2026-09-01", 3: None, 4: "2026-08-31"}.items():
+        tables["employees"][number - 1] = (number, "Gone", "Sales", "Clerk", "leaver", "2024-01-01", left)
+    at = organisations.QUARTER_START
+    tables["usage_events"] = [(number, number, 1, "success", at, at, None) for number in range(1, 21)]
+    scores = models.access_anomaly_scores(spark, organisations.write(tmp_path, tables))
+    flagged = scores.where("use_after_leaving > 0").select("employee_id", "main_signal")
+    assert as_tuples(flagged) == [(4, "use_after_leaving")]
 
 
 def test_a_mover_has_no_origin_if_only_their_own_department_was_seen(spark, tmp_path):
