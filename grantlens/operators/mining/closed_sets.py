@@ -2,18 +2,13 @@
 
 Fifty people who share forty names make 2**40 frequent sets but one closed set, which rules out
 FP-growth. The search here is prefix-preserving closure extension (Uno, Kiyomi and Arimura, 2004). A
-*branch* is a closed set plus one more name, and owns the profiles that hold all of that. Branches
-are split with Spark until each fits a fixed budget, and are then finished in parallel tasks.
+*branch* is a closed set plus one more name, and owns the profiles that hold all of that. Each pass
+advances all branches by one name and deals their rows out anew, so a dense branch holds up no task.
 """
 
 import math
-import sys
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +19,11 @@ from grantlens.functions.sets import each_and_null, sorted_set
 from grantlens.operators.mining.coding import coded_profiles, decode_names
 from grantlens.sources.snapshot import Snapshot
 
-# The task function below travels with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def frequent_entitlement_sets(
-    snapshot: Snapshot, min_holders: int, min_share: float, cells_per_task: int = 4_000_000
-) -> DataFrame:
+def frequent_entitlement_sets(snapshot: Snapshot, min_holders: int, min_share: float) -> DataFrame:
     """The closed sets of two or more names that enough active employees hold in full.
 
-    A set is closed if its holders have no further name in common. `cells_per_task` bounds the
-    profiles times the names of a branch that one task takes on.
+    A set is closed if its holders have no further name in common.
     """
     profiles = coded_profiles(snapshot).groupBy("names").agg(F.count("*").alias("employees"))
     rows = stage(profiles.withColumn("branch", F.array().cast("array<bigint>")))
@@ -42,14 +31,14 @@ def frequent_entitlement_sets(
     needed = max(1, min_holders, math.ceil(Fraction(str(min_share)) * headcount))
 
     found = []
-    fits = (F.size("branch") > 0) & (F.col("rows") * F.size("open") <= cells_per_task)
     while True:
         branches = stage(_close_branches(rows, needed))
-        narrowed = lookup(rows, branches, "branch").withColumn("names", F.array_intersect("names", "open"))
-        found += [branches.select("closed", "holders"), _finish(narrowed.where(fits), needed)]
-        if branches.where(~fits).isEmpty():
+        found.append(branches.select("closed", "holders"))
+        growing = branches.where((F.size("open") > 0) & ~is_true(F.array_max("open") < F.col("last")))
+        if growing.isEmpty():
             break
-        rows = stage(_split(narrowed.where(~fits)))
+        narrowed = lookup(rows, growing, "branch").withColumn("names", F.array_intersect("names", "open"))
+        rows = stage(_split(narrowed))
 
     sets = stack(found).withColumn("set_size", F.size("closed")).where(F.col("set_size") > 1)
     return decode_names(sets, snapshot, "closed").select("entitlement_names", "set_size", "holders")
@@ -64,14 +53,13 @@ def _close_branches(rows: DataFrame, needed: int) -> DataFrame:
     counts = (
         rows.withColumn("name", each_and_null("names"))
         .groupBy("branch", "name")
-        .agg(F.sum("employees").alias("count"), F.count("*").alias("rows"))
+        .agg(F.sum("employees").alias("count"))
         .where(count >= needed)
         .withColumn("holders", F.max(count).over(Window.partitionBy("branch")))
     )
     return (
         counts.groupBy("branch", "holders")
         .agg(
-            F.max("rows").alias("rows"),
             sorted_set(F.when(count == F.col("holders"), name)).alias("implied"),
             sorted_set(F.when(count < F.col("holders"), name)).alias("open"),
         )
@@ -91,31 +79,3 @@ def _split(narrowed: DataFrame) -> DataFrame:
         )
         .agg(F.sum("employees").alias("employees"))
     )
-
-
-def _finish(narrowed: DataFrame, needed: int) -> DataFrame:
-    def search(branch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_closed_supersets(branch, needed), columns=["closed", "holders"])
-
-    rows = narrowed.where(F.size("names") > 0).select("closed", "last", "names", "employees")
-    return rows.groupBy("closed").applyInPandas(search, "closed array<bigint>, holders bigint")
-
-
-def _closed_supersets(branch: pd.DataFrame, needed: int) -> Iterator[tuple[list[int], int]]:
-    names, columns = np.unique(np.concatenate(branch["names"].to_list()), return_inverse=True)
-    holds = np.zeros((len(branch), len(names)), dtype=bool)
-    holds[np.repeat(np.arange(len(branch)), branch["names"].map(len)), columns] = True
-    weights = branch["employees"].to_numpy()
-    base = branch["closed"].iloc[0].tolist()
-
-    first = np.searchsorted(names, branch["last"].iloc[0])
-    pending = [(np.arange(len(branch)), np.zeros(len(names), dtype=bool), first)]
-    while pending:
-        rows, taken, first = pending.pop()
-        counts = weights[rows] @ holds[rows]
-        for added in first + np.flatnonzero(((counts >= needed) & ~taken)[first:]):
-            holders = rows[holds[rows, added]]
-            shared = holds[holders].all(axis=0)
-            if (shared[:added] == taken[:added]).all():
-                yield base + names[shared].tolist(), counts[added]
-                pending.append((holders, shared, added + 1))

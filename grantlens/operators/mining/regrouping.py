@@ -1,31 +1,35 @@
 """Moving people to the role that fits them best and mining again, until the groups settle."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.distributed.joins import lookup, stack
-from grantlens.distributed.staging import stage, stage_compact
-from grantlens.functions.sets import each_and_null, shared_count
+from grantlens.distributed.joins import DEFAULT_BROADCAST_LIMIT, lookup
+from grantlens.distributed.staging import size_in_bytes, stage, stage_compact
+from grantlens.functions.sets import shared_count
 from grantlens.operators.mining.coding import coded_profiles
 from grantlens.operators.roles.profiles import DEPARTMENT, distinct_profiles, group_roles
 from grantlens.policy import Policy
 from grantlens.sources.snapshot import Snapshot
 
 
-def refined_role_groups(snapshot: Snapshot, policy: Policy, max_passes: int) -> DataFrame:
+def refined_role_groups(
+    snapshot: Snapshot, policy: Policy, max_passes: int, block_bytes: int = DEFAULT_BROADCAST_LIMIT
+) -> DataFrame:
     """Each active employee's final `role_group` and their `distance` to its role.
 
     Groups start as the departments. Distance counts the names that are held or in the role but not
     both. People move only to a strictly nearer role, and among equals to the first group by name.
+
+    The roles travel to the profiles in blocks of about `block_bytes`, so only the tallies are shuffled.
     """
     if max_passes < 1:
         raise ValueError(f"max_passes must be at least 1, got {max_passes}")
     profiles = stage(coded_profiles(snapshot))
     # Colleagues with equal access always move together, so they are followed as one row.
-    groups = distinct_profiles(profiles, DEPARTMENT).withColumn("role_group", F.col("department"))
+    groups = stage(distinct_profiles(profiles, DEPARTMENT).withColumn("role_group", F.col("department")))
     for _ in range(max_passes):
         roles = stage_compact(group_roles(groups, ["role_group"], policy.role_threshold))
-        groups = stage(_move_to_nearest(groups, roles))
+        groups = _move_to_nearest(groups, roles, blocks=1 + size_in_bytes(roles) // block_bytes)
         if groups.where("moved").isEmpty():
             break
     return lookup(profiles, groups, ["department", "names"]).select(
@@ -33,56 +37,18 @@ def refined_role_groups(snapshot: Snapshot, policy: Policy, max_passes: int) ->
     )
 
 
-def _move_to_nearest(groups: DataFrame, roles: DataFrame) -> DataFrame:
-    """Measure each profile once against its own role and once against each rival."""
-    profile = F.struct("department", "names", "employees", F.col("role_group").alias("current"))
-    own = groups.select("profile_id", "role_group", profile.alias("profile"))
-    options = (
-        stack([own, _rivals(groups, roles)])
-        .groupBy("profile_id")
-        .agg(F.first("profile", ignorenulls=True).alias("profile"), F.collect_set("role_group").alias("all"))
-        .select("profile_id", "profile.*", F.explode("all").alias("role_group"))
-    )
-    moved = F.col("role_group") != F.col("current")
-    option = F.struct(_distance().alias("distance"), moved.alias("moved"), "role_group")
-    return (
-        lookup(options, roles, "role_group")
-        # The profile's names stay on one of its rows only, so that they are not copied per rival.
-        .select("profile_id", option.alias("option"), F.when(~moved, profile).alias("profile"))
-        .groupBy("profile_id")
-        .agg(F.min("option").alias("nearest"), F.first("profile", ignorenulls=True).alias("profile"))
-        .select("profile_id", "profile.*", "nearest.*")
-    )
-
-
-def _rivals(groups: DataFrame, roles: DataFrame) -> DataFrame:
-    """For each profile, the groups whose role a bound does not rule out as nearer than its own.
-
-    If the first name that a profile shares with a role comes after `skipped` others, the profile
-    lacks all of those. That limits how many names the two can share, and so how near they can be.
-    """
-    sizes = {"to_beat": _distance(), "size": F.size("names")}
-    own = lookup(groups, roles, "role_group").withColumns(sizes)
-    probes = own.select("profile_id", *sizes, each_and_null("names").alias("name"))
-    listed = lookup(probes.withColumn("entry", F.struct("name")), stage(_index_by_name(roles)), "entry")
-    most_shared = F.least("size", F.col("role_size") - F.col("skipped"))
-    least_distance = F.col("size") + F.col("role_size") - 2 * most_shared
-    return listed.where(least_distance < F.col("to_beat")).select("profile_id", "role_group")
-
-
-def _index_by_name(roles: DataFrame) -> DataFrame:
-    """List each role under its names, most telling first, and last under a null that all share.
-
-    An entry wraps the name in a struct, in which null equals null.
-    """
-    listed = roles.withColumn("role_size", F.size("role")).withColumn("name", each_and_null("role"))
-    roles_with_name = F.count("*").over(Window.partitionBy("name"))
-    order = Window.partitionBy("role_group").orderBy(F.col("name").isNull(), "roles", "name")
-    skipped = F.row_number().over(order) - 1
-    return listed.withColumn("roles", roles_with_name).select(
-        "role_group", "role_size", F.struct("name").alias("entry"), skipped.alias("skipped")
-    )
+def _move_to_nearest(groups: DataFrame, roles: DataFrame, blocks: int) -> DataFrame:
+    """Scan the profiles once for each block of roles, keeping the nearest role seen so far."""
 
+    def option(offer: Column) -> Column:
+        distance = F.size("names") + F.size(offer["role"]) - 2 * shared_count("names", offer["role"])
+        moved = offer["role_group"] != F.col("role_group")
+        return F.struct(distance.alias("distance"), moved.alias("moved"), offer["role_group"].alias("role_group"))
 
-def _distance() -> Column:
-    return F.size("names") + F.size("role") - 2 * shared_count("names", "role")
+    nearest = F.lit(None)
+    for block in range(blocks):
+        in_block = roles.where(F.pmod(F.xxhash64("role_group"), blocks) == block)
+        offered = groups.withColumn("offers", in_block.agg(F.collect_list(F.struct("role_group", "role"))).scalar())
+        nearest = F.least(nearest, F.array_min(F.transform("offers", option)))
+        groups, nearest = stage(offered.withColumn("nearest", nearest).drop("offers")), F.col("nearest")
+    return groups.select("department", "names", "employees", "nearest.*")

@@ -1,6 +1,6 @@
 """A small set of overlapping roles that reproduces everybody's access and grants nothing more."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
@@ -8,97 +8,108 @@ from grantlens.distributed.staging import stage, stage_compact
 from grantlens.functions.sets import sorted_set
 from grantlens.operators.mining.coding import coded_profiles, decode_name, decode_names
 from grantlens.operators.mining.containment import full_holders
+from grantlens.operators.roles.profiles import distinct_profiles
 from grantlens.sources.snapshot import Snapshot
 
-# The share of the staff who must need a name for each tier to use it. Settling the company-wide
-# names first keeps them from splitting every team's role into one variant per combination.
-_TIERS = (0.3, 0.0, 0.0)
-# A name is passed over if too few people need it for even a role of this length to pay off.
-_LONG_ROLE = 10
+# Names that this share of the staff need are settled first. That keeps them from splitting every team's
+# role into one variant per combination.
+_COMPANY_WIDE = 0.3
 
 
 def minimal_role_set(snapshot: Snapshot, min_members: int, min_share: float) -> DataFrame:
     """One row per active employee and role, plus one with a null `role_id` for their exceptions.
 
     The `entitlement_names` of an employee's rows add up to exactly what they hold. The smallest such
-    role set is NP-hard to find, so this is a heuristic: in each tier, everybody takes the largest
-    widely needed combination of their unexplained names. A role must have `min_members` and replace
-    `min_share` of all grants, so there are at most ``1 / min_share`` roles; a lower share trades more
-    roles for fewer exceptions. A role's id is a digest of its names, and so survives a rerun.
+    role set is NP-hard to find, so this is a heuristic: in each pass, everybody takes the largest
+    shared combination of their unexplained names, until no further one pays off. A role must have
+    `min_members` and replace `min_share` of all grants, so there are at most ``1 / min_share`` roles; a
+    lower share trades more roles for fewer exceptions. A role's id is a digest of its names, and so
+    survives a rerun.
     """
-    people = stage(
-        coded_profiles(snapshot).select(
-            "employee_id",
-            "names",
-            F.col("names").alias("unexplained"),
-            F.array().cast("array<array<bigint>>").alias("roles"),
-        )
-    )
-    headcount, grants = people.agg(F.count("*"), F.zeroifnull(F.sum(F.size("names")))).first()
-    min_grants = max(2 * min_members, min_share * grants)
+    people = stage(coded_profiles(snapshot).select("employee_id", "names"))
+    # People with equal access get equal roles, so they are followed as one row.
+    start = {"unexplained": F.col("names"), "roles": F.array().cast("array<array<bigint>>")}
+    profiles = stage(distinct_profiles(people).withColumns(start))
+    totals = (F.zeroifnull(F.sum(F.col("employees") * each)) for each in (1, F.size("names")))
+    headcount, grants = profiles.agg(*totals).first()
     members = F.col("members")
-    pays_off = (members >= min_members) & (members * F.size("role") >= min_grants)
-    for share in _TIERS:
-        min_needers = max(min_members, share * headcount, min_grants / _LONG_ROLE)
-        people = _take_one_role(people, min_needers, pays_off)
+    pays_off = (members >= min_members) & (members * F.col("size") >= max(2 * min_members, min_share * grants))
+
+    profiles = _take_one_role(profiles, max(min_members, _COMPANY_WIDE * headcount), pays_off) or profiles
+    while advanced := _take_one_role(profiles, min_members, pays_off):
+        profiles = advanced
+
+    profile_ids = lookup(people, profiles.select("names", "profile_id"), "names")
+    granted = lookup(profile_ids, stage(_grants(profiles, pays_off, snapshot)), "profile_id", costly=True)
+    return granted.select("employee_id", "role_id", "entitlement_names")
+
+
+def _take_one_role(profiles: DataFrame, min_needers: float, pays_off: Column) -> DataFrame | None:
+    """Sort unexplained names by demand into a path, and take its longest start or end that pays off.
+
+    Returns None if nobody finds a role. Candidates are counted by the exclusive or of their names'
+    hashes, so a path of any length costs two short rows per name.
+    """
+    needs = profiles.select("profile_id", "employees", F.explode("unexplained").alias("name"))
+    demand = needs.groupBy("name").agg(F.sum("employees").alias("demand")).where(F.col("demand") >= min_needers)
+    steps = lookup(needs, stage(demand), "name").withColumn("side", F.explode(F.lit([1, -1])))
+    order = (F.col(column) * F.col("side").cast("decimal(1)") for column in ("demand", "name"))
+    along = Window.partitionBy("profile_id", "side").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    candidates = {"size": F.row_number().over(along), "candidate": F.bit_xor(F.xxhash64("name")).over(along)}
+    paths = stage_compact(steps.withColumns(candidates))
+    wishes = paths.where(F.col("size") > 1)
+
+    def choose(votes: DataFrame) -> DataFrame:
+        roles = votes.groupBy("candidate", "size").agg(F.sum("employees").alias("members")).where(pays_off)
+        granted = lookup(wishes, stage(roles), "candidate", "semi").groupBy("profile_id", "employees")
+        return granted.agg(F.max(F.struct("size", "candidate", "side")).alias("best")).select("*", "best.*")
 
-    taken = people.select("employee_id", F.explode("roles").alias("role"))
+    # A short role loses members to longer ones, so it must pay off again among the first choices.
+    choices = stage(choose(choose(wishes)).select("profile_id", "side", F.col("size").alias("taken")))
+    if choices.isEmpty():
+        return None
+    taken = lookup(paths, choices, ["profile_id", "side"]).where(F.col("size") <= F.col("taken"))
+    roles = taken.groupBy("profile_id").agg(sorted_set("name").alias("role"))
+    changes = {
+        "unexplained": F.array_except("unexplained", F.coalesce("role", F.array())),
+        "roles": F.array_compact(F.array_append("roles", F.col("role"))),
+    }
+    return stage(profiles.join(roles, "profile_id", "left").withColumns(changes).drop("role"))
+
+
+def _grants(profiles: DataFrame, pays_off: Column, snapshot: Snapshot) -> DataFrame:
+    """Each profile's roles and its exceptions, after placing the names that no pass explained."""
+    taken = profiles.select("profile_id", F.explode("roles").alias("role"))
     roles = taken.select("role", F.array_max("role").alias("anchor")).distinct()
     roles = stage(roles.withColumn("key", F.xxhash64("role")))
-    placed = stage(_place_leftovers(people, roles))
-    overlapping = lookup(placed.select("employee_id", "key").distinct(), roles, "key")
+    placed = stage(_place_leftovers(profiles, roles))
+    overlapping = lookup(placed.select("profile_id", "key").distinct(), roles, "key")
 
     # A name that no role could take becomes a role by itself if that pays off.
     unplaced = placed.where(F.col("key").isNull()).withColumn("role", F.array("name"))
-    singles = unplaced.groupBy("role").agg(F.count("*").alias("members")).where(pays_off)
+    singles = unplaced.groupBy("role").agg(F.sum("employees").alias("members"), F.lit(1).alias("size"))
+    singles = stage(singles.where(pays_off))
     memberships = stack([taken, overlapping, lookup(unplaced, singles, "role", "semi")])
     named_roles = stage(_named(stack([roles, singles]).select("role"), snapshot))
     exceptions = (
         decode_name(lookup(unplaced, singles, "role", "anti"), snapshot, "name")
-        .groupBy("employee_id")
+        .groupBy("profile_id")
         .agg(sorted_set("name").alias("entitlement_names"))
     )
-    granted = lookup(memberships.select("employee_id", "role"), named_roles, "role")
-    return stack([granted.select("employee_id", "role_id", "entitlement_names"), exceptions])
-
-
-def _take_one_role(people: DataFrame, min_needers: float, pays_off: Column) -> DataFrame:
-    """Sort unexplained names by demand into a path, and take its longest start that pays off."""
-    needs = people.select(F.explode("unexplained").alias("name")).groupBy("name").count()
-    by_demand = F.sort_array(F.collect_list(F.struct("count", "name")), asc=False)["name"]
-    ranking = needs.where(F.col("count") >= min_needers).agg(by_demand).scalar()
-    people = stage(people.withColumn("path", F.array_intersect(ranking, "unexplained")))
-    wishes = (
-        stage_compact(people.groupBy("path").agg(F.count("*").alias("members")))
-        .select("*", F.posexplode("path").alias("index", "name"))
-        .where(F.col("index") > 0)
-        .select("path", "members", F.sort_array(F.slice("path", 1, F.col("index") + 1)).alias("role"))
-    )
-
-    def choose(votes: DataFrame) -> DataFrame:
-        roles = votes.groupBy("role").agg(F.sum("members").alias("members")).where(pays_off)
-        granted = lookup(wishes, roles, "role", "semi").groupBy("path", "members")
-        return stage(granted.agg(F.max_by("role", F.size("role")).alias("role")))
-
-    # A short role loses members to longer ones, so it must pay off again among the first choices.
-    choices = choose(choose(wishes))
-    return lookup(people, choices, "path", "left").select(
-        "employee_id",
-        "names",
-        F.array_except("unexplained", F.coalesce("role", F.array())).alias("unexplained"),
-        F.array_compact(F.array_append("roles", F.col("role"))).alias("roles"),
-    )
+    granted = lookup(memberships.select("profile_id", "role"), named_roles, "role")
+    return stack([granted.select("profile_id", "role_id", "entitlement_names"), exceptions])
 
 
-def _place_leftovers(people: DataFrame, roles: DataFrame) -> DataFrame:
-    """For each unexplained name, the `key` of the largest role with it that the person holds in full."""
-    needs = people.select("employee_id", F.explode("unexplained").alias("name"))
-    offers = full_holders(people.drop("roles"), roles).select(
-        "employee_id",
+def _place_leftovers(profiles: DataFrame, roles: DataFrame) -> DataFrame:
+    """For each unexplained name, the `key` of the largest role with it that the profile holds in full."""
+    holder = ["profile_id", "employees"]
+    needs = profiles.select(*holder, F.explode("unexplained").alias("name"))
+    offers = full_holders(profiles.drop("roles"), roles).select(
+        *holder,
         F.explode(F.array_intersect("unexplained", "role")).alias("name"),
         F.struct(F.size("role"), "key").alias("offer"),
     )
-    return stack([needs, offers]).groupBy("employee_id", "name").agg(F.max("offer")["key"].alias("key"))
+    return stack([needs, offers]).groupBy(*holder, "name").agg(F.max("offer")["key"].alias("key"))
 
 
 def _named(roles: DataFrame, snapshot: Snapshot) -> DataFrame:

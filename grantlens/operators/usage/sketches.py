@@ -46,19 +46,12 @@ def users_between(daily: DataFrame, first_day: date, last_day: date) -> DataFram
 def heavy_access(events: DataFrame, min_share: float) -> DataFrame:
     """The pairs that account for at least `min_share` of all delivered rows.
 
-    A first pass keeps a Misra-Gries summary, which cannot miss such a pair and holds at most
-    ``2 / min_share`` suspects. A second pass counts the suspects exactly.
+    The counts are exact. Each task adds up its own rows first, so a heavy pair shuffles one row per task.
     """
-    pairs = events.select(*PAIR).dropna().withColumn("pair", F.xxhash64(*PAIR))
-    summary = pairs.freqItems(["pair"], support=min_share / 2)
-    suspects = summary.select(F.explode("pair_freqItems").alias("pair"), F.lit(True).alias("suspect"))
-    counts = stage(
-        pairs.join(F.broadcast(suspects), "pair", "left")
-        .groupBy(*(F.when(F.col("suspect"), F.col(column)).alias(column) for column in PAIR))
-        .agg(F.count("*").alias("deliveries"))
-    )
-    total = counts.agg(F.sum("deliveries")).scalar()
-    return counts.dropna().where(F.col("deliveries") / total >= min_share)
+    pairs = events.select(*PAIR).dropna()
+    total = pairs.agg(F.count("*")).scalar()
+    counts = pairs.groupBy(*PAIR).agg(F.count("*").alias("deliveries"))
+    return counts.where(F.col("deliveries") / total >= min_share)
 
 
 def application_overlap(events: DataFrame, snapshot: Snapshot) -> DataFrame:

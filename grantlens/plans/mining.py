@@ -7,6 +7,7 @@ from grantlens.operators.mining import (
     closed_sets,
     families,
     greedy,
+    hierarchy,
     neighbours,
     overlap,
     regrouping,
@@ -26,6 +27,11 @@ def access_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return families.access_profiles(read_snapshot(spark, input_dir))
 
 
+def role_hierarchy(spark: SparkSession, input_dir: str, min_employees: int = 2) -> DataFrame:
+    """Arrange shared profiles into a hierarchy, so that each role lists only what it adds to smaller ones."""
+    return hierarchy.role_hierarchy(read_snapshot(spark, input_dir), min_employees)
+
+
 def access_profile_families(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group colleagues whose access is nearly the same, and single out those like nobody else."""
     return families.access_profile_families(read_snapshot(spark, input_dir))

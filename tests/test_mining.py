@@ -5,8 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from grantlens import read_snapshot
-from grantlens.operators.mining import closed_sets
+from grantlens import Policy, read_snapshot
+from grantlens.operators.mining import regrouping
 from grantlens.plans import mining
 from tests import brute_force, organisations
 from tests.support import as_tuples, assert_matches_definition, assert_same_rows, sample_tables
@@ -70,13 +70,27 @@ def test_an_account_that_holds_a_whole_large_catalogue(spark, tmp_path, search):
     assert_matches_brute_force(spark, folder, search)
 
 
-@pytest.mark.parametrize("cells_per_task", [0, 60])
-def test_closed_sets_do_not_depend_on_how_far_spark_splits(spark, awkward, cells_per_task):
-    expected = brute_force.frequent_entitlement_sets(brute_force.active_people(awkward))
-    found = closed_sets.frequent_entitlement_sets(read_snapshot(spark, awkward), 5, 0.01, cells_per_task)
+def test_regrouping_does_not_depend_on_how_many_roles_travel_at_once(spark, awkward):
+    expected = brute_force.refined_role_groups(brute_force.active_people(awkward))
+    found = regrouping.refined_role_groups(read_snapshot(spark, awkward), Policy(), 10, block_bytes=600)
     assert_same_rows(found, expected)
 
 
+def test_a_long_chain_of_roles_with_a_shortcut(spark, tmp_path):
+    profiles = [list(range(size)) for size in range(1, 41)] + [[0, 100], [*range(40), 100]]
+    folder = organisations.write(tmp_path, organisations.from_profiles([("Sales", held) for held in profiles * 2]))
+    chain = [(size, 2, (size - 1,) * (size > 1), (f"Suite - {size - 1:04d}",), size - 1) for size in range(1, 41)]
+    expected = [*chain, (41, 2, (1,), ("Suite - 0100",), 1), (42, 2, (40, 41), (), 40)]
+    assert_same_rows(mining.role_hierarchy(spark, folder), expected)
+
+
+def test_a_small_team_gets_its_long_role_in_a_large_company(spark, tmp_path):
+    people = [("Lab", [1, *range(100, 140)])] * 8 + [("Sales", list(range(1, 11)))] * 20_000
+    roles = mining.minimal_role_set(spark, organisations.write(tmp_path, organisations.from_profiles(people)))
+    assert roles.where("size(entitlement_names) >= 40 AND role_id IS NOT NULL").count() == 8
+    assert roles.where("role_id IS NULL").isEmpty()
+
+
 def test_regrouping_stops_at_the_limit_with_the_distances_of_that_pass(spark, mingled):
     people = brute_force.active_people(mingled)
     expected = brute_force.refined_role_groups(people, max_passes=1)
