@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark resolves a path to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,16 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path)]
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._system.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
     def move_to(self, target: "Location") -> None:
         """Rename the folder in one step. The target must not exist."""
         if target.exists():

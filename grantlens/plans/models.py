@@ -11,10 +11,10 @@ from grantlens.distributed.staging import stage
 from grantlens.operators.models import anomalies, assignments, clusters, origin, recommendations
 from grantlens.operators.models.evaluation import classifier_quality
 from grantlens.policy import NEXT_REVIEW, THIS_REVIEW, Policy
-from grantlens.sources.releases import current_release, publish
+from grantlens.sources.releases import publish
 from grantlens.sources.schemas import REVIEW_DECISIONS, USAGE_EVENTS
 from grantlens.sources.snapshot import read_snapshot
-from grantlens.sources.tables import read_table
+from grantlens.sources.tables import find, read_table
 
 _log = logging.getLogger(__name__)
 
@@ -45,9 +45,10 @@ def score_assignments(
     spark: SparkSession, input_dir: str, model_dir: str, policy: Policy = NEXT_REVIEW
 ) -> DataFrame:
     """Score a later snapshot with the revocation or future use model stored in `model_dir`."""
-    release = current_release(spark, model_dir)
-    if release is None:
+    scores = find(spark, model_dir, "scores")
+    if scores is None:
         raise FileNotFoundError(f"no model has been stored in {model_dir}")
+    release = scores.path.rpartition("/")[0]
     examples = assignments.unlabelled_examples(read_snapshot(spark, input_dir), policy)
     return assignments.score(LogisticRegressionModel.load(f"{release}/model"), examples, "probability")
 
@@ -99,7 +100,7 @@ def _train_and_publish(examples: DataFrame, probability: str, output_dir: str |
     scores = assignments.score(model, examples, probability)
     quality = classifier_quality(scores, probability)
     return _publish_with_quality(
-        "scores", scores, quality, output_dir, before_release=lambda draft: model.save(f"{draft}/model")
+        "scores", scores, quality, output_dir, probability, before_release=lambda draft: model.save(f"{draft}/model")
     )
 
 
@@ -108,9 +109,10 @@ def _publish_with_quality(
     rows: DataFrame,
     quality: DataFrame,
     output_dir: str | None,
+    owner: str | None = None,
     before_release: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    stored = publish({name: rows, "quality": quality}, output_dir, before_release=before_release)
+    stored = publish({name: rows, "quality": quality}, output_dir, owner=owner, before_release=before_release)
     if _log.isEnabledFor(logging.INFO):
         _log.info("held-out quality: %s", stored["quality"].first().asDict())
     return stored[name]

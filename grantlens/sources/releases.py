@@ -4,11 +4,16 @@ An output folder holds numbered releases, ``release=000001`` and so on, and the
 A run writes into a hidden folder and renames it when everything is complete. A rerun therefore
 replaces what readers see without deleting anything, and a stopped run changes nothing. Earlier
 releases remain as the audit trail.
+
+Each release has a manifest of all current datasets, including those that it carries forward from
+earlier releases. So jobs can share a folder: each replaces its own datasets and hides nobody else's.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlens.distributed.concurrency import for_each
 from grantlens.distributed.files import Location
 from grantlens.distributed.staging import scratch_folder
-from grantlens.sources.formats import read_files, write_files
+from grantlens.sources.formats import FORMATS, read_files, write_files
 
+_MANIFEST = "_manifest.json"
 _log = logging.getLogger(__name__)
 
 
+class Published(NamedTuple):
+    """Where a dataset lies within the output folder, and the family of jobs that may replace it."""
+
+    path: str
+    owner: str | None
+
+
 def folder_numbers(spark: SparkSession, root: str, label: str) -> list[int]:
     """The numbers of the ``<label>=<number>`` folders in `root`, ascending."""
     names = (name.partition("=") for name in Location(spark, root).children())
@@ -39,16 +52,22 @@ def appearing_at_once(spark: SparkSession, path: str) -> Iterator[str]:
 def current_release(spark: SparkSession, output_dir: str) -> str | None:
     """The folder of the latest complete release, or None before the first."""
     numbers = folder_numbers(spark, output_dir, "release")
-    return _release_path(output_dir, numbers[-1]) if numbers else None
+    return f"{output_dir}/{_release_name(numbers[-1])}" if numbers else None
 
 
-def next_release(spark: SparkSession, output_dir: str | None, replace: bool = True) -> str:
-    """The folder that the next release gets. Without `output_dir` it lies in scratch space."""
-    output_dir = output_dir or scratch_folder(spark)
-    if not replace and any(name[0] not in "_." for name in Location(spark, output_dir).children()):
-        raise FileExistsError(f"{output_dir} is not empty; ask to replace it to publish there")
-    latest = max(folder_numbers(spark, output_dir, "release"), default=0)
-    return _release_path(output_dir, latest + 1)
+def current_datasets(spark: SparkSession, output_dir: str) -> dict[str, Published]:
+    """The datasets that readers see, by name. A release without a manifest offers just what it holds."""
+    release = current_release(spark, output_dir)
+    if release is None:
+        return {}
+    manifest = Location(spark, f"{release}/{_MANIFEST}")
+    if manifest.exists():
+        return {name: Published(**entry) for name, entry in json.loads(manifest.read_text()).items()}
+    return {
+        child.rpartition(".")[0]: Published(f"{release.rpartition('/')[2]}/{child}", None)
+        for child in Location(spark, release).children()
+        if child.rpartition(".")[2] in FORMATS
+    }
 
 
 def publish(
@@ -56,26 +75,41 @@ def publish(
     output_dir: str | None,
     file_format: str = "parquet",
     *,
+    owner: str | None = None,
     replace: bool = True,
+    amend: bool = False,
     partition_by: Sequence[str] = (),
     before_release: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the datasets as one release, each in ``<name>.<format>``, and return them as stored.
 
-    `before_release` is given the hidden folder once it is filled, to check it or to add to it.
+    They take the place of all earlier datasets of their `owner`, which by default is named after the
+    first of them. To `amend` is to replace only those of the same names. A name that another owner uses
+    is refused. Without `output_dir` the release lies in scratch space. `before_release` is given the
+    hidden folder once it is filled, to check it or to add to it.
     """
     spark = next(iter(datasets.values())).sparkSession
-    release = next_release(spark, output_dir, replace)
+    output_dir, owner = output_dir or scratch_folder(spark), owner or next(iter(datasets))
+    if not replace and any(name[0] not in "_." for name in Location(spark, output_dir).children()):
+        raise FileExistsError(f"{output_dir} is not empty; ask to replace it to publish there")
+    release = _release_name(max(folder_numbers(spark, output_dir, "release"), default=0) + 1)
+    earlier = current_datasets(spark, output_dir)
+    if foreign := [name for name in datasets if name in earlier and earlier[name].owner not in (owner, None)]:
+        raise FileExistsError(f"the datasets {foreign} in {output_dir} belong to another job")
+    manifest = {name: entry for name, entry in earlier.items() if amend or entry.owner != owner}
+    manifest |= {name: Published(f"{release}/{name}.{file_format}", owner) for name in datasets}
 
     def write(name: str) -> None:
         write_files(datasets[name], f"{draft}/{name}.{file_format}", file_format, partition_by)
 
-    with appearing_at_once(spark, release) as draft:
+    with appearing_at_once(spark, f"{output_dir}/{release}") as draft:
         for_each(spark, datasets, write)
+        entries = {name: entry._asdict() for name, entry in manifest.items()}
+        Location(spark, f"{draft}/{_MANIFEST}").write_text(json.dumps(entries, indent=2))
         if before_release is not None:
             before_release(draft)
     return {
-        name: read_files(spark, f"{release}/{name}.{file_format}", file_format, rows.schema)
+        name: read_files(spark, f"{output_dir}/{manifest[name].path}", file_format, rows.schema)
         for name, rows in datasets.items()
     }
 
@@ -85,5 +119,5 @@ def publish_one(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame
     return publish({name: rows}, output_dir)[name]
 
 
-def _release_path(output_dir: str, number: int) -> str:
-    return f"{output_dir}/release={number:06d}"
+def _release_name(number: int) -> str:
+    return f"release={number:06d}"

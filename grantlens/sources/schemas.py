@@ -157,3 +157,12 @@ REVIEW_DECISIONS = Table(
     key=("review_id",),
     optional=("reviewer_id", "remark"),
 )
+
+# Levels that nobody should hold together. A null `app_id` means any application, and a null
+# `other_app_id` the one in which the first level is held.
+CONFLICTING_LEVELS = Table(
+    "conflicting_levels",
+    {"rule_id": "bigint", "level": "string", "other_level": "string", "app_id": "bigint", "other_app_id": "bigint"},
+    key=("rule_id",),
+    optional=("app_id", "other_app_id"),
+)

@@ -19,6 +19,9 @@ from grantlens.sources.schemas import (
 )
 from grantlens.sources.tables import read_raw, read_table
 
+# Loading, copying and merging all write the same tables, so each may replace what another published.
+SNAPSHOT_OWNER = "snapshot"
+
 
 class Snapshot:
     """Employees, applications, entitlements and assignments. Each is opened when first used."""
@@ -114,7 +117,9 @@ def write_snapshot(
             raise ValueError(f"the tables {changed} did not survive being written as {file_format}")
 
     check = compare if verify else None
-    stored = publish(snapshot.by_name(), output_dir, file_format, replace=replace, before_release=check)
+    stored = publish(
+        snapshot.by_name(), output_dir, file_format, owner=SNAPSHOT_OWNER, replace=replace, before_release=check
+    )
     return Snapshot(lambda table: stored[table.name])
 
 

@@ -1,9 +1,11 @@
 """Reading one declared table from a folder, as a batch or as a stream.
 
-A table is the file or folder ``<name>.<format>``. It lies in the current release if the folder was
-written by this library, and directly in the folder otherwise.
+A table is the file or folder ``<name>.<format>``. If the folder's current release lists it, that is
+the one read. Otherwise it lies directly in the folder. A missing column is an error in every format.
 """
 
+from collections.abc import Mapping
+from datetime import date
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,31 +13,43 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.files import Location
 from grantlens.functions.dates import parse_day
+from grantlens.sources import completeness
 from grantlens.sources.formats import FORMATS, READ_OPTIONS, SELF_DESCRIBING, read_files
-from grantlens.sources.releases import current_release
+from grantlens.sources.releases import current_datasets
 from grantlens.sources.schemas import Table, ddl
 
 
+def find(spark: SparkSession, folder: str, name: str) -> Location | None:
+    """Where a dataset lies, or None if the folder has none of that name."""
+    if published := current_datasets(spark, folder).get(name):
+        return Location(spark, f"{folder}/{published.path}")
+    plain = (Location(spark, f"{folder}/{name}.{file_format}") for file_format in FORMATS)
+    return next((location for location in plain if location.exists()), None)
+
+
 def locate(spark: SparkSession, folder: str, name: str) -> tuple[Location, str]:
-    """Find a dataset and its file format."""
-    for file_format in FORMATS:
-        location = Location(spark, f"{folder}/{name}.{file_format}")
-        if location.exists():
-            return location, file_format
-    release = current_release(spark, folder)
-    if release is None:
+    """Find a dataset that must exist, and its file format."""
+    location = find(spark, folder, name)
+    if location is None:
         raise FileNotFoundError(f"{folder} holds no table {name} in any of the formats {FORMATS}")
-    return locate(spark, release, name)
+    return location, location.path.rpartition(".")[2]
+
 
+def read_table(spark: SparkSession, folder: str, table: Table, up_to: Mapping[str, date] | None = None) -> DataFrame:
+    """Read a table with its declared types, whether its dates are stored as dates or as text.
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared types, whether its dates are stored as dates or as text."""
-    return _read(spark, folder, table, table.name, dict(table.columns))
+    `up_to` gives date columns a last day. The scan itself skips later days and nulls, even in text.
+    """
+    rows = _read_stored(spark, folder, table, table.name)
+    for column, day in (up_to or {}).items():
+        if limit := {"string": day.isoformat(), "date": day}.get(dict(rows.dtypes)[column]):
+            rows = rows.where(F.col(column) <= F.lit(limit))
+    return _converted(rows, table.columns)
 
 
 def read_raw(spark: SparkSession, folder: str, table: Table, name: str | None = None) -> DataFrame:
     """Read a table with its dates as text, so that junk can be told from a missing value."""
-    return _read(spark, folder, table, name or table.name, table.raw_columns)
+    return _converted(_read_stored(spark, folder, table, name or table.name), table.raw_columns)
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -47,41 +61,54 @@ def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame
 def stream_raw(spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int) -> DataFrame:
     """Follow a feed as files are added to its folder."""
     location, file_format = locate(spark, folder, table.name)
-    path = location.path
+    path, columns = location.path, table.raw_columns
+    if file_format == "json":
+        _refuse(path, completeness.missing_in_every_line(spark, path, columns))
     if location.is_file():
         # A stream cannot read a single file by its name, only through a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return (
+    reader = (
         spark.readStream.format(file_format)
         .options(maxBytesPerTrigger=max_bytes_per_batch, **READ_OPTIONS[file_format])
         # By default a file is skipped for good if it is dated a week before the newest one.
         .option("maxFileAge", "36500d")
-        .schema(ddl(table.raw_columns))
-        .load(path)
     )
+    if file_format not in SELF_DESCRIBING:
+        return reader.schema(ddl(columns)).load(path)
+    marked = reader.schema(completeness.marking_absence(columns)).load(path)
+    return completeness.failing_on_absence(marked, columns, location.path)
 
 
-def _read(spark: SparkSession, folder: str, table: Table, name: str, wanted: dict[str, str]) -> DataFrame:
+def _read_stored(spark: SparkSession, folder: str, table: Table, name: str) -> DataFrame:
     location, file_format = locate(spark, folder, name)
-    stored = table.raw_columns
-    if file_format in SELF_DESCRIBING:
-        # Spark would fill a missing column with nulls, and the audits would then find nothing.
-        found = _stored_types(spark, location.path, file_format, location.modified_at())
-        if missing := [column for column in wanted if column not in found]:
-            raise ValueError(f"{location.path} lacks the columns {missing}")
-        stored = {column: found[column] for column in wanted}
-    rows = read_files(spark, location.path, file_format, ddl(stored))
+    stored = _checked_types(spark, location.path, file_format, table, location.modified_at())
+    return read_files(spark, location.path, file_format, ddl(stored))
+
+
+def _converted(rows: DataFrame, wanted: Mapping[str, str]) -> DataFrame:
     conversions = {
-        column: parse_day(column)
-        if (stored[column], kind) == ("string", "date")
-        else F.col(column).cast(kind)
-        for column, kind in wanted.items()
-        if stored[column] != kind
+        name: parse_day(name) if (kind, wanted[name]) == ("string", "date") else F.col(name).cast(wanted[name])
+        for name, kind in rows.dtypes
+        if kind != wanted[name]
     }
     return rows.withColumns(conversions) if conversions else rows
 
 
 @lru_cache(maxsize=128)
-def _stored_types(spark: SparkSession, path: str, file_format: str, modified_at: int) -> dict[str, str]:
-    """The column types in a table's files. That takes a Spark job, so it is asked once a version."""
-    return dict(spark.read.load(path, file_format).dtypes)
+def _checked_types(spark: SparkSession, path: str, file_format: str, table: Table, modified_at: int) -> dict[str, str]:
+    """The types in which the files hold the table's columns. That takes Spark jobs, so it is asked once a version."""
+    if file_format == "json":
+        _refuse(path, completeness.missing_in_every_line(spark, path, table.raw_columns))
+    if file_format not in SELF_DESCRIBING:
+        return table.raw_columns
+    found = dict(spark.read.load(path, file_format).dtypes)
+    _refuse(path, [column for column in table.columns if column not in found])
+    stored = {column: found[column] for column in table.columns}
+    if not Location(spark, path).is_file():
+        _refuse(path, completeness.missing_in_some_part(spark, path, file_format, stored))
+    return stored
+
+
+def _refuse(path: str, missing: list[str]) -> None:
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")

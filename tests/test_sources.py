@@ -1,18 +1,22 @@
 """Reading tables strictly, and writing them without loss."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import orc
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from grantlens import Snapshot, read_extract, read_snapshot
-from grantlens.plans import loading, snapshots
+from grantlens.plans import loading, reports, snapshots
 from grantlens.sources.formats import FORMATS
 from grantlens.sources.releases import current_release, publish
 from grantlens.sources.schemas import EMPLOYEES, SNAPSHOT_TABLES
 from grantlens.sources.snapshot import differing_tables, write_snapshot
 from grantlens.sources.tables import read_published
+from grantlens.streaming import alerts
 from tests import organisations
 from tests.support import as_tuples, assert_same_rows
 
@@ -69,6 +73,41 @@ def test_a_missing_column_fails_the_load_and_publishes_nothing(spark, tmp_path):
     assert current_release(spark, str(tmp_path / "out")) is None
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_a_column_missing_from_a_later_part_or_from_all_lines_fails_the_review(spark, tmp_path, file_format):
+    tables = organisations.awkward()
+    organisations.write_rows(tmp_path / "whole", "staged_assignments", tables.pop("staged_assignments"))
+    whole = pq.read_table(tmp_path / "whole")
+    folder = organisations.write(tmp_path / "in", tables)
+    parts = Path(folder) / f"staged_assignments.{file_format}"
+    parts.mkdir()
+    if file_format == "json":
+        (parts / "a").write_text("\n".join(map(json.dumps, whole.drop_columns("last_used_date").to_pylist())))
+    else:
+        write = pq.write_table if file_format == "parquet" else orc.write_table
+        write(whole, parts / "a")
+        write(whole.drop_columns("last_used_date"), parts / "b")
+        write(whole, parts / "c")
+    with pytest.raises(ValueError, match="lacks the columns .'last_used_date'.$"):
+        reports.extract_to_report(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_json_lines_may_leave_out_nulls_and_a_field_may_be_null_throughout(spark, tmp_path):
+    lines = [{"entitlement_id": 1, "app_id": None}, {"entitlement_id": 2, "entitlement_name": "Mail"}]
+    (tmp_path / "entitlements.json").write_text("\n".join(map(json.dumps, lines)))
+    assert as_tuples(snapshots.scan_entitlements(spark, str(tmp_path))) == [(1, None, None), (2, None, "Mail")]
+
+
+def test_a_feed_file_without_a_column_stops_the_stream(spark, tmp_path):
+    folder = organisations.write(tmp_path / "in", organisations.awkward())
+    path = Path(folder) / "usage_events.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("outcome"), path)
+    with pytest.raises(StreamingQueryException, match="lacks the column outcome"):
+        alerts.stream_leaver_use_alerts(spark, folder, str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/alerts/batch=*"))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="employees"):
         snapshots.scan_employees(spark, str(tmp_path))
