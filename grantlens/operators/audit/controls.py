@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup
+from grantlens.distributed.staging import stage
 from grantlens.functions.findings import privilege_level
 from grantlens.functions.sets import sorted_set
 from grantlens.operators.audit.findings import revocation_worklist
@@ -32,6 +33,33 @@ def separation_of_duties(snapshot: Snapshot, acting: Sequence[str], checking: Se
     )
 
 
+def conflicting_access(snapshot: Snapshot, rules: DataFrame) -> DataFrame:
+    """Each holder and rule that they break, with the ids that they hold on either side of it.
+
+    A rule that holds within every application is broken once for each `within_app_id`; for other rules
+    that is null. It takes two entitlements to break a rule, even if it names one level twice. A rule
+    that is stated again, in either order, is reported once under its least id.
+    """
+    levels = snapshot.entitlements.select("entitlement_id", "app_id", privilege_level().alias("level"))
+    sides = _distinct_rules(rules).select("rule_id", "within_each", F.posexplode("sides").alias("side", "target"))
+    # Each entitlement answers to its level in its own application and to its level in any application.
+    targets = (F.struct(app.alias("app_id"), "level") for app in (F.col("app_id"), F.lit(None).cast("bigint")))
+    involved = lookup(levels.withColumn("target", F.explode(F.array(*targets))), stage(sides), "target").select(
+        "entitlement_id", "rule_id", "side", F.when(F.col("within_each"), F.col("app_id")).alias("within_app_id")
+    )
+    one, other = "entitlement_ids", "other_entitlement_ids"
+    return (
+        lookup(snapshot.assignments, stage(involved), "entitlement_id")
+        .groupBy("employee_id", "rule_id", "within_app_id")
+        .agg(
+            sorted_set(F.when(F.col("side") == 0, F.col("entitlement_id"))).alias(one),
+            sorted_set(F.when(F.col("side") == 1, F.col("entitlement_id"))).alias(other),
+        )
+        .withColumns({one: _with_partner(one, other), other: _with_partner(other, one)})
+        .where((F.size(one) > 0) & (F.size(other) > 0))
+    )
+
+
 def decision_scorecard(snapshot: Snapshot, decisions: DataFrame, policy: Policy) -> DataFrame:
     """Each `reviewer_id`'s final decisions, and the share of flagged assignments that they kept.
 
@@ -51,3 +79,18 @@ def decision_scorecard(snapshot: Snapshot, decisions: DataFrame, policy: Policy)
         )
         .withColumn("flagged_kept_share", F.try_divide("flagged_kept", "flagged"))
     )
+
+
+def _with_partner(ids: str, partners: str) -> Column:
+    """The ids, less one whose only partner would be itself."""
+    return F.when(F.size(partners) == 1, F.array_except(ids, partners)).otherwise(F.col(ids))
+
+
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """Each rule once, with its two `sides` of application and level, and whether it holds `within_each`."""
+    other_app = F.coalesce("other_app_id", "app_id")
+    sides = F.array(
+        F.struct("app_id", "level"), F.struct(other_app.alias("app_id"), F.col("other_level").alias("level"))
+    )
+    rule = F.struct("rule_id", sides.alias("sides"), other_app.isNull().alias("within_each"))
+    return rules.groupBy(F.sort_array(sides)).agg(F.min(rule).alias("rule")).select("rule.*")

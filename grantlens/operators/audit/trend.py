@@ -30,7 +30,7 @@ def unchecked_findings(extract: Snapshot, policy: Policy) -> DataFrame:
     """The findings that any combination of matching rows shows, in tables whose keys may repeat.
 
     Joining repeated keys would multiply rows, so each key is first reduced to what the rules need.
-    Some department differs from some owner exactly if their least or their greatest values differ.
+    Some department differs from some owner unless the least and greatest of both are all one value.
     """
     people = extract.employees.groupBy("employee_id").agg(
         F.bool_or(F.col("status") == LEAVER).alias("has_left"),
@@ -46,10 +46,11 @@ def unchecked_findings(extract: Snapshot, policy: Policy) -> DataFrame:
         .agg(_span(F.col("owners.least"), F.col("owners.greatest")).alias("owners"))
     )
     pairs = extract.assignments.groupBy(*PAIR).agg(F.min("last_used_date").alias("last_used_date"))
+    departments, owners = F.col("departments"), F.col("owners")
     rules = {
         "leaver": F.col("has_left"),
         "dormant": is_dormant(policy),
-        "mover": F.col("departments") != F.col("owners"),
+        "mover": (departments["least"] != owners["greatest"]) | (departments["greatest"] != owners["least"]),
     }
     described = lookup(lookup(pairs, people, "employee_id", costly=True), stage(catalogue), "entitlement_id")
     return described.select(each_label(rules).alias("finding"), *PAIR)

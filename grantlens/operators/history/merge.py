@@ -44,11 +44,24 @@ def merge_assignments(stored: DataFrame, live_changes: DataFrame) -> DataFrame:
         stored = stored.where(F.col("change_id").isNull())
     revokes = live_changes.where(~F.col("is_grant"))
     kept = stored.join(revokes, PAIR, "anti")
-    granted = (
-        live_changes.where("is_grant")
-        .groupBy(*PAIR)
-        .agg(F.min(F.struct(*CHANGE_ORDER)).alias("first"))
-        .select(*PAIR, "first.*", utc_day("first.changed_at").alias("granted_date"))
-    )
+    granted = opening_grants(live_changes).withColumn("granted_date", utc_day("changed_at"))
     merged = stack([kept, granted.join(kept, PAIR, "anti")])
     return merged.select(*ASSIGNMENTS.columns, *CHANGE_ORDER)
+
+
+def opening_grants(live_changes: DataFrame) -> DataFrame:
+    """Each pair's first live grant. The later ones found it held and did nothing."""
+    first = F.min(F.struct(*CHANGE_ORDER)).alias("first")
+    return live_changes.where("is_grant").groupBy(*PAIR).agg(first).select(*PAIR, "first.*")
+
+
+def last_uses(uses: DataFrame) -> DataFrame:
+    """Each pair's latest `event_time`. Pairs that are not held are kept, as their grant may yet arrive."""
+    return uses.groupBy(*PAIR).agg(F.max("event_time").alias("event_time"))
+
+
+def merge_uses(merged: DataFrame, latest: DataFrame) -> DataFrame:
+    """Move merged assignments' last use forward. A use before the grant that made the row does not count."""
+    counts = ~is_true(F.col("event_time") < F.col("changed_at"))
+    last_used = F.greatest("last_used_date", F.when(counts, utc_day("event_time")))
+    return merged.join(latest, PAIR, "left").withColumn("last_used_date", last_used).drop("event_time")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from grantlens.distributed.ordered import OrderedScan
 from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import is_true
-from grantlens.operators.history.timeline import CHANGE_ORDER, before_day, held_pairs
+from grantlens.operators.history.merge import live_access_changes, opening_grants
+from grantlens.operators.history.timeline import CHANGE_ORDER, before_day
 from grantlens.sources.schemas import PAIR
 
 _VERSIONED = ["department", "job_title", "status"]
+_BY_PAIR = OrderedScan(PAIR, CHANGE_ORDER)
+_MICROSECONDS_PER_HOUR = 3600 * 10**6
 
 
 def employee_history(timeline: DataFrame) -> DataFrame:
@@ -49,12 +52,9 @@ def access_history(timeline: DataFrame) -> DataFrame:
     A grant of a held pair and a revoke of one that is not held do nothing. A null `held_from` means
     since the snapshot, and a null `held_until` means still held.
     """
-    scan = OrderedScan(PAIR, CHANGE_ORDER)
     is_grant, changed_at = F.col("is_grant"), F.col("changed_at")
-    changes = scan.max_before(scan.cut(timeline), F.struct(*CHANGE_ORDER, "is_grant"), "previous")
-    turns = changes.where(is_grant != is_true(F.col("previous.is_grant")))
     # Turns alternate and begin with a grant, so every two of them make one period.
-    turns = scan.sum_before(turns, F.lit(1), "earlier")
+    turns = _BY_PAIR.sum_before(_turns(timeline), F.lit(1), "earlier")
     period = (F.shiftright("earlier", 1) + 1).cast("int").alias("period")
     return turns.groupBy(*PAIR, period).agg(
         F.max(F.when(is_grant, changed_at)).alias("held_from"),
@@ -63,5 +63,25 @@ def access_history(timeline: DataFrame) -> DataFrame:
 
 
 def access_as_of(timeline: DataFrame, day: date) -> DataFrame:
-    """The pairs held when a UTC day began, with their latest grant, which is null in the snapshot."""
-    return held_pairs(before_day(timeline, day)).withColumnRenamed("changed_at", "granted_at")
+    """The pairs held when a UTC day began, with the grant that opened the period; null if the snapshot did."""
+    return opening_grants(live_access_changes(before_day(timeline, day))).withColumnRenamed("changed_at", "granted_at")
+
+
+def regranted_access(timeline: DataFrame, within_hours: int) -> DataFrame:
+    """Each revoke that took a pair away, with the grant that gave it back less than `within_hours` later."""
+    turns = _BY_PAIR.max_before(_turns(timeline), F.struct(*CHANGE_ORDER), "revoke")
+    gap_hours = (F.unix_micros("changed_at") - F.unix_micros("revoke.changed_at")) / _MICROSECONDS_PER_HOUR
+    return turns.where(F.col("is_grant") & (gap_hours < within_hours)).select(
+        F.col("revoke.change_id").alias("revoke_change_id"),
+        *PAIR,
+        F.col("revoke.changed_at").alias("revoked_at"),
+        F.col("change_id").alias("grant_change_id"),
+        F.col("changed_at").alias("regranted_at"),
+        gap_hours.alias("gap_hours"),
+    )
+
+
+def _turns(timeline: DataFrame) -> DataFrame:
+    """The changes that did something: grants of pairs that were not held, and revokes of those that were."""
+    changes = _BY_PAIR.max_before(_BY_PAIR.cut(timeline), F.struct(*CHANGE_ORDER, "is_grant"), "previous")
+    return changes.where(F.col("is_grant") != is_true(F.col("previous.is_grant")))

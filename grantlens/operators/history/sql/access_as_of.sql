@@ -1,6 +1,4 @@
--- The pairs whose latest record before the next review is a grant.
-SELECT employee_id, entitlement_id, changed_at AS granted_at, change_id
-FROM access_record
-WHERE changed_at IS NULL OR changed_at < TIMESTAMP '2026-12-01'
-QUALIFY change_type = 'grant' AND row_number() OVER (
-    PARTITION BY employee_id, entitlement_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+-- The periods of access that were open when the day of the next review began.
+SELECT employee_id, entitlement_id, held_from AS granted_at, change_id
+FROM access_period
+WHERE coalesce(held_from < TIMESTAMP '2026-12-01', true) AND coalesce(held_until >= TIMESTAMP '2026-12-01', true)

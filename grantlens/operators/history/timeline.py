@@ -13,7 +13,7 @@ from grantlens.distributed.joins import stack
 from grantlens.distributed.ranking import last_per_key
 from grantlens.functions.conditions import missing_value_reason
 from grantlens.functions.dates import utc_midnight
-from grantlens.policy import GRANT, REVOKE
+from grantlens.policy import GRANT, REVOKE, SUCCESS
 from grantlens.sources.schemas import EMPLOYEE_CHANGES, EMPLOYEES, PAIR
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -41,6 +41,16 @@ def unusable_employee_changes(feed: DataFrame) -> DataFrame:
     return _rejected(feed, _employee_change_flaw())
 
 
+def successful_uses(feed: DataFrame) -> DataFrame:
+    """The pair and time of each complete event of the raw feed that succeeded."""
+    return feed.where(F.col("outcome") == SUCCESS).select(*PAIR, "event_time").dropna()
+
+
+def unusable_events(feed: DataFrame) -> DataFrame:
+    """Each incomplete event of the raw feed once, with its `rejection`."""
+    return _rejected(feed, missing_value_reason(*PAIR, "outcome", "event_time"))
+
+
 def access_timeline(assignments: DataFrame, changes: DataFrame) -> DataFrame:
     """The snapshot's assignments as grants, followed by usable access changes."""
     return stack([changes, assignments.select(*PAIR, F.lit(True).alias("is_grant"))])

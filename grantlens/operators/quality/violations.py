@@ -21,7 +21,7 @@ def null_violations(extract: Snapshot) -> DataFrame:
     """One row for each required value that a row lacks."""
     return stack(
         extract[table].select(
-            *_row_identity(table),
+            *row_identity(table),
             each_label({name: F.col(name).isNull() for name in table.required}).alias("column_name"),
         )
         for table in SNAPSHOT_TABLES
@@ -36,7 +36,7 @@ def duplicate_keys(extract: Snapshot) -> DataFrame:
         .groupBy(*table.key)
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") > 1)
-        .select(*_row_identity(table), "row_count")
+        .select(*row_identity(table), "row_count")
         for table in SNAPSHOT_TABLES
     )
 
@@ -53,13 +53,14 @@ def orphan_references(extract: Snapshot) -> DataFrame:
 def value_violations(raw: Snapshot) -> DataFrame:
     """Unreadable dates, unknown statuses and dates out of order, in tables with date text."""
     return stack(
-        raw[table].select(*_row_identity(table), F.inline(F.array_compact(F.array(*problems))))
+        raw[table].select(*row_identity(table), F.inline(F.array_compact(F.array(*problems))))
         for table in SNAPSHOT_TABLES
         if (problems := _value_problems(table))
     )
 
 
-def _row_identity(table: Table) -> list[Column]:
+def row_identity(table: Table) -> list[Column]:
+    """The `table_name`, and the `row_key`: the parts of the primary key joined by colons."""
     parts = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in table.key)
     return [F.lit(table.name).alias("table_name"), F.concat_ws(":", *parts).alias("row_key")]
 
@@ -68,7 +69,7 @@ def _orphans(extract: Snapshot, table: Table, column: str, parent: Table) -> Dat
     children = extract[table].select(*dict.fromkeys([*table.key, column]))
     known = extract[parent].select(column).distinct()
     return lookup(children.where(F.col(column).isNotNull()), known, column, "anti").select(
-        *_row_identity(table), F.lit(column).alias("column_name"), F.col(column).alias("missing_id")
+        *row_identity(table), F.lit(column).alias("column_name"), F.col(column).alias("missing_id")
     )
 
 

@@ -1,5 +1,7 @@
 """Jobs that audit one snapshot."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +9,19 @@ from grantlens.operators import detail
 from grantlens.operators.audit import controls, findings, outliers, scorecards, standard, statistics
 from grantlens.policy import THIS_REVIEW, Policy
 from grantlens.sources.releases import publish, publish_one
-from grantlens.sources.schemas import REVIEW_DECISIONS
+from grantlens.sources.schemas import ASSIGNMENTS, CONFLICTING_LEVELS, REVIEW_DECISIONS
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.sources.tables import read_table
 
 
 def leaver_access(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the access that former employees still hold."""
-    return standard.leaver_access(_read_detail(spark, input_dir))
+    return standard.leaver_access(detail_for_sorting(spark, input_dir))
 
 
 def dormant_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List the assignments that have lain unused for too long, with their age."""
-    return standard.dormant_access(_read_detail(spark, input_dir), policy)
+    return standard.dormant_access(detail_for_sorting(spark, input_dir, policy.dormant_cutoff), policy)
 
 
 def unused_applications(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def unused_applications(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mover_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """List what people who changed departments hold on other departments' applications."""
-    return standard.mover_access(_read_detail(spark, input_dir), policy)
+    return standard.mover_access(detail_for_sorting(spark, input_dir), policy)
 
 
 def entitlements_per_application(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -89,6 +91,12 @@ def separation_of_duties(
     return controls.separation_of_duties(snapshot, acting_levels, checking_levels)
 
 
+def conflicting_access(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find people who hold two levels that the table of conflicting levels forbids together."""
+    rules = read_table(spark, input_dir, CONFLICTING_LEVELS)
+    return controls.conflicting_access(read_snapshot(spark, input_dir), rules)
+
+
 def decision_scorecard(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Show for each person who decided on access how often they kept what the audits had flagged."""
     decisions = read_table(spark, input_dir, REVIEW_DECISIONS)
@@ -147,5 +155,16 @@ def audit_sample(spark: SparkSession, input_dir: str, per_department: int = 200,
     return statistics.audit_sample(read_snapshot(spark, input_dir), per_department, seed)
 
 
+def detail_for_sorting(spark: SparkSession, folder: str, last_used_by: date | None = None) -> DataFrame:
+    """The access detail for an audit that filters and sorts it, optionally without access used since a day.
+
+    A sort samples its input before it reads it. Spark moves the audit's filter below the rebalancing,
+    so both passes read the shuffled findings and the tables are scanned and joined only once.
+    """
+    assignments = read_table(spark, folder, ASSIGNMENTS, last_used_by and {"last_used_date": last_used_by})
+    snapshot = read_snapshot(spark, folder).replacing({ASSIGNMENTS: assignments})
+    return detail.access_detail(snapshot).hint("rebalance")
+
+
 def _read_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     return detail.access_detail(read_snapshot(spark, input_dir))

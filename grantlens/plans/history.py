@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import stack
-from grantlens.distributed.staging import stage
 from grantlens.operators.audit import trend
-from grantlens.operators.history import lifecycle, merge, periods, reconciliation, timeline
+from grantlens.operators.history import lifecycle, periods, reconciliation, timeline
+from grantlens.plans.store import StoreUpdate
 from grantlens.policy import NEXT_REVIEW, THIS_REVIEW, Policy
-from grantlens.sources.releases import current_release, publish, publish_one
+from grantlens.sources.releases import publish_one
 from grantlens.sources.schemas import (
     ACCESS_CHANGES,
     ASSIGNMENTS,
@@ -21,45 +21,29 @@ from grantlens.sources.schemas import (
     USAGE_EVENTS,
 )
 from grantlens.sources.snapshot import read_extract, read_snapshot
-from grantlens.sources.tables import read_published, read_raw, read_table
+from grantlens.sources.tables import find, read_published, read_raw, read_table
 
 
 def merge_access_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge grants and revokes into the assignments stored in `output_dir`, and return those.
 
-    The first run starts from the assignments in `input_dir`. Later runs need only more of the feed,
-    in any order; changes that were merged before do nothing.
+    A folder without a snapshot starts from a copy of the one in `input_dir`. Later runs need only more
+    of the feed, in any order; changes that were merged before do nothing.
     """
-    feed = read_raw(spark, input_dir, ACCESS_CHANGES)
-    changes, unusable = timeline.usable_access_changes(feed), timeline.unusable_access_changes(feed)
-    if earlier := _earlier_release(spark, output_dir):
-        stored = read_published(spark, earlier, ASSIGNMENTS.name)
-        changes = stack([changes, read_published(spark, earlier, "live_changes")])
-        unusable = stack([unusable, read_published(spark, earlier, "quarantine")]).distinct()
-    else:
-        stored = read_table(spark, input_dir, ASSIGNMENTS)
-    live = stage(merge.live_access_changes(changes))
-    merged = merge.merge_assignments(stored, live)
-    datasets = {ASSIGNMENTS.name: merged, "live_changes": live, "quarantine": unusable}
-    return publish(datasets, output_dir)[ASSIGNMENTS.name].select(*ASSIGNMENTS.columns)
+    update = StoreUpdate(spark, input_dir, output_dir)
+    update.apply_access_changes()
+    return update.publish()[ASSIGNMENTS.name].select(*ASSIGNMENTS.columns)
 
 
 def merge_employee_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge joiners, movers and leavers into the employees stored in `output_dir`, and return those.
 
-    The first run starts from the employees in `input_dir`. Later runs need only more of the feed,
-    in any order; changes that were merged before do nothing.
+    A folder without a snapshot starts from a copy of the one in `input_dir`. Later runs need only more
+    of the feed, in any order; changes that were merged before do nothing.
     """
-    feed = read_raw(spark, input_dir, EMPLOYEE_CHANGES)
-    unusable = timeline.unusable_employee_changes(feed)
-    if earlier := _earlier_release(spark, output_dir):
-        stored = read_published(spark, earlier, EMPLOYEES.name)
-        unusable = stack([unusable, read_published(spark, earlier, "quarantine")]).distinct()
-    else:
-        stored = read_table(spark, input_dir, EMPLOYEES)
-    merged = merge.merge_employees(stored, timeline.usable_employee_changes(feed))
-    datasets = {EMPLOYEES.name: merged, "quarantine": unusable}
-    return publish(datasets, output_dir)[EMPLOYEES.name].drop("changed_at")
+    update = StoreUpdate(spark, input_dir, output_dir)
+    update.apply_employee_changes()
+    return update.publish()[EMPLOYEES.name].drop("changed_at")
 
 
 def employee_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,6 +63,11 @@ def access_as_of(spark: SparkSession, input_dir: str, day: date = NEXT_REVIEW.as
     return periods.access_as_of(_access(spark, input_dir), day)
 
 
+def regranted_access(spark: SparkSession, input_dir: str, within_hours: int = 14 * 24) -> DataFrame:
+    """Find access that was revoked and soon granted again, a sign that the revocation broke somebody's work."""
+    return periods.regranted_access(_access(spark, input_dir), within_hours)
+
+
 def access_reconciliation(
     spark: SparkSession, input_dir: str, extract_day: date = NEXT_REVIEW.as_of
 ) -> DataFrame:
@@ -138,15 +127,11 @@ def daily_leaver_backfill(
     people, access = _people(spark, input_dir), _access(spark, input_dir)
     days = lifecycle.daily_leaver_metrics(people, access, first_day, last_day)
     in_range = F.col("day").between(first_day, last_day)
-    if earlier := _earlier_release(spark, output_dir):
-        days = stack([days, read_published(spark, earlier, "daily_leavers").where(~in_range)])
+    if output_dir and find(spark, output_dir, "daily_leavers"):
+        days = stack([days, read_published(spark, output_dir, "daily_leavers").where(~in_range)])
     return publish_one("daily_leavers", days, output_dir).where(in_range)
 
 
-def _earlier_release(spark: SparkSession, output_dir: str | None) -> str | None:
-    return current_release(spark, output_dir) if output_dir else None
-
-
 def _access_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return timeline.usable_access_changes(read_raw(spark, input_dir, ACCESS_CHANGES))
 

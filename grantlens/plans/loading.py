@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.distributed.concurrency import for_each
-from grantlens.operators.quality import spellings, violations
+from grantlens.distributed.joins import stack
+from grantlens.operators.quality import differences, spellings, violations
 from grantlens.operators.quality.screening import LoadedTable, load_statistics, screen
 from grantlens.sources.releases import publish
 from grantlens.sources.schemas import SNAPSHOT_TABLES, Table
-from grantlens.sources.snapshot import Snapshot, read_extract, read_raw_snapshot, read_snapshot
+from grantlens.sources.snapshot import SNAPSHOT_OWNER, Snapshot, read_extract, read_raw_snapshot, read_snapshot
 
 
 def null_violations(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,6 +41,27 @@ def load_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None =
     return load_statistics(load_extract(read_extract(spark, input_dir), output_dir))
 
 
+def snapshot_diff(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, extract_dir: str | None = None
+) -> DataFrame:
+    """Tell which rows were added, removed or altered between a snapshot and the next extract.
+
+    Each table's changes are stored as ``<table>_changes`` with their old and new values, and the rows
+    of the extract that could not be used as ``<table>_rejected``. The extract lies beside the snapshot
+    unless `extract_dir` names its folder.
+    """
+    snapshot, extract = read_snapshot(spark, input_dir), read_extract(spark, extract_dir or input_dir)
+    datasets = {}
+    for table, screened in for_each(spark, SNAPSHOT_TABLES, lambda table: screen(extract[table], table)).items():
+        datasets[f"{table.name}_changes"] = differences.table_changes(table, snapshot[table], screened)
+        datasets[f"{table.name}_rejected"] = screened.rejected
+    stored = publish(datasets, output_dir)
+    return stack(
+        stored[f"{table.name}_changes"].select(*violations.row_identity(table), "change_type", "changed_columns")
+        for table in SNAPSHOT_TABLES
+    )
+
+
 def load_extract(extract: Snapshot, output_dir: str | None) -> dict[Table, LoadedTable]:
     """Publish the four typed tables and their ``<table>_quarantine`` datasets as one release."""
     spark = extract.employees.sparkSession
@@ -48,7 +70,7 @@ def load_extract(extract: Snapshot, output_dir: str | None) -> dict[Table, Loade
     for table, (accepted, rejected) in screened.items():
         datasets[table.name] = table.typed(accepted)
         datasets[f"{table.name}_quarantine"] = rejected
-    stored = publish(datasets, output_dir)
+    stored = publish(datasets, output_dir, owner=SNAPSHOT_OWNER)
     return {
         table: LoadedTable(extract[table], accepted, stored[table.name], stored[f"{table.name}_quarantine"])
         for table, (accepted, _) in screened.items()

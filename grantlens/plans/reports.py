@@ -1,19 +1,23 @@
 """Jobs that produce the access review: its metrics, its sections and the stored report."""
 
+import dataclasses
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.distributed.files import Location
 from grantlens.distributed.joins import stack
 from grantlens.distributed.staging import scratch_folder
-from grantlens.operators.audit import report, standard, summary
-from grantlens.operators.detail import access_detail
-from grantlens.plans.audits import unused_applications
+from grantlens.operators.audit import remediation, report, standard, summary
+from grantlens.operators.quality.violations import row_identity
+from grantlens.plans.audits import detail_for_sorting, unused_applications
 from grantlens.plans.loading import load_extract
+from grantlens.plans.store import StoreUpdate
 from grantlens.policy import NEXT_REVIEW, THIS_REVIEW, Policy
 from grantlens.sources.releases import publish
-from grantlens.sources.snapshot import Snapshot, read_extract, read_snapshot
+from grantlens.sources.snapshot import SNAPSHOT_OWNER, Snapshot, read_extract, read_snapshot
 
 
 def risk_summary(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
@@ -55,12 +59,12 @@ def metric_mover_issues(spark: SparkSession, input_dir: str, policy: Policy = TH
 
 def report_leavers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give one section of the report: leavers' access, marked as a high risk."""
-    return report.leaver_section(access_detail(read_snapshot(spark, input_dir)))
+    return report.leaver_section(detail_for_sorting(spark, input_dir))
 
 
 def report_unused_access(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Give one section of the report: dormant access."""
-    return report.dormant_section(access_detail(read_snapshot(spark, input_dir)), policy)
+    return report.dormant_section(detail_for_sorting(spark, input_dir, policy.dormant_cutoff), policy)
 
 
 def report_cleanup_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def report_cleanup_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def report_mover_issues(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
     """Give one section of the report: privilege creep."""
-    return report.mover_section(access_detail(read_snapshot(spark, input_dir)), policy)
+    return report.mover_section(detail_for_sorting(spark, input_dir), policy)
 
 
 def access_review(spark: SparkSession, input_dir: str, policy: Policy = THIS_REVIEW) -> DataFrame:
@@ -129,6 +133,57 @@ def extract_to_report(
     return publish_report(snapshot, policy, f"{output_dir}/report")["Summary"].select("metric", "value")
 
 
+def feeds_to_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = NEXT_REVIEW,
+    snapshot_day: date = THIS_REVIEW.as_of,
+) -> DataFrame:
+    """Bring the snapshot in `output_dir` up to the day of the review from the three feeds, and report on it.
+
+    A folder without a snapshot starts from a copy of the one in `input_dir`, taken on `snapshot_day`.
+    The report is stored beside the tables. Returns each headline metric as it was at the start and as
+    it is now. The job may be repeated with late rows or a later day, but cannot go back in time.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    update = StoreUpdate(spark, input_dir, output_dir, until=policy.as_of)
+    baseline = update.stored("baseline")
+    if baseline is None:
+        at_start = summary.risk_summary(update.starting_point(), dataclasses.replace(policy, as_of=snapshot_day))
+        baseline = at_start.select("metric", F.col("value").alias("value_before"))
+    elif (reached := baseline.first().advanced_to) > policy.as_of:
+        raise ValueError(f"{output_dir} has already been advanced to {reached}")
+    update.datasets["baseline"] = baseline.withColumn("advanced_to", F.lit(policy.as_of))
+    update.apply_employee_changes()
+    update.note_uses()
+    update.apply_access_changes()
+    before = update.publish()["baseline"]
+    after = publish_report(read_snapshot(spark, output_dir), policy, output_dir)["Summary"]
+    return after.join(before, "metric", "left").select("metric", "value_before", F.col("value").alias("value_after"))
+
+
+def remediate_snapshot(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, policy: Policy = THIS_REVIEW
+) -> DataFrame:
+    """Carry out a review on a copy of the snapshot, and list what was removed and why.
+
+    The rows that stay are stored as a snapshot, and those that go as ``<table>_archive``, from which
+    they can be restored. Nothing is published unless the audits find the written tables clean.
+    """
+    if output_dir and Location(spark, output_dir).uri() == Location(spark, input_dir).uri():
+        raise ValueError("the cleaned copy needs a folder of its own")
+
+    def verify(draft: str) -> None:
+        if failed := remediation.audits_with_findings(read_snapshot(spark, draft), policy):
+            raise ValueError(f"the audits {failed} still have findings")
+
+    kept, removed = remediation.remediate(read_snapshot(spark, input_dir), policy)
+    archives = {f"{table.name}_archive": rows for table, rows in removed.items()}
+    stored = publish(kept.by_name() | archives, output_dir, owner=SNAPSHOT_OWNER, before_release=verify)
+    return stack(stored[f"{table.name}_archive"].select(*row_identity(table), "reason") for table in removed)
+
+
 def publish_report(
     snapshot: Snapshot,
     policy: Policy,

@@ -13,7 +13,7 @@ Tables = dict[str, list[tuple]]
 
 _FEEDS = (schemas.USAGE_EVENTS, schemas.ACCESS_CHANGES, schemas.EMPLOYEE_CHANGES, schemas.REVIEW_DECISIONS)
 TABLES = {
-    **{table.name: table for table in (*schemas.SNAPSHOT_TABLES, *_FEEDS)},
+    **{table.name: table for table in (*schemas.SNAPSHOT_TABLES, *_FEEDS, schemas.CONFLICTING_LEVELS)},
     **{name: table for table, name in schemas.EXTRACT_NAMES.items()},
 }
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
@@ -148,11 +148,11 @@ def tidy() -> Tables:
 
 
 def awkward(seed: int = 0) -> Tables:
-    """All twelve tables, drawn from so few values that ties, repeats and boundary cases abound."""
+    """All tables, drawn from so few values that ties, repeats and boundary cases abound."""
     draw = _Awkward(seed)
     snapshot = draw.snapshot()
     extract = {name: draw.damaged(snapshot[table.name]) for table, name in schemas.EXTRACT_NAMES.items()}
-    return {**snapshot, **extract, **draw.feeds(snapshot["access_assignments"])}
+    return {**snapshot, **extract, **draw.feeds(snapshot["access_assignments"]), "conflicting_levels": draw.rules()}
 
 
 def lopsided(rows: int = 9000) -> Tables:
@@ -240,6 +240,10 @@ class _Awkward(random.Random):
             "review_decisions": self.feed(250, lambda: (*pair(), *decision(), times()[0], note())),
         }
 
+    def rules(self) -> list[tuple]:
+        levels, apps = ["Member", "Member", "Administrator", "Approver", "", "member", None], [None, None, *range(1, 6)]
+        return [(number, *self.choices(levels, k=2), *self.choices(apps, k=2)) for number in range(300)]
+
     def feed(self, count: int, values) -> list[tuple]:
         rows = [(number, *values()) for number in range(count)]
         rows += self.choices(rows, k=count // 5)

@@ -37,6 +37,15 @@ def test_the_dormancy_filter_reaches_the_scan_of_a_typed_copy(large, tidy, tmp_p
     assert "LessThanOrEqual(last_used_date,2026-03-05)" in plan
 
 
+def test_the_dormancy_filter_reaches_the_scan_of_text_dates(large, tidy):
+    assert "LessThanOrEqual(last_used_date,2026-03-05)" in physical_plan(audits.dormant_access(large, tidy))
+
+
+@pytest.mark.parametrize("job", ["leaver_access", "dormant_access", "mover_access"])
+def test_a_sort_samples_the_shuffled_findings_rather_than_the_tables(large, tidy, job):
+    assert operators(JOBS[job](large, tidy))[-5:-2] == ["Exchange", "Exchange", "Sort"]
+
+
 def test_the_summary_reads_the_assignments_once(large, tidy):
     plan = physical_plan(reports.risk_summary(large, tidy))
     assert plan.count("ReadSchema: struct<employee_id:bigint,entitlement_id:bigint") == 1

@@ -8,14 +8,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from grantlens import Policy, read_extract
+from grantlens import Policy, read_extract, read_snapshot
 from grantlens.jobs import JOBS
 from grantlens.operators.audit import standard
-from grantlens.plans import audits, history, loading, reports
+from grantlens.plans import audits, history, loading, models, reports
 from grantlens.policy import NEXT_REVIEW
 from grantlens.sources.releases import current_release
+from grantlens.sources.schemas import SNAPSHOT_TABLES
+from grantlens.sources.snapshot import differing_tables
 from grantlens.sources.tables import read_published
 from tests import organisations
+from tests.organisations import QUARTER_START
 from tests.support import DEFINITIONS, as_tuples, assert_matches_definition, assert_same_rows, run_sql
 
 pytestmark = pytest.mark.side_by_side
@@ -108,10 +111,10 @@ def test_merging_in_pieces_equals_merging_at_once(spark, awkward, tmp_path, feed
     assert_matches_definition(job, merged, awkward)
 
     JOBS[job](spark, awkward, str(tmp_path / "whole"))
-    quarantined = as_tuples(read_published(spark, str(tmp_path / "whole"), "quarantine"))
+    quarantined = as_tuples(read_published(spark, str(tmp_path / "whole"), f"{feed}_quarantine"))
     assert "missing_changed_at" in {row[-1] for row in quarantined}
     assert len({row[0] for row in quarantined}) == len(quarantined)
-    assert_same_rows(read_published(spark, str(tmp_path / "pieces"), "quarantine"), quarantined)
+    assert_same_rows(read_published(spark, str(tmp_path / "pieces"), f"{feed}_quarantine"), quarantined)
 
 
 @pytest.mark.parametrize("subject", ["access", "employee"])
@@ -130,3 +133,82 @@ def test_a_backfill_replaces_only_its_own_days(spark, awkward, empty, tmp_path):
     quarter = as_tuples(run_sql(awkward, DEFINITIONS["daily_leaver_backfill"]))
     expected = [row if first <= row[0] <= last else (row[0], 0, 0, 0) for row in quarter]
     assert_same_rows(read_published(spark, str(tmp_path), "daily_leavers"), expected)
+
+
+def small_extract():
+    tidy = organisations.tidy()
+    return {
+        "staged_employees": tidy["employees"][:5],
+        "staged_applications": tidy["applications"],
+        "staged_entitlements": tidy["entitlements"],
+        "staged_assignments": [(1, 1, "2024-01-01", None), (1, 3, "2024-01-01", None)],
+        "employee_changes": [(1, 1, "Ada", "Finance", "Analyst", "leaver", "2024-01-01", None, *[QUARTER_START] * 2)],
+        "access_changes": [
+            (1, 1, 1, "revoke", QUARTER_START, QUARTER_START, None),
+            (2, 1, 5, "grant", QUARTER_START, QUARTER_START, None),
+        ],
+    }
+
+
+def test_a_load_replaces_a_plain_snapshot_and_merges_and_audits_follow_in_its_folder(spark, tmp_path):
+    store = organisations.write(tmp_path / "store", organisations.tidy())
+    inputs = organisations.write(tmp_path / "in", small_extract())
+    loading.load_snapshot(spark, inputs, store)
+    assert read_snapshot(spark, store).employees.count() == 5
+    history.merge_employee_changes(spark, inputs, store)
+    history.merge_access_changes(spark, inputs, store)
+    audits.access_detail(spark, store, store)
+    held = audits.leaver_access(spark, store).select("employee_name", "entitlement_name")
+    assert as_tuples(held) == [("Ada", "Chat - User"), ("Ada", "CRM - User")]
+
+    loading.load_snapshot(spark, inputs, store)
+    assert audits.leaver_access(spark, store).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, store, "live_changes")
+    assert read_published(spark, store, "access_detail").count() == 2
+    assert pq.read_table(f"{store}/employees.parquet").num_rows == 20
+
+
+@pytest.mark.parametrize("job", ["write_tables", "csv_snapshot_round_trip", "json_snapshot_round_trip"])
+def test_an_export_replaces_a_plain_snapshot(spark, awkward, tmp_path, job):
+    store = organisations.write(tmp_path, organisations.tidy())
+    JOBS[job](spark, awkward, store, replace=True)
+    assert differing_tables(read_snapshot(spark, store), read_snapshot(spark, awkward)) == []
+
+
+def test_a_first_merge_leaves_a_whole_snapshot(spark, tmp_path):
+    inputs = organisations.write(tmp_path / "in", organisations.tidy() | small_extract())
+    history.merge_employee_changes(spark, inputs, str(tmp_path / "out"))
+    assert audits.leaver_access(spark, str(tmp_path / "out")).where("employee_name = 'Ada'").count() == 2
+
+
+def test_a_job_may_not_take_over_another_jobs_datasets(spark, empty, tmp_path):
+    models.revocation_model(spark, empty, str(tmp_path))
+    with pytest.raises(FileExistsError, match="another job"):
+        models.future_use_model(spark, empty, str(tmp_path))
+
+
+def test_advancing_in_steps_with_late_rows_equals_advancing_at_once(spark, awkward, tmp_path):
+    tables, steps, whole = organisations.awkward(), str(tmp_path / "steps"), str(tmp_path / "whole")
+    early = {feed: tables[feed][::2] for feed in ("usage_events", "access_changes", "employee_changes")}
+    october = Policy(as_of=date(2026, 10, 1))
+    reports.feeds_to_report(spark, organisations.write(tmp_path / "in", tables | early), steps, october)
+    assert_matches_definition("feeds_to_report", reports.feeds_to_report(spark, awkward, steps), awkward)
+    reports.feeds_to_report(spark, awkward, whole)
+    assert differing_tables(read_snapshot(spark, steps), read_snapshot(spark, whole)) == []
+    assert not read_published(spark, steps, "usage_events_quarantine").where("rejection = 'missing_outcome'").isEmpty()
+    assert read_published(spark, steps, "mover_issues").count() == audits.mover_access(spark, steps).count()
+    with pytest.raises(ValueError, match="already been advanced"):
+        reports.feeds_to_report(spark, awkward, steps, october)
+
+
+def test_remediation_keeps_or_archives_every_row_and_is_complete(spark, awkward, tmp_path):
+    output = str(tmp_path)
+    assert not reports.remediate_snapshot(spark, awkward, output).isEmpty()
+    for table in SNAPSHOT_TABLES[1:]:
+        archived = read_published(spark, output, f"{table.name}_archive").drop("reason")
+        restored = read_snapshot(spark, output)[table].unionByName(archived)
+        assert_same_rows(restored, as_tuples(read_snapshot(spark, awkward)[table]))
+    assert reports.remediate_snapshot(spark, output).isEmpty()
+    with pytest.raises(ValueError, match="folder of its own"):
+        reports.remediate_snapshot(spark, output, f"{output}/")
