@@ -1,9 +1,8 @@
 """Jobs that follow the feeds and keep tables current.
 
 The feeds promise no limit on how late a row or a copy of it may come, and an audit must not lose
-either kind of evidence. So no job drops rows at a watermark. What must be remembered per event goes
-to Parquet tables split by time, of which a micro-batch reads only the period that it touches. Only
-what is bounded by the pairs of employee and entitlement is kept in Spark's state store.
+either kind of evidence. So no job drops rows at a watermark. What must be remembered goes to Parquet
+tables sorted by time or by employee, of which a micro-batch reads only the ranges that it touches.
 
 Every job takes an output folder, which holds its tables and its checkpoint. Started again on the
 same folder it resumes where it stopped. Arrival order, batch boundaries and restarts do not change

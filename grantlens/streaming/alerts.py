@@ -20,12 +20,14 @@ ALERTS = StreamTable(
     "alerts",
     "event_id bigint, employee_id bigint, entitlement_id bigint, app_name string, "
     "event_time timestamp, days_since_leaving bigint",
-    time="event_time",
+    order="event_time",
+    period="week",
 )
 VERDICTS = StreamTable(
     "verdicts",
     "change_id bigint, employee_id bigint, entitlement_id bigint, verdict string, received_at timestamp",
-    time="received_at",
+    order="received_at",
+    period="week",
 )
 
 

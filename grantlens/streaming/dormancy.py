@@ -20,13 +20,20 @@ LAST_USES = StreamTable(
     "assignments",
     "employee_id bigint, entitlement_id bigint, last_used_date date, is_dormant boolean",
     key=PAIR,
-    version="last_used_date",
+    order="employee_id",
 )
 REACTIVATIONS = StreamTable(
     "reactivations",
     "employee_id bigint, entitlement_id bigint, event_id bigint, event_time timestamp, days_inactive bigint",
     key=PAIR,
 )
+_FIRST_USES = StreamTable(
+    "first_uses",
+    "employee_id bigint, entitlement_id bigint, last_used_date date, "
+    "first struct<event_time: timestamp, event_id: bigint>",
+    key=PAIR,
+    order="employee_id",
+)
 
 
 def stream_last_used_upsert(
@@ -38,7 +45,7 @@ def stream_last_used_upsert(
 ) -> DataFrame:
     """Keep each assignment's last use current, with whether it will be dormant at the next review.
 
-    The latest date wins rather than the latest batch, so a late event never moves a date backwards.
+    Only a later date is stored, so a late event never moves a date backwards.
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
     assignments = read_table(spark, input_dir, ASSIGNMENTS).select(*PAIR, "last_used_date")
@@ -48,8 +55,9 @@ def stream_last_used_upsert(
         stored.upsert(rows.withColumn("is_dormant", is_true(is_dormant(policy))), batch)
 
     def move_forward(uses: DataFrame, batch: int) -> None:
-        latest = uses.groupBy(*PAIR).agg(F.max(utc_day("event_time")).alias("day"))
-        newer = assignments.join(latest, PAIR).where(~is_true(F.col("day") <= F.col("last_used_date")))
+        latest = stage(uses.groupBy(*PAIR).agg(F.max(utc_day("event_time")).alias("day")))
+        used = stored.current_of(latest.select(*PAIR), batch).join(latest, PAIR)
+        newer = used.where(~is_true(F.col("day") <= F.col("last_used_date")))
         store(newer.withColumn("last_used_date", F.col("day")), batch)
 
     store(assignments, SEED)
@@ -66,29 +74,30 @@ def stream_dormant_reactivation(
 ) -> DataFrame:
     """Flag assignments whose first use in the feed comes after they had turned dormant.
 
-    The state store has one row per pair, so a late event that turns out to be the first use corrects
-    the flag or withdraws it.
+    Each assignment with a last use remembers its first event, so a late one that turns out to be earlier
+    corrects the flag or withdraws it. Nothing is remembered of other pairs.
     """
     run = StreamRun(spark, input_dir, output_dir, pace)
-    assignments = read_table(spark, input_dir, ASSIGNMENTS)
+    assignments = read_table(spark, input_dir, ASSIGNMENTS).dropna(subset="last_used_date")
+    first_uses = run.open(_FIRST_USES)
     reactivations = run.open(REACTIVATIONS)
 
-    def idle_until(instant: str) -> Column:
-        return days_between("last_used_date", utc_day(instant))
-
-    def flag(first_uses: DataFrame, batch: int) -> None:
-        # Only a pair with some use past the limit can be flagged, or have a flag to withdraw.
-        concerned = assignments.join(stage(first_uses), PAIR).where(
-            idle_until("latest") >= policy.dormant_days
+    def idle_until(use: str) -> Column:
+        return days_between("last_used_date", utc_day(f"{use}.event_time"))
+
+    def flag(uses: DataFrame, batch: int) -> None:
+        earliest = stage(uses.groupBy(*PAIR).agg(F.min(F.struct("event_time", "event_id")).alias("use")))
+        known = first_uses.current_of(earliest.select(*PAIR), batch)
+        moved = stage(known.join(earliest, PAIR).where(~is_true(F.col("first") <= F.col("use"))))
+        first_uses.upsert(moved.withColumn("first", F.col("use")), batch)
+        is_flagged, was_flagged = (idle_until(use) >= policy.dormant_days for use in ("use", "first"))
+        changes = moved.where(is_flagged | was_flagged).select(
+            *PAIR, "use.*", idle_until("use").alias("days_inactive"), (~is_flagged).alias("removed")
         )
-        idle = idle_until("first.event_time")
-        withdrawn = idle < policy.dormant_days
-        rows = concerned.select(*PAIR, "first.*", idle.alias("days_inactive"), withdrawn.alias("removed"))
-        reactivations.upsert(rows, batch)
-
-    first = F.min(F.struct("event_time", "event_id")).alias("first")
-    extremes = _uses(run).groupBy(*PAIR).agg(first, F.max("event_time").alias("latest"))
-    run.consume(extremes, flag, mode="update")
+        reactivations.upsert(changes, batch)
+
+    first_uses.upsert(assignments.withColumn("first", F.lit(None)), SEED)
+    run.consume(_uses(run), flag)
     return reactivations.current()
 
 

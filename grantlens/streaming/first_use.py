@@ -12,18 +12,20 @@ from grantlens.functions.dates import shifted
 from grantlens.operators.history.timeline import usable_access_changes
 from grantlens.policy import SUCCESS
 from grantlens.sources.schemas import ACCESS_CHANGES, PAIR, USAGE_EVENTS
+from grantlens.streaming.ranges import Ranges
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import Span, StreamTable
+from grantlens.streaming.tables import StreamTable
 
 GRANTS = StreamTable(
     "grants",
     "change_id bigint, employee_id bigint, entitlement_id bigint, granted_at timestamp, "
     "first_used_at timestamp",
     key=("change_id",),
-    time="granted_at",
+    order="granted_at",
+    period="week",
 )
 _USES = StreamTable(
-    "uses", "employee_id bigint, entitlement_id bigint, event_time timestamp", time="event_time"
+    "uses", "employee_id bigint, entitlement_id bigint, event_time timestamp", order="event_time", period="week"
 )
 _GRANT = ["change_id", *PAIR, "granted_at"]
 
@@ -50,16 +52,16 @@ def stream_grant_first_use(
         new_grants = stage(arrivals.dropna(subset="change_id").select(*_GRANT).distinct())
         open_grants = new_grants.withColumn("first_used_at", F.lit(None).cast("timestamp"))
         candidates = new_uses
-        if grants.batches(before=batch):
+        if batch > 0:
             # Stored grants can only gain from new uses; new grants may match stored uses too.
-            versions = grants.read(batch, Span.of(new_uses, "event_time").widened(back=limit))
+            versions = grants.read(batch, Ranges.of(new_uses, "event_time").widened(back=limit))
             used = lookup(versions, new_uses.select(*PAIR).distinct(), PAIR, "semi")
             open_grants = stage(
                 stack([open_grants, grants.resolve(used)])
                 .groupBy(*_GRANT)
                 .agg(F.min("first_used_at").alias("first_used_at"))
             )
-            earlier = uses.read(batch, Span.of(new_grants, "granted_at").widened(ahead=limit))
+            earlier = uses.read(batch, Ranges.of(new_grants, "granted_at").widened(ahead=limit))
             candidates = stack([new_uses, earlier.drop("batch")])
         grants.upsert(_with_first_use(open_grants, candidates, limit), batch)
 

@@ -13,8 +13,8 @@ from grantlens.sources.schemas import PAIR, USAGE_EVENTS, ddl
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
 from grantlens.streaming.tables import StreamTable
 
-EVENTS = StreamTable("events", ddl(USAGE_EVENTS.columns), time="event_time", period="day")
-QUARANTINE = StreamTable("quarantine", f"{EVENTS.schema}, rejection string", time="received_at")
+EVENTS = StreamTable("events", ddl(USAGE_EVENTS.columns), order="event_time", period="day")
+QUARANTINE = StreamTable("quarantine", f"{EVENTS.schema}, rejection string", order="received_at", period="week")
 
 _LATE_AFTER = timedelta(hours=1)
 

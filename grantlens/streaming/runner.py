@@ -47,7 +47,7 @@ class StreamRun:
         """The table in this job's output folder."""
         stored = table.open(self.spark, self.output_dir)
         # A new checkpoint numbers its batches from 0 again, and they would pass for stored ones.
-        if 0 in stored.batches() and not Location(self.spark, self._checkpoint).exists():
+        if stored.next_batch() > 0 and not Location(self.spark, self._checkpoint).exists():
             raise FileNotFoundError(f"{self._checkpoint} is gone; start again in a new output folder")
         return stored
 
@@ -55,10 +55,16 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Pass each micro-batch and its number to `handle`. After a stop the last one may recur."""
+
+        def handle_batch(rows: DataFrame, batch: int) -> None:
+            # The stream has a session of its own. Only this encoding lets a filter on time skip data.
+            rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+            handle(rows, batch)
+
         every = self.pace.every
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(handle)
+            .foreachBatch(handle_batch)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

@@ -16,20 +16,24 @@ from grantlens.functions.conditions import is_true
 from grantlens.functions.dates import shifted, slot_start
 from grantlens.policy import SUCCESS
 from grantlens.sources.schemas import USAGE_EVENTS
+from grantlens.streaming.ranges import Ranges
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import Span, StreamTable
+from grantlens.streaming.tables import StreamTable
 
 SESSIONS = StreamTable(
     "sessions",
     "employee_id bigint, session_start timestamp, session_end timestamp, events bigint, "
     "entitlement_ids array<bigint>",
     key=("employee_id", "session_start"),
-    time="session_end",
+    order="session_end",
+    since="session_start",
+    period="week",
 )
 _USES = StreamTable(
     "uses",
     "event_id bigint, employee_id bigint, entitlement_id bigint, event_time timestamp",
-    time="event_time",
+    order="event_time",
+    period="week",
 )
 
 
@@ -50,9 +54,9 @@ def stream_usage_sessions(
         uses.append_unseen(events, ["event_id"], batch)
         new = uses.read_batch(batch)
         pieces = _slots(new, gap).withColumn("is_stored", F.lit(False))
-        if sessions.batches(before=batch):
-            # A session's end only ever moves later, so this span has its latest version.
-            within_reach = Span.of(new, "event_time").widened(back=gap)._replace(end=None)
+        if batch > 0:
+            # A session's end only ever moves later, so ranges that meet any version meet the latest.
+            within_reach = Ranges.of(new, "event_time").widened(back=gap, ahead=gap)
             accounts = new.select("employee_id").distinct()
             versions = sessions.read(batch, within_reach).join(accounts, "employee_id", "semi")
             pieces = stack([pieces, sessions.resolve(versions).withColumn("is_stored", F.lit(True))])

@@ -1,45 +1,39 @@
-"""Parquet tables that a stream writes exactly once.
+"""Parquet tables that a stream writes exactly once, and of which a micro-batch reads little.
 
 Each micro-batch adds one folder, ``batch=<number>``, by a single rename. A batch that is repeated
 after a stop finds its folder and leaves it alone, and it only ever reads earlier folders, so it
 computes for the remaining tables exactly what it would have computed the first time.
+
+Files are sorted by the table's `order` and have small pages, so that a read of some ranges skips the
+rest. Every few batches are merged into one folder ``merged=<first>_to_<last>``, and every few of those in
+turn. A reader thus opens a logarithmic number of folders, and a row is rewritten as often. Folders that
+a merged one covers are never read again and may be expired.
 """
 
 import dataclasses
 from collections.abc import Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantlens.distributed.files import Location
 from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.ranking import last_per_key
 from grantlens.distributed.staging import stage
-from grantlens.functions.dates import shifted, utc_day
-from grantlens.sources.formats import write_files
+from grantlens.functions.dates import utc_day
 from grantlens.sources.releases import appearing_at_once, folder_numbers
+from grantlens.streaming.ranges import Ranges
 
 # The batch number of what a table holds before the stream's first micro-batch.
 SEED = -1
+MERGE_EVERY_SETTING = "spark.grantlens.stream.mergeEvery"
 
-
-class Span(NamedTuple):
-    """A stretch of time with both ends included. Without an `end` it goes on for ever."""
-
-    start: Column
-    end: Column | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> "Span":
-        """From the earliest to the latest time in the rows. No time lies in the span of no rows."""
-        ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        return cls(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends))
-
-    def widened(self, back: timedelta = timedelta(), ahead: timedelta = timedelta()) -> "Span":
-        """The span reaching further into the past and the future."""
-        return Span(shifted(self.start, -back), shifted(self.end, ahead))
+_DEFAULT_MERGE_EVERY = 8
+_PAGE_ROWS = 1000
+_PERIOD_DAYS = {"day": 1, "week": 7}
+_MICROSECONDS_PER_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -50,18 +44,19 @@ class StreamTable:
         name: The table's folder inside the stream's output folder.
         schema: Its columns and their types.
         key: The columns that identify a row, if rows are updated and not only added.
-        version: The column whose greatest value marks a key's current row.
-        time: A column by whose UTC `period` each batch is split into folders, so that reading a span
-            of time touches little else.
-        period: ``day`` or ``week``.
+        order: The id or time by whose ranges the table is read.
+        since: If a row covers a stretch of time that ends at `order`, the column of its start.
+        period: ``day`` or ``week``, if a time `order` is also to split each batch into folders.
+        merged: False for a table of which only single batches are read.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
-    version: str = "batch"
-    time: str | None = None
-    period: str = "week"
+    order: str | None = None
+    since: str | None = None
+    period: str | None = None
+    merged: bool = True
 
     def open(self, spark: SparkSession, output_dir: str) -> "AppendTable":
         """The table in an output folder. Its `current` rows may be read while the stream runs."""
@@ -75,67 +70,116 @@ class AppendTable:
         self._declared = declared
         self._spark = spark
         self._path = f"{output_dir}/{declared.name}"
-        self.columns = StructType.fromDDL(declared.schema).names
+        self._merge_every = max(2, int(spark.conf.get(MERGE_EVERY_SETTING, str(_DEFAULT_MERGE_EVERY))))
+        self._schema = StructType.fromDDL(declared.schema)
+        self.columns = self._schema.names
 
     def current(self) -> DataFrame:
         """The table as it stands."""
         return self.read().drop("batch")
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        stored = folder_numbers(self._spark, self._path, "batch")
-        return [number for number in stored if before is None or number < before]
+    def next_batch(self) -> int:
+        """The number after that of the latest stored micro-batch."""
+        return max(folder_numbers(self._spark, self._path, "batch"), default=SEED) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the batch, unless it is stored already."""
-        if batch in self.batches():
+        if self._has(f"batch={batch}"):
             return
-        time, period = self._declared.time, self._declared.period
-        rows, folders = rows.select(*self.columns), []
-        if time is not None:
-            rows, folders = rows.withColumn(period, self._period_of(time)), [period]
-        if period == "day":
-            # Otherwise every task would leave a tiny file in each day for which it has a late row.
-            rows = rows.hint("rebalance", "day")
-        with appearing_at_once(self._spark, f"{self._path}/batch={batch}") as draft:
-            write_files(rows, draft, "parquet", folders)
+        if self._declared.merged and batch > 0:
+            self._merge_up_to(batch)
+        self._write(rows.to(self._schema), f"batch={batch}")
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> None:
         """Store each row once, unless an earlier batch has its key. Rows with one key are equal."""
         rows = rows.select(*self.columns).distinct()
-        if self.batches(before=batch):
+        if batch > 0:
             rows = stage(rows)
-            earlier = self.read(before=batch, span=Span.of(rows, self._declared.time)).select(*key)
+            earlier = self.read(batch, Ranges.of(rows, self._declared.order)).select(*key)
             # A small batch's keys are broadcast here, so that the history is scanned but not shuffled.
             repeated = lookup(earlier, rows.select(*key), key, "semi")
             rows = rows.join(repeated, list(key), "anti")
         self.append(rows, batch)
 
-    def read(self, before: int | None = None, span: Span | None = None) -> DataFrame:
-        """The stored rows with their `batch`, optionally only earlier ones or those in a span."""
-        rows = self._read_batches(self.batches(before))
-        if span is not None:
-            time, period = F.col(self._declared.time), F.col(self._declared.period)
-            rows = rows.where((time >= span.start) & (period >= self._period_of(span.start)))
-            if span.end is not None:
-                rows = rows.where((time <= span.end) & (period <= self._period_of(span.end)))
+    def read(self, before: int | None = None, within: Ranges | None = None) -> DataFrame:
+        """The stored rows with their `batch`, optionally only earlier ones or those in some ranges."""
+        rows = self._read_folders(self._folders(SEED, self.next_batch() if before is None else before))
+        if within is not None:
+            order = self._declared.order
+            rows = rows.where(within.overlap(self._declared.since or order, order) & self._in_periods(within))
         return rows.select(*self.columns, "batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self._read_batches([batch]).select(*self.columns)
-
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
-        folder_columns = f"batch bigint, {self._declared.period} date"
-        reader = self._spark.read.schema(f"{self._declared.schema}, {folder_columns}")
-        if not batches:
+        return self._read_folders([f"batch={batch}"]).select(*self.columns)
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _merge_up_to(self, end: int) -> None:
+        """Merge the longest run of batches that ends just before `end`. None of them can be repeated any more."""
+        first = end - self._run_lengths(end)[0]
+        if first < end - 1 and not self._has(_run_folder(first, end)):
+            rows = self._condense(self._read_folders(self._folders(first, end)).select(*self.columns, "batch"))
+            order = self._declared.order
+            self._write(rows.repartitionByRange(order) if order else rows.hint("rebalance"), _run_folder(first, end))
+
+    def _folders(self, first: int, end: int) -> list[str]:
+        """The fewest stored folders that hold the batches from `first` up to but not including `end`."""
+        folders = []
+        while end > first:
+            starts = (end - length for length in self._run_lengths(end) if end - length >= first)
+            start = next((start for start in starts if self._has(_run_folder(start, end))), None)
+            if start is not None:
+                folders.append(_run_folder(start, end))
+            elif end > 0:
+                raise FileNotFoundError(f"{self._path} lacks batch {end - 1}")
+            end = SEED if start is None else start
+        return folders
+
+    def _run_lengths(self, end: int) -> list[int]:
+        """The lengths, longest first, of the runs of batches that may be stored as one folder ending at `end`."""
+        lengths = [1]
+        while end > 0 and end % (lengths[0] * self._merge_every) == 0:
+            lengths.insert(0, lengths[0] * self._merge_every)
+        return lengths
+
+    def _has(self, folder: str) -> bool:
+        return Location(self._spark, f"{self._path}/{folder}").exists()
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        order, period = self._declared.order, self._declared.period
+        folders = [period] if period else []
+        if period:
+            day = utc_day(order)
+            rows = rows.withColumn(period, F.date_sub(day, F.pmod(F.unix_date(day), _PERIOD_DAYS[period])))
+        if period == "day":
+            # Otherwise every task would leave a tiny file in each day for which it has a late row.
+            rows = rows.hint("rebalance", "day")
+        if order:
+            rows = rows.sortWithinPartitions(*folders, order)
+        with appearing_at_once(self._spark, f"{self._path}/{folder}") as draft:
+            rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(*folders).parquet(draft)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """A single batch has its number in the folder's name, and a merged one in its rows."""
+        period = f", {self._declared.period} date" if self._declared.period else ""
+        reader = self._spark.read.schema(f"{self._declared.schema}, batch bigint{period}")
+        if not folders:
             return reader.parquet().limit(0)
-        folders = (f"{self._path}/batch={batch}" for batch in batches)
-        return reader.option("basePath", self._path).parquet(*folders)
+        reader = reader.option("basePath", self._path)
+        kinds = ([f"{self._path}/{name}" for name in folders if name.startswith(kind)] for kind in ("batch", "merged"))
+        return stack(reader.parquet(*paths) for paths in kinds if paths)
 
-    def _period_of(self, instant: Column | str) -> Column:
-        day = utc_day(instant)
-        return day if self._declared.period == "day" else F.trunc(day, self._declared.period)
+    def _in_periods(self, within: Ranges) -> Column:
+        period = self._declared.period
+        if not period or not within.bounds:
+            return F.lit(True)
+        length, day = _PERIOD_DAYS[period], f"unix_date({period})"
+        days = [tuple(end // _MICROSECONDS_PER_DAY // length * length for end in ends) for ends in within.bounds]
+        if self._declared.since:
+            return F.expr(day) >= days[0][0]
+        return Ranges(sorted(set(days)), of_time=False).overlap(day, day)
 
 
 class KeyedTable(AppendTable):
@@ -144,7 +188,7 @@ class KeyedTable(AppendTable):
     def __init__(self, declared: StreamTable, spark: SparkSession, output_dir: str):
         stored = dataclasses.replace(declared, schema=f"{declared.schema}, removed boolean")
         super().__init__(stored, spark, output_dir)
-        self._key = list(declared.key)
+        self.key = list(declared.key)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows' keys. A row whose `removed` is true deletes its key."""
@@ -154,20 +198,34 @@ class KeyedTable(AppendTable):
 
     def replace(self, old: DataFrame, new: DataFrame, batch: int) -> None:
         """Store the inserts, updates and deletes that turn the `old` rows into the `new` ones."""
-        values = F.struct(*(column for column in new.columns if column not in self._key))
-        sides = [old.select(*self._key, values.alias("old")), new.select(*self._key, values.alias("new"))]
-        compared = stack(sides).groupBy(*self._key).agg(*(F.max(s).alias(s) for s in ("old", "new")))
+        values = F.struct(*(column for column in new.columns if column not in self.key))
+        sides = [old.select(*self.key, values.alias("old")), new.select(*self.key, values.alias("new"))]
+        compared = stack(sides).groupBy(*self.key).agg(*(F.max(s).alias(s) for s in ("old", "new")))
         changed = compared.where(~F.equal_null("old", "new")).select(
-            *self._key, F.coalesce("new", "old").alias("values"), F.isnull("new").alias("removed")
+            *self.key, F.coalesce("new", "old").alias("values"), F.isnull("new").alias("removed")
         )
-        self.upsert(changed.select(*self._key, "values.*", "removed"), batch)
+        self.upsert(changed.select(*self.key, "values.*", "removed"), batch)
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The current rows among stored rows that include each of their keys' latest version."""
-        if len(self.batches()) > 1:
-            versions = last_per_key(versions, self._key, [self._declared.version])
-        return versions.where(~F.col("removed")).select(*self.columns).drop("removed")
+        return self._present(self._condense(versions))
+
+    def current_of(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows, as they stood before a batch, that match `keys`: distinct values of some key columns."""
+        versions = self.read(before, Ranges.of(keys, self._declared.order))
+        return self.resolve(lookup(versions, keys, keys.columns, "semi"))
 
     def current(self) -> DataFrame:
         """The table as it stands."""
-        return self.resolve(self.read())
+        end = self.next_batch()
+        return (self.resolve if len(self._folders(SEED, end)) > 1 else self._present)(self.read(end))
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, ["batch"])
+
+    def _present(self, latest: DataFrame) -> DataFrame:
+        return latest.where(~F.col("removed")).select(*self.columns).drop("removed")
+
+
+def _run_folder(first: int, end: int) -> str:
+    return f"batch={first}" if end == first + 1 else f"merged={first}_to_{end - 1}"

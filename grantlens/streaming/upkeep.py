@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from grantlens.distributed.concurrency import for_each
 from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage
-from grantlens.functions.conditions import is_true
 from grantlens.operators.audit.findings import status_findings
 from grantlens.operators.history.timeline import (
     CHANGE_ORDER,
@@ -31,6 +30,7 @@ from grantlens.operators.roles.profiles import (
 from grantlens.policy import THIS_REVIEW, Policy
 from grantlens.sources.schemas import ACCESS_CHANGES, ASSIGNMENTS, EMPLOYEE_CHANGES, EMPLOYEES, PAIR
 from grantlens.sources.snapshot import Snapshot, read_snapshot
+from grantlens.streaming.ranges import Ranges
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
 from grantlens.streaming.tables import SEED, StreamTable
 
@@ -44,11 +44,12 @@ ROLES = StreamTable(
     "department string, entitlement_name string, holders bigint, headcount bigint, drift string",
     key=("department", "entitlement_name"),
 )
-_TALLIES = StreamTable("tallies", "department string, entitlement_name string, holders bigint")
+_TALLIES = StreamTable("tallies", "department string, entitlement_name string, holders bigint", merged=False)
 _CHANGES = StreamTable(
     "changes",
     "employee_id bigint, changed_at timestamp, change_id bigint, department string, "
     "job_title string, status string, entitlement_id bigint, is_grant boolean",
+    order="employee_id",
 )
 _RECORD = ["department", "job_title", "status"]
 
@@ -100,7 +101,7 @@ def stream_role_upkeep(
 
     def update(changes: DataFrame, batch: int) -> None:
         before, after = log.advance(changes, batch)
-        so_far = tallies.read_batch(tallies.batches(before=batch)[-1])
+        so_far = tallies.read_batch(batch - 1)
         terms = stack([so_far, tally(after), tally(before).withColumn("holders", -F.col("holders"))])
         totals = terms.groupBy("department", "entitlement_name").agg(F.sum("holders").alias("holders"))
         tallies.append(totals.where(F.col("holders") > 0), batch)
@@ -108,11 +109,11 @@ def stream_role_upkeep(
 
     tallies.append(tally(snapshot), SEED)
     run.consume(log.stream, update)
-    return roles.current() if roles.batches() else drift_at(SEED)
+    return roles.current() if roles.next_batch() > 0 else drift_at(SEED)
 
 
 class ChangeLog:
-    """Both change feeds as one `stream`, and the memory of all changes that it has delivered."""
+    """Both change feeds as one `stream`, and everybody's rows in the snapshot and changes since."""
 
     def __init__(self, run: StreamRun, snapshot: Snapshot):
         self._snapshot = snapshot
@@ -120,17 +121,16 @@ class ChangeLog:
         people = usable_employee_changes(run.follow(EMPLOYEE_CHANGES))
         access = usable_access_changes(run.follow(ACCESS_CHANGES))
         self.stream = stack([people, access]).select(*self._table.columns)
+        start = employee_timeline(snapshot.employees, access_timeline(snapshot.assignments, self._table.read(SEED)))
+        self._table.append(start, SEED)
 
     def advance(self, changes: DataFrame, batch: int) -> tuple[Snapshot, Snapshot]:
         """Store a micro-batch, and return the people whom it touches before it and after it."""
         self._table.append(changes, batch)
         touched = self._table.read_batch(batch).select("employee_id").distinct()
-        known = self._table.read(before=batch + 1)
+        known = self._table.read(batch + 1, Ranges.of(touched, "employee_id"))
         is_access = F.col("entitlement_id").isNotNull()
-        timelines = {
-            EMPLOYEES: employee_timeline(self._snapshot.employees, known.where(~is_access)),
-            ASSIGNMENTS: access_timeline(self._snapshot.assignments, known.where(is_access)),
-        }
+        timelines = {EMPLOYEES: known.where(~is_access), ASSIGNMENTS: known.where(is_access)}
         values = {EMPLOYEES: _RECORD, ASSIGNMENTS: ["is_grant"]}
         states = for_each(
             changes.sparkSession,
@@ -150,7 +150,7 @@ def _before_and_after(
     timeline: DataFrame, key: Sequence[str], values: Sequence[str], touched: DataFrame, batch: int
 ) -> DataFrame:
     state = F.struct(*CHANGE_ORDER, *values)
-    is_new = is_true(F.col("batch") == batch)
+    is_new = F.col("batch") == batch
     rows = timeline.select(*key, *CHANGE_ORDER, *values, "batch")
     return stage(
         lookup(rows, touched, "employee_id", "semi")

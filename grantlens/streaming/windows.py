@@ -5,35 +5,40 @@ the marks of a kind counts distinct events, users or entitlements. Marks are row
 which lets a busy window spread over any number of tasks.
 """
 
-from collections.abc import Mapping, Sequence
+import dataclasses
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.distributed.joins import stack
+from grantlens.distributed.staging import stage
 from grantlens.functions.dates import slot_start
 from grantlens.operators.detail import with_catalogue
 from grantlens.policy import DENIED, SUCCESS
 from grantlens.sources.schemas import PAIR, USAGE_EVENTS
 from grantlens.sources.snapshot import read_snapshot
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import AppendTable, Span, StreamTable
+from grantlens.streaming.tables import AppendTable, KeyedTable, StreamTable
 
 HOURLY_ACTIVITY = StreamTable(
     "hourly_activity",
     "app_id bigint, hour_start timestamp, events bigint, successes bigint, denials bigint, users bigint",
     key=("app_id", "hour_start"),
+    order="hour_start",
 )
 BURSTS = StreamTable(
     "bursts",
     "employee_id bigint, window_start timestamp, denials bigint, entitlements bigint",
     key=("employee_id", "window_start"),
 )
+_DENIAL_TOTALS = dataclasses.replace(BURSTS, name="totals", order="window_start")
 _ACTIVITY_MARKS = StreamTable(
-    "marks", "app_id bigint, hour_start timestamp, kind string, id bigint", time="hour_start"
+    "marks", "app_id bigint, hour_start timestamp, kind string, id bigint", order="hour_start", period="week"
 )
 _DENIAL_MARKS = StreamTable(
-    "marks", "employee_id bigint, window_start timestamp, kind string, id bigint", time="window_start"
+    "marks", "employee_id bigint, window_start timestamp, kind string, id bigint", order="window_start", period="week"
 )
 
 
@@ -62,7 +67,7 @@ def stream_application_activity(
         marked = with_catalogue(events, snapshot).select(
             *window, _marks((event_kind, F.col("event_id")), (F.lit("user"), user))
         )
-        hourly.upsert(_recount(marks, marked, window, counted, batch), batch)
+        _count(marks, marked, hourly, counted, batch)
 
     hour = slot_start("event_time", timedelta(hours=1)).alias("hour_start")
     events = run.follow(USAGE_EVENTS).dropna(subset="event_time")
@@ -83,12 +88,13 @@ def stream_denied_bursts(
     run = StreamRun(spark, input_dir, output_dir, pace)
     window = BURSTS.key
     marks = run.open(_DENIAL_MARKS)
+    totals = run.open(_DENIAL_TOTALS)
     bursts = run.open(BURSTS)
     counted = {"denials": F.col("kind") == DENIED, "entitlements": F.col("kind") == "entitlement"}
 
     def update(marked: DataFrame, batch: int) -> None:
-        totals = _recount(marks, marked, window, counted, batch)
-        bursts.upsert(totals.where(F.col("denials") >= min_denials), batch)
+        _count(marks, marked, totals, counted, batch)
+        bursts.upsert(totals.read_batch(batch).where(F.col("denials") >= min_denials), batch)
 
     sliding = F.window("event_time", f"{window_minutes} minutes", f"{step_minutes} minutes")
     denials = (
@@ -106,22 +112,15 @@ def _marks(*kinds_and_ids: tuple[Column, Column]) -> Column:
     return F.inline(F.array(*marks))
 
 
-def _recount(
-    marks: AppendTable,
-    marked: DataFrame,
-    window: Sequence[str],
-    counted: Mapping[str, Column],
-    batch: int,
-) -> DataFrame:
-    """Store the new marks and return the totals of the windows that gained any."""
+def _count(
+    marks: AppendTable, marked: DataFrame, totals: KeyedTable, counted: Mapping[str, Column], batch: int
+) -> None:
+    """Store the marks not seen before, and add their counts to the totals of their windows."""
     marks.append_unseen(marked.dropna(subset="id"), marks.columns, batch)
-    touched = Span.of(marks.read_batch(batch), window[-1]) if marks.batches(before=batch) else None
-    return (
-        marks.read(before=batch + 1, span=touched)
-        .groupBy(*window)
-        .agg(
-            F.max("batch").alias("batch"),
-            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-        )
-        .where(F.col("batch") == batch)
-    )
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    gained = marks.read_batch(batch).groupBy(*totals.key).agg(*counts)
+    if batch > 0:
+        gained = stage(gained)
+        terms = stack([gained, totals.current_of(gained.select(*totals.key), batch)])
+        gained = terms.groupBy(*totals.key).agg(*(F.sum(name).alias(name) for name in counted))
+    totals.upsert(gained, batch)

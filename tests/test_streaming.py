@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from grantlens.distributed.files import Location
 from grantlens.jobs import JOBS
 from grantlens.streaming import dormancy, first_use, ingest, sessions
+from grantlens.streaming.ranges import Ranges
 from grantlens.streaming.runner import Pace
-from grantlens.streaming.tables import Span, StreamTable
+from grantlens.streaming.tables import MERGE_EVERY_SETTING, StreamTable
 from tests import organisations
 from tests.organisations import QUARTER_START, TABLES
 from tests.support import as_tuples, assert_matches_definition
@@ -60,12 +61,12 @@ def without_feeds(tables):
 
 @pytest.fixture(scope="module")
 def outputs_to_stop():
-    """Output folders whose job is to fail once, just before its second micro-batch becomes visible."""
+    """Output folders whose job is to fail once, just before its third micro-batch becomes visible."""
     move_to, outputs = Location.move_to, set()
 
     def unreliable(self, target):
         table = Path(target.path).parent
-        if target.path.endswith("batch=1") and table.name in LAST_TABLES and table.parent in outputs:
+        if target.path.endswith("batch=2") and table.name in LAST_TABLES and table.parent in outputs:
             outputs.remove(table.parent)
             raise OSError("stopped by the test")
         move_to(self, target)
@@ -76,20 +77,23 @@ def outputs_to_stop():
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_pieces_with_a_stop(spark, tmp_path, outputs_to_stop, job):
+def test_shuffled_pieces_with_a_stop_right_after_a_merge(spark, tmp_path, outputs_to_stop, job):
+    session = spark.newSession()
+    session.conf.set(MERGE_EVERY_SETTING, "2")
     tables = organisations.awkward(seed=1)
     folder = organisations.write(tmp_path / "in", without_feeds(tables))
     outputs_to_stop.add(tmp_path / "out")
 
     def run():
-        return JOBS[job](spark, folder, str(tmp_path / "out"), pace=FILE_BY_FILE)
+        return JOBS[job](session, folder, str(tmp_path / "out"), pace=FILE_BY_FILE)
 
-    for piece in range(3):
+    for piece in range(4):
         for feed in FEEDS:
-            deliver(folder, feed, tables[feed][piece::3])
-        if piece == 1:
+            deliver(folder, feed, tables[feed][piece::4])
+        if piece == 2:
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 run()
+            assert list(tmp_path.glob("out/*/merged=0_to_1"))
     assert_matches_definition(job, run(), folder)
 
 
@@ -137,15 +141,44 @@ def test_a_use_may_arrive_long_before_its_grant(spark, tmp_path):
     assert dict(as_tuples(matched)) == {1: plain(just_in_time), 2: None}
 
 
-def test_reading_a_span_opens_only_its_own_weeks(spark, tmp_path):
-    table = StreamTable("log", "at timestamp", time="at").open(spark, str(tmp_path))
+def test_reading_a_range_opens_only_its_own_weeks(spark, tmp_path):
+    table = StreamTable("log", "at timestamp", order="at", period="week").open(spark, str(tmp_path))
     days = spark.range(70, numPartitions=1).select(F.timestamp_seconds(F.col("id") * 86_400).alias("at"))
     table.append(days, 0)
     _, *later = sorted(tmp_path.glob("log/batch=0/week=*/*.parquet"))
     # The other weeks' files are corrupted on purpose, so that opening one would fail.
     for path in later:
         path.write_text("not Parquet")
-    assert later and table.read(span=Span.of(days.limit(3), "at")).count() == 3
+    assert later and table.read(within=Ranges.of(days.limit(3), "at")).count() == 3
+
+
+@pytest.mark.parametrize("history", [50_000, 500_000])
+def test_the_rows_scanned_for_a_few_keys_do_not_grow_with_the_table(spark, tmp_path, history):
+    table = StreamTable("log", "id bigint", order="id").open(spark, str(tmp_path))
+    table.append(spark.range(history, 0, -1, numPartitions=1), 0)
+    wanted = table.read(within=Ranges.of(spark.range(500, 50_000, 20_000), "id"))
+    assert len(wanted.collect()) == 3
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 3000
+
+
+def test_ranges_hold_every_value_however_scattered(spark):
+    ids = spark.range(100_000).select(F.xxhash64("id").alias("id")).union(spark.range(2**63 - 2, 2**63 - 1))
+    ranges = Ranges.of(ids, "id")
+    assert len(ranges.bounds) <= 128 and ids.where(~ranges.overlap("id", "id")).isEmpty()
+
+
+def test_readers_need_only_the_merged_folders_and_the_latest_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MERGE_EVERY_SETTING, "2")
+    table = StreamTable("state", "id bigint, value bigint", key=["id"], order="id").open(session, str(tmp_path))
+    for batch in range(7):
+        rows = session.range(batch, 8).withColumn("value", F.lit(batch))
+        table.upsert(rows.withColumn("removed", F.expr("id = 3 AND value = 3")), batch)
+    # The covered folders are corrupted on purpose, so that opening one would fail.
+    for path in (*tmp_path.glob("state/batch=[0-5]/*.parquet"), *tmp_path.glob("state/merged=0_to_1/*.parquet")):
+        path.write_text("not Parquet")
+    assert sorted(as_tuples(table.current())) == [(0, 0), (1, 1), (2, 2), (4, 4), (5, 5), (6, 6), (7, 6)]
 
 
 def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward, tmp_path):
