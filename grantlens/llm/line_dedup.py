@@ -76,7 +76,8 @@ def _lines() -> Column:
 
 
 def _chunk_bytes(lines: Column, first_line: Column, n_lines: Column) -> Column:
-    return F.array_join(F.slice(lines, first_line + 1, n_lines), "\n").cast("binary")
+    # Inside a lambda, `slice` would copy the whole array for every chunk.
+    return F.array_join(F.transform(indices(n_lines), lambda at: lines[first_line + at]), "\n").cast("binary")
 
 
 def _chunk_hash(chunk: Column) -> Column:

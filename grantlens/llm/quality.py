@@ -118,8 +118,11 @@ def _repeated_words(words: Column, width: int) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
 
-    starts = indices(F.size(words) - width + 1)
-    return let(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, width))), count)
+    def window_at(start: Column) -> Column:
+        # Inside a lambda, `slice` would copy the whole array for every window.
+        return F.concat_ws(" ", *(words[start + offset] for offset in range(width)))
+
+    return let(F.transform(indices(F.size(words) - width + 1), window_at), count)
 
 
 def _line_measures(lines: Column, rules: QualityRules) -> Column:
