@@ -6,7 +6,7 @@ A job's options are the parameters of its function, so the two cannot drift apar
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date
 from typing import Any, get_args, get_origin
@@ -16,6 +16,7 @@ from grantlens.session import build_session
 from grantlens.sources.formats import FORMATS
 from grantlens.sources.releases import publish
 
+_DESCRIPTION = "Access reviews and role mining."
 # Help for the options that many jobs share.
 _SHARED_OPTIONS = {
     "output_dir": "the folder for the job's datasets; without it they last only for this run",
@@ -30,16 +31,18 @@ _SHARED_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, description: str = _DESCRIPTION
+) -> None:
     """Run one job, optionally save its result, and show its first rows."""
-    parser = build_parser()
+    parser = build_parser(jobs, description)
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("grantlens").setLevel(logging.INFO)
     name = options["job"]
     try:
-        job_arguments = _job_arguments(JOBS[name], options)
-        result = JOBS[name](build_session(), options["input_dir"], **job_arguments)
+        job_arguments = _job_arguments(jobs[name], options)
+        result = jobs[name](build_session(), options["input_dir"], **job_arguments)
     except (ValueError, FileNotFoundError, FileExistsError) as mistake:
         parser.exit(1, f"grantlens {name}: {mistake}\n")
     if options["save_to"]:
@@ -47,13 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options["show"], truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, description: str = _DESCRIPTION) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
-    parser = argparse.ArgumentParser("grantlens", description="Access reviews and role mining.")
+    parser = argparse.ArgumentParser("grantlens", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("input_dir", help="the folder that holds the input tables")
         for parameter in _parameters(job):
             if is_dataclass(parameter.default):

@@ -16,14 +16,20 @@ DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, costly: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    costly: bool = False,
+    even: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows for each key.
 
     The table is broadcast if its size is within the limit. Otherwise both sides are shuffled, with
     each hot key's rows dealt into as many parts as it needs and its table rows copied to each part.
     Finding those keys reads the rows once more, so rows that are `costly` to compute are then staged.
-    `how` is ``inner``, ``left``, ``semi`` or ``anti``.
+    A caller who knows that the keys are `even` saves that pass. `how` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -33,7 +39,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     rows = stage(rows) if costly else rows
-    hot = hot_keys(rows, keys)
+    hot = {} if even else hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
     salt = unused_name("salt", rows, table)

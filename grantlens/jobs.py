@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +12,18 @@ from grantlens.streaming import alerts, dormancy, first_use, ingest, sessions, u
 _BATCH = (snapshots, loading, audits, reports, roles, mining, history, usage, models)
 _STREAMING = (ingest, alerts, dormancy, windows, sessions, first_use, upkeep)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_BATCH, *_STREAMING)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+    }
+
+
+JOBS = jobs_in(*_BATCH, *_STREAMING)
