@@ -27,7 +27,7 @@ def document_key() -> Column:
 def attach(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Set column `name` from `findings`: pairs of a `document_key` and a value. Null where there is none."""
     key, value = unused_name("document", documents), unused_name("finding", documents)
-    joined = lookup(documents.withColumn(key, document_key()), findings.toDF(key, value), key, "left")
+    joined = lookup(documents.withColumn(key, document_key()), findings.toDF(key, value), key, "left", even=True)
     return joined.withColumn(name, F.col(value)).drop(key, value)
 
 

@@ -25,6 +25,22 @@ from grantlens.llm.toxicity.scoring import score_toxicity, train_toxicity_model
 TOXIC_FROM = 0.7
 SEQUENCE_TOKENS = 2048
 
+# What `nearest_embeddings` returns, for DuckDB. It is written to be read rather than to scale.
+NEAREST_EMBEDDINGS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ),
+    scores AS (
+        SELECT asked.vec_id AS query_id, offered.vec_id,
+            coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(asked.vector, offered.vector)]), 0)::BIGINT AS score
+        FROM vectors AS asked JOIN vectors AS offered ON asked.vec_id % 20 = 0 AND asked.vec_id <> offered.vec_id
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+        vec_id, score
+    FROM scores QUALIFY rank <= 20
+"""
+
 
 def token_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all documents as compressed token ids, and return a checksum of each as read back."""
@@ -79,7 +95,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and return each piece's place and checksum."""
-    return pack_documents(read(spark, input_dir, "documents"))
+    return pack_pieces(training_pieces(read(spark, input_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def piece_segmentations(spark: SparkSession, input_dir: str, n: int = 4) -> DataFrame:
@@ -130,15 +146,15 @@ def find_secrets_by_source(documents: DataFrame) -> DataFrame:
     return find_secrets(documents, F.col("source"), F.substring_index("source", "/", 1))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """The pieces of all documents with their places in sequences, and checksums in place of their ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its `ids` and their checksum."""
     pieces = cut_pieces(documents, vocabulary_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def read(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet table of the folder."""
-    return spark.read.parquet(f"{input_dir}/{table}.parquet")
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def vocabulary_file(name: str) -> str:

@@ -108,7 +108,7 @@ def _hashed_chunks(documents: DataFrame, min_bytes: int) -> DataFrame:
 def _with_bytes(places: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch the `bytes` of the chunks at these places, splitting each of their documents once."""
     wanted = places.groupBy("document").agg(F.collect_list(F.struct("first_line", "n_lines")).alias("places"))
-    texts = lookup(documents.select(document_key().alias("document"), "text"), stage(wanted), "document")
+    texts = lookup(documents.select(document_key().alias("document"), "text"), stage(wanted), "document", even=True)
 
     def fetch(lines: Column) -> Column:
         return F.transform(

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage_as_table
 from grantlens.functions.columns import unused_name
 from grantlens.llm.batches import ID_TYPE, binary_array, flat_bytes, offsets_of
@@ -58,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) ->
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), max(1, ceil(count / pool_pieces))).alias("pool")
     pools = numbered.select(serial, "doc_id", "piece", "length", pool).groupBy("pool")
     places = pools.applyInArrow(pack_pool, f"{serial} bigint, sequence_id bigint, offset bigint")
-    return numbered.join(places, serial).drop(serial)
+    return lookup(numbered, stage_as_table(places), serial, even=True).drop(serial)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.components import connected_components
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage, stage_as_table
+from grantlens.functions.columns import column
 from grantlens.llm.expressions import ids_and_texts
 from grantlens.llm.pivot_join import spanning_links
 
@@ -57,8 +58,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     followers = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("follows"))
-    kept = lookup(documents, stage(followers.where("follows").select("doc_id")), "doc_id", "anti")
-    return kept.to(documents.schema)
+    kept = lookup(documents, stage(followers.where("follows").select("doc_id")), "doc_id", "anti", even=True)
+    return kept.select(*map(column, documents.columns))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -72,7 +72,7 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     hashed = texts.withColumn("lot", F.xxhash64("text"))
     sized = hashed.select("doc_id", "lot", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
     distinct = stage(
-        lookup(sized, known.distinct(), "doc_id")
+        lookup(sized, known.distinct(), "doc_id", even=True)
         .groupBy("lot", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlens.llm import jobs
 from grantlens.llm.top_k import quantize, top_k_inner_products
-from tests.support import as_tuples, assert_same_rows, sample_tables
+from tests.support import as_tuples, assert_same_rows, run_sql, sample_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -52,5 +52,6 @@ def test_the_job_searches_all_embeddings(spark):
     folder = sample_tables("sf0.01")
     rows = pq.read_table(f"{folder}/embeddings.parquet").to_pylist()
     vectors = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in rows]
-    expected = plain_top_k([row for row in vectors if row[0] % 20 == 0], vectors, 20)
-    assert_same_rows(jobs.nearest_embeddings(spark, folder), list(expected))
+    expected = list(plain_top_k([row for row in vectors if row[0] % 20 == 0], vectors, 20))
+    assert_same_rows(jobs.nearest_embeddings(spark, folder), expected)
+    assert_same_rows(run_sql(folder, jobs.NEAREST_EMBEDDINGS_SQL), expected)
