@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantlens.distributed.staging import stage_as_table
 from grantlens.llm import jobs
 from grantlens.llm.line_dedup import remove_repeated_chunks
+from grantlens.llm.packing import pack_pieces
 from grantlens.llm.secrets import redact_secrets
 from grantlens.llm.simhash import drop_near_duplicates
 
@@ -41,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of all documents in training sequences. A null text is packed as an empty one."""
-    return jobs.pack_documents(docs)
+    """Place the token ids of all documents in training sequences. A null text is packed as an empty one."""
+    return pack_pieces(jobs.training_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
