@@ -13,7 +13,7 @@ WINDOW_STRIDE = 24
 BUCKET_BITS = 19
 PADDING = -1
 
-_GRAM_SIZES = (3, 5, 7)
+_GRAM_SIZES = (4, 6, 8)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 

@@ -12,10 +12,10 @@ from grantlens.llm.toxicity.network import Gradients, Weights, gradients, initia
 
 _TEXTS_PER_STEP = {0: 20, 1: 12}
 _LAYER_RATE = 0.02
-_TABLE_RATE = 0.1
+_TABLE_RATE = 0.02
 _TABLE_DAMPING = 1e-4
-_SEED_SCALE = 0.2
-_SEED_Z = 2.0
+_SEED_SCALE = 0.5
+_SEED_Z = 1.5
 
 
 def fit(clean: pa.Array, toxic: pa.Array, steps: int, seed: int) -> Weights:
