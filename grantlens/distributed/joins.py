@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.skew import hot_keys
-from grantlens.distributed.staging import size_in_bytes, stage
+from grantlens.distributed.staging import BOUNDLESS, size_in_bytes, stage
 from grantlens.functions.columns import row_hash, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.grantlens.broadcastLimitBytes"
@@ -35,7 +35,11 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if size_in_bytes(table) <= limit:
+    size = size_in_bytes(table)
+    if size == BOUNDLESS:
+        table = stage(table)
+        size = size_in_bytes(table)
+    if size <= limit:
         return rows.join(F.broadcast(table), keys, how)
 
     rows = stage(rows) if costly else rows

@@ -18,12 +18,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     A key is hot if it alone has more rows than the average shuffle partition, and its parts are half
     that size. So there are fewer hot keys than partitions, and at most three parts per partition.
     """
-    partitions = shuffle_partitions(rows)
     sampled = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    frequent = sampled.rollup("hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    counts = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
-    average = counts.pop(None, 0) / partitions
-    return {key: ceil(2 * count / average) for key, count in counts.items() if count > average}
+    counts, count = sampled.groupBy("hash").count(), F.col("count")
+    load = count * shuffle_partitions(rows) / counts.agg(F.sum(count)).scalar()
+    return dict(counts.where((count >= _MIN_SAMPLED_ROWS) & (load > 1)).select("hash", F.ceil(2 * load)).collect())
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.distributed.files import Location
 
+BOUNDLESS = sys.maxsize
+
 _COMPACT_PARTITION_BYTES = 1024 * 1024
 _ABSURD_ESTIMATE = 10**300
 
@@ -69,12 +71,12 @@ def size_in_bytes(rows: DataFrame) -> int:
     Rows that derive from one staged result are measured by its files. Otherwise this is Spark's
     estimate from the sizes of the input files, which errs high: it ignores filters, and takes a
     join to be the product of its sides. Neither tells how far an explode multiplies rows, so
-    exploded rows count as boundless until they are staged.
+    exploded rows count as `BOUNDLESS` until they are staged.
     """
     plan = _optimized_plan(rows)
     patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
     if plan.containsPattern(patterns.GENERATE()):
-        return sys.maxsize
+        return BOUNDLESS
     leaves = plan.collectLeaves()
     source = leaves.head()
     if leaves.size() == 1 and source.nodeName() == "LogicalRDD" and source.rdd().isCheckpointed():
