@@ -15,8 +15,8 @@ def text_or_empty() -> Column:
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, with null texts read as empty."""
-    return documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    """Just `doc_id` and `text`, fit for Python: null texts are empty, and bytes that are not UTF-8 are U+FFFD."""
+    return documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
 
 
 def document_key() -> Column:

@@ -2,7 +2,7 @@
 
 import heapq
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +83,8 @@ class Lattice:
         forward = np.full(self._first_nodes[-1], -NO_ALTERNATIVE)
         forward[self._first_nodes[:-1]] = 0
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        for edges in np.split(order, np.cumsum(np.bincount(depths))):
+        for start, end in pairwise(offsets_of(np.bincount(depths))):
+            edges = order[start:end]
             np.maximum.at(forward, self._targets[edges], forward[self._sources[edges]] + self._scores[edges])
         return forward
 

@@ -26,9 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from grantlens.distributed.files import Location
-from grantlens.distributed.staging import stage
 from grantlens.llm.batches import ID_TYPE
 from grantlens.llm.expressions import ids_and_texts
+from grantlens.llm.sampling import lowest_lots
 from grantlens.llm.token_shards import COMPRESSION_LEVEL, open_file, read_shard, write_shard
 from grantlens.llm.tokenizing import shared_encoder, tokenize
 
@@ -71,7 +71,8 @@ def write_token_store(
     target.create()
     folder = target.uri()
     id_bytes = 2 if max(end_id + 1, Tokenizer.from_file(tokenizer_file).get_vocab_size()) <= 1 << 16 else 4
-    sample = tokenize(_short_texts(texts, sample_texts, sample_text_bytes), tokenizer_file, end_id)
+    short = texts.where(F.octet_length("text") <= sample_text_bytes).withColumn("lot", F.xxhash64("doc_id", "text"))
+    sample = tokenize(lowest_lots(short, sample_texts, texts.count()), tokenizer_file, end_id)
     dictionary = _train_dictionary(sample, dictionary_bytes, id_bytes)
     with open_file(f"{folder}/{_DICTIONARY}", writing=True) as file:
         file.write(dictionary)
@@ -121,13 +122,6 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     return one_per_task.mapInArrow(read_shards, _DOCUMENT_ROW)
 
 
-def _short_texts(texts: DataFrame, count: int, max_bytes: int) -> DataFrame:
-    """A repeatable sample. Its lots are drawn first, so that only the chosen texts leave their tasks."""
-    short = texts.where(F.octet_length("text") <= max_bytes).withColumn("lot", F.xxhash64("doc_id", "text"))
-    lots = stage(short.select("lot").orderBy("lot").limit(count))
-    return short.join(F.broadcast(lots), "lot", "semi").distinct()
-
-
 def _train_dictionary(sample: DataFrame, size: int, id_bytes: int) -> bytes:
     """A dictionary for the sampled id arrays; an empty one if zstandard finds them too few to train on."""
     arrays = sorted(sample.select("ids").toArrow()["ids"].to_pylist())

@@ -43,7 +43,7 @@ def top_k_inner_products(
     candidates: DataFrame,
     k: int,
     bins: int = 256,
-    query_block: int = 1024,
+    query_block: int = 4096,
     candidate_block: int = 8192,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.

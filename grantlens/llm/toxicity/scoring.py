@@ -12,6 +12,7 @@ from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage
 from grantlens.llm.batches import byte_ranges
 from grantlens.llm.expressions import ids_and_texts, text_or_empty
+from grantlens.llm.sampling import lowest_lots
 from grantlens.llm.toxicity.inputs import PADDING, Windows
 from grantlens.llm.toxicity.network import Weights, initial_weights, sigmoid, window_logits
 from grantlens.llm.toxicity.training import fit
@@ -56,7 +57,7 @@ def score_toxicity(documents: DataFrame, model: Weights) -> DataFrame:
             scores = [score_texts(shared.value, texts[rows]) for rows in byte_ranges(texts, _BATCH_BYTES)]
             yield pa.array(np.concatenate(scores), pa.float64())
 
-    return documents.withColumn("score", worst_window(text_or_empty()))
+    return documents.withColumn("score", worst_window(F.make_valid_utf8(text_or_empty())))
 
 
 def score_texts(model: Weights, texts: pa.Array) -> np.ndarray:
@@ -76,8 +77,9 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
         .groupBy("lot", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    classes = [distinct.where(F.col("toxic") == label).orderBy("lot").limit(max_texts) for label in (0, 1)]
-    drawn = stack(classes).toArrow().to_pandas().sort_values("lot")
+    classes = [distinct.where(F.col("toxic") == label) for label in (0, 1)]
+    drawn = stack(lowest_lots(rows, max_texts, rows.count()) for rows in classes)
+    drawn = drawn.toArrow().to_pandas().sort_values("lot")
     drawn = drawn[drawn.groupby("toxic")["size"].cumsum() <= max_bytes]
 
     chosen = texts.sparkSession.createDataFrame(pa.Table.from_pandas(drawn, preserve_index=False))

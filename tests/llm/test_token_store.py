@@ -96,6 +96,14 @@ def test_too_few_documents_for_a_dictionary(spark, tmp_path, documents):
     assert_same_rows(read_token_store(spark, str(tmp_path)).drop("stored_bytes"), list(expected_rows(documents)))
 
 
+@pytest.mark.side_by_side
+def test_bytes_that_are_not_utf8_are_stored_as_replacement_characters(spark, tmp_path):
+    # The damaged text is made up for the test.
+    write(spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text"), tmp_path)
+    stored = read_token_store(spark, str(tmp_path)).drop("stored_bytes")
+    assert_same_rows(stored, list(expected_rows([(1, "a\ufffdb")])))
+
+
 @pytest.mark.side_by_side
 def test_single_documents_are_read_without_the_other_frames(spark, tmp_path):
     documents = sample_documents()
