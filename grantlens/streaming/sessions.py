@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlens.distributed.joins import stack
+from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import is_true
 from grantlens.functions.dates import shifted, slot_start
@@ -18,17 +18,20 @@ from grantlens.policy import SUCCESS
 from grantlens.sources.schemas import USAGE_EVENTS
 from grantlens.streaming.ranges import Ranges
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import StreamTable
+from grantlens.streaming.tables import AppendTable, StreamTable
 
 SESSIONS = StreamTable(
     "sessions",
-    "employee_id bigint, session_start timestamp, session_end timestamp, events bigint, "
-    "entitlement_ids array<bigint>",
+    "employee_id bigint, session_start timestamp, session_end timestamp, events bigint, entitlements bigint",
     key=("employee_id", "session_start"),
     order="session_end",
     since="session_start",
     period="week",
 )
+# A session's distinct entitlements are rows, so an account may use any number of them.
+_ENTITLEMENTS = StreamTable(
+    "entitlements", "employee_id bigint, session_start timestamp, entitlement_id bigint", order="session_start"
+)
 _USES = StreamTable(
     "uses",
     "event_id bigint, employee_id bigint, entitlement_id bigint, event_time timestamp",
@@ -48,62 +51,75 @@ def stream_usage_sessions(
     run = StreamRun(spark, input_dir, output_dir, pace)
     gap = timedelta(minutes=gap_minutes)
     uses = run.open(_USES)
+    entitlements = run.open(_ENTITLEMENTS)
     sessions = run.open(SESSIONS)
 
     def update(events: DataFrame, batch: int) -> None:
         uses.append_unseen(events, ["event_id"], batch)
-        new = uses.read_batch(batch)
-        pieces = _slots(new, gap).withColumn("is_stored", F.lit(False))
+        new = uses.read_batch(batch).withColumn("slot", slot_start("event_time", gap))
+        pieces = _slots(new).withColumn("is_stored", F.lit(False))
         if batch > 0:
             # A session's end only ever moves later, so ranges that meet any version meet the latest.
             within_reach = Ranges.of(new, "event_time").widened(back=gap, ahead=gap)
             accounts = new.select("employee_id").distinct()
             versions = sessions.read(batch, within_reach).join(accounts, "employee_id", "semi")
             pieces = stack([pieces, sessions.resolve(versions).withColumn("is_stored", F.lit(True))])
-        sessions.upsert(_session_changes(pieces, gap), batch)
+        placed = _place(pieces, gap)
+        used = _entitlements_used(placed, new, entitlements, batch)
+        entitlements.append(used.where(~F.col("is_stored")), batch)
+        sessions.upsert(_session_changes(placed, used), batch)
 
     successes = run.follow(USAGE_EVENTS).where(F.col("outcome") == SUCCESS)
     run.consume(successes.select(*uses.columns).dropna(subset=["employee_id", "event_time"]), update)
-    entitlements = F.size("entitlement_ids").cast("bigint")
-    return sessions.current().withColumn("entitlements", entitlements).drop("entitlement_ids")
+    return sessions.current()
 
 
-def _slots(uses: DataFrame, gap: timedelta) -> DataFrame:
-    return (
-        uses.groupBy("employee_id", slot_start("event_time", gap).alias("slot"))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("events"),
-            F.collect_set("entitlement_id").alias("entitlement_ids"),
-        )
-        .drop("slot")
+def _slots(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("employee_id", "slot").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count("*").alias("events"),
     )
 
 
-def _session_changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Join new slots and stored sessions that lie within the gap of each other.
-
-    Returns the sessions that gained events, and as removed those that now start earlier.
-    """
+def _place(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Give new slots and stored sessions that lie within the gap of each other one `joined_start`."""
     start = F.col("session_start")
     in_order = Window.partitionBy("employee_id").orderBy("session_start", "is_stored")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = stage(
+    return stage(
         pieces.withColumn("continues", is_true(start <= shifted(reached, gap))).withColumn(
             "joined_start", F.max(F.when(~F.col("continues"), start)).over(in_order)
         )
     )
+
+
+def _entitlements_used(placed: DataFrame, new: DataFrame, stored: AppendTable, batch: int) -> DataFrame:
+    """Each joined session's distinct entitlements, and whether they are already stored under its start."""
+    fresh = lookup(new.dropna(subset="entitlement_id"), placed, ["employee_id", "slot"])
+    sessions = placed.where("is_stored")
+    earlier = lookup(stored.read(batch, Ranges.of(sessions, "session_start")), sessions, SESSIONS.key)
+    in_place = F.col("is_stored") & (F.col("session_start") == F.col("joined_start"))
+    return stage(
+        stack([fresh, earlier])
+        .groupBy("employee_id", F.col("joined_start").alias("session_start"), "entitlement_id")
+        .agg(F.bool_or(in_place).alias("is_stored"))
+    )
+
+
+def _session_changes(placed: DataFrame, used: DataFrame) -> DataFrame:
+    """The sessions that gained events, and as removed those that now start earlier."""
+    parts = placed.withColumn("session_start", F.col("joined_start"))
     joined = (
-        placed.select("*", F.posexplode_outer("entitlement_ids").alias("index", "entitlement_id"))
-        .groupBy("employee_id", F.col("joined_start").alias("session_start"))
+        stack([parts, used])
+        .groupBy(*SESSIONS.key)
         .agg(
             F.max("session_end").alias("session_end"),
-            F.sum(F.when(F.zeroifnull("index") == 0, F.col("events"))).alias("events"),
-            F.collect_set("entitlement_id").alias("entitlement_ids"),
+            F.sum("events").alias("events"),
+            F.count("entitlement_id").alias("entitlements"),
             F.bool_and("is_stored").alias("unchanged"),
         )
         .where(~F.col("unchanged"))
     )
-    absorbed = placed.where(F.col("is_stored") & (start != F.col("joined_start")))
+    absorbed = placed.where(F.col("is_stored") & (F.col("session_start") != F.col("joined_start")))
     return stack([joined.withColumn("removed", F.lit(False)), absorbed.withColumn("removed", F.lit(True))])
