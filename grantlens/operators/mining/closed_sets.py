@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
-from grantlens.distributed.staging import stage
+from grantlens.distributed.staging import stage, stage_compact
 from grantlens.functions.conditions import is_true
 from grantlens.functions.sets import each_and_null, sorted_set
 from grantlens.operators.mining.coding import coded_profiles, decode_names
+from grantlens.operators.roles.profiles import distinct_profiles
+from grantlens.sources.schemas import ENTITLEMENTS
 from grantlens.sources.snapshot import Snapshot
 
 
@@ -25,10 +27,10 @@ def frequent_entitlement_sets(snapshot: Snapshot, min_holders: int, min_share: f
 
     A set is closed if its holders have no further name in common.
     """
-    profiles = coded_profiles(snapshot).groupBy("names").agg(F.count("*").alias("employees"))
-    rows = stage(profiles.withColumn("branch", F.array().cast("array<bigint>")))
-    headcount = rows.agg(F.sum("employees")).first()[0] or 0
+    profiles = stage_compact(distinct_profiles(coded_profiles(snapshot)))
+    headcount = profiles.agg(F.sum("employees")).first()[0] or 0
     needed = max(1, min_holders, math.ceil(Fraction(str(min_share)) * headcount))
+    rows, ranked = _rarest_first(profiles, snapshot, needed)
 
     found = []
     while True:
@@ -38,10 +40,25 @@ def frequent_entitlement_sets(snapshot: Snapshot, min_holders: int, min_share: f
         if growing.isEmpty():
             break
         narrowed = lookup(rows, growing, "branch").withColumn("names", F.array_intersect("names", "open"))
-        rows = stage(_split(narrowed))
+        rows = stage_compact(_split(narrowed))
 
     sets = stack(found).withColumn("set_size", F.size("closed")).where(F.col("set_size") > 1)
-    return decode_names(sets, snapshot, "closed").select("entitlement_names", "set_size", "holders")
+    return decode_names(sets, ranked, "closed").select("entitlement_names", "set_size", "holders")
+
+
+def _rarest_first(profiles: DataFrame, snapshot: Snapshot, needed: int) -> tuple[DataFrame, Snapshot]:
+    """The root branch with its frequent names numbered by rising popularity, and a catalogue of those numbers.
+
+    In this order a branch is narrow from its first name on, and nested sets are all closed in one pass.
+    """
+    held = profiles.select("profile_id", "employees", F.explode("names").alias("entitlement_id"))
+    frequent = held.groupBy("entitlement_id").agg(F.sum("employees").alias("count")).where(F.col("count") >= needed)
+    ranks = stage(frequent.orderBy("count", "entitlement_id").withColumn("rank", F.monotonically_increasing_id()))
+    rows = lookup(held, ranks, "entitlement_id").groupBy("profile_id", "employees").agg(
+        sorted_set("rank").alias("names"), F.array().cast("array<bigint>").alias("branch")
+    )
+    catalogue = lookup(snapshot.entitlements, ranks, "entitlement_id").withColumn("entitlement_id", F.col("rank"))
+    return stage_compact(rows), snapshot.replacing({ENTITLEMENTS: stage(catalogue)})
 
 
 def _close_branches(rows: DataFrame, needed: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import DEFAULT_BROADCAST_LIMIT, lookup
+from grantlens.distributed.skew import shuffle_partitions
 from grantlens.distributed.staging import size_in_bytes, stage, stage_compact
 from grantlens.functions.sets import shared_count
 from grantlens.operators.mining.coding import coded_profiles
@@ -26,7 +27,9 @@ def refined_role_groups(
         raise ValueError(f"max_passes must be at least 1, got {max_passes}")
     profiles = stage(coded_profiles(snapshot))
     # Colleagues with equal access always move together, so they are followed as one row.
-    groups = stage(distinct_profiles(profiles, DEPARTMENT).withColumn("role_group", F.col("department")))
+    groups = distinct_profiles(profiles, DEPARTMENT).withColumn("role_group", F.col("department"))
+    # A profile costs far more time than its bytes suggest, so Spark must not merge these partitions.
+    groups = stage(groups.repartition(shuffle_partitions(groups), "profile_id"))
     for _ in range(max_passes):
         roles = stage_compact(group_roles(groups, ["role_group"], policy.role_threshold))
         groups = _move_to_nearest(groups, roles, blocks=1 + size_in_bytes(roles) // block_bytes)

@@ -76,6 +76,13 @@ def test_regrouping_does_not_depend_on_how_many_roles_travel_at_once(spark, awkw
     assert_same_rows(found, expected)
 
 
+def test_deeply_nested_sets_are_all_found(spark, tmp_path):
+    people = [("Sales", list(range(size))) for size in range(1, 90)]
+    folder = organisations.write(tmp_path, organisations.from_profiles(people))
+    found = mining.frequent_entitlement_sets(spark, folder).select("set_size", "holders")
+    assert_same_rows(found, [(size, 90 - size) for size in range(2, 86)])
+
+
 def test_a_long_chain_of_roles_with_a_shortcut(spark, tmp_path):
     profiles = [list(range(size)) for size in range(1, 41)] + [[0, 100], [*range(40), 100]]
     folder = organisations.write(tmp_path, organisations.from_profiles([("Sales", held) for held in profiles * 2]))
