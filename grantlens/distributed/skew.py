@@ -1,7 +1,6 @@
 """Spotting the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -6,12 +6,15 @@ Parquet and ORC statistics, so a search for them reads little more than the foot
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from grantlens.distributed.joins import stack
+from grantlens.functions.conditions import each_label
 from grantlens.sources.formats import read_files
 from grantlens.sources.schemas import ddl
 
@@ -39,7 +42,14 @@ def missing_in_some_part(spark: SparkSession, path: str, file_format: str, colum
     """The columns, of the types that the tables use, which any Parquet or ORC file with rows lacks."""
     columns = {name: kind for name, kind in columns.items() if kind in _ABSENT}
     rows = read_files(spark, path, file_format, marking_absence(columns))
-    gaps = stack(rows.where(_is_absent(*column)).select(F.lit(column[0]).alias("name")) for column in columns.items())
+    absent = {name: _is_absent(name, kind) for name, kind in columns.items()}
+    # Some writers give times no statistics, so these are searched apart and cannot spoil the others' search.
+    times = {name: absent.pop(name) for name, kind in columns.items() if kind.startswith("timestamp")}
+    gaps = stack(
+        rows.where(reduce(or_, tests.values())).select(each_label(tests).alias("name"))
+        for tests in (absent, times)
+        if tests
+    )
     return sorted(row.name for row in gaps.distinct().collect())
 
 
