@@ -3,7 +3,6 @@
 `cut_pieces` tokenizes, `pack_pieces` places the pieces, and `assemble_sequences` joins their ids.
 """
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np

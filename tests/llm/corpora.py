@@ -18,7 +18,7 @@ ODD_TEXTS = [
     " \n\t\n",
     "one",
     "It's  two spaces ,\ttabs\r\nand CAPS. \n\nDon't!?\x0b\x0cend ",
-    "naïve été ́x ΣΑΣ İ 東京。🙂🙂 \U0001f9ec a b   c  d 　e\x00f\x1c g \x85h",
+    "naïve e\u0301te\u0301 \u0301x ΣΑΣ İ 東京。🙂🙂 \U0001f9ec a\u00a0b \u00a0 c\u2028 d \u3000e\x00f\x1c g \x85h",
     "a <|endoftext|> b.<|startoftext|>c <s> 12,345.6",
     "x" * 3000,
 ]

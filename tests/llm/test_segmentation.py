@@ -95,7 +95,7 @@ def test_decoding_the_librarys_ids_and_broken_ones(spark, model_file, library):
 
     cases = {
         serialized([1, *library.encode(" Two  words\n🙂"), 2]): " Two  words\n🙂",
-        serialized([10**6, library.piece_to_id("<0xFF>")]): "�",
+        serialized([10**6, library.piece_to_id("<0xFF>")]): "\ufffd",
         b"": "",
         b"odd": None,
         None: None,

@@ -20,7 +20,7 @@ from grantlens.llm.tokenizing import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, as_frame, nulls_first, odd_documents, sample_documents
 from tests.support import assert_same_rows, sample_tables
 
-AWKWARD_PARTS = [*"ab Z.,!?'s\n\n  \t\r1é東🙂́  　\x85\x1c|", "<|endoftext|>", "'ll", "the"]
+AWKWARD_PARTS = [*"ab Z.,!?'s\n\n  \t\r1é東🙂\u0301\u00a0\u2003\u3000\x85\x1c|", "<|endoftext|>", "'ll", "the"]
 
 
 def library_ids(tokenizer, text, end_id=1):
