@@ -32,9 +32,11 @@ def train_toxicity_model(
     """Fit the network to `labels`, which has `doc_id` and `toxic`. Only the texts are inputs.
 
     The sample is the distinct whole texts that hash lowest: at most `texts_per_class` and
-    `bytes_per_class` for each label. Labels other than 0 and 1, and those of no document, are ignored.
-    An id or a text that has both labels counts as toxic. Without a text of each class nothing can be
-    learned, and the model then gives 0.5 to every text with a word.
+    `bytes_per_class` for each label, of which no single text may take over a third.
+
+    Labels other than 0 and 1, and those of no document, are ignored. An id or a text that has both labels
+    counts as toxic. Without a text of each class nothing can be learned, and the model then gives 0.5 to
+    every text with a word.
     """
     clean, toxic = _sample(ids_and_texts(documents), labels, texts_per_class, bytes_per_class)
     if len(clean) and len(toxic):
@@ -71,13 +73,13 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     """The clean and the toxic texts to learn from. They are chosen by hash and size, so no text is shuffled."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     hashed = texts.withColumn("lot", F.xxhash64("text"))
-    sized = hashed.select("doc_id", "lot", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
+    sized = hashed.select("doc_id", "lot", F.octet_length("text").alias("size"))
     distinct = stage(
         lookup(sized, known.distinct(), "doc_id", even=True)
         .groupBy("lot", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    classes = [distinct.where(F.col("toxic") == label) for label in (0, 1)]
+    classes = [distinct.where((F.col("toxic") == label) & (F.col("size") <= max_bytes // 3)) for label in (0, 1)]
     drawn = stack(lowest_lots(rows, max_texts, rows.count()) for rows in classes)
     drawn = drawn.toArrow().to_pandas().sort_values("lot")
     drawn = drawn[drawn.groupby("toxic")["size"].cumsum() <= max_bytes]

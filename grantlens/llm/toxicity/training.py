@@ -10,7 +10,7 @@ import pyarrow as pa
 from grantlens.llm.toxicity.inputs import BUCKET_BITS, Spellings, Windows
 from grantlens.llm.toxicity.network import Gradients, Weights, gradients, initial_weights, window_logits
 
-_TEXTS_PER_STEP = {0: 20, 1: 12}
+_CLEAN_PER_STEP, _TOXIC_PER_STEP = 20, 12
 _LAYER_RATE = 0.02
 _TABLE_RATE = 0.02
 _TABLE_DAMPING = 1e-4
@@ -24,16 +24,16 @@ def fit(clean: pa.Array, toxic: pa.Array, steps: int, seed: int) -> Weights:
     weights = initial_weights(random)
     _seed_embeddings(weights, clean, toxic)
     optimizer = _Optimizer(weights)
-    labels = np.repeat(list(_TEXTS_PER_STEP), list(_TEXTS_PER_STEP.values())).astype(np.float32)
+    texts = pa.concat_arrays([clean, toxic])
+    labels = np.repeat(np.float32([0, 1]), [_CLEAN_PER_STEP, _TOXIC_PER_STEP])
     for step in range(steps):
-        drawn = [
-            texts.take(random.integers(len(texts), size=count))
-            for texts, count in zip((clean, toxic), _TEXTS_PER_STEP.values())
-        ]
-        windows = Windows.of(pa.concat_arrays(drawn))
+        drawn_clean = random.integers(len(clean), size=_CLEAN_PER_STEP)
+        drawn_toxic = random.integers(len(clean), len(texts), size=_TOXIC_PER_STEP)
+        distinct, copies = np.unique(np.append(drawn_clean, drawn_toxic), return_inverse=True)
+        windows = Windows.of(texts.take(distinct))
         by_text = np.split(window_logits(weights, windows), windows.offsets[1:-1])
         worst = windows.offsets[:-1] + [logits.argmax() for logits in by_text]
-        optimizer.step(gradients(weights, windows.take(worst), labels), pace=min(1, 2 * (1 - step / steps)))
+        optimizer.step(gradients(weights, windows.take(worst[copies]), labels), pace=min(1, 2 * (1 - step / steps)))
     return weights
 
 
