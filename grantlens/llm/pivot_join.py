@@ -22,7 +22,7 @@ from grantlens.distributed.staging import stage
 
 PIVOTS = np.random.default_rng(0).integers(0, 1 << 64, 16, dtype=np.uint64)
 
-_BUCKET_ROWS = 64
+_BUCKET_ROWS = 256
 _MAX_PENDING_LINKS = 100_000
 
 
