@@ -19,21 +19,26 @@ EXAMPLE, LIVE, UNCERTAIN = "example", "live", "uncertain"
 
 @dataclass(frozen=True)
 class _Kind:
-    """A pattern whose last group, `value_group`, is the secret. Shorter values than `min_length` are dropped."""
+    """A pattern whose last group, `value_group`, is the secret. Shorter values than `min_length` are dropped.
+
+    Every text with such a secret also matches `hint`, which starts with a rare character and is quick to rule out.
+    """
 
     name: str
     pattern: str
     value_group: int = 0
     min_length: int = 0
+    hint: str | None = None
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _BASE_KINDS = (
-    _Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    _Kind("assign", _ASSIGNMENT, value_group=2, min_length=12, hint="""[:=] *["']?[A-Za-z0-9+/_.=-]{12}"""),
     _Kind("access", "AKIA[A-Z0-9]{14,}"),
     _Kind("hex", "[0-9a-f]{16,}"),
 )
 # Any long token with a digit. That is too vague to report unless its ownership speaks for it.
-_OWNED = _Kind("owned", "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}")
+_OWNED = _Kind("owned", r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{20,}", hint=r"\d(?:[\w-]{10}|(?<=[\w-]{11}))")
 _KINDS = (*_BASE_KINDS, _OWNED)
 BASE_KINDS = tuple(kind.name for kind in _BASE_KINDS)
 
@@ -141,7 +146,8 @@ def _matches(text: Column, kind: _Kind, rank: int) -> Column:
             lambda gaps: F.transform(found, lambda match, ordinal: describe(match, gaps[ordinal], ordinal)),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), describe_all)
+    searched = F.when(text.rlike(kind.hint), text).otherwise("") if kind.hint else text
+    return let(F.regexp_extract_all(searched, F.lit(kind.pattern), 0), describe_all)
 
 
 def _looks_generated(value: Column) -> Column:
