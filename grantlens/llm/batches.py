@@ -13,6 +13,8 @@ Built = TypeVar("Built")
 # How every `ids` column of this subpackage is serialized: ``numpy.frombuffer(ids, ID_TYPE)`` reads it.
 ID_TYPE = np.dtype("<u4")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker(Generic[Built]):
     """An object that each Python worker builds once from broadcast arguments and keeps between tasks.
@@ -58,9 +60,21 @@ class FragmentCache:
         values = self._values.take(places)
         if self._keys.nbytes + self._values.nbytes > self._max_bytes:
             self._keys, self._values = coded.dictionary, values
+        # The arrays just replaced are each a little too small to be reused, so Arrow would hoard them.
+        pa.default_memory_pool().release_unused()
         return values.take(coded.indices)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session sets a size of its own.
+
+    By default a batch is ten thousand rows. With whole documents in them, the copies that the JVM and the
+    worker hold come to several hundred megabytes for each task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of non-null strings end to end, and the offsets at which they start and the last ends."""
     strings = strings.cast(pa.binary())

@@ -6,6 +6,7 @@ one only in the n - 1 fragments where doing so costs least, so the backward sear
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from grantlens.llm.batches import (
     byte_ranges,
     cut_texts,
     flat_bytes,
+    limit_batch_bytes,
     offsets_of,
     small_batches,
 )
@@ -45,6 +47,7 @@ def n_best_segmentations(documents: DataFrame, model_file: str, n: int) -> DataF
     """
     if n < 1:
         raise ValueError("n must be at least 1")
+    limit_batch_bytes(documents.sparkSession)
     segmenter = PerWorker(documents.sparkSession, Segmenter, Path(model_file).read_bytes(), n)
     return ids_and_texts(documents).mapInArrow(
         lambda batches: segmenter.get().segment_batches(batches),
@@ -58,6 +61,7 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     Control ids and ids beyond the vocabulary spell nothing, and bytes that are not UTF-8 become U+FFFD.
     All rows and their other columns are kept.
     """
+    limit_batch_bytes(rows.sparkSession)
     vocabulary = PerWorker(rows.sparkSession, Vocabulary, Path(model_file).read_bytes())
 
     @F.arrow_udf("binary")
@@ -75,7 +79,7 @@ class Segmenter:
 
     def __init__(self, model: bytes, n: int):
         self._vocabulary, self._n = Vocabulary(model), n
-        self._best_paths = FragmentCache(self._forward_pass)
+        self._best_paths = FragmentCache(partial(_forward_pass, self._vocabulary))
 
     def segment_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of `doc_id` and `text` into the rows that `n_best_segmentations` describes."""
@@ -119,6 +123,7 @@ class Segmenter:
         least = np.sort(np.argsort(regrets, kind="stable")[: self._n - 1])
         return least[regrets[least] < NO_ALTERNATIVE]
 
-    def _forward_pass(self, fragments: pa.Array) -> pa.StructArray:
-        parts = list(byte_ranges(fragments, _LATTICE_BYTES)) or [slice(0)]
-        return pa.concat_arrays([Lattice(self._vocabulary, fragments[part]).best_paths() for part in parts])
+
+def _forward_pass(vocabulary: Vocabulary, fragments: pa.Array) -> pa.StructArray:
+    parts = list(byte_ranges(fragments, _LATTICE_BYTES)) or [slice(0)]
+    return pa.concat_arrays([Lattice(vocabulary, fragments[part]).best_paths() for part in parts])

@@ -17,6 +17,7 @@ from grantlens.distributed.components import connected_components
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage, stage_as_table
 from grantlens.functions.columns import column
+from grantlens.llm.batches import limit_batch_bytes
 from grantlens.llm.expressions import ids_and_texts
 from grantlens.llm.pivot_join import spanning_links
 
@@ -34,6 +35,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     other columns are ignored. A row without an id links like any other but names no component, so a
     component of only such rows is null.
     """
+    limit_batch_bytes(documents.sparkSession)
 
     @F.arrow_udf("bigint")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

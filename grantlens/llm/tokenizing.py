@@ -6,6 +6,7 @@ library encodes each distinct fragment once per worker. The ids are those of enc
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -23,13 +24,14 @@ from grantlens.llm.batches import (
     byte_ranges,
     cut_texts,
     flat_bytes,
+    limit_batch_bytes,
     offsets_of,
     small_batches,
 )
 from grantlens.llm.expressions import ids_and_texts
 
 _BATCH_BYTES = 4 << 20
-_LIBRARY_CALL_BYTES = 16 << 10
+_LIBRARY_CALL_BYTES = 2 << 10
 
 # What a byte can be. Printable ASCII is visible, and so is a character with any leading byte but those
 # four under which Unicode has white space. A bracket is not: it may open a special token, which ends a text.
@@ -53,12 +55,13 @@ class TextEncoder:
     def __init__(self, definition: str, end_id: int):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._end = np.array(end_id, ID_TYPE).tobytes()
+        self._encode_whole = partial(_encode_whole, tokenizer)
         self._cache = FragmentCache(self._encode_whole)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"a\n\n{token}  {token} b" for token in added)])
         self.cuts_texts = self._encode_in_fragments(probe) == self._encode_whole(probe)
 
@@ -74,18 +77,10 @@ class TextEncoder:
         data, offsets = flat_bytes(self._cache(fragments))
         return binary_array(data, offsets[firsts])
 
-    def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for rows in byte_ranges(texts, _LIBRARY_CALL_BYTES):
-            strings = texts[rows].cast(pa.string()).to_pylist()
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
-            parts.append(binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets))
-        return pa.concat_arrays(parts)
-
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> PerWorker[TextEncoder]:
     """A `TextEncoder` for tasks. Only the submitting machine needs the file."""
+    limit_batch_bytes(spark)
     return PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
 
 
@@ -100,6 +95,16 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFram
     )
 
 
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.binary())]
+    for rows in byte_ranges(texts, _LIBRARY_CALL_BYTES):
+        strings = texts[rows].cast(pa.string()).to_pylist()
+        ids = [found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
+        parts.append(binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets))
+    return pa.concat_arrays(parts)
+
+
 def _between_tokens(data: np.ndarray) -> np.ndarray:
     """Mark the space before a word, both sides of the line break before one, and a mark after a letter."""
     kinds = _BYTE_KINDS[data]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.staging import stage
-from grantlens.llm.batches import byte_ranges
+from grantlens.llm.batches import byte_ranges, limit_batch_bytes
 from grantlens.llm.expressions import ids_and_texts, text_or_empty
 from grantlens.llm.sampling import lowest_lots
 from grantlens.llm.toxicity.inputs import PADDING, Windows
@@ -51,6 +51,7 @@ def score_toxicity(documents: DataFrame, model: Weights) -> DataFrame:
     A null or empty text, or one without words, scores 0. Every row is kept with its other columns, and
     repeated rows are scored alike. Nothing is shuffled, and the broadcast model has a fixed size.
     """
+    limit_batch_bytes(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

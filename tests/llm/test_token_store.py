@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from grantlens.llm import jobs
-from grantlens.llm.batches import FragmentCache
+from grantlens.llm.batches import FragmentCache, limit_batch_bytes
 from grantlens.llm.token_shards import read_shard, write_shard
 from grantlens.llm.token_store import read_token_store, write_token_store
 from grantlens.llm.tokenizing import TextEncoder
@@ -79,6 +79,18 @@ def test_a_full_cache_starts_again_and_stays_right():
     assert computed == [b"a", b"b", b"c", b"a"]
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("own_setting, most_rows", [(None, 40), ("50m", 100)])
+def test_python_gets_small_batches_unless_the_session_says_otherwise(spark, own_setting, most_rows):
+    session = spark.newSession()
+    if own_setting:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_setting)
+    limit_batch_bytes(session)
+    texts = session.range(100, numPartitions=1).selectExpr("repeat('a', 100000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n bigint")
+    assert most_rows / 2 < max(row.n for row in sizes.collect()) <= most_rows
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("end_id", [1, 70_000])
 def test_odd_documents_come_back_in_order_from_many_shards(shuffling_spark, tmp_path, end_id):
