@@ -12,7 +12,7 @@ a merged one covers are never read again and may be expired.
 
 import dataclasses
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ MERGE_EVERY_SETTING = "spark.grantlens.stream.mergeEvery"
 _DEFAULT_MERGE_EVERY = 8
 _PAGE_ROWS = 1000
 _PERIOD_DAYS = {"day": 1, "week": 7}
+_EPOCH = date(1970, 1, 1)
 _MICROSECONDS_PER_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 
@@ -103,11 +104,13 @@ class AppendTable:
 
     def read(self, before: int | None = None, within: Ranges | None = None) -> DataFrame:
         """The stored rows with their `batch`, optionally only earlier ones or those in some ranges."""
-        rows = self._read_folders(self._folders(SEED, self.next_batch() if before is None else before))
-        if within is not None:
-            order = self._declared.order
-            rows = rows.where(within.overlap(self._declared.since or order, order) & self._in_periods(within))
-        return rows.select(*self.columns, "batch")
+        folders = self._folders(SEED, self.next_batch() if before is None else before)
+        if within is None:
+            return self._read_folders(folders)
+        if self._declared.period:
+            folders = [f"{folder}/{period}" for folder in folders for period in self._periods(folder, within)]
+        order = self._declared.order
+        return self._read_folders(folders).where(within.overlap(self._declared.since or order, order))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch stored."""
@@ -120,7 +123,7 @@ class AppendTable:
         """Merge the longest run of batches that ends just before `end`. None of them can be repeated any more."""
         first = end - self._run_lengths(end)[0]
         if first < end - 1 and not self._has(_run_folder(first, end)):
-            rows = self._condense(self._read_folders(self._folders(first, end)).select(*self.columns, "batch"))
+            rows = self._condense(self._read_folders(self._folders(first, end)))
             order = self._declared.order
             self._write(rows.repartitionByRange(order) if order else rows.hint("rebalance"), _run_folder(first, end))
 
@@ -165,21 +168,26 @@ class AppendTable:
         """A single batch has its number in the folder's name, and a merged one in its rows."""
         period = f", {self._declared.period} date" if self._declared.period else ""
         reader = self._spark.read.schema(f"{self._declared.schema}, batch bigint{period}")
-        if not folders:
-            return reader.parquet().limit(0)
-        reader = reader.option("basePath", self._path)
         kinds = ([f"{self._path}/{name}" for name in folders if name.startswith(kind)] for kind in ("batch", "merged"))
-        return stack(reader.parquet(*paths) for paths in kinds if paths)
+        parts = [reader.option("basePath", self._path).parquet(*paths) for paths in kinds if paths]
+        return stack(parts or [reader.parquet().limit(0)]).select(*self.columns, "batch")
 
-    def _in_periods(self, within: Ranges) -> Column:
+    def _periods(self, folder: str, within: Ranges) -> list[str]:
+        """The subfolders that the ranges can concern. Naming them spares Spark from listing all the others."""
         period = self._declared.period
-        if not period or not within.bounds:
-            return F.lit(True)
-        length, day = _PERIOD_DAYS[period], f"unix_date({period})"
-        days = [tuple(end // _MICROSECONDS_PER_DAY // length * length for end in ends) for ends in within.bounds]
-        if self._declared.since:
-            return F.expr(day) >= days[0][0]
-        return Ranges(sorted(set(days)), of_time=False).overlap(day, day)
+        days = [(low // _MICROSECONDS_PER_DAY, high // _MICROSECONDS_PER_DAY) for low, high in within.bounds]
+
+        def concerned(name: str) -> bool:
+            try:
+                first = (date.fromisoformat(name.partition("=")[2]) - _EPOCH).days
+            except ValueError:
+                # A faulty clock can give a year that Python has no date for.
+                return True
+            last = first + _PERIOD_DAYS[period] - 1
+            return any(low <= last and (first <= high or self._declared.since) for low, high in days)
+
+        children = Location(self._spark, f"{self._path}/{folder}").children()
+        return [name for name in children if name.startswith(period) and concerned(name)]
 
 
 class KeyedTable(AppendTable):
