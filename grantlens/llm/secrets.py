@@ -45,6 +45,7 @@ BASE_KINDS = tuple(kind.name for kind in _BASE_KINDS)
 # Words and runs by which documentation marks a value as made up.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your_|123456|abcdef|(.)\1{5}"
 _MIN_DISTINCT_CHARACTERS = 8
+_BLOCK_CHARACTERS = 512
 
 
 def find_secrets(documents: DataFrame, repository: Column, owner: Column, example_owners: int = 3) -> DataFrame:
@@ -83,22 +84,22 @@ def redact_secrets(found: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 
     A text without spans stays as it is, even if null.
     """
-
-    def masked(characters: Column) -> Column:
-        covered = F.flatten(F.transform("secrets", lambda span: F.sequence(span["start"], span["end"] - 1)))
-        count = F.size(characters).cast("bigint")
-
-        def with_masks(kept: Column) -> Column:
-            def spell(place: Column, at: Column) -> Column:
-                follows_gap = place > F.coalesce(F.get(kept, at - 1), F.lit(-1)) + 1
-                return F.concat_ws("", F.when(follows_gap, mask), F.get(characters, place.cast("int")))
-
-            return F.transform(kept, spell)
-
-        # The place after the last character is kept too, so that a span at the very end gets its mask.
-        return F.array_join(let(F.array_except(F.sequence(F.lit(0), count), covered), with_masks), "")
-
-    text = F.when(F.size("secrets") > 0, let(F.regexp_extract_all("text", F.lit("(?s)."), 0), masked))
+    # However spans overlap, the text between them runs from the nth least end to the next least start.
+    starts = F.array_prepend(F.sort_array("secrets.end"), 0).alias("start")
+    ends = F.array_append("secrets.start", F.length("text")).alias("end")
+    gaps = F.filter(F.arrays_zip(starts, ends), lambda gap, at: at.isin(0, F.size("secrets")) | (gap.start < gap.end))
+
+    def stretch(blocks: Column, gap: Column) -> Column:
+        """Cut from blocks of the text, since a substring of the whole is counted out from its beginning."""
+        numbers = F.sequence(*((end / _BLOCK_CHARACTERS).cast("int") for end in (gap.start, gap.end)))
+        covering = F.concat_ws("", F.transform(numbers, lambda number: F.get(blocks, number)))
+        return F.substring(covering, gap.start % _BLOCK_CHARACTERS + 1, gap.end - gap.start)
+
+    def masked(blocks: Column) -> Column:
+        return F.array_join(F.transform(gaps, lambda gap: stretch(blocks, gap)), mask)
+
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
+    text = F.when(F.size("secrets") > 0, let(blocks, masked))
     return found.withColumn("text", text.otherwise(F.col("text"))).drop("secrets")
 
 
