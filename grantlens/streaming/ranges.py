@@ -11,6 +11,8 @@ _MICROSECOND = timedelta(microseconds=1)
 _FINEST_TIME_SLOT = timedelta(minutes=5) // _MICROSECOND
 _MAX_SLOTS = 30_000
 _MAX_RANGES = 128
+# Among this many gaps the widest skip little, and testing each row against them all would cost more.
+_SCATTERED_FROM, _RANGES_IF_SCATTERED = 4000, 16
 
 
 class Ranges(NamedTuple):
@@ -33,7 +35,8 @@ class Ranges(NamedTuple):
                 break
         slots = sorted(slot for (slot,) in slots)
         gaps = [(before, after) for before, after in zip(slots, slots[1:]) if after - before > 1]
-        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+        ranges = _MAX_RANGES if len(gaps) < _SCATTERED_FROM else _RANGES_IF_SCATTERED
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: ranges - 1]
         ends = slots[:1] + [end for gap in sorted(widest) for end in gap] + slots[-1:]
         return cls([(low << shift, (high + 1 << shift) - 1) for low, high in zip(ends[::2], ends[1::2])], of_time)
 
