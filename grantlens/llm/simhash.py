@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from grantlens.distributed.components import connected_components
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.staging import stage, stage_as_table
-from grantlens.functions.columns import column
+from grantlens.functions.columns import column, row_hash, unused_name
 from grantlens.llm.batches import limit_batch_bytes
-from grantlens.llm.expressions import ids_and_texts
+from grantlens.llm.expressions import document_key, text_or_empty
 from grantlens.llm.pivot_join import spanning_links
 
 _HASH_SEED = 42
@@ -35,33 +35,37 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     other columns are ignored. A row without an id links like any other but names no component, so a
     component of only such rows is null.
     """
-    limit_batch_bytes(documents.sparkSession)
-
-    @F.arrow_udf("bigint")
-    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
-
-    marked = ids_and_texts(documents).select("doc_id", fingerprints(F.col("text").cast("binary")).alias("fingerprint"))
-    marked = stage_as_table(marked)
-    distinct = stage_as_table(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    labels = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
-    labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
-    labelled = stage_as_table(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
+    marked = _fingerprinted(documents, shingle_words)
+    marked = marked.select(F.col("document.id").cast("bigint").alias("doc_id"), "fingerprint")
+    labelled = _with_labels(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), max_distance)
     names = stage_as_table(labelled.groupBy("label").agg(F.min("least_id").alias("component_id")))
     grouped = lookup(lookup(marked, labelled, "fingerprint"), names, "label", costly=True)
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep, with all its columns, the document with the least `doc_id` of each group.
+    """Keep exactly one row of each group, with all its columns: that of the least `doc_id`.
 
-    Documents are dropped by id, so rows that share one stay or go together, and those without one stay.
+    A row without an id stays only if its group has no other. Rows that share an id are judged each by its
+    own text, and of repeated rows one stays. Any remaining tie goes by a hash, so partitioning changes
+    nothing. Texts that are null or have no word are one group, and an empty table stays empty.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    followers = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("follows"))
-    kept = lookup(documents, stage(followers.where("follows").select("doc_id")), "doc_id", "anti", even=True)
-    return kept.select(*map(column, documents.columns))
+    distinct = stage_as_table(_fingerprinted(documents, shingle_words).groupBy("document", "fingerprint").count())
+    precedence = F.struct(F.isnull("document.id").alias("lacks_id"), "document", "count")
+    labelled = _with_labels(distinct.groupBy("fingerprint").agg(F.min(precedence).alias("first")), max_distance)
+    leaders = stage_as_table(labelled.groupBy("label").agg(F.min("first").alias("first")).select("first.*"))
+    key = unused_name("document", documents)
+
+    def rows(how: str, named: DataFrame) -> DataFrame:
+        keys = stage_as_table(named.select(F.col("document").alias(key)))
+        return lookup(documents.withColumn(key, document_key()), keys, key, how, even=True)
+
+    # Most leaders occur once and pass straight through. Only the rows of repeated ones are aggregated.
+    single = rows("anti", distinct.join(leaders.where(F.col("count") == 1), "document", "anti"))
+    repeated = rows("semi", leaders.where(F.col("count") > 1))
+    columns = [column(name) for name in documents.columns]
+    chosen = repeated.groupBy(key).agg(F.min_by(F.struct(*columns), row_hash(documents)).alias("row"))
+    return single.select(*columns).union(chosen.select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -77,3 +81,25 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
         votes += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), "big", signed=True)
+
+
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """A stored table of every row's `document` key and `fingerprint`."""
+    limit_batch_bytes(documents.sparkSession)
+
+    @F.arrow_udf("bigint")
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    content = F.make_valid_utf8(text_or_empty()).cast("binary")
+    marked = documents.select(document_key().alias("document"), fingerprints(content).alias("fingerprint"))
+    return stage_as_table(marked)
+
+
+def _with_labels(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Give rows of distinct `fingerprint` a `label` that just those of one group share."""
+    distinct = stage_as_table(distinct)
+    labels = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
+    return stage_as_table(labelled.withColumn("label", F.coalesce("label", "fingerprint")))

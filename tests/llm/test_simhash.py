@@ -87,12 +87,22 @@ def test_groups_of_odd_documents(shuffling_spark):
 
 def test_the_first_of_each_group_stays_with_its_columns(spark):
     documents = [(1, "a b"), (2, "A  B"), (3, None), (4, ""), (None, "a b"), *near_copies()]
-    leaders = {component_id for _, _, component_id in plain_groups(documents)} | {None}
+    leaders = {component_id for _, _, component_id in plain_groups(documents)}
     kept = drop_near_duplicates(as_frame(spark, documents, "follows"))
     assert_same_rows(kept, [(*row, "follows", "a.b") for row in documents if row[0] in leaders])
     assert len(leaders) < 10
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_one_row_of_each_group_stays_whatever_its_ids(spark, shuffling_spark, shuffled):
+    staying = [(1, "repeated row"), (2, "first use of an id"), (2, "second use"), (None, "without an id")]
+    going = [(1, "repeated row")] * 3 + [(2, "Repeated Row"), (None, "second  use"), (None, "without an id")]
+    documents = as_frame(shuffling_spark if shuffled else spark, going + staying, "_document", "row", "count")
+    kept = drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert_same_rows(kept, [(*row, "_document", "row", "count", "a.b") for row in staying])
+
+
 def test_an_empty_table(spark):
     assert as_tuples(drop_near_duplicates(as_frame(spark, []))) == []
 
