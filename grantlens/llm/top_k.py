@@ -7,7 +7,7 @@ the scores that reach it.
 """
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from grantlens.distributed.ranking import top_per_group
 from grantlens.distributed.staging import stage_as_table
 
-# Below this norm every score, and the width of every range of scores, fits in 64 bits.
-_MAX_NORM = 2.0**30
+# Up to here every score, and the width of every range of scores, fits in 64 bits.
+SCORE_LIMIT = 2**61
+
 _EXACT_IN_DOUBLES = 2.0**52
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 64
@@ -29,11 +30,10 @@ _Reducer = Callable[[dict, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """The floor of `scale` times each component; null for one that is null, not finite or too large to score."""
+    """The floor of `scale` times each component, held within a bigint; null for one that is null or not finite."""
 
     def level(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _MAX_NORM, F.floor(scaled))
+        return F.when(F.abs(component) < inf, F.floor(component.cast("double") * scale))
 
     return F.transform(vector, level)
 
@@ -52,8 +52,9 @@ def top_k_inner_products(
     smaller `vec_id`, and no row is a candidate for a query with its own id. A shorter vector is padded
     with zeros. A repeated candidate ranks once for each copy, and a repeated query is answered again.
 
-    Rows take no part if their id, vector or any component is null, or if the vector's norm is 2**30 or
-    more, so that a score could overflow. Without queries or candidates the result is empty.
+    Rows take no part if their id, vector or any component is null. Vectors may be of any size: a score is
+    exact up to `SCORE_LIMIT` on either side of zero, and held at that limit beyond. Without queries or
+    candidates the result is empty.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")
@@ -79,9 +80,9 @@ def top_k_inner_products(
         return ids[chosen], scores[chosen]
 
     # By Cauchy and Schwarz no score is beyond the product of the norms.
-    reach = F.col("norm") * candidate_norm
+    reach = F.ceil(F.least(F.col("norm") * candidate_norm, F.lit(float(SCORE_LIMIT))))
     ranges = queries.withColumns({"low": -reach, "width": 2 * reach + 1, "wanted": F.lit(k).cast("bigint")})
-    widest = 2 * query_norm * candidate_norm + 1
+    widest = 2 * ceil(min(query_norm * candidate_norm, SCORE_LIMIT)) + 1
     while widest > 1:
         ranges = stage_as_table(_narrow(ranges, grid.scan(ranges, histogram, "bin", "count"), bins))
         widest = -(-widest // bins)
@@ -92,11 +93,10 @@ def top_k_inner_products(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The rows that can be scored, each with a whole number `norm` that is at least its length."""
+    """The rows that can be scored, each with a `norm` that exceeds its length by more than any rounding."""
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    measured = typed.withColumn("norm", length).where(F.col("vec_id").isNotNull() & (F.col("norm") < _MAX_NORM))
-    return measured.withColumn("norm", F.ceil("norm") + 1)
+    return typed.withColumn("norm", length * (1 + 1e-6) + 1).dropna(subset=["vec_id", "norm"])
 
 
 def _narrow(ranges: DataFrame, histograms: DataFrame, bins: int) -> DataFrame:
@@ -149,14 +149,24 @@ class _Grid:
 
 
 def _score_rows(asked: pa.Table, offered: pa.Table) -> Iterator[np.ndarray]:
-    """Each query's exact scores. Doubles multiply much faster, and serve while they can hold every sum."""
-    if len(asked) and len(offered):
-        reach = pc.max(asked["norm"]).as_py() * pc.max(offered["norm"]).as_py()
-        number = np.float64 if reach < _EXACT_IN_DOUBLES else np.int64
-        width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, offered))
-        left, right = (_matrix(side["vector"], width, number) for side in (asked, offered))
-        for start in range(0, len(left), _QUERIES_AT_ONCE):
-            yield from (left[start : start + _QUERIES_AT_ONCE] @ right.T).astype(np.int64)
+    """Each query's exact scores. Doubles multiply much faster, and serve while they can hold every sum.
+
+    The pairs whose sum might outgrow 64 bits are multiplied again as Python's unbounded integers.
+    """
+    if not (len(asked) and len(offered)):
+        return
+    left_norms, right_norms = (side["norm"].to_numpy() for side in (asked, offered))
+    reaches = left_norms * right_norms.max()
+    number = np.float64 if reaches.max() < _EXACT_IN_DOUBLES else np.int64
+    width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, offered))
+    left, right = (_matrix(side["vector"], width, number) for side in (asked, offered))
+    for start in range(0, len(left), _QUERIES_AT_ONCE):
+        for row, scores in enumerate((left[start : start + _QUERIES_AT_ONCE] @ right.T).astype(np.int64), start):
+            if reaches[row] > SCORE_LIMIT:
+                large = left_norms[row] * right_norms > SCORE_LIMIT
+                exact = right[large].astype(object) @ left[row].astype(object)
+                scores[large] = exact.clip(-SCORE_LIMIT, SCORE_LIMIT)
+            yield scores
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int, number: type) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlens.llm import jobs
-from grantlens.llm.top_k import quantize, top_k_inner_products
+from grantlens.llm.top_k import SCORE_LIMIT, quantize, top_k_inner_products
 from tests.support import as_tuples, assert_same_rows, run_sql, sample_tables
 
 pytestmark = pytest.mark.side_by_side
@@ -16,9 +16,13 @@ pytestmark = pytest.mark.side_by_side
 ONE = [(1, [1])]
 
 
+def plain_score(query, vector):
+    return max(-SCORE_LIMIT, min(SCORE_LIMIT, sum(a * b for a, b in zip(query, vector))))
+
+
 def plain_top_k(queries, candidates, k):
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), id) for id, vector in candidates if id != query_id]
+        scored = [(-plain_score(query, vector), id) for id, vector in candidates if id != query_id]
         yield from ((query_id, rank, id, -score) for rank, (score, id) in enumerate(sorted(scored)[:k], 1))
 
 
@@ -31,13 +35,21 @@ def test_ties_copies_and_odd_vectors_over_many_blocks(spark, spread, k, bins):
     rng = random.Random(spread)
     usable = [(id, [rng.randint(-spread, spread) for _ in range(6)]) for id in range(-20, 130)]
     usable += [(id, [spread] * 6) for id in range(200, 280)]
-    usable += [usable[0], (300, []), (310, [0] * 6), (320, [1, -2]), (330, [1] * 9)]
-    unusable = [(400, None), (410, [1, None]), (None, [1] * 6), (420, [2**40])]
+    usable += [usable[0], (300, []), (310, [0] * 6), (320, [1, -2]), (330, [1] * 9), (420, [2**40])]
+    unusable = [(400, None), (410, [1, None]), (None, [1] * 6)]
     table = as_vectors(spark, usable + unusable)
     found = top_k_inner_products(table.where("vec_id % 10 = 0"), table, k, bins, query_block=10, candidate_block=60)
     assert_same_rows(found, list(plain_top_k([row for row in usable if row[0] % 10 == 0], usable, k)))
 
 
+def test_huge_components_cancel_exactly_or_stop_at_the_limit(spark):
+    vectors = list(enumerate([[2**62, 2**62, 1], [2**62, -(2**62), 7], [-(2**63)], [2**55 + 1], [3, -3, 1], [1], []]))
+    table = as_vectors(spark, vectors)
+    found = as_tuples(top_k_inner_products(table, table, 6, bins=2**16, candidate_block=3))
+    assert sorted(found) == list(plain_top_k(vectors, vectors, 6))
+    assert {7, 2**55 + 1, SCORE_LIMIT, -SCORE_LIMIT} <= {score for *_, score in found}
+
+
 @pytest.mark.parametrize("queries, candidates", [([], []), (ONE, []), ([], ONE), (ONE, ONE)])
 def test_nothing_to_find(spark, queries, candidates):
     assert top_k_inner_products(as_vectors(spark, queries), as_vectors(spark, candidates), 3).count() == 0
@@ -45,7 +57,7 @@ def test_nothing_to_find(spark, queries, candidates):
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     rows = spark.createDataFrame([([0.5, -0.001, math.nan, -math.inf, 1e30, None],)], "v array<float>")
-    assert as_tuples(rows.select(quantize(F.col("v"), 64))) == [((32, -1, None, None, None, None),)]
+    assert as_tuples(rows.select(quantize(F.col("v"), 64))) == [((32, -1, None, None, 2**63 - 1, None),)]
 
 
 def test_the_job_searches_all_embeddings(spark):
