@@ -1,5 +1,8 @@
 """The n best segmentations have the scores that an exhaustive search finds, and decode exactly."""
 
+import random
+import struct
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -73,6 +76,36 @@ def test_scores_equal_an_exhaustive_search(model_file, library, piece_scores, n)
     agrees()
 
 
+def unigram_model(rng):
+    """A made-up model of all short strings of a, b and c with random scores, in protobuf's wire format."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    normal, unknown, byte = 1, 2, 6
+    words = ["".join(letters) for length in (1, 2, 3) for letters in product("abc", repeat=length)]
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(text, -rng.uniform(2, 9), normal) for text in ("▁", *words, *(f"▁{word}" for word in words))]
+    byte_fallback, keep_spaces = field(2, b"\x98\x02\x01"), field(3, b"\x20\x00")
+    return b"".join(pieces) + byte_fallback + keep_spaces
+
+
+def test_a_unigram_model_gives_the_scores_of_the_librarys_own_search():
+    rng = random.Random(2)
+    model = unigram_model(rng)
+    library = SentencePieceProcessor(model_proto=model)
+    texts = ["".join(rng.choices("aabbcc ", k=rng.randint(1, 40))) for _ in range(200)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    rows = [row for part in Segmenter(model, 6).segment_batches([batch]) for row in part.to_pylist()]
+    for doc_id, text in enumerate(texts):
+        expected = [sum(map(library.get_score, ids)) for ids in library.nbest_encode(text, nbest_size=6)]
+        assert [row["score"] for row in rows if row["doc_id"] == doc_id] == pytest.approx(expected, abs=1e-3)
+    assert all(row["lossless"] for row in rows)
+
+
 @pytest.mark.side_by_side
 def test_odd_documents_make_an_exact_round_trip(spark, model_file):
     documents = odd_documents()
