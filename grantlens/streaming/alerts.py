@@ -1,5 +1,7 @@
 """Judging each use and each grant on arrival, against the snapshot."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from grantlens.operators.detail import holders, staff, with_catalogue
 from grantlens.operators.roles.department import department_roles
 from grantlens.operators.roles.profiles import active_profiles
 from grantlens.policy import GRANT, LEAVER, RETIRED, SUCCESS, THIS_REVIEW, Policy
-from grantlens.sources.schemas import ACCESS_CHANGES, PAIR, USAGE_EVENTS
+from grantlens.sources.schemas import ACCESS_CHANGES, EMPLOYEES, PAIR, USAGE_EVENTS
 from grantlens.sources.snapshot import Snapshot, read_snapshot
+from grantlens.streaming.ranges import Ranges
 from grantlens.streaming.runner import CATCH_UP, Pace, StreamRun
-from grantlens.streaming.tables import StreamTable
+from grantlens.streaming.tables import SEED, StreamTable
 
 ALERTS = StreamTable(
     "alerts",
@@ -29,6 +32,9 @@ VERDICTS = StreamTable(
     order="received_at",
     period="week",
 )
+_PEOPLE = StreamTable(
+    "people", "employee_id bigint, department string, status string, leave_date date", order="employee_id"
+)
 
 
 def stream_leaver_use_alerts(
@@ -36,11 +42,11 @@ def stream_leaver_use_alerts(
 ) -> DataFrame:
     """Raise one alert for every successful use by a former employee, and return all alerts."""
     run = StreamRun(spark, input_dir, output_dir, pace)
-    snapshot = read_snapshot(spark, input_dir)
     alerts = run.open(ALERTS)
+    snapshot_for = _narrowing(run, read_snapshot(spark, input_dir))
 
     def alert(uses: DataFrame, batch: int) -> None:
-        alerts.append_unseen(leaver_uses(uses, snapshot), ["event_id"], batch)
+        alerts.append_unseen(leaver_uses(uses, snapshot_for(uses)), ["event_id"], batch)
 
     successes = run.follow(USAGE_EVENTS).where(F.col("outcome") == SUCCESS)
     run.consume(successes.select("event_id", *PAIR, "event_time").dropna(subset="event_time"), alert)
@@ -59,9 +65,10 @@ def stream_grant_screening(
     snapshot = read_snapshot(spark, input_dir)
     roles = department_roles(active_profiles(snapshot), policy)
     verdicts = run.open(VERDICTS)
+    snapshot_for = _narrowing(run, snapshot)
 
     def screen(grants: DataFrame, batch: int) -> None:
-        verdicts.append_unseen(with_verdict(grants, snapshot, roles, policy), ["change_id"], batch)
+        verdicts.append_unseen(with_verdict(grants, snapshot_for(grants), roles, policy), ["change_id"], batch)
 
     grants = run.follow(ACCESS_CHANGES).where(F.col("change_type") == GRANT)
     run.consume(grants.select("change_id", *PAIR, "received_at"), screen)
@@ -89,3 +96,10 @@ def with_verdict(grants: DataFrame, snapshot: Snapshot, roles: DataFrame, policy
     people = holders(snapshot).select("employee_id", "department", "employee_status")
     described = with_catalogue(lookup(grants, people, "employee_id", "left"), snapshot, "left")
     return lookup(described, roles, "department", "left").withColumn("verdict", first_label(verdicts))
+
+
+def _narrowing(run: StreamRun, snapshot: Snapshot) -> Callable[[DataFrame], Snapshot]:
+    """Store the employees once by id, so that a micro-batch reads only the pages of those whom it names."""
+    people = run.open(_PEOPLE)
+    people.append(snapshot.employees, SEED)
+    return lambda rows: snapshot.replacing({EMPLOYEES: people.read(within=Ranges.of(rows, "employee_id"))})
