@@ -4,8 +4,9 @@ A hash rolls over the hashes of a document's lines, and a chunk ends wherever it
 Such a boundary depends only on the lines around it, so inserting or deleting lines elsewhere does not
 move it. No two minima are neighbours, so a chunk has at least two lines, and three on average.
 
-Only hashes of all chunks are shuffled. The text of a chunk follows only if its hash repeats, and is then
-compared byte for byte. Everything here is a built-in Spark expression.
+Chunks are counted by their hashes. The text of a chunk is fetched only if its hash repeats, and is then
+compared byte for byte. Documents stay where they lie while the repeats are few enough to broadcast, and are
+otherwise shuffled once to fetch and once to remove. Everything here is a built-in Spark expression.
 """
 
 from pyspark.sql import Column, DataFrame
