@@ -4,7 +4,11 @@ A hash rolls over the hashes of a document's lines, and a chunk ends wherever it
 Such a boundary depends only on the lines around it, so inserting or deleting lines elsewhere does not
 move it. No two minima are neighbours, so a chunk has at least two lines, and three on average.
 
-Chunks are counted by their hashes. The text of a chunk is fetched only if its hash repeats, and is then
+The chunks at the edges of a passage take in the lines around it, and a short passage has no others. So the
+window of two lines is counted too, at every line. One that is too small to remove is stretched, once forwards
+and once backwards, until it is large enough. A repeated passage is thus covered by windows that lie within it.
+
+Chunks and windows are counted by their hashes. Their text is fetched only if the hash repeats, and is then
 compared byte for byte. Documents stay where they lie while the repeats are few enough to broadcast, and are
 otherwise shuffled once to fetch and once to remove. Everything here is a built-in Spark expression.
 """
@@ -17,15 +21,16 @@ from grantlens.distributed.staging import stage, stage_as_table
 from grantlens.functions.columns import unused_name
 from grantlens.llm.expressions import attach, document_key, indices, let, text_or_empty
 
-_PLACE = ("document", "first_line", "n_lines")
+_PLACE = ("document", "span")
 
 
 def remove_repeated_chunks(documents: DataFrame, min_bytes: int = 40) -> DataFrame:
-    """Remove from `text` every chunk of lines but the first of those equal to it, and set `n_removed_lines`.
+    """Remove from `text` every run of two or more lines that also starts earlier, and set `n_removed_lines`.
 
-    The first is that of the least `doc_id`, with null least of all, and the earliest in its document.
-    Chunks of under `min_bytes`, such as blank lines and closing brackets, always stay, and so do texts
-    that are null or have one line. A text that loses all its lines becomes empty.
+    Earlier means under a lesser `doc_id`, with null least of all, or further up in the same document. The
+    two may overlap, and the first occurrence of a line always stays. Repeats of under `min_bytes` in all,
+    such as blank lines and closing brackets, stay too, and so do texts that are null or have one line.
+    A text that loses all its lines becomes empty.
 
     Rows equal in id and text are one document and get the same result. All rows and their other columns
     are kept.
@@ -35,10 +40,10 @@ def remove_repeated_chunks(documents: DataFrame, min_bytes: int = 40) -> DataFra
     suspects = stage(lookup(chunks, repeated, "hash", "semi").select(*_PLACE).distinct())
     originals = _with_bytes(suspects, documents).groupBy("bytes").agg(F.min(F.struct(*_PLACE)).alias("place"))
     copies = suspects.join(originals.select("place.*"), list(_PLACE), "anti")
-    line_numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
+    line_numbers = F.array_distinct(F.flatten(F.collect_list(_line_numbers(F.col("span")))))
 
     removed = unused_name("removed", documents)
-    marked = attach(documents, stage(copies.groupBy("document").agg(F.flatten(F.collect_list(line_numbers)))), removed)
+    marked = attach(documents, stage(copies.groupBy("document").agg(line_numbers)), removed)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(indices(F.size(lines)), removed)
@@ -76,9 +81,50 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _chunk_bytes(lines: Column, first_line: Column, n_lines: Column) -> Column:
+def _span(first_line: Column, last_line: Column) -> Column:
+    """A run of lines as one number that sorts by position. Unlike structs, numbers are made distinct in linear time."""
+    return F.shiftleft(first_line.cast("bigint"), 32) + last_line
+
+
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _chunk_spans(lines: Column) -> Column:
+    def between(starts: Column) -> Column:
+        return F.transform(indices(F.size(starts) - 1), lambda at: _span(starts[at], starts[at + 1] - 1))
+
+    return let(chunk_starts(lines), between)
+
+
+def _window_spans(lines: Column, min_bytes: int) -> Column:
+    """Every two neighbouring lines, stretched in each direction if they have under `min_bytes`."""
+
+    def windows(sizes: Column) -> Column:
+        def lines_to_add(missing: Column, edge: Column, step: int, available: Column) -> Column:
+            def add(run: Column, distance: Column) -> Column:
+                left = run["missing"] - sizes[edge + step * (distance + 1)] - 1
+                longer = F.struct((distance + 1).alias("added"), left.alias("missing"))
+                return F.when(run["missing"] > 0, longer).otherwise(run)
+
+            start = F.struct(F.lit(0).alias("added"), missing.alias("missing"))
+            # Each line brings at least the byte of its line break.
+            return F.aggregate(indices(F.least(missing, available)), start, add)["added"]
+
+        def around(at: Column) -> Column:
+            missing = min_bytes - (sizes[at] + 1 + sizes[at + 1])
+            forwards = _span(at, at + 1 + lines_to_add(missing, at + 1, 1, F.size(sizes) - at - 2))
+            backwards = _span(at - lines_to_add(missing, at, -1, at), at + 1)
+            return F.when(missing > 0, F.array(forwards, backwards)).otherwise(F.array(_span(at, at + 1)))
+
+        return F.flatten(F.transform(indices(F.size(sizes) - 1), around))
+
+    return let(F.transform(lines, lambda line: F.octet_length(line)), windows)
+
+
+def _chunk_bytes(lines: Column, span: Column) -> Column:
     # Inside a lambda, `slice` would copy the whole array for every chunk.
-    return F.array_join(F.transform(indices(n_lines), lambda at: lines[first_line + at]), "\n").cast("binary")
+    return F.array_join(F.transform(_line_numbers(span), lambda number: lines[number]), "\n").cast("binary")
 
 
 def _chunk_hash(chunk: Column) -> Column:
@@ -86,34 +132,28 @@ def _chunk_hash(chunk: Column) -> Column:
 
 
 def _hashed_chunks(documents: DataFrame, min_bytes: int) -> DataFrame:
-    """The place and `hash` of every chunk that is large enough to remove."""
+    """The place and `hash` of every chunk and window that is large enough to remove."""
 
     def chunks(lines: Column) -> Column:
-        def describe(first_line: Column, n_lines: Column) -> Column:
+        def describe(span: Column) -> Column:
             digest = let(
-                _chunk_bytes(lines, first_line, n_lines),
-                lambda chunk: F.when((n_lines > 1) & (F.length(chunk) >= min_bytes), _chunk_hash(chunk)),
+                _chunk_bytes(lines, span), lambda chunk: F.when(F.length(chunk) >= min_bytes, _chunk_hash(chunk))
             )
-            return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"), digest.alias("hash"))
-
-        def between(starts: Column) -> Column:
-            numbers = indices(F.size(starts) - 1)
-            return F.transform(numbers, lambda at: describe(starts[at], starts[at + 1] - starts[at]))
+            return F.struct(span.alias("span"), digest.alias("hash"))
 
-        return let(chunk_starts(lines), between)
+        spans = F.array_union(_chunk_spans(lines), _window_spans(lines, min_bytes))
+        return F.when(F.size(lines) > 1, F.transform(spans, describe))
 
     keyed = documents.select(document_key().alias("document"), "text")
     return keyed.select("document", F.inline_outer(let(_lines(), chunks))).where(F.col("hash").isNotNull())
 
 
 def _with_bytes(places: DataFrame, documents: DataFrame) -> DataFrame:
-    """Fetch the `bytes` of the chunks at these places, splitting each of their documents once."""
-    wanted = places.groupBy("document").agg(F.collect_list(F.struct("first_line", "n_lines")).alias("places"))
+    """Fetch the `bytes` of the lines at these places, splitting each of their documents once."""
+    wanted = places.groupBy("document").agg(F.collect_list("span").alias("spans"))
     texts = lookup(documents.select(document_key().alias("document"), "text"), stage(wanted), "document", even=True)
 
     def fetch(lines: Column) -> Column:
-        return F.transform(
-            "places", lambda place: place.withField("bytes", _chunk_bytes(lines, place["first_line"], place["n_lines"]))
-        )
+        return F.transform("spans", lambda span: F.struct(span.alias("span"), _chunk_bytes(lines, span).alias("bytes")))
 
     return texts.select("document", F.inline_outer(let(_lines(), fetch)))

@@ -1,6 +1,8 @@
-"""Repeated chunks of lines go, wherever they are shifted to, and nothing else does."""
+"""Repeated runs of lines go, wherever they are shifted to, and nothing else does."""
 
 import random
+from collections import defaultdict
+from itertools import pairwise, takewhile
 
 import pytest
 import xxhash
@@ -22,23 +24,23 @@ def hashed(text):
     return xxhash.xxh64_intdigest(text.encode(), 42)
 
 
-def chunks_of(lines):
-    hashes = [hashed(line) for line in lines]
-    rolling = [signed((before << 1 | before >> 63) ^ now) for before, now in zip([0, *hashes], hashes)]
-    cuts = [at for at in range(2, len(lines) - 1) if rolling[at - 1] > rolling[at] <= rolling[at + 1]]
-    return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+def common_start(lines, others):
+    return [line for line, _ in takewhile(lambda pair: pair[0] == pair[1], zip(lines, others))]
 
 
-def plain_dedup(documents):
-    seen, results = set(), {}
+def plain_dedup(documents, min_bytes=40):
+    """Compare the text from each line on with that from every earlier place where the same two lines stand."""
+    seen, results = defaultdict(list), {}
     for doc_id, text in sorted(set(documents), key=lambda d: (d[0] is not None, d[0] or 0, signed(hashed(d[1] or "")))):
-        lines, kept = (text or "").split("\n"), []
-        for chunk in chunks_of(lines):
-            content = "\n".join(chunk).encode()
-            if content not in seen or len(chunk) < 2 or len(content) < 40:
-                kept += chunk
-            seen.add(content)
-        results[doc_id, text] = (doc_id, text and "\n".join(kept), len(lines) - len(kept))
+        lines, removed = (text or "").split("\n"), set()
+        for at, pair in enumerate(pairwise(lines)):
+            for earlier, start in seen[pair]:
+                run = common_start(lines[at:], earlier[start:])
+                if len("\n".join(run).encode()) >= min_bytes:
+                    removed.update(range(at, at + len(run)))
+            seen[pair].append((lines, at))
+        kept = [line for at, line in enumerate(lines) if at not in removed]
+        results[doc_id, text] = (doc_id, text and "\n".join(kept), len(removed))
     return [results[document] for document in documents]
 
 
@@ -64,7 +66,32 @@ def test_a_shifted_passage_stays_once_and_unique_lines_all_stay(spark):
     assert left[0] == documents[0][1]
     for doc_id, text in documents[1:]:
         removed = set(text.split("\n")) - set(left[doc_id].split("\n"))
-        assert removed <= set(passage) and len(removed) >= 20
+        assert removed == set(passage)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_lines", range(2, 7))
+def test_a_short_shifted_passage_goes_completely(spark, n_lines):
+    rng = random.Random(n_lines)
+    passage, documents, expected = paragraphs(rng, n_lines, 27), [], []
+    for doc_id in range(21):
+        before, after = paragraphs(rng, (doc_id + 2) % 5), paragraphs(rng, (doc_id + 2) % 4)
+        documents.append((doc_id, "\n".join(before + passage + after)))
+        expected.append((doc_id, "\n".join(before + after), n_lines))
+    result = remove_repeated_chunks(as_frame(spark, documents))
+    assert_same_rows(result.select(RESULT), [(*documents[0], 0), *expected[1:]])
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("min_bytes", [0, 12, 40])
+def test_short_blank_and_overlapping_lines_equal_the_plain_method(spark, min_bytes):
+    rng = random.Random(5)
+    lines = ["", "", "}", "é" * 5, "x" * 19, "y" * 20, *paragraphs(rng, 8, 1), *paragraphs(rng, 2)]
+    passages = ["\n".join(rng.choices(lines, k=rng.randint(1, 7))) for _ in range(40)]
+    texts = ["\n".join(rng.choices(passages, k=rng.randint(1, 4))) for _ in range(100)]
+    documents = list(enumerate([*texts, "\n" * 39, "\n" * 40, "\n" * 90, "\n".join(["z" * 30] * 3)]))
+    result = remove_repeated_chunks(as_frame(spark, documents), min_bytes)
+    assert_same_rows(result.select(RESULT), plain_dedup(documents, min_bytes))
 
 
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch):
