@@ -11,6 +11,7 @@ Each attempt of a task writes a shard under a new name, and the manifest comes l
 of attempts that succeeded. So a lost executor leaves at worst a file that nothing refers to.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from itertools import chain
@@ -20,18 +21,20 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from grantlens.distributed.files import Location
 from grantlens.llm.batches import ID_TYPE
-from grantlens.llm.expressions import ids_and_texts
+from grantlens.llm.expressions import ids_and_texts, indices, let
 from grantlens.llm.sampling import lowest_lots
 from grantlens.llm.token_shards import COMPRESSION_LEVEL, open_file, read_shard, write_shard
 from grantlens.llm.tokenizing import shared_encoder, tokenize
 
+_LOG = logging.getLogger(__name__)
+
 _DICTIONARY, _MANIFEST = "dictionary.zdict", "manifest.parquet"
 _SHARD_ROW = pa.schema(
     {
@@ -58,7 +61,9 @@ def write_token_store(
     """Encode each whole text, append `end_id`, and store the ids in ascending order of `doc_id`.
 
     The dictionary is trained on up to `sample_texts` texts of at most `sample_text_bytes`, since short
-    documents gain the most from it. The sample affects only the size of the files.
+    documents gain the most from it. If they are fewer, pieces of that size from the longer texts fill the
+    sample up. If there is still too little to train on, a warning is logged and the dictionary is empty.
+    The sample affects only the size of the files.
 
     A null text is stored as an empty one, and repeated rows as often as they come. Null ids come first,
     and equal ids are ordered by text. Other columns are ignored. An empty table gives a store without
@@ -71,8 +76,7 @@ def write_token_store(
     target.create()
     folder = target.uri()
     id_bytes = 2 if max(end_id + 1, Tokenizer.from_file(tokenizer_file).get_vocab_size()) <= 1 << 16 else 4
-    short = texts.where(F.octet_length("text") <= sample_text_bytes).withColumn("lot", F.xxhash64("doc_id", "text"))
-    sample = tokenize(lowest_lots(short, sample_texts, texts.count()), tokenizer_file, end_id)
+    sample = tokenize(_dictionary_sample(texts, sample_texts, sample_text_bytes), tokenizer_file, end_id)
     dictionary = _train_dictionary(sample, dictionary_bytes, id_bytes)
     with open_file(f"{folder}/{_DICTIONARY}", writing=True) as file:
         file.write(dictionary)
@@ -122,11 +126,31 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     return one_per_task.mapInArrow(read_shards, _DOCUMENT_ROW)
 
 
+def _dictionary_sample(texts: DataFrame, count: int, max_bytes: int) -> DataFrame:
+    """Up to `count` texts of 1 to `max_bytes` bytes, filled up with pieces from anywhere in the longer ones."""
+    size = F.octet_length("text")
+    is_short, is_long = size.between(1, max_bytes), size > max_bytes
+    pieces_in_text = F.ceil(F.try_divide(size, F.lit(max_bytes))).cast("int")
+    n_short, n_pieces = texts.agg(F.count_if(is_short), F.sum(F.when(is_long, pieces_in_text))).first()
+    short = lowest_lots(texts.where(is_short).withColumn("lot", F.xxhash64("doc_id", "text")), count, n_short)
+    if n_short >= count or not n_pieces:
+        return short
+
+    def cut(data: Column) -> Column:
+        return F.transform(indices(pieces_in_text), lambda number: F.substring(data, number * max_bytes + 1, max_bytes))
+
+    numbered = F.posexplode(let(F.col("text").cast("binary"), cut)).alias("number", "piece")
+    pieces = texts.where(is_long).select("doc_id", numbered)
+    lots = pieces.select("doc_id", F.col("piece").cast("string").alias("text"), F.xxhash64("*").alias("lot"))
+    return short.unionByName(lowest_lots(lots, count - n_short, n_pieces))
+
+
 def _train_dictionary(sample: DataFrame, size: int, id_bytes: int) -> bytes:
     """A dictionary for the sampled id arrays; an empty one if zstandard finds them too few to train on."""
     arrays = sorted(sample.select("ids").toArrow()["ids"].to_pylist())
     serialized = [np.frombuffer(ids, ID_TYPE).astype(f"<u{id_bytes}").tobytes() for ids in arrays]
     try:
         return zstandard.train_dictionary(size, serialized, level=COMPRESSION_LEVEL).as_bytes()
-    except zstandard.ZstdError:
+    except zstandard.ZstdError as error:
+        _LOG.warning("Storing without a dictionary, since training on %d samples failed: %s", len(serialized), error)
         return b""

@@ -1,5 +1,6 @@
 """Token ids equal those of the tokenizers library, and come back from a store exactly."""
 
+import random
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -17,7 +18,7 @@ from grantlens.llm.batches import FragmentCache, limit_batch_bytes
 from grantlens.llm.token_shards import read_shard, write_shard
 from grantlens.llm.token_store import read_token_store, write_token_store
 from grantlens.llm.tokenizing import TextEncoder
-from tests.llm.corpora import ODD_TEXTS, as_frame, nulls_first, odd_documents, sample_documents
+from tests.llm.corpora import ODD_TEXTS, as_frame, nulls_first, odd_documents, prose, sample_documents
 from tests.support import assert_same_rows, sample_tables
 
 AWKWARD_PARTS = [*"ab Z.,!?'s\n\n  \t\r1é東🙂\u0301\u00a0\u2003\u3000\x85\x1c|", "<|endoftext|>", "'ll", "the"]
@@ -143,6 +144,33 @@ def test_the_dictionary_shrinks_short_documents(spark, tmp_path):
     assert manifest.first().dictionary_sha256 == sha256(dictionary).hexdigest()
 
 
+@pytest.mark.parametrize("n_short, n_long, long_words", [(150, 3000, 60), (30, 300, 60), (0, 300, 60), (0, 1, 9000)])
+def test_the_dictionary_sample_is_full_however_rare_short_texts_are(
+    spark, tmp_path, monkeypatch, n_short, n_long, long_words
+):
+    rng, samples, train = random.Random(4), [], zstandard.train_dictionary
+
+    def recording(size, serialized, **options):
+        samples.extend(np.frombuffer(ids, "<u2").astype("<u4").tobytes() for ids in serialized)
+        return train(size, serialized, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", recording)
+    short = [prose(rng, 15) for _ in range(n_short)]
+    documents = list(enumerate([*short, *(prose(rng, long_words) for _ in range(n_long)), *[None, ""] * 5]))
+    write(as_frame(spark, documents), tmp_path, sample_texts=100, sample_text_bytes=200, dictionary_bytes=4 << 10)
+    tokenizer = Tokenizer.from_file(jobs.vocabulary_file("word_bpe_49k.json"))
+    assert len(samples) == 100 and all(1 < len(ids) // 4 <= 201 for ids in samples)
+    assert len(set(samples) & {library_ids(tokenizer, text) for text in short}) == min(n_short, 100)
+    assert (tmp_path / "dictionary.zdict").read_bytes()
+    assert_same_rows(read_token_store(spark, str(tmp_path)).drop("stored_bytes"), list(expected_rows(documents)))
+
+
+def test_a_store_without_a_dictionary_is_reported(spark, tmp_path, caplog):
+    write(as_frame(spark, [(1, "a")]), tmp_path)
+    assert (tmp_path / "dictionary.zdict").read_bytes() == b""
+    assert [record.levelname for record in caplog.records if "without a dictionary" in record.message] == ["WARNING"]
+
+
 def test_a_wrong_dictionary_and_damage_are_noticed(tmp_path):
     path = str(tmp_path / "shard")
     write_shard(path, [pa.record_batch({"doc_id": [1], "ids": [bytes(range(200))]})], b"right", 4)
