@@ -14,7 +14,7 @@ from grantlens.llm.expressions import text_or_empty
 from grantlens.llm.line_dedup import remove_repeated_chunks
 from grantlens.llm.packing import cut_pieces, pack_pieces
 from grantlens.llm.quality import LINE_RULES, apply_quality_rules
-from grantlens.llm.secrets import BASE_KINDS, EXAMPLE, LIVE, find_secrets
+from grantlens.llm.secrets import BASE_KINDS, EXAMPLE, KINDS, LIVE, find_secrets
 from grantlens.llm.segmentation.n_best import n_best_segmentations
 from grantlens.llm.sharding import assign_shards
 from grantlens.llm.simhash import near_duplicate_groups
@@ -51,13 +51,18 @@ def token_store(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 
 def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List each document's secrets, and count those that look live and those that are copied examples."""
+    """List each document's secrets as whole matches, and count the live ones and the copied examples."""
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda span: span[field].isin(*values))
 
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+        entry = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+        return F.struct(span["match_start"].alias("start"), rank.alias("rank"), entry.alias("entry"))
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        entries = F.transform(F.sort_array(F.transform(spans, whole_match)), lambda match: match["entry"])
         return F.array_join(entries, ",")
 
     return find_secrets_by_source(read(spark, input_dir, "documents")).select(
