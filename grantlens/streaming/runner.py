@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.distributed.files import Location
+from grantlens.distributed.sizing import small_file_splits
 from grantlens.distributed.staging import scratch_folder
 from grantlens.sources.schemas import Table
 from grantlens.sources.tables import stream_raw
@@ -62,14 +63,15 @@ class StreamRun:
             handle(rows, batch)
 
         every = self.pace.every
-        query = (
+        writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle_batch)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with small_file_splits(self.spark):
+            query = writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
