@@ -23,6 +23,7 @@ def lookup(
     *,
     costly: bool = False,
     even: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows for each key.
 
@@ -30,6 +31,7 @@ def lookup(
     each hot key's rows dealt into as many parts as it needs and its table rows copied to each part.
     Finding those keys reads the rows once more, so rows that are `costly` to compute are then staged.
     A caller who knows that the keys are `even` saves that pass. `how` is ``inner``, ``left``, ``semi`` or ``anti``.
+    With `tasks`, a shuffle has at least that many partitions, and Spark neither merges nor splits them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -42,16 +44,19 @@ def lookup(
     if size <= limit:
         return rows.join(F.broadcast(table), keys, how)
 
+    def shuffled(side: DataFrame, *by: str) -> DataFrame:
+        return side.repartition(tasks, *by) if tasks else side
+
     rows = stage(rows) if costly else rows
     hot = {} if even else hot_keys(rows, keys)
     if not hot:
-        return rows.join(table, keys, how)
+        return shuffled(rows, *keys).join(shuffled(table, *keys), keys, how)
     salt = unused_name("salt", rows, table)
     # The salt depends on the row alone, so a retried task deals its rows out the same way again.
     dealt = _with_parts(rows, keys, hot, salt).withColumn(salt, F.pmod(row_hash(rows), F.col(salt)))
     copied = _with_parts(table, keys, hot, salt)
     copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
-    return dealt.join(copied, [*keys, salt], how).drop(salt)
+    return shuffled(dealt, *keys, salt).join(shuffled(copied, *keys, salt), [*keys, salt], how).drop(salt)
 
 
 def _with_parts(side: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str) -> DataFrame:

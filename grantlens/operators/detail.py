@@ -47,12 +47,12 @@ def with_application(rows: DataFrame, snapshot: Snapshot, how: str = "inner") ->
     return lookup(rows, applications, "app_id", how)
 
 
-def described_assignments(snapshot: Snapshot, how: str = "inner") -> DataFrame:
+def described_assignments(snapshot: Snapshot, how: str = "inner", tasks: int | None = None) -> DataFrame:
     """Assignments with every column of the other three tables. A left join keeps unknown ids.
 
-    Employees are joined first, so that the one large shuffle moves no catalogue text.
+    Employees are joined first, so that the one large shuffle moves no catalogue text. `tasks` sizes it.
     """
-    held = lookup(snapshot.assignments, holders(snapshot), "employee_id", how)
+    held = lookup(snapshot.assignments, holders(snapshot), "employee_id", how, tasks=tasks)
     return with_catalogue(held, snapshot, how)
 
 

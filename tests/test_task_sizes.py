@@ -41,3 +41,13 @@ def test_a_stream_reads_small_splits_and_then_restores_the_setting(spark, awkwar
     run = StreamRun(session, awkward, str(tmp_path), CATCH_UP)
     run.consume(run.follow(USAGE_EVENTS), lambda rows, batch: seen.append(session.conf.get(setting)))
     assert (seen, session.conf.get(setting)) == ([stream_size], own_size)
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 10 << 20])
+def test_two_reviews_are_compared_in_small_tasks(spark, broadcast_limit):
+    session, folder = with_small_tasks(spark), sample_tables("sf0.01")
+    session.conf.set("spark.grantlens.broadcastLimitBytes", broadcast_limit)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    trend = JOBS["finding_trend"](session, folder)
+    assert_matches_definition("finding_trend", trend, folder)
+    assert max(Counter(trend.selectExpr("spark_partition_id()").collect()).values()) < ROWS_PER_TASK
