@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.distributed.sizing import tasks_for
 from grantlens.distributed.skew import hot_keys, shuffle_partitions
 from grantlens.distributed.staging import stage
 
@@ -27,9 +28,11 @@ class OrderedScan:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Lay out the distinct rows, which may then be filtered and scanned any number of times."""
+        tasks = tasks_for(rows)
         if not hot_keys(rows, self.keys):
-            return rows.repartition(*self.keys).distinct()
-        ranged = rows.distinct().repartitionByRange(F.xxhash64(*self.keys), *self.keys, *self.order)
+            return rows.repartition(tasks, *self.keys).distinct()
+        run_count = max(tasks, shuffle_partitions(rows))
+        ranged = rows.distinct().repartitionByRange(run_count, F.xxhash64(*self.keys), *self.keys, *self.order)
         return stage(ranged.withColumn(_RUN, F.spark_partition_id()))
 
     def max_before(self, runs: DataFrame, value: Column, name: str) -> DataFrame:
@@ -60,7 +63,8 @@ class OrderedScan:
             return runs.withColumn(name, combine(before_within(*self.keys), F.lit(None)))
 
         piece = [_RUN, *self.keys]
-        scanned = runs.repartitionById(shuffle_partitions(runs), _RUN).withColumn(name, before_within(*piece))
+        run_count = max(runs.rdd.getNumPartitions(), shuffle_partitions(runs))
+        scanned = runs.repartitionById(run_count, _RUN).withColumn(name, before_within(*piece))
         # Only a run's first key can have begun in an earlier run, so both of the broadcasts below
         # have at most one row per partition.
         key_hash = F.xxhash64(*self.keys)

@@ -11,6 +11,7 @@ from grantlens.distributed.components import connected_components
 from grantlens.distributed.joins import lookup
 from grantlens.distributed.ordered import OrderedScan
 from grantlens.distributed.ranking import top_per_group
+from grantlens.distributed.sizing import ROWS_PER_TASK_SETTING
 from grantlens.distributed.skew import hot_keys
 from grantlens.distributed.staging import checkpoint_folder, size_in_bytes, stage
 from tests.support import as_tuples, assert_same_rows, physical_plan
@@ -87,6 +88,17 @@ def test_an_ordered_scan_equals_a_window_without_a_large_run(shuffling_spark):
     assert_same_rows(scanned.select("id", "a", "b", "c"), as_tuples(expected))
 
 
+def test_a_hot_key_is_scanned_in_as_many_tasks_as_its_rows_need(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, 2000)
+    rows, scan = skewed(session).dropna(), OrderedScan(["key"], ["id"])
+    scanned = scan.sum_before(scan.cut(rows), F.lit(1), "earlier")
+    assert max(row["count"] for row in scanned.groupBy(F.spark_partition_id()).count().collect()) < 4000
+
+    expected = rows.select("id", F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1)
+    assert_same_rows(scanned.select("id", "earlier"), as_tuples(expected))
+
+
 def test_heats_keep_the_true_leaders(spark):
     rows, order = skewed(spark), [F.hash("id"), "id"]
     position = F.row_number().over(Window.partitionBy("key").orderBy(*order))

@@ -51,3 +51,9 @@ def test_two_reviews_are_compared_in_small_tasks(spark, broadcast_limit):
     trend = JOBS["finding_trend"](session, folder)
     assert_matches_definition("finding_trend", trend, folder)
     assert max(Counter(trend.selectExpr("spark_partition_id()").collect()).values()) < ROWS_PER_TASK
+
+
+def test_periods_of_access_are_built_in_small_tasks(spark, tmp_path):
+    job, folder = "access_history", sample_tables("sf0.01")
+    assert_matches_definition(job, JOBS[job](with_small_tasks(spark), folder, str(tmp_path)), folder)
+    assert most_rows_written_by_a_task(tmp_path) < 2 * ROWS_PER_TASK
