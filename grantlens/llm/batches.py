@@ -13,7 +13,10 @@ Built = TypeVar("Built")
 # How every `ids` column of this subpackage is serialized: ``numpy.frombuffer(ids, ID_TYPE)`` reads it.
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 class PerWorker(Generic[Built]):
@@ -37,13 +40,15 @@ class PerWorker(Generic[Built]):
 class FragmentCache:
     """Applies a costly function to byte strings, computing it once for each distinct one.
 
-    When the cache outgrows `max_bytes` it starts again from the fragments of the latest call.
+    Most distinct fragments never come again. So when the cache outgrows `max_bytes`, it keeps only those
+    of the latest call and, in up to half its size, those that the most calls have asked for.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._keys = pa.array([], pa.binary())
         self._values = compute(self._keys)
+        self._uses = np.zeros(0, np.int32)
 
     def __call__(self, fragments: pa.Array) -> pa.Array:
         coded = fragments.dictionary_encode()
@@ -57,22 +62,32 @@ class FragmentCache:
         unseen = coded.dictionary.take(misses)
         self._values = pa.concat_arrays([self._values, self._compute(unseen)])
         self._keys = pa.concat_arrays([self._keys, unseen])
+        self._uses = np.pad(self._uses, (0, len(misses)))
+        self._uses[places] += 1
         values = self._values.take(places)
         if self._keys.nbytes + self._values.nbytes > self._max_bytes:
-            self._keys, self._values = coded.dictionary, values
+            self._evict(places)
         # The arrays just replaced are each a little too small to be reused, so Arrow would hoard them.
         pa.default_memory_pool().release_unused()
         return values.take(coded.indices)
 
+    def _evict(self, latest: np.ndarray) -> None:
+        fitting = len(self._keys) * self._max_bytes // (2 * (self._keys.nbytes + self._values.nbytes))
+        kept = np.zeros(len(self._keys), bool)
+        kept[np.argsort(-self._uses, kind="stable")[:fitting]] = kept[latest] = True
+        # Halving the counts lets the words of a new part of the corpus displace those of an old one.
+        self._keys, self._values, self._uses = self._keys.filter(kept), self._values.filter(kept), self._uses[kept] // 2
+
 
 def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark send Python small batches, unless the session sets a size of its own.
+    """Have Spark read small batches and send Python small ones, unless the session sets sizes of its own.
 
-    By default a batch is ten thousand rows. With whole documents in them, the copies that the JVM and the
+    By default a batch is thousands of rows. With whole documents in them, the copies that the JVM and the
     worker hold come to several hundred megabytes for each task.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+    for setting, size in _SMALL_BATCHES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,9 @@ from grantlens.llm.batches import (
 )
 from grantlens.llm.expressions import ids_and_texts
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
+# Adding to the cache copies it, so a worker needs a multiple of this.
+_CACHE_BYTES = 10 << 20
 _LIBRARY_CALL_BYTES = 2 << 10
 
 # What a byte can be. Printable ASCII is visible, and so is a character with any leading byte but those
@@ -60,7 +62,7 @@ class TextEncoder:
         tokenizer.no_padding()
         self._end = np.array(end_id, ID_TYPE).tobytes()
         self._encode_whole = partial(_encode_whole, tokenizer)
-        self._cache = FragmentCache(self._encode_whole)
+        self._cache = FragmentCache(self._encode_whole, _CACHE_BYTES)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"a\n\n{token}  {token} b" for token in added)])
         self.cuts_texts = self._encode_in_fragments(probe) == self._encode_whole(probe)
@@ -71,6 +73,8 @@ class TextEncoder:
         for batch in small_batches(batches, _BATCH_BYTES):
             ids = pc.binary_join_element_wise(encode(batch["text"]), self._end, b"")
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        # The worker outlives the task, and its next job may have no use for what Arrow holds in reserve.
+        pa.default_memory_pool().release_unused()
 
     def _encode_in_fragments(self, texts: pa.Array) -> pa.Array:
         fragments, firsts = cut_texts(texts, _between_tokens)

@@ -11,7 +11,7 @@ import pytest
 import zstandard
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from grantlens.llm import jobs
 from grantlens.llm.batches import FragmentCache, limit_batch_bytes
@@ -80,6 +80,37 @@ def test_a_full_cache_starts_again_and_stays_right():
     assert computed == [b"a", b"b", b"c", b"a"]
 
 
+def test_rare_fragments_do_not_displace_a_common_one():
+    computed = []
+
+    def same(fragments):
+        computed.extend(fragment for fragment in fragments.to_pylist() if fragment == b"common")
+        return fragments
+
+    cache = FragmentCache(same, max_bytes=10_000)
+    for call in range(40):
+        cache(pa.array([b"common"]))
+        cache(pa.array([b"%d/%d" % (call, number) for number in range(100)]))
+    assert computed == [b"common"]
+
+
+def test_an_encoder_stays_small_however_many_words_it_has_seen():
+    tokenizer = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    encoder, before = TextEncoder(tokenizer.to_str(), 1), pa.total_allocated_bytes()
+    assert encoder.cuts_texts
+    for text in range(30):
+        words = " ".join(f"{text:0500}{word:0500}" for word in range(1000))
+        assert encoded(encoder, [words]) == [library_ids(tokenizer, words)]
+        assert pa.total_allocated_bytes() - before < 16 << 20
+
+
+def test_documents_are_read_in_small_batches(spark):
+    session = spark.newSession()
+    limit_batch_bytes(session)
+    assert int(session.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 256
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("own_setting, most_rows", [(None, 40), ("50m", 100)])
 def test_python_gets_small_batches_unless_the_session_says_otherwise(spark, own_setting, most_rows):
