role_hierarchy: find parents without listing every ancestor

Symptom: Ten times the employees cost 19 times the shuffle and 11 times the CPU, though parent links grew only in proportion.
Evidence: Every role was paired with all its ancestors, and those pairs were joined with themselves again and again to count depth. That join made 97,854 rows on the small tables and 7,212,510 on the large.
Fix: Find each role's base by an equi-join and skip the ancestors inside it, drop indirect pairs in one join, and count depth along parent links only, in one small pass per level.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1013 -> 450 s, shuffle 2.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.08 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 373 MB; at 6 GB of input CPU 10225 -> 1432 s, shuffle 29.80 -> 3.49 GB, spill 30.69 -> 1.08 GB, read 2.18 -> 0.55 GB, longest task 180 -> 25 s, peak JVM execution memory of a task 2147 -> 805 MB; with hot keys, at 1 GB of input CPU 932 -> 445 s, shuffle 2.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.08 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 373 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
-from grantlens.distributed.staging import stage
+from grantlens.distributed.staging import stage, stage_compact
 from grantlens.functions.sets import sorted_set
 from grantlens.operators.mining.coding import coded_profiles, decode_name
 from grantlens.operators.mining.containment import full_holders
@@ -17,40 +17,65 @@ def role_hierarchy(snapshot: Snapshot, min_employees: int) -> DataFrame:
     shared = distinct_profiles(coded_profiles(snapshot)).where(F.col("employees") >= min_employees)
     roles = stage(shared.where(F.size("names") > 0).withColumnRenamed("profile_id", "role_id"))
     held = roles.select("role_id", F.explode("names").alias("name"))
-    lineage = _longest_chains(_ancestors(roles, held))
-    parents = lineage.where(F.col("steps") == 1)
+    parents = _parents(_ancestors(held))
 
     inherited = lookup(parents, roles.select(F.col("role_id").alias("ancestor"), "names"), "ancestor")
     own = held.join(inherited.select("role_id", F.explode("names").alias("name")), ["role_id", "name"], "anti")
     return (
-        stack([roles.drop("names"), lineage, decode_name(own, snapshot, "name")])
+        stack([roles.drop("names"), parents, _longest_chains(parents), decode_name(own, snapshot, "name")])
         .groupBy("role_id")
         .agg(
             F.max("employees").alias("employees"),
-            sorted_set(F.when(F.col("steps") == 1, F.col("ancestor"))).alias("inherits_from"),
+            sorted_set("ancestor").alias("inherits_from"),
             sorted_set("name").alias("own_names"),
             F.zeroifnull(F.max("steps")).alias("depth"),
         )
     )
 
 
-def _ancestors(roles: DataFrame, held: DataFrame) -> DataFrame:
-    """Each role with every role that is a proper subset of it. They meet through the smaller one's rarest name."""
-    anchored = (
-        lookup(held, stage(held.groupBy("name").count()), "name")
-        .groupBy(F.col("role_id").alias("ancestor"))
-        .agg(sorted_set("name").alias("role"), F.min_by("name", F.struct("count", "name")).alias("anchor"))
+def _ancestors(held: DataFrame) -> DataFrame:
+    """Each role with the roles that are proper subsets of it, except those that lie within its *base*.
+
+    The base is the largest role that is left when the rarest names are dropped one by one, and takes only
+    an equi-join to find. Every other parent has one of the dropped names as its own rarest, so the common
+    names, under which most roles would meet, are not tried.
+    """
+    rarest_first = sorted_set(F.struct("count", "name"))["name"]
+    roles = stage(
+        lookup(held, stage(held.groupBy("name").count()), "name").groupBy("role_id").agg(rarest_first.alias("names"))
     )
-    contained = full_holders(roles, stage(anchored))
-    return contained.where(F.col("role_id") != F.col("ancestor")).select("role_id", "ancestor")
-
-
-def _longest_chains(ancestors: DataFrame) -> DataFrame:
-    """Add the most `steps` by which a role descends from each ancestor. Each pass doubles how far is counted."""
-    lineage, reach = stage(ancestors.withColumn("steps", F.lit(1))), 1
-    while not (unfinished := lineage.where(F.col("steps") == reach)).isEmpty():
-        halfway = unfinished.select("role_id", F.col("ancestor").alias("via"))
-        onward = lookup(halfway, lineage.withColumnRenamed("role_id", "via"), "via")
-        chains = stack([lineage, onward.withColumn("steps", F.col("steps") + reach)])
-        lineage, reach = stage(chains.groupBy("role_id", "ancestor").agg(F.max("steps").alias("steps"))), 2 * reach
-    return lineage
+    anchored = roles.select("role_id", "names", F.col("names")[0]).toDF("ancestor", "role", "anchor")
+
+    tails = roles.select("*", F.posexplode("names")).where(F.col("pos") > 0)
+    tails = tails.select("role_id", "pos", F.slice("names", F.col("pos") + 1, F.size("names")).alias("role"))
+    bases = stage(
+        lookup(tails, anchored, "role")
+        .groupBy("role_id")
+        .agg(F.min_by("ancestor", "pos").alias("base"), F.min("pos").alias("dropped"))
+    )
+
+    is_dropped = F.array_position("names", F.col("anchor")) <= F.coalesce("dropped", F.size("names"))
+    others = full_holders(lookup(roles, bases, "role_id", "left", even=True), anchored).where(is_dropped)
+    pairs = stack([bases.withColumnRenamed("base", "ancestor"), others]).select("role_id", "ancestor")
+    return stage(pairs.where(F.col("role_id") != F.col("ancestor")))
+
+
+def _parents(ancestors: DataFrame) -> DataFrame:
+    """The pairs with no role between them. If there are any such roles, the smallest is paired with both."""
+    halfway = ancestors.withColumnRenamed("ancestor", "via")
+    onward = lookup(halfway, ancestors.withColumnRenamed("role_id", "via"), "via")
+    pairs = stack([ancestors, onward]).groupBy("role_id", "ancestor").agg(F.count("via").alias("between"))
+    return stage_compact(pairs.where(F.col("between") == 0).drop("between"))
+
+
+def _longest_chains(parents: DataFrame) -> DataFrame:
+    """The most `steps` by which each role that has a parent descends from another.
+
+    Each pass keeps the links whose parent still has a link of its own, and so counts one step further.
+    """
+    levels = [parents]
+    while not (links := levels[-1]).isEmpty():
+        heirs = links.select(F.col("role_id").alias("ancestor"))
+        levels.append(stage_compact(lookup(links, heirs, "ancestor", "semi")))
+    reached = stack(links.withColumn("steps", F.lit(steps)) for steps, links in enumerate(levels, start=1))
+    return reached.groupBy("role_id").agg(F.max("steps").alias("steps"))

@@ -91,6 +91,24 @@ def test_a_long_chain_of_roles_with_a_shortcut(spark, tmp_path):
     assert_same_rows(mining.role_hierarchy(spark, folder), expected)
 
 
+@pytest.mark.parametrize("setting", ["mingled", "no broadcast"])
+def test_densely_overlapping_roles_inherit_only_from_the_nearest(settings, tmp_path, setting):
+    draw = random.Random(5)
+    profiles = [[name for name in range(8) if draw.random() < 0.5] for _ in range(120)]
+    folder = organisations.write(tmp_path, organisations.from_profiles([("Sales", held) for held in profiles * 2]))
+    session, _ = settings[setting]
+    assert_matches_definition("role_hierarchy", mining.role_hierarchy(session, folder), folder)
+
+
+def test_a_hierarchy_with_repeated_rows_null_ids_and_a_nameless_entitlement(spark, tmp_path):
+    tables = organisations.from_profiles([("Sales", held) for held in [[1], [1, 2], [1, 2, 3], []] * 2])
+    tables["entitlements"][1] = (2, 1, None)
+    tables["employees"] += [tables["employees"][0], (None, *tables["employees"][0][1:])]
+    tables["access_assignments"] += [*tables["access_assignments"], (None, 1, None, None), (1, None, None, None)]
+    expected = [(1, 2, (), ("Suite - 0001",), 0), (2, 2, (1,), (), 1), (3, 2, (2,), ("Suite - 0003",), 2)]
+    assert_same_rows(mining.role_hierarchy(spark, organisations.write(tmp_path, tables)), expected)
+
+
 def test_a_small_team_gets_its_long_role_in_a_large_company(spark, tmp_path):
     people = [("Lab", [1, *range(100, 140)])] * 8 + [("Sales", list(range(1, 11)))] * 20_000
     roles = mining.minimal_role_set(spark, organisations.write(tmp_path, organisations.from_profiles(people)))
