@@ -18,9 +18,9 @@ _LEAST_ROWS_PER_CORE = 25_000
 _SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Enough tasks for an even share of the rows to stay within the setting. This counts the rows."""
-    spark, count = rows.sparkSession, rows.count()
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """Enough tasks for an even share of the rows to stay within the setting. Without their `count`, it counts them."""
+    spark, count = rows.sparkSession, rows.count() if count is None else count
     limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     busy_cores = min(spark.sparkContext.defaultParallelism, count // _LEAST_ROWS_PER_CORE)
     return max(1, busy_cores, ceil(count / limit))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlens.distributed.joins import lookup, stack
+from grantlens.distributed.skew import shuffle_partitions
 from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import is_true
 from grantlens.functions.dates import shifted, slot_start
@@ -65,9 +66,11 @@ def stream_usage_sessions(
             versions = sessions.read(batch, within_reach).join(accounts, "employee_id", "semi")
             pieces = stack([pieces, sessions.resolve(versions).withColumn("is_stored", F.lit(True))])
         placed = _place(pieces, gap)
-        used = _entitlements_used(placed, new, entitlements, batch)
+        # The first batch meets no stored sessions, so its slots need not be searched for any.
+        met = placed.where("is_stored") if batch > 0 else placed.limit(0)
+        used = _entitlements_used(placed, met, new, entitlements, batch)
         entitlements.append(used.where(~F.col("is_stored")), batch)
-        sessions.upsert(_session_changes(placed, used), batch)
+        sessions.upsert(_session_changes(placed, met, used), batch)
 
     successes = run.follow(USAGE_EVENTS).where(F.col("outcome") == SUCCESS)
     run.consume(successes.select(*uses.columns).dropna(subset=["employee_id", "event_time"]), update)
@@ -94,12 +97,20 @@ def _place(pieces: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _entitlements_used(placed: DataFrame, new: DataFrame, stored: AppendTable, batch: int) -> DataFrame:
+def _are_even(slots: DataFrame) -> bool:
+    """Whether no slot has more events than an average partition. Their counts tell, without reading the events."""
+    busiest, total = slots.agg(F.zeroifnull(F.max("events")), F.zeroifnull(F.sum("events"))).first()
+    return busiest * shuffle_partitions(slots) <= total
+
+
+def _entitlements_used(
+    placed: DataFrame, met: DataFrame, new: DataFrame, stored: AppendTable, batch: int
+) -> DataFrame:
     """Each joined session's distinct entitlements, and whether they are already stored under its start."""
-    fresh = lookup(new.dropna(subset="entitlement_id"), placed, ["employee_id", "slot"])
-    sessions = placed.where("is_stored")
-    earlier = lookup(stored.read(batch, Ranges.of(sessions, "session_start")), sessions, SESSIONS.key)
-    in_place = F.col("is_stored") & (F.col("session_start") == F.col("joined_start"))
+    slots, key = placed.where(~F.col("is_stored")), ["employee_id", "slot"]
+    fresh = lookup(new.dropna(subset="entitlement_id"), slots.select(*key, "joined_start"), key, even=_are_even(slots))
+    earlier = lookup(stored.read(batch, Ranges.of(met, "session_start")), met, SESSIONS.key)
+    in_place = is_true(F.col("is_stored") & (F.col("session_start") == F.col("joined_start")))
     return stage(
         stack([fresh, earlier])
         .groupBy("employee_id", F.col("joined_start").alias("session_start"), "entitlement_id")
@@ -107,7 +118,7 @@ def _entitlements_used(placed: DataFrame, new: DataFrame, stored: AppendTable, b
     )
 
 
-def _session_changes(placed: DataFrame, used: DataFrame) -> DataFrame:
+def _session_changes(placed: DataFrame, met: DataFrame, used: DataFrame) -> DataFrame:
     """The sessions that gained events, and as removed those that now start earlier."""
     parts = placed.withColumn("session_start", F.col("joined_start"))
     joined = (
@@ -121,5 +132,5 @@ def _session_changes(placed: DataFrame, used: DataFrame) -> DataFrame:
         )
         .where(~F.col("unchanged"))
     )
-    absorbed = placed.where(F.col("is_stored") & (F.col("session_start") != F.col("joined_start")))
+    absorbed = met.where(F.col("session_start") != F.col("joined_start"))
     return stack([joined.withColumn("removed", F.lit(False)), absorbed.withColumn("removed", F.lit(True))])

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from grantlens.distributed.files import Location
 from grantlens.distributed.joins import lookup, stack
 from grantlens.distributed.ranking import last_per_key
-from grantlens.distributed.sizing import tasks_for
+from grantlens.distributed.repeats import distinct_by_time
 from grantlens.distributed.staging import stage
 from grantlens.functions.dates import utc_day
 from grantlens.sources.releases import appearing_at_once, folder_numbers
@@ -94,9 +94,8 @@ class AppendTable:
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> None:
         """Store each row once, unless an earlier batch has its key. Rows with one key are equal."""
-        rows, order = rows.select(*self.columns), self._declared.order
-        # Copies are dropped only after the shuffle, so that no task holds all the rows of an input file.
-        rows = rows.repartitionByRange(tasks_for(rows), *dict.fromkeys([order, *key])).distinct()
+        order = self._declared.order
+        rows = distinct_by_time(rows.select(*self.columns), order, key)
         if batch > 0:
             rows = stage(rows)
             earlier = self.read(batch, Ranges.of(rows, order)).select(*key)

@@ -1,12 +1,27 @@
 """Jobs do not read or derive more rows than their results need."""
 
+from datetime import timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from grantlens.distributed import joins
 from grantlens.distributed.joins import lookup
+from grantlens.jobs import JOBS
 from grantlens.operators.mining import containment, hierarchy
 from grantlens.plans import mining
+from grantlens.streaming.runner import StreamRun
 from tests import organisations
 from tests.support import assert_matches_definition
 
 
+def write_uses(folder, count, apart):
+    """One account's uses, every tenth of them without an entitlement."""
+    times = [organisations.QUARTER_START + number * apart for number in range(count)]
+    uses = [(number, 1, number % 10 or None, "success", at, at, None) for number, at in enumerate(times)]
+    return organisations.write(folder, {"usage_events": uses})
+
+
 def test_nested_roles_are_not_paired_with_all_of_their_ancestors(spark, tmp_path, monkeypatch):
     profiles = [list(range(size)) for size in range(1, 16)]
     folder = organisations.write(tmp_path, organisations.from_profiles([("Sales", held) for held in profiles * 2]))
@@ -21,3 +36,28 @@ def test_nested_roles_are_not_paired_with_all_of_their_ancestors(spark, tmp_path
         monkeypatch.setattr(module, "lookup", counting_lookup)
     assert_matches_definition("role_hierarchy", mining.role_hierarchy(spark, folder), folder)
     assert max(joined) <= sum(map(len, profiles))
+
+
+@pytest.mark.parametrize("job, passes", [("stream_usage_sessions", 2)])
+def test_a_micro_batch_is_not_read_more_often_than_needed(spark, tmp_path, monkeypatch, job, passes):
+    session, folder = spark.newSession(), write_uses(tmp_path, 200, timedelta(minutes=20))
+    session.conf.set("spark.grantlens.rowsPerTask", 15)
+    rows_read, follow = spark.sparkContext.accumulator(0), StreamRun.follow
+
+    @F.udf("boolean")
+    def counted(event_id):
+        rows_read.add(1)
+        return True
+
+    monkeypatch.setattr(StreamRun, "follow", lambda run, feed: follow(run, feed).where(counted("event_id")))
+    assert_matches_definition(job, JOBS[job](session, folder), folder)
+    assert rows_read.value == passes * 200
+
+
+@pytest.mark.parametrize("apart, searched", [(timedelta(minutes=20), False), (timedelta(), True)])
+def test_uses_are_searched_for_hot_slots_only_if_there_is_one(shuffling_spark, tmp_path, monkeypatch, apart, searched):
+    job, folder = "stream_usage_sessions", write_uses(tmp_path, 200, apart)
+    hot_keys, searches = joins.hot_keys, []
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, keys: searches.append(keys) or hot_keys(rows, keys))
+    assert_matches_definition(job, JOBS[job](shuffling_spark, folder), folder)
+    assert (["employee_id", "slot"] in searches) == searched

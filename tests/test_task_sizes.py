@@ -8,7 +8,8 @@ import pytest
 from grantlens.jobs import JOBS
 from grantlens.sources.schemas import USAGE_EVENTS
 from grantlens.streaming.runner import CATCH_UP, StreamRun
-from tests.support import assert_matches_definition, sample_tables
+from grantlens.streaming.tables import StreamTable
+from tests.support import as_tuples, assert_matches_definition, assert_same_rows, sample_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -34,6 +35,20 @@ def test_a_large_micro_batch_is_deduplicated_in_small_tasks(spark, tmp_path):
     assert most_rows_written_by_a_task(tmp_path / "marks") < 2 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 10 << 20])
+def test_a_busy_instant_null_times_and_reused_ids_are_deduplicated_in_small_tasks(spark, tmp_path, broadcast_limit):
+    session = with_small_tasks(spark)
+    session.conf.set("spark.grantlens.broadcastLimitBytes", broadcast_limit)
+    seconds = "CASE id % 3 WHEN 0 THEN 1800000000 WHEN 1 THEN id * 600 - 1000000 END"
+    rows = session.range(9000).selectExpr("nullif(id, 6) AS id", f"timestamp_seconds({seconds}) AS at", "'a' AS note")
+    rows = rows.union(rows.where("id < 50").selectExpr("id", "at", "NULL"))
+    table = StreamTable("log", "id bigint, at timestamp, note string", order="at", period="week")
+    stored = table.open(session, str(tmp_path))
+    stored.append_unseen(rows.union(rows), ["id"], 0)
+    assert_same_rows(stored.current(), as_tuples(rows))
+    assert most_rows_written_by_a_task(tmp_path) < ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("own_size, stream_size", [("1g", str(16 << 20)), ("1m", "1m")])
 def test_a_stream_reads_small_splits_and_then_restores_the_setting(spark, awkward, tmp_path, own_size, stream_size):
     session, setting, seen = spark.newSession(), "spark.sql.files.maxPartitionBytes", []
