stream_usage_ingest: land a batch with fewer scans and one shuffle

Symptom: A catch-up over 4.3 million usage events read 21.3 million rows and shuffled every accepted event twice.
Evidence: The quarantine scanned the whole feed twice for 25,549 rejected rows. Accepted events were shuffled by time to drop repeats, and then again by day although each task already held one stretch of time.
Fix: Pick out the rejected events once, and write the first batch straight from the tasks that drop repeats. Those tasks take half as many rows in every stream, since they also sort them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 799 -> 582 s, shuffle 2.64 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.72 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 3018 -> 2570 s, shuffle 15.74 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 29.24 -> 16.29 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 302 -> 126 MB; with hot keys, at 1 GB of input CPU 794 -> 731 s, shuffle 2.62 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.69 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -21,7 +21,8 @@ def distinct_by_time(rows: DataFrame, order: str, key: Sequence[str]) -> DataFra
     timed = rows.withColumn("_hour", F.zeroifnull(F.floor(F.col(order).cast("bigint") / _SECONDS_PER_HOUR)))
     hours = stage(timed.groupBy("_hour").agg(F.count("*").alias("_rows")))
     (total,) = hours.agg(F.zeroifnull(F.sum("_rows"))).first()
-    tasks = tasks_for(rows, total)
+    # A row counts twice, since its task holds it to find the copies and again to sort it for writing.
+    tasks = tasks_for(rows, 2 * total)
     if tasks == 1:
         return rows.repartition(1).distinct()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantlens.distributed.concurrency import for_each
 from grantlens.distributed.joins import stack
+from grantlens.distributed.staging import stage
 from grantlens.functions.conditions import missing_value_reason
 from grantlens.functions.dates import shifted, utc_day
 from grantlens.sources.schemas import PAIR, USAGE_EVENTS, ddl
@@ -32,7 +33,8 @@ def stream_usage_ingest(
     is_accepted = F.col("rejection").isNull()
 
     def land(events: DataFrame, batch: int) -> None:
-        parts = {accepted: events.where(is_accepted), quarantine: events.where(~is_accepted)}
+        # The rejected events are picked out once, since every pass over them would scan the whole batch.
+        parts = {accepted: events.where(is_accepted), quarantine: stage(events.where(~is_accepted))}
         for_each(spark, parts, lambda table: table.append_unseen(parts[table], ["event_id"], batch))
 
     rejection = missing_value_reason(*PAIR, "event_time")

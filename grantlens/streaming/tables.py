@@ -84,13 +84,13 @@ class AppendTable:
         """The number after that of the latest stored micro-batch."""
         return max(folder_numbers(self._spark, self._path, "batch"), default=SEED) + 1
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows as the batch, unless it is stored already."""
+    def append(self, rows: DataFrame, batch: int, by_time: bool = False) -> None:
+        """Store the rows as the batch, unless it is stored already. If `by_time`, each task has one stretch of time."""
         if self._has(f"batch={batch}"):
             return
         if self._declared.merged and batch > 0:
             self._merge_up_to(batch)
-        self._write(rows.to(self._schema), f"batch={batch}")
+        self._write(rows.to(self._schema), f"batch={batch}", by_time)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> None:
         """Store each row once, unless an earlier batch has its key. Rows with one key are equal."""
@@ -102,7 +102,8 @@ class AppendTable:
             # A small batch's keys are broadcast here, so that the history is scanned but not shuffled.
             repeated = lookup(earlier, rows.select(*key), key, "semi")
             rows = rows.join(repeated, list(key), "anti")
-        self.append(rows, batch)
+        # The join of a later batch may have dealt the rows out by key.
+        self.append(rows, batch, by_time=batch == 0)
 
     def read(self, before: int | None = None, within: Ranges | None = None) -> DataFrame:
         """The stored rows with their `batch`, optionally only earlier ones or those in some ranges."""
@@ -152,13 +153,13 @@ class AppendTable:
     def _has(self, folder: str) -> bool:
         return Location(self._spark, f"{self._path}/{folder}").exists()
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, by_time: bool = False) -> None:
         order, period = self._declared.order, self._declared.period
         folders = [period] if period else []
         if period:
             day = utc_day(order)
             rows = rows.withColumn(period, F.date_sub(day, F.pmod(F.unix_date(day), _PERIOD_DAYS[period])))
-        if period == "day":
+        if period == "day" and not by_time:
             # Otherwise every task would leave a tiny file in each day for which it has a late row.
             rows = rows.hint("rebalance", "day")
         if order:

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from grantlens.distributed import joins
@@ -10,9 +11,10 @@ from grantlens.distributed.joins import lookup
 from grantlens.jobs import JOBS
 from grantlens.operators.mining import containment, hierarchy
 from grantlens.plans import mining
+from grantlens.streaming import ingest
 from grantlens.streaming.runner import StreamRun
 from tests import organisations
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, assert_same_rows, physical_plan
 
 
 def write_uses(folder, count, apart):
@@ -38,7 +40,7 @@ def test_nested_roles_are_not_paired_with_all_of_their_ancestors(spark, tmp_path
     assert max(joined) <= sum(map(len, profiles))
 
 
-@pytest.mark.parametrize("job, passes", [("stream_usage_sessions", 2)])
+@pytest.mark.parametrize("job, passes", [("stream_usage_sessions", 2), ("stream_usage_ingest", 3)])
 def test_a_micro_batch_is_not_read_more_often_than_needed(spark, tmp_path, monkeypatch, job, passes):
     session, folder = spark.newSession(), write_uses(tmp_path, 200, timedelta(minutes=20))
     session.conf.set("spark.grantlens.rowsPerTask", 15)
@@ -61,3 +63,35 @@ def test_uses_are_searched_for_hot_slots_only_if_there_is_one(shuffling_spark, t
     monkeypatch.setattr(joins, "hot_keys", lambda rows, keys: searches.append(keys) or hot_keys(rows, keys))
     assert_matches_definition(job, JOBS[job](shuffling_spark, folder), folder)
     assert (["employee_id", "slot"] in searches) == searched
+
+
+def test_a_first_batch_lands_by_day_with_one_shuffle_and_few_files(spark, tmp_path, monkeypatch):
+    session, folder = spark.newSession(), write_uses(tmp_path / "in", 240, timedelta(hours=1))
+    session.conf.set("spark.grantlens.rowsPerTask", 108)
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def explaining(writer, path):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    ingest.stream_usage_ingest(session, folder, str(tmp_path / "out"))
+    assert len(plans) == 2 and not any("REBALANCE" in plan for plan in plans)
+    days, tasks = 10, 4
+    assert days <= len(list(tmp_path.glob("out/events/batch=0/day=*/*.parquet"))) < days + tasks
+
+
+def test_rejected_events_are_quarantined_once_whatever_they_lack(spark, tmp_path):
+    at = organisations.QUARTER_START
+    events = [
+        (1, None, 1, "success", at, at, None),
+        (2, 1, None, None, at, at, ""),
+        (3, 1, 1, "denied", None, None, None),
+        (None, None, None, None, None, at, None),
+        (4, 1, 1, None, at, at, None),
+    ]
+    folder, output = organisations.write(tmp_path / "in", {"usage_events": events * 2}), str(tmp_path / "out")
+    assert_same_rows(ingest.stream_usage_ingest(spark, folder, output), [(at.date(), 1, 3, 0), (None, 0, 1, 0)])
+    quarantined = ingest.QUARANTINE.open(spark, output).current().select("event_id", "rejection")
+    lacking = {1: "employee_id", 2: "entitlement_id", 3: "event_time", None: "employee_id"}
+    assert_same_rows(quarantined, [(event_id, f"missing_{column}") for event_id, column in lacking.items()])
